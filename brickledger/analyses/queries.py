@@ -6,6 +6,7 @@ from brickledger.analyses import (
     budget,
     compliance,
     duplicates,
+    estimates,
     invoices,
     leasing,
     maintenance,
@@ -138,3 +139,13 @@ def comparable_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 def property_month_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each property's monthly expense variance beside its invoices, work, arrears and findings."""
     return as_doubles(operations.property_month_operations(ParquetFolder(spark, data_dir)))
+
+
+def approx_close_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and worst-case closing times and costs of work, per category and priority."""
+    return estimates.approx_close_time_percentiles(ParquetFolder(spark, data_dir))
+
+
+def approx_tenants_owing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per borough: about how many tenants owed rent in each month and in the year to date."""
+    return estimates.approx_tenants_owing(ParquetFolder(spark, data_dir))

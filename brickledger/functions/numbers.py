@@ -1,4 +1,4 @@
-"""Ratios and comparisons in decimal arithmetic, so that halves and limits are met exactly."""
+"""Sums, ratios and comparisons. Decimal arithmetic makes halves and limits exact."""
 
 from decimal import Decimal
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from brickledger.functions.expressions import ColumnOrName, as_column
 
+# 2**14 buckets give a distinct count a standard error of 0.8%.
+SKETCH_BITS = 14
+
 
 def exact_ratio(total: ColumnOrName, count: ColumnOrName) -> Column:
     """``total / count`` to 14 places; null when the count is zero.
@@ -34,6 +37,28 @@ def sum_or_zero(value: ColumnOrName) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def stable_sum(value: ColumnOrName) -> Column:
+    """Aggregate: a sum of doubles that comes out the same in any order of addition.
+
+    Values are added as decimals. Only what a decimal cannot hold is added in floating point.
+    """
+    held = F.coalesce(as_column(value).try_cast("decimal(28,6)"), F.lit(0))
+    return sum_or_zero(held).cast("double") + sum_or_zero(as_column(value) - held.cast("double"))
+
+
+def distinct_sketch(value: ColumnOrName) -> Column:
+    """Aggregate: a HyperLogLog sketch of the non-null values.
+
+    Hashing first lets the sketch take any type, and empty text, which it would otherwise skip.
+    """
+    return F.hll_sketch_agg(F.when(as_column(value).isNotNull(), F.xxhash64(value)), SKETCH_BITS)
+
+
+def clamp(value: Column, low: float, high: float) -> Column:
+    """Limit a value to a range. Unlike with ``least`` and ``greatest``, null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def within(actual: Column, expected: Column, tolerance: Decimal) -> Column:
     """Whether two values differ by at most ``tolerance``. Two nulls agree; one null does not."""
     return F.coalesce(F.abs(actual - expected) <= tolerance, actual.isNull() & expected.isNull())

@@ -10,17 +10,20 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
-def statement(name: str) -> str:
-    """One self-contained query over the source tables."""
+def expand(sql: str) -> str:
+    """Prefix a query with the statements that it uses, so that it needs only the source tables."""
     steps: dict[str, str] = {}
 
-    def include(step: str) -> None:
-        text = _FILES[step].read_text(encoding="utf-8")
+    def include(name: str, text: str) -> None:
         for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
             for used in line.split(", "):
-                include(used)
-        steps.setdefault(step, text)
+                include(used, _FILES[used].read_text(encoding="utf-8"))
+        steps.setdefault(name, text)
+
+    include("answer", sql)
+    definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in steps.items())
+    return f"WITH {definitions}\nSELECT * FROM answer"
 
-    include(name)
-    definitions = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
-    return f"WITH {definitions}\nSELECT * FROM {name}"
+
+def statement(name: str) -> str:
+    return expand(_FILES[name].read_text(encoding="utf-8"))

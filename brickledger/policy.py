@@ -1,6 +1,7 @@
 """The firm's ordered categories and the limits at which it escalates."""
 
 from dataclasses import dataclass
+from datetime import date
 
 # Category values as the source systems write them, mildest first.
 AGING_BUCKETS = ("Current", "1-30", "31-60", "61-90", "90+")
@@ -8,6 +9,8 @@ PRIORITIES = ("Low", "Medium", "High", "Critical")
 SEVERITIES = ("Low", "Medium", "High")
 
 REPORTING_YEAR = 2025
+# Invoice models learn from the days before this one, and are judged on the rest.
+HOLDOUT_START = date(REPORTING_YEAR, 10, 1)
 
 
 @dataclass(frozen=True)

@@ -11,14 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickledger.functions.expressions import named, quoted, records
+from brickledger.functions.numbers import distinct_sketch
 from brickledger.operators.frames import literal_rows, union_all, zero_fill
 from brickledger.quality.checks import can_check
 from brickledger.sources.parquet import Tables
 from brickledger.sources.schemas import TableSpec
 
-# 2**14 buckets give a standard error of 0.8%.
-SKETCH_BITS = 14
-
 _NO_RULES = "CAST(array() AS array<struct<check_name: string, failures: long, checked_rows: long>>)"
 
 
@@ -170,14 +168,13 @@ def approx_column_cardinality(tables: Tables) -> DataFrame:
     """Per column: rows, nulls and a HyperLogLog estimate of distinct values. Shuffles no rows."""
 
     def estimate(column: str) -> dict[str, object]:
-        value = quoted(column)
-        # Hashing first lets the sketch take any type, and empty text, which it would skip.
-        sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {SKETCH_BITS})"
+        value = F.col(quoted(column))
+        rows, filled = F.count("*"), F.count(value)
         return {
             "column_name": column,
-            "row_count": F.count("*"),
-            "null_count": F.expr(f"count(*) - count({value})"),
-            "distinct_estimate": F.expr(f"least(hll_sketch_estimate({sketch}), count({value}))"),
+            "row_count": rows,
+            "null_count": rows - filled,
+            "distinct_estimate": F.least(F.hll_sketch_estimate(distinct_sketch(value)), filled),
         }
 
     return union_all(

@@ -109,8 +109,9 @@ def accepted_rows(split: DataFrame) -> DataFrame:
 
 def rejected_lines(split: DataFrame) -> DataFrame:
     """Every other data line as it came, with the ``reason``. A bad header rejects its whole file."""
-    reason = F.coalesce("header_fault", _line_fault())
-    return split.where((F.col("line_no") > 1) & reason.isNotNull()).select(
+    misnumbered = F.when(F.col("line_no") < 1, "bad line number")
+    reason = F.coalesce(misnumbered, "header_fault", _line_fault())
+    return split.where((F.col("line_no") != 1) & reason.isNotNull()).select(
         "file_name", "line_no", "line_text", reason.alias("reason")
     )
 
