@@ -15,6 +15,17 @@ from brickledger.sources.parquet import Tables
 NEEDS_REVIEW = "Management review recommended"
 WITHIN_RANGE = "Performing within expected range"
 
+_SUMMED = (
+    "budget_income",
+    "actual_income",
+    "income_variance",
+    "budget_expenses",
+    "actual_expenses",
+    "expense_variance",
+    "noi",
+    "ebitda",
+)
+
 
 def _trend(change: Column, measure: str) -> Column:
     return sign_label(change, f"Declining {measure}", f"Improving {measure}", f"Flat {measure}")
@@ -35,6 +46,24 @@ def _in_sequence(financials: DataFrame, *also: str) -> DataFrame:
     return with_previous_row(rows, "property_id", ["month", "financial_id"])
 
 
+def _property_totals(financials: DataFrame) -> DataFrame:
+    """Per property: sums over all rows, and the months and the last row before the latest month.
+
+    These are two aggregates because the sums alone run in generated code, several times faster.
+    """
+    totals = financials.groupBy("property_id").agg(
+        *[F.sum(name).alias(f"total_{name}") for name in _SUMMED],
+        rounded_mean("occupancy_rate", 4).alias("average_occupancy_rate"),
+    )
+    earlier = financials.where("is_latest IS NOT TRUE").groupBy("property_id")
+    history = earlier.agg(
+        F.max(F.struct("month", "financial_id", "noi", "ebitda")).alias("last_earlier"),
+        # The calendar bounds this set, and it saves the second shuffle of a distinct count.
+        F.size(F.collect_set("month")).alias("earlier_months"),
+    )
+    return totals.join(history, "property_id", "left")
+
+
 def budget_variance(tables: Tables) -> DataFrame:
     """Per property: totals against budget, the latest trend, and whether to review it.
 
@@ -44,27 +73,7 @@ def budget_variance(tables: Tables) -> DataFrame:
     financials = _financials(tables).withColumn(
         "is_latest", F.col("month") == latest_month(tables["monthly_financials"])
     )
-    earlier_row = F.when(
-        ~F.col("is_latest").eqNullSafe(True), F.struct("month", "financial_id", "noi", "ebitda")
-    )
-    summed = [
-        "budget_income",
-        "actual_income",
-        "income_variance",
-        "budget_expenses",
-        "actual_expenses",
-        "expense_variance",
-        "noi",
-        "ebitda",
-    ]
-    totals = financials.groupBy("property_id").agg(
-        *[F.sum(name).alias(f"total_{name}") for name in summed],
-        *named(
-            months_reported=F.count_distinct("month"),
-            average_occupancy_rate=rounded_mean("occupancy_rate", 4),
-            last_earlier=F.max(earlier_row),
-        ),
-    )
+    totals = with_property(_property_totals(financials), tables)
     # Only the latest month is put in sequence; its first row follows the last of the earlier ones.
     latest = _in_sequence(
         financials.where("is_latest"),
@@ -85,9 +94,9 @@ def budget_variance(tables: Tables) -> DataFrame:
         | (noi_change < 0)
         | (ebitda_change < 0)
     )
-    return with_group_values(latest, with_property(totals, tables), ["property_id"]).select(
+    return with_group_values(latest, totals, ["property_id"]).select(
         *PROPERTY_COLUMNS,
-        "months_reported",
+        F.expr("coalesce(earlier_months, 0) + 1L AS months_reported"),
         "total_budget_income",
         "total_actual_income",
         "total_income_variance",

@@ -7,7 +7,7 @@ from brickledger.functions.expressions import named
 from brickledger.functions.labels import first_match
 from brickledger.functions.parsing import is_set, valid_day
 from brickledger.operators.components import connected_components
-from brickledger.operators.joins import with_group_values
+from brickledger.operators.joins import with_group_values, with_group_values_salted
 from brickledger.sources.parquet import Tables
 from brickledger.sources.storage import materialize
 
@@ -30,7 +30,7 @@ def duplicate_invoice_review(tables: Tables) -> DataFrame:
     is_repeated = F.col("size").isNotNull()
     verdicts = {"flagged and repeated": flagged & is_repeated, "flagged only": flagged}
     return (
-        with_group_values(invoices, repeated, SAME_BILL, "left")
+        with_group_values_salted(invoices, repeated, SAME_BILL, "left")
         .where(flagged | is_repeated)
         .select(
             "invoice_id",
@@ -61,6 +61,23 @@ def _normal_number() -> Column:
     return F.when(number.rlike("[0-9]"), F.lower(F.regexp_replace(number, "[^A-Za-z0-9]+", "")))
 
 
+def _candidates(invoices: DataFrame) -> DataFrame:
+    """Once each, the few invoices that may share a number or a charge with another.
+
+    They are found by shuffling 8-byte hashes. A collision only lets a needless candidate through.
+    """
+    hashes = F.array(
+        F.when(_normal_number().isNotNull(), F.xxhash64("vendor_id", _normal_number())),
+        F.xxhash64(*SAME_CHARGE),
+    )
+    columns = ["invoice_id", "invoice_number", "invoice_date", *SAME_CHARGE]
+    hashed = invoices.select(*columns, F.explode(hashes).alias("hash")).dropna(
+        subset=["vendor_id", "hash"]
+    )
+    shared = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"))
+    return hashed.join(shared, "hash", "left_semi").select(*columns).distinct()
+
+
 def _number_groups(invoices: DataFrame) -> DataFrame:
     """Invoices that share a number with another, each with the group's least id as ``anchor``."""
     keys = ["vendor_id", "number"]
@@ -99,7 +116,7 @@ def duplicate_invoice_clusters(tables: Tables, max_gap_days: int = REBILLING_DAY
     are tied to its least id rather than to each other, so the links grow in step with the
     invoices, and only the linked invoices enter the search for components.
     """
-    invoices = tables["vendor_invoices"]
+    invoices = materialize(_candidates(tables["vendor_invoices"]))
     member = ["invoice_id", "vendor_id", "invoice_amount"]
     # An invoice has at most two anchors, and bridges their groups when they differ.
     linked = materialize(

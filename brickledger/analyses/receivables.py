@@ -22,12 +22,8 @@ HIGH_RISK_STATUSES = RISK_STATUSES[2:]
 BUCKET_SUFFIXES = ("current", "1_30", "31_60", "61_90", "90_plus")
 
 
-def account_history() -> list[Column]:
-    """Aggregates over an account's bills. ``high_or_critical_months`` counts bills."""
-    return named(
-        total_outstanding_balance=F.sum("outstanding_balance"),
-        high_or_critical_months=F.count_if(F.col("collection_priority").isin("High", "Critical")),
-    )
+def is_urgent() -> Column:
+    return F.col("collection_priority").isin("High", "Critical")
 
 
 def month_if_owing() -> Column:
@@ -57,18 +53,20 @@ def ar_aging(tables: Tables, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Dat
     """Per bill of the portfolio's last month: the account's exposure to date and its risk.
 
     Bills of unknown tenants or properties are left out. The bills are reduced to accounts before
-    any name or address is joined to them.
+    any name or address is joined to them. Despite its name, ``high_or_critical_months`` counts
+    bills.
     """
     accounts = (
         tables["accounts_receivable"]
         .groupBy(*ACCOUNT)
         .agg(
-            *account_history(),
             *named(
                 total_billed_rent=F.sum("billed_rent"),
                 total_amount_paid=F.sum("amount_paid"),
+                total_outstanding_balance=F.sum("outstanding_balance"),
                 months_with_balance=F.count_distinct(month_if_owing()),
-            ),
+                high_or_critical_months=F.count_if(is_urgent()),
+            )
         )
     )
     latest = _latest_bills(tables).select(

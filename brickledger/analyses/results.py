@@ -17,6 +17,9 @@ from brickledger.functions.labels import ordinal
 from brickledger.operators.ordering import in_order
 from brickledger.policy import DEFAULT_THRESHOLDS, SEVERITIES, Thresholds
 from brickledger.sources.parquet import Tables
+from brickledger.sources.schemas import SOURCE_SPECS
+
+ANALYSIS_SOURCES = tuple(name for name in SOURCE_SPECS if name != "monthly_control_totals")
 
 
 class Analysis(NamedTuple):

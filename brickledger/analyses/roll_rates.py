@@ -25,18 +25,29 @@ def _rated_bills(tables: Tables) -> DataFrame:
 
 
 def _moves(bills: DataFrame) -> DataFrame:
-    """Tenants per month, ``state`` in it and ``next_state`` in the calendar month after."""
-    states = bills.groupBy("tenant_id", "month").agg(F.max("state").alias("state"))
-    # One row per tenant and month by now, so the calendar bounds this window.
-    history = Window.partitionBy("tenant_id").orderBy("month")
-    billed_next = F.lead("month").over(history) == F.add_months("month", 1)
-    next_state = F.when(billed_next, F.lead("state").over(history)).otherwise(NOT_BILLED)
-    return (
-        states.withColumn("next_state", next_state)
-        .groupBy("month", "state", "next_state")
+    """Tenants per month, ``state`` in it and ``next_state`` in the calendar month after.
+
+    A tenant's year is one row of thirteen slots, the last for the following January. That puts
+    every month beside its successor with a single shuffle and no sort.
+    """
+    slots = bills.selectExpr(
+        "tenant_id",
+        "state",
+        "stack(2, year(month), month(month), year(month) - 1, month(month) + 12) AS (year, slot)",
+    ).where("slot <= 13")
+    worst = ", ".join(f"max(if(slot = {slot}, state, NULL))" for slot in range(1, 14))
+    moves = (
+        slots.groupBy("tenant_id", "year")
+        .agg(F.expr(f"array({worst}) AS states"))
+        .selectExpr("year", "states", "posexplode(states) AS (position, state)")
+        .where("position < 12 AND state IS NOT NULL")
+        .withColumn("next_state", F.expr(f"coalesce(states[position + 1], {NOT_BILLED})"))
+        .groupBy(F.expr("make_date(year, position + 1, 1) AS month"), "state", "next_state")
         .agg(F.count("*").alias("tenant_count"))
-        .where(F.col("month") < latest_month(bills))
     )
+    # At most thirty rows per month are left. The last month has no successor yet.
+    last_month = F.max("month").over(Window.partitionBy())
+    return moves.withColumn("last_month", last_month).where("month < last_month")
 
 
 def ar_roll_rates(tables: Tables) -> DataFrame:

@@ -3,3 +3,7 @@
 
 class InputError(ValueError):
     """A source or saved result is missing, malformed or lacks required columns."""
+
+
+class MissingTable(InputError, KeyError):
+    """A source table was asked for by name and is not there."""

@@ -33,18 +33,22 @@ _RULES = "context string, gl_code string, confidence double"
 
 def invoice_profiles(tables: Tables) -> DataFrame:
     """Each invoice once, with its ``PROFILE``. A size class spans a doubling of the amount."""
-    default = ["default_invoice_category"]
-    invoices = lookup(tables["vendor_invoices"], tables["vendor_master"], "vendor_id", default)
-    return invoices.select(
+    invoices = tables["vendor_invoices"].select(
         "invoice_id",
         "gl_code",
         "vendor_id",
+        "invoice_category",
         *named(
-            category=F.lower(F.trim(F.coalesce("invoice_category", *default))),
             size=F.floor(F.log2(F.abs("invoice_amount") / 1000)),
             invoice_date=valid_day("invoice_date"),
         ),
-    ).distinct()
+    )
+    categories = ["invoice_category", "default_invoice_category"]
+    return (
+        lookup(invoices.distinct(), tables["vendor_master"], "vendor_id", categories[1:])
+        .withColumn("category", F.lower(F.trim(F.coalesce(*categories))))
+        .drop(*categories)
+    )
 
 
 def _in_each_context(profiles: DataFrame) -> DataFrame:

@@ -67,11 +67,7 @@ class OutcomeModel:
         intercept, weights = math.log(base_rate / (1 - base_rate)), [0.0] * len(terms)
         if 0 < positives < total:
             encoded = _with_effects(examples, effects, categories, F.col("fold"))
-            features = array_to_vector(F.array(*_features(numbers, categories)))
-            regression = LogisticRegression(regParam=1e-4, tol=1e-5).fit(
-                storage.materialize(encoded.select("label", features.alias("features")))
-            )
-            intercept, weights = regression.intercept, regression.coefficients.toArray().tolist()
+            intercept, weights = _regress(encoded, _features(numbers, categories))
 
         weight_of = dict(zip(terms, weights))
         rows = [(INTERCEPT, False, intercept), *((t, t in categories, weight_of[t]) for t in terms)]
@@ -97,6 +93,20 @@ class OutcomeModel:
         return encoded.select(*rows.columns, (1 / (1 + F.exp(-log_odds))).alias(name))
 
 
+def _regress(examples: DataFrame, features: Sequence[Column]) -> tuple[float, list[float]]:
+    """The intercept and weights.
+
+    Examples that agree to one decimal place are merged into a weighted row. Every example still
+    counts, but the optimizer's many passes run over a grid that does not grow with the data.
+    """
+    cell = F.array(*[F.rint(feature * 10) / 10 for feature in features])
+    grid = examples.groupBy("label", cell.alias("cell")).count()
+    with storage.scratch_folder(examples.sparkSession, "grid") as scratch:
+        weighted = storage.materialize(grid, scratch).withColumn("features", array_to_vector("cell"))
+        fitted = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5).fit(weighted)
+    return fitted.intercept, fitted.coefficients.toArray().tolist()
+
+
 def _effects(examples: DataFrame, categories: Sequence[str], base_rate: float) -> DataFrame:
     """Per value: its log-odds against the base rate, without each fold in turn and then with all."""
 

@@ -1,6 +1,6 @@
 """Joins that hold up when one key carries a large share of the rows.
 
-None of them forces a broadcast. Spark broadcasts a side whose measured size is under its
+No table is ever forced into a broadcast. Spark broadcasts a side whose measured size is under its
 threshold; otherwise it shuffles, and adaptive execution splits the skewed partitions.
 """
 
@@ -9,6 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brickledger.sources.storage import checkpoint
+
+# Keys with about this many rows or more are salted, largest first. Any beyond the limit are left
+# to adaptive execution.
+HOT_KEY_ROWS = 20_000
+MAX_HOT_KEYS = 1_000
+
 
 def lookup(
     rows: DataFrame, dimension: DataFrame, key: str, columns: Sequence[str], how: str = "left"
@@ -37,6 +44,47 @@ def with_group_values(
     return rows.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def with_group_values_salted(
+    rows: DataFrame,
+    groups: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """:func:`with_group_values` for groups that consist of copies.
+
+    Adaptive execution judges skew by bytes, and copies compress to almost nothing. So a sample of
+    ``rows`` names the hot keys, whose rows are then salted with the partition they come from, and
+    whose aggregates are repeated for every salt. The result is the same whichever keys are named.
+    """
+    salts = rows.sparkSession.sparkContext.defaultParallelism
+    key_hash = F.xxhash64(*keys)
+    fraction = min(1.0, 20 / hot_key_rows)
+    hot_keys = checkpoint(
+        rows.sample(fraction, seed=0)
+        .groupBy(key_hash.alias("_hot"))
+        .count()
+        .where(F.col("count") >= fraction * hot_key_rows)
+        .orderBy(F.desc("count"))
+        .limit(MAX_HOT_KEYS)
+        .select("_hot")
+    )
+
+    def salted(side: DataFrame, hot_salts: Column) -> DataFrame:
+        own_salts = F.when(F.col("_hot").isNotNull(), hot_salts).otherwise(F.lit([0]))
+        marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_hot"), "left")
+        return marked.withColumn("_salts", own_salts).select(
+            *side.columns, F.explode("_salts").alias("_salt")
+        )
+
+    return with_group_values(
+        salted(rows, F.array(F.pmod(F.spark_partition_id(), F.lit(salts)))),
+        salted(groups, F.sequence(F.lit(0), F.lit(salts - 1))),
+        [*keys, "_salt"],
+        how,
+    ).drop("_salt")
+
+
 def latest_month(facts: DataFrame) -> Column:
     """The table's greatest month as a scalar subquery, which Spark can push into a file scan."""
     return facts.select(F.max("month")).scalar()

@@ -1,14 +1,14 @@
 """Saving the six analyses, and the seven dashboard tables made from them, as ordered CSV."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brickledger.analyses.results import ordered_result
+from brickledger.analyses.results import ANALYSIS_SOURCES, ordered_result
 from brickledger.operators.frames import union_all
+from brickledger.plans.inputs import open_sources
 from brickledger.plans.outputs import receipt
-from brickledger.policy import DEFAULT_THRESHOLDS, Thresholds
 from brickledger.reporting.dashboards import (
     DASHBOARDS,
     dashboard_table,
@@ -17,8 +17,9 @@ from brickledger.reporting.dashboards import (
     require_inputs,
 )
 from brickledger.session import concurrently
+from brickledger.settings import DEFAULT_SETTINGS, Settings
 from brickledger.sources import storage
-from brickledger.sources.csv_files import load_csv_folder, write_csv
+from brickledger.sources.csv_files import write_csv
 from brickledger.sources.parquet import Tables
 from brickledger.sources.saved_results import SAVED_RESULTS, read_results
 
@@ -27,22 +28,21 @@ def export_results(
     spark: SparkSession,
     sources: Tables | str,
     results_dir: str,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    settings: Settings = DEFAULT_SETTINGS,
     analyses: Iterable[str] = tuple(SAVED_RESULTS),
 ) -> DataFrame:
-    """Run the analyses over source tables, or over a folder of CSV sources, and save each result.
+    """Run the analyses over source tables, or over a folder of sources, and save each result.
 
     Returns one receipt per output. It is read from the saved files, and only if the caller uses it.
     """
-    if isinstance(sources, str):
+    if not isinstance(sources, Mapping):
         storage.require_outside(spark, sources, results_dir)
-        with storage.scratch_folder(spark, "sources") as staging_dir:
-            tables = load_csv_folder(spark, sources, staging_dir)
-            return export_results(spark, tables, results_dir, thresholds, analyses)
+        with open_sources(spark, sources, settings, only=ANALYSIS_SOURCES) as tables:
+            return export_results(spark, tables, results_dir, settings, analyses)
 
     def export(name: str) -> DataFrame:
         output_name, schema, control_column = SAVED_RESULTS[name]
-        rows = ordered_result(name, sources, thresholds)
+        rows = ordered_result(name, sources, settings.thresholds)
         saved = write_csv(rows, storage.join(results_dir, output_name))
         return receipt(output_name, saved.read(schema), control_column)
 
@@ -51,10 +51,7 @@ def export_results(
 
 
 def export_dashboards(
-    spark: SparkSession,
-    results_dir: str,
-    dashboard_dir: str,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    spark: SparkSession, results_dir: str, dashboard_dir: str, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Turn the saved results into the dashboard tables, and return one receipt per table.
 
@@ -64,7 +61,7 @@ def export_dashboards(
     require_inputs(results, DASHBOARDS)
 
     def export(name: str) -> DataFrame:
-        rows = for_display(dashboard_table(name, results, thresholds))
+        rows = for_display(dashboard_table(name, results, settings.thresholds))
         saved = write_csv(rows, storage.join(dashboard_dir, name))
         control_column = display_header(DASHBOARDS[name].control_column)
         return receipt(name, saved.read(rows.schema), control_column)

@@ -1,22 +1,21 @@
-"""The whole monthly run, from a folder of CSV exports to everything that is delivered."""
-
-from collections.abc import Mapping
+"""The whole monthly run, from a folder of exports to everything that is delivered."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickledger.errors import InputError
 from brickledger.operators.frames import literal_rows
 from brickledger.plans.exports import export_dashboards, export_results
+from brickledger.plans.inputs import open_sources, require_tables
 from brickledger.plans.review import write_review_pack
 from brickledger.plans.summary import write_summary
 from brickledger.plans.validation import validate
-from brickledger.policy import DEFAULT_THRESHOLDS, Thresholds
-from brickledger.quality.expectations import DEFAULT_EXPECTATIONS, Expectations
+from brickledger.settings import DEFAULT_SETTINGS, Settings
 from brickledger.sources import storage
-from brickledger.sources.csv_files import load_csv_folder
-from brickledger.sources.parquet import Tables
-from brickledger.sources.schemas import COMPARABLE_LINES, SOURCE_SPECS
+from brickledger.sources.schemas import SOURCE_SPECS
+
+
+def _saved_rows(receipts: DataFrame) -> int:
+    return receipts.agg(F.sum("row_count")).first()[0]
 
 
 def monthly_refresh(
@@ -24,57 +23,38 @@ def monthly_refresh(
     source_dir: str,
     output_dir: str,
     comparable_lines: DataFrame | None = None,
-    table_names: Mapping[str, str] | None = None,
-    expectations: Expectations = DEFAULT_EXPECTATIONS,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
-) -> DataFrame:
-    """Load the CSV sources in ``source_dir`` and run :func:`refresh_from_tables` over them."""
-    storage.require_outside(spark, source_dir, output_dir)
-    with storage.scratch_folder(spark, "sources") as staging_dir:
-        tables = load_csv_folder(spark, source_dir, staging_dir, table_names)
-        if comparable_lines is not None:
-            tables[COMPARABLE_LINES] = comparable_lines
-        return refresh_from_tables(spark, tables, output_dir, expectations, thresholds)
-
-
-def refresh_from_tables(
-    spark: SparkSession,
-    tables: Tables,
-    output_dir: str,
-    expectations: Expectations = DEFAULT_EXPECTATIONS,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Run the five stages in turn, and return each one's ``status`` and ``row_count``.
 
     ``output_dir`` gets ``validation``, ``results``, ``dashboards``, ``review`` and
     ``monthly_summary.md``; the last three are made from the saved results. Failed checks are
-    reported and block nothing. Only the summary has a gate of its own.
+    reported and block nothing; only the summary has a gate of its own. A missing source stops the
+    run once validation has reported it.
     """
 
     def output(name: str) -> str:
         return storage.join(output_dir, name)
 
-    def saved_rows(receipts: DataFrame) -> int:
-        return receipts.agg(F.sum("row_count")).first()[0]
-
-    validation = validate(tables, expectations)
-    validation.save(output("validation"))
-    if missing := [name for name in SOURCE_SPECS if name not in tables]:
-        raise InputError(f"Stopped after validation. Missing sources: {', '.join(missing)}")
-
-    results_dir = output("results")
-    results = export_results(spark, tables, results_dir, thresholds)
-    dashboards = export_dashboards(spark, results_dir, output("dashboards"), thresholds)
-    review_index = write_review_pack(spark, results_dir, output("review"))
-    summary, failed_checks = write_summary(
-        tables["monthly_control_totals"], results_dir, output("monthly_summary.md"), thresholds
-    )
+    storage.require_outside(spark, source_dir, output_dir)
+    with open_sources(spark, source_dir, settings, comparable_lines) as tables:
+        validation = validate(tables, settings.expectations)
+        validation.save(output("validation"))
+        require_tables(tables, SOURCE_SPECS)
+
+        results = export_results(spark, tables, output("results"), settings)
+        dashboards = export_dashboards(spark, output("results"), output("dashboards"), settings)
+        review_index = write_review_pack(spark, output("results"), output("review"))
+        control_totals = tables["monthly_control_totals"]
+        summary, failed_checks = write_summary(
+            control_totals, output("results"), output("monthly_summary.md"), settings
+        )
     return literal_rows(
         spark,
         [
             (1, "validation", "done", validation.checks.count()),
-            (2, "analyses", "done", saved_rows(results)),
-            (3, "dashboards", "done", saved_rows(dashboards)),
+            (2, "analyses", "done", _saved_rows(results)),
+            (3, "dashboards", "done", _saved_rows(dashboards)),
             (4, "review", "done", review_index.count()),
             (5, "summary", "blocked" if failed_checks else "done", summary.count()),
         ],

@@ -6,10 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from brickledger.operators.frames import literal_rows
-from brickledger.policy import DEFAULT_THRESHOLDS, Thresholds
 from brickledger.quality.coverage import summary_input_gate
 from brickledger.reporting.kpis import latest
 from brickledger.reporting.narrative import monthly_summaries
+from brickledger.settings import DEFAULT_SETTINGS, Settings
 from brickledger.sources import storage
 from brickledger.sources.saved_results import read_results
 
@@ -28,7 +28,7 @@ def write_summary(
     control_totals: DataFrame,
     results_dir: str,
     summary_path: str,
-    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> SummaryOutcome:
     """Check the saved monthly report against the control totals, then save the draft as one file.
 
@@ -41,7 +41,7 @@ def write_summary(
     if failed:
         log.warning("No summary was written. Failed checks: %s", "; ".join(failed))
 
-    summary = latest(monthly_summaries(report, thresholds))
+    summary = latest(monthly_summaries(report, settings.thresholds))
     draft = None if failed else summary.first()
     if draft:
         storage.write_text(spark, summary_path, draft.markdown)

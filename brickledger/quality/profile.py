@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from brickledger.functions.expressions import named, quoted, records
 from brickledger.functions.numbers import distinct_sketch
 from brickledger.operators.frames import literal_rows, union_all, zero_fill
+from brickledger.operators.joins import with_group_values
 from brickledger.quality.checks import can_check
 from brickledger.sources.parquet import Tables
-from brickledger.sources.schemas import TableSpec
+from brickledger.sources.schemas import SOURCE_SPECS, TableSpec
+from brickledger.sources.storage import materialize
 
 _NO_RULES = "CAST(array() AS array<struct<check_name: string, failures: long, checked_rows: long>>)"
 
@@ -66,25 +68,29 @@ def _cells(table: DataFrame) -> Column:
     return F.expr("array(" + ", ".join(f"string({quoted(c)})" for c in table.columns) + ")")
 
 
-def count_repeats(tables: Tables, specs: Mapping[str, TableSpec] | None = None) -> DataFrame:
-    """Per table with rows: ``duplicate_rows`` and ``duplicate_keys``, the copies beyond the first.
+def count_repeats(tables: Tables, specs: Mapping[str, TableSpec] = SOURCE_SPECS) -> DataFrame:
+    """Per table with repeats: ``duplicate_rows`` and ``duplicate_keys``, counted beyond the first.
 
-    Whole rows are compared, not hashes, and null equals null. All tables share one shuffle, and
-    copies are merged before it.
+    Equal rows have equal keys, so the keys alone are shuffled first, for all tables together. Only
+    the rows whose key repeats are then compared, cell by cell, with null equal to null. A table
+    without a key uses a hash of the row in its place.
     """
 
     def keyed_rows(name: str, table: DataFrame) -> DataFrame:
-        key = specs[name].key if specs and name in specs else None
-        key_value = F.col(key) if key in table.columns else F.lit(None)
+        key = specs[name].key if name in specs else None
+        key_value = F.col(key) if key in table.columns else F.xxhash64("*")
         return table.select(
             *named(table_name=F.lit(name), key=key_value.cast("string"), cells=_cells(table))
         )
 
+    rows = union_all(keyed_rows(name, table) for name, table in tables.items())
+    keys = ["table_name", "key"]
+    repeated = materialize(rows.groupBy(*keys).count().where("count > 1").select(*keys))
     return (
-        union_all(keyed_rows(name, table) for name, table in tables.items())
-        .groupBy("table_name", "key", "cells")
+        with_group_values(rows, repeated, keys, "left_semi")
+        .groupBy(*keys, "cells")
         .agg(F.count("*").alias("rows"))
-        .groupBy("table_name", "key")
+        .groupBy(*keys)
         .agg(*named(rows=F.sum("rows"), distinct_rows=F.count("*")))
         .groupBy("table_name")
         .agg(

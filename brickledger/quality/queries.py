@@ -43,7 +43,7 @@ def check_table_structure(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_duplicates_nulls_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the tables are free of repeated rows, forbidden nulls and broken primary keys."""
     tables = read_as_delivered(spark, data_dir, SOURCE_SPECS)
-    repeats = profile.count_repeats(tables, SOURCE_SPECS)
+    repeats = profile.count_repeats(tables)
     return structure.check_duplicates_nulls_keys(profile.tally(tables), repeats)
 
 

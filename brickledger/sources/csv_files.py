@@ -131,8 +131,13 @@ def _has_multiline_fields(spark: SparkSession, path: str) -> bool:
     return not spark.read.text(path).where(~has_sound_quoting(F.col("value"))).isEmpty()
 
 
-def find_csv_sources(spark: SparkSession, folder: str) -> dict[str, str]:
-    """Paths by name: ``<name>.csv`` files, and ``<name>`` folders that hold CSV files."""
+def find_csv_sources(
+    spark: SparkSession, folder: str, table_names: Mapping[str, str] | None = None
+) -> dict[str, str]:
+    """Paths by table: ``<name>.csv`` files, and ``<name>`` folders that hold CSV files.
+
+    ``table_names`` gives the table of each source that is not named after it.
+    """
 
     def is_source(entry: storage.Entry) -> bool:
         inside = storage.entries(spark, entry.path) if entry.is_folder else []
@@ -141,32 +146,23 @@ def find_csv_sources(spark: SparkSession, folder: str) -> dict[str, str]:
     sources: dict[str, str] = {}
     for entry in filter(is_source, storage.entries(spark, folder)):
         name = _CSV_SUFFIX.sub("", entry.name)
-        if sources.setdefault(name, entry.path) != entry.path:
-            raise InputError(f"Two sources are named {name}: {sources[name]} and {entry.path}")
+        table = (table_names or {}).get(name, name)
+        if sources.setdefault(table, entry.path) != entry.path:
+            raise InputError(f"Two sources hold {table}: {sources[table]} and {entry.path}")
     return sources
 
 
-def load_csv_folder(
-    spark: SparkSession,
-    folder: str,
-    staging_dir: str | None = None,
-    table_names: Mapping[str, str] | None = None,
-    strict: bool = True,
+def stage_csv_sources(
+    spark: SparkSession, sources: Mapping[str, str], staging_dir: str, strict: bool = True
 ) -> dict[str, DataFrame]:
-    """Load every CSV source of a folder as a typed table, and as a temporary view of that name.
+    """Parse each source once, whole and with its declared types, into Parquet.
 
-    Each source is parsed once, whole, into Parquet under ``staging_dir``. That pass finds every
-    malformed row up front, and later jobs read only the columns they need. ``table_names`` maps
-    sources that are named otherwise to their tables.
+    That pass finds every malformed row up front, and later jobs read only the columns they need.
     """
-    sources = find_csv_sources(spark, folder)
-    if not sources:
-        raise InputError(f"No CSV sources in {folder}")
-    staging_dir = staging_dir or storage.new_folder(spark, "sources")
 
-    def stage(table: str, path: str) -> DataFrame:
+    def stage(table: str) -> DataFrame:
         declared = SOURCE_SCHEMAS.get(table)
-        rows = open_csv(spark, path, declared).read_exactly(declared, strict)
+        rows = open_csv(spark, sources[table], declared).read_exactly(declared, strict)
         try:
             return storage.materialize(rows, storage.join(staging_dir, table))
         except (Py4JJavaError, PySparkException) as error:
@@ -174,8 +170,20 @@ def load_csv_folder(
                 raise InputError(f"Cannot load {table}: {cause.group(1)}") from error
             raise
 
-    paths = {(table_names or {}).get(name, name): path for name, path in sources.items()}
-    tables = concurrently(spark, {name: partial(stage, name, path) for name, path in paths.items()})
+    return concurrently(spark, {table: partial(stage, table) for table in sources})
+
+
+def load_csv_folder(
+    spark: SparkSession,
+    folder: str,
+    table_names: Mapping[str, str] | None = None,
+    strict: bool = True,
+) -> dict[str, DataFrame]:
+    """Load every CSV source of a folder as a typed table, and as a temporary view of that name."""
+    sources = find_csv_sources(spark, folder, table_names)
+    if not sources:
+        raise InputError(f"No CSV sources in {folder}")
+    tables = stage_csv_sources(spark, sources, storage.new_folder(spark, "sources"), strict)
     for name, table in tables.items():
         table.createOrReplaceTempView(quoted(name))
     return tables

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brickledger.errors import MissingTable
 from brickledger.session import concurrently
 from brickledger.sources import storage
 from brickledger.sources.schemas import SOURCE_SCHEMAS
@@ -27,7 +28,7 @@ class ParquetFolder(Tables):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
-            raise KeyError(f"No source table {name} in {self._folder}")
+            raise MissingTable(f"No source table {name} in {self._folder}")
         if name not in self._opened:
             reader = self._spark.read.schema(SOURCE_SCHEMAS[name])
             self._opened[name] = reader.parquet(table_path(self._folder, name))

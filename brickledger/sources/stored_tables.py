@@ -14,6 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from brickledger.functions.expressions import ColumnOrName
 from brickledger.functions.text import month_label
 from brickledger.operators.frames import literal_rows
+from brickledger.operators.joins import known_in, with_group_values
 from brickledger.sources import storage
 from brickledger.sources.schemas import LONG, TEXT
 
@@ -79,8 +80,9 @@ class Ledger:
         """Append the records not seen before. A repeat has the date of its original."""
         new = rows.dropDuplicates([self.key])
         if self.table.batches():
-            known = self.in_months_of(rows.select(self.dated_by))
-            new = new.join(known, self.key, "left_anti")
+            # Narrowed to the load's keys first, so that a small load never shuffles the ledger.
+            on_file = self.in_months_of(rows.select(self.dated_by))
+            new = new.join(known_in(on_file, new, self.key), self.key, "left_anti")
         self.table.append(new.withColumn("period", self._period(self.dated_by)), batch)
 
     def in_months_of(self, days: DataFrame) -> DataFrame:
@@ -123,9 +125,12 @@ class KeyedTable:
             self.table.append(self._newest(versions), batch)
             storage.write_text(self.table.spark, self._marker(batch), "")
 
-    def read(self) -> DataFrame:
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or ``only`` those with the given distinct keys."""
         live = self._live_batches()
         versions = self.table.read(live)
+        if only is not None:
+            versions = with_group_values(versions, only, self.key, "left_semi")
         return self._newest(versions) if len(live) > 1 else versions.drop(BATCH)
 
     def _newest(self, versions: DataFrame) -> DataFrame:

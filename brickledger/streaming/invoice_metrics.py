@@ -1,10 +1,12 @@
 """Monthly invoice and exception figures, kept current as invoices arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from brickledger.analyses.measures import monthly_totals
+from brickledger.operators.frames import union_all
 from brickledger.sources.schemas import DATE, LONG, MONEY_TOTAL, schema
-from brickledger.streaming.job import UpsertJob
+from brickledger.streaming.job import UpsertJob, first_arrivals
 
 
 class InvoiceMetrics(UpsertJob):
@@ -24,4 +26,16 @@ class InvoiceMetrics(UpsertJob):
     )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return monthly_totals("vendor_invoices", stream.dropDuplicates(["invoice_id"]))
+        flags = [name for name in stream.columns if name.endswith("_flag")]
+        counted = ["invoice_id", "invoice_date", "invoice_amount", "approval_status", *flags]
+        return first_arrivals(stream.select(*counted))
+
+    def changes(self, rows: DataFrame) -> DataFrame:
+        added = monthly_totals("vendor_invoices", rows).withColumn("touched", F.lit(True))
+        sums = [F.sum(name).alias(name) for name in self.schema.names[1:]]
+        return (
+            union_all([added, self.stored.read()])
+            .groupBy("month")
+            .agg(*sums, F.bool_or("touched").alias("touched"))
+            .where("touched")
+        )

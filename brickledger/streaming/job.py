@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -22,6 +23,22 @@ def read_stream(
     return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it.
+
+    A streaming ``dropDuplicates`` sends every copy of a row to one task. An aggregate merges the
+    copies before the shuffle, and a row is new while it has been seen in a single batch. The clock
+    stands still within a batch, and shows the same time when the batch is replayed.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 class StreamJob(ABC):
     """A job whose tables and checkpoint share one ``folder``. Starting it there again resumes it.
 
@@ -71,7 +88,7 @@ class StreamJob(ABC):
 
 
 class UpsertJob(StreamJob):
-    """A streaming aggregation whose changed rows are merged into one stored table."""
+    """A stateful job that keeps one stored row per ``key`` up to date."""
 
     schema: StructType
     key: tuple[str, ...]
@@ -80,12 +97,15 @@ class UpsertJob(StreamJob):
         super().__init__(spark, folder)
         self.stored = KeyedTable(spark, storage.join(folder, "current"), self.schema, self.key)
 
+    def changes(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that one batch of the transformed stream inserts or replaces."""
+        return rows
+
     def store(self, rows: DataFrame, batch: int) -> None:
-        if self.stored.table.has(batch):
-            # Spark commits a batch's state only as its rows are read.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self.stored.upsert(rows, batch)
+        # Spark commits a batch's state as its rows are read, so they are read exactly once and in
+        # full, even when the table already holds this batch.
+        with storage.scratch_folder(self.spark, "batch") as scratch:
+            self.stored.upsert(self.changes(storage.materialize(rows, scratch)), batch)
 
     def current(self) -> DataFrame:
         return self.stored.read()

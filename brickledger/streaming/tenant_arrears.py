@@ -2,16 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from brickledger.analyses.properties import at_known_properties
-from brickledger.analyses.receivables import ACCOUNT, account_history, month_if_owing, risk_status
+from brickledger.analyses.receivables import ACCOUNT, is_urgent, month_if_owing, risk_status
 from brickledger.functions.expressions import named
+from brickledger.operators.frames import union_all
 from brickledger.operators.joins import known_in
 from brickledger.policy import DEFAULT_THRESHOLDS, Thresholds
-from brickledger.sources import storage
 from brickledger.sources.parquet import Tables
 from brickledger.sources.schemas import DATE, LONG, MONEY, MONEY_TOTAL, TEXT, schema
-from brickledger.streaming.job import UpsertJob
+from brickledger.streaming.job import UpsertJob, first_arrivals
+
+# What is kept of an account's last bill, starting with what makes it the last.
+LAST_BILL = {
+    "latest_ar_month": "month",
+    "latest_ar_id": "ar_id",
+    "latest_outstanding_balance": "outstanding_balance",
+    "latest_aging_bucket": "aging_bucket",
+    "latest_collection_priority": "collection_priority",
+}
 
 
 class TenantArrears(UpsertJob):
@@ -26,10 +36,12 @@ class TenantArrears(UpsertJob):
         property_id=TEXT,
         tenant_id=TEXT,
         latest_ar_month=DATE,
+        latest_ar_id=TEXT,
         latest_outstanding_balance=MONEY,
         latest_aging_bucket=TEXT,
         latest_collection_priority=TEXT,
         total_outstanding_balance=MONEY_TOTAL,
+        months_owing=ArrayType(DATE),
         months_with_balance=LONG,
         high_or_critical_months=LONG,
         ar_risk_status=TEXT,
@@ -47,31 +59,41 @@ class TenantArrears(UpsertJob):
         self.thresholds = thresholds
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        last_bill = F.max(
-            F.struct("month", "ar_id", "outstanding_balance", "aging_bucket", "collection_priority")
+        bills = stream.select(*ACCOUNT, *LAST_BILL.values())
+        return first_arrivals(bills.dropna(subset=[*ACCOUNT, "month"]))
+
+    def changes(self, rows: DataFrame) -> DataFrame:
+        # A new bill is an account with a history of one, so bills and stored rows merge alike.
+        bills = rows.select(
+            *ACCOUNT,
+            *named(
+                **LAST_BILL,
+                total_outstanding_balance="outstanding_balance",
+                months_owing=F.array(month_if_owing()),
+                high_or_critical_months=F.when(is_urgent(), 1).otherwise(0),
+            ),
         )
+        before = self.stored.read(only=rows.select(*ACCOUNT).distinct())
+        last_bill = F.max(F.struct(*LAST_BILL))
+        # One stored list and one entry per calendar month at most, however many bills there are.
+        months = F.array_compact(F.array_distinct(F.flatten(F.collect_set("months_owing"))))
         accounts = (
-            stream.dropna(subset=[*ACCOUNT, "month"])
-            .dropDuplicates(["ar_id"])
+            union_all([bills, before])
             .groupBy(*ACCOUNT)
             .agg(
-                *account_history(),
                 *named(
-                    latest_ar_month=last_bill["month"],
-                    latest_outstanding_balance=last_bill["outstanding_balance"],
-                    latest_aging_bucket=last_bill["aging_bucket"],
-                    latest_collection_priority=last_bill["collection_priority"],
-                    # Streams have no distinct count. The calendar bounds this set.
-                    months_with_balance=F.size(F.collect_set(month_if_owing())),
-                ),
+                    **{name: last_bill[name] for name in LAST_BILL},
+                    total_outstanding_balance=F.sum("total_outstanding_balance"),
+                    months_owing=F.sort_array(months),
+                    high_or_critical_months=F.sum("high_or_critical_months"),
+                )
             )
+            .withColumn("months_with_balance", F.size("months_owing"))
+            .withColumn("ar_risk_status", risk_status(self.thresholds))
+        )
+        return at_known_properties(
+            known_in(accounts, self.tables["tenants"], "tenant_id"), self.tables
         )
-        return accounts.withColumn("ar_risk_status", risk_status(self.thresholds))
 
-    def store(self, rows: DataFrame, batch: int) -> None:
-        # The lookups run here as a batch job, where Spark can split a very large property; in the
-        # stateful query it cannot. Saving first commits the state even if a join ends early.
-        with storage.scratch_folder(self.spark, "accounts") as scratch:
-            changed = storage.materialize(rows, scratch)
-            known = known_in(changed, self.tables["tenants"], "tenant_id")
-            self.stored.upsert(at_known_properties(known, self.tables), batch)
+    def current(self) -> DataFrame:
+        return self.stored.read().drop("latest_ar_id", "months_owing")
