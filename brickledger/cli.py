@@ -133,8 +133,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in named_queries().items():
-            print(f"{name:<34}{query.__doc__}")
+        print("\n".join(f"{name:<34}{query.__doc__}" for name, query in named_queries().items()))
         return 0
 
     logging.basicConfig(format="%(levelname)s %(message)s")

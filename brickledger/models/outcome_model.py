@@ -104,7 +104,8 @@ def _regress(examples: DataFrame, features: Sequence[Column]) -> tuple[float, li
     with storage.scratch_folder(examples.sparkSession, "grid") as scratch:
         weighted = storage.materialize(grid, scratch).withColumn("features", array_to_vector("cell"))
         fitted = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5).fit(weighted)
-    return fitted.intercept, fitted.coefficients.toArray().tolist()
+    # The last digits depend on the order of the rows, and would make scores vary between runs.
+    return round(fitted.intercept, 5), fitted.coefficients.toArray().round(5).tolist()
 
 
 def _effects(examples: DataFrame, categories: Sequence[str], base_rate: float) -> DataFrame:

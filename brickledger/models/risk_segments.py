@@ -88,8 +88,9 @@ def _centres(points: DataFrame, segments: int, seed: int) -> list[np.ndarray]:
     tasks = points.sparkSession.sparkContext.defaultParallelism
     laid_out = points.repartition(tasks, "property_id").sortWithinPartitions("property_id")
     features = laid_out.select(array_to_vector("point").alias("features"))
-    centres = KMeans(k=segments, seed=seed, tol=0.02).fit(features).clusterCenters()
-    return sorted(centres, key=lambda centre: -centre.sum())
+    # Only the row solver copes with fewer distinct points than segments.
+    fitted = KMeans(k=segments, seed=seed, tol=0.02, solver="row").fit(features)
+    return sorted(fitted.clusterCenters(), key=lambda centre: -centre.sum())
 
 
 def _label(centre: np.ndarray) -> str:

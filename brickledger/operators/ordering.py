@@ -21,7 +21,8 @@ def in_order(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
 
 def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "place") -> DataFrame:
     """Number rows from 1 in one task. Only for frames already cut to a fixed, small size."""
-    return rows.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
+    number = F.row_number().over(Window.orderBy(*order))
+    return rows.select(number.alias(name), "*").orderBy(name)
 
 
 def top_k(rows: DataFrame, k: int, order: Sequence[Column], columns: Sequence[str]) -> DataFrame:

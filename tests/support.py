@@ -1,8 +1,9 @@
 """Building small tables, and comparing results."""
 
-import inspect
+import csv
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -79,12 +80,40 @@ def values(result: DataFrame, *columns: str) -> list:
     return [row[0] if len(columns) == 1 else tuple(row) for row in rows]
 
 
-def query_names(module) -> list[str]:
-    return [
-        name
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    ]
+def read_csv_rows(folder: Path | str) -> list[dict]:
+    """A saved CSV output as Python's own reader sees it, part by part in name order."""
+    rows = []
+    for part in sorted(Path(folder).glob("part-*.csv")):
+        with part.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
+def write_csv_exports(data_dir: str, folder: Path, line_end: str = "\n", bom: bool = False) -> str:
+    """The typed tables of a Parquet folder as single CSV files, written by Python's own writer."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, spec in SOURCE_SPECS.items():
+        encoding = "utf-8-sig" if bom else "utf-8"
+        with (folder / f"{name}.csv").open("w", newline="", encoding=encoding) as file:
+            writer = csv.DictWriter(file, spec.schema.names, lineterminator=line_end)
+            writer.writeheader()
+            writer.writerows(read_rows(data_dir, name))
+    return str(folder)
+
+
+@contextmanager
+def spark_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
@@ -108,6 +137,14 @@ def _same(left, right) -> bool:
     return left == right
 
 
+def sorted_by(rows: Iterable, keys: str, value=lambda row, column: row[column]) -> list:
+    """A stable sort on space-separated column names, descending where one starts with a minus."""
+    rows = list(rows)
+    for key in reversed(keys.split()):
+        rows.sort(key=lambda row: value(row, key.lstrip("-")), reverse=key.startswith("-"))
+    return rows
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as multisets, up to the last digits of a double."""
     actual, expected = (sorted(map(_plain, rows), key=_sort_key) for rows in (actual, expected))
