@@ -1,14 +1,17 @@
-"""Rent that is about to expire, against the leases that may replace it."""
+"""Leases: those about to expire, those not billed as agreed, and those still being won."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brickledger.analyses.properties import at_known_properties
+from brickledger.analyses.properties import at_known_properties, totals_per_manager
 from brickledger.analyses.receivables import HIGH_RISK_STATUSES, ar_aging
 from brickledger.functions.expressions import named
-from brickledger.functions.numbers import sum_or_zero
+from brickledger.functions.labels import first_match
+from brickledger.functions.numbers import rounded_ratio, sum_or_zero
 from brickledger.functions.parsing import month_start, valid_day
-from brickledger.operators.frames import union_all
+from brickledger.operators.frames import union_all, zero_fill
 from brickledger.policy import DEFAULT_THRESHOLDS, REPORTING_YEAR, Thresholds
 from brickledger.sources.parquet import Tables
 
@@ -59,3 +62,60 @@ def lease_expiry_exposure(
         )
     )
     return at_known_properties(exposure, tables)
+
+
+def rent_billing_gaps(tables: Tables, year: int = REPORTING_YEAR) -> DataFrame:
+    """Months of ``year`` that a lease covers in full but that were not billed once at its rent.
+
+    Unbilled rent never becomes a receivable, so no aging report can show it. Re-sent bills count
+    once. ``shortfall`` is negative when the tenant was billed too much.
+    """
+    month = F.col("month")
+    due = (
+        tables["tenants"]
+        .withColumns({"start": valid_day("lease_start_date"), "end": valid_day("lease_end_date")})
+        .withColumn("month", F.explode(F.lit([date(year, number, 1) for number in range(1, 13)])))
+        .where((F.col("start") <= month) & (F.last_day(month) <= F.col("end")))
+    )
+    billed = (
+        tables["accounts_receivable"]
+        .where(month.between(date(year, 1, 1), date(year, 12, 31)))
+        .select("ar_id", "tenant_id", month_start(month).alias("month"), "billed_rent")
+        .distinct()
+        .groupBy("tenant_id", "month")
+        .agg(*named(bill_count=F.count("*"), billed_rent=F.sum("billed_rent")))
+    )
+    shortfall = F.col("monthly_rent") - F.col("billed_rent")
+    findings = {
+        "not billed": F.col("bill_count") == 0,
+        "billed more than once": F.col("bill_count") > 1,
+        "billed another amount": shortfall != 0,
+    }
+    return (
+        zero_fill(due.join(billed, ["tenant_id", "month"], "left"), ["bill_count", "billed_rent"])
+        .select(
+            "tenant_id",
+            "property_id",
+            "month",
+            "monthly_rent",
+            "bill_count",
+            "billed_rent",
+            *named(shortfall=shortfall, finding=first_match(findings)),
+        )
+        .where(F.col("finding").isNotNull())
+    )
+
+
+def leasing_win_rates(tables: Tables) -> DataFrame:
+    """Per manager and source of leads: what is still open, what was won, and the win rate."""
+    won, lost = (F.col("stage").eqNullSafe(stage) for stage in ("Closed Won", "Closed Lost"))
+    measures = {
+        "open_count": F.count_if(~won & ~lost),
+        "open_weighted_rent": sum_or_zero(F.when(~won & ~lost, F.col("weighted_monthly_rent"))),
+        "won_count": F.count_if(won),
+        "won_monthly_rent": sum_or_zero(F.when(won, F.col("expected_monthly_rent"))),
+        "lost_count": F.count_if(lost),
+    }
+    decided = F.col("won_count") + F.col("lost_count")
+    totals = totals_per_manager(tables["leasing_opportunities"], tables, "source", measures)
+    return totals.withColumn("win_rate", rounded_ratio("won_count", decided, 4))

@@ -5,7 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brickledger.analyses.properties import PROPERTY_COLUMNS, at_known_properties, with_property
+from brickledger.analyses.properties import (
+    PROPERTY_COLUMNS,
+    at_known_properties,
+    totals_per_manager,
+    with_property,
+)
 from brickledger.functions.expressions import named
 from brickledger.functions.labels import first_match, ordinal
 from brickledger.functions.numbers import rounded_mean
@@ -150,3 +155,24 @@ def month_end_backlog(tables: Tables, year: int = REPORTING_YEAR) -> DataFrame:
         )
     )
     return at_known_properties(backlog, tables)
+
+
+def sla_attainment(tables: Tables) -> DataFrame:
+    """Per manager and priority: how much closed work met its promised days, and how late the rest.
+
+    This goes by the recorded days, not by the overdue flag, which is not always set when it should.
+    """
+    days_over = F.col("days_to_close").cast("long") - F.col("sla_days")
+    closed = tables["work_orders"].where((F.col("status") == "Closed") & days_over.isNotNull())
+    measures = {
+        "closed_count": F.count("*"),
+        "late_count": F.count_if(days_over > 0),
+        "days_late": F.sum(F.when(days_over > 0, days_over)),
+    }
+    on_time = F.col("closed_count") - F.col("late_count")
+    return (
+        totals_per_manager(closed, tables, "priority", measures)
+        .withColumn("on_time_rate", rounded_ratio(on_time, "closed_count", 4))
+        .withColumn("average_days_late", rounded_ratio("days_late", "late_count", 1))
+        .drop("days_late")
+    )

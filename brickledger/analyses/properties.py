@@ -1,7 +1,11 @@
 """The building and manager that a row belongs to."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from brickledger.functions.expressions import named
 from brickledger.operators.joins import known_in, lookup
 from brickledger.sources.parquet import Tables
 
@@ -32,3 +36,15 @@ def with_property(rows: DataFrame, tables: Tables, how: str = "inner") -> DataFr
 
 def at_known_properties(rows: DataFrame, tables: Tables) -> DataFrame:
     return known_in(rows, tables["base_properties"], "property_id")
+
+
+def totals_per_manager(
+    rows: DataFrame, tables: Tables, also_by: str, measures: Mapping[str, Column]
+) -> DataFrame:
+    """Sums and counts per manager name and ``also_by``, taken per property before any join."""
+    properties = rows.groupBy("property_id", also_by).agg(*named(**measures))
+    return (
+        with_property(properties, tables)
+        .groupBy("property_manager_name", also_by)
+        .agg(*[F.sum(name).alias(name) for name in measures])
+    )

@@ -149,3 +149,18 @@ def approx_close_time_percentiles(spark: SparkSession, data_dir: str) -> DataFra
 def approx_tenants_owing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per borough: about how many tenants owed rent in each month and in the year to date."""
     return estimates.approx_tenants_owing(ParquetFolder(spark, data_dir))
+
+
+def sla_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per manager and priority: how much closed work met its promised days."""
+    return as_doubles(maintenance.sla_attainment(ParquetFolder(spark, data_dir)))
+
+
+def rent_billing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months under lease that were not billed, billed twice or billed at another rent."""
+    return as_doubles(leasing.rent_billing_gaps(ParquetFolder(spark, data_dir)))
+
+
+def leasing_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per manager and source of leads: open and won leases, and the win rate."""
+    return as_doubles(leasing.leasing_win_rates(ParquetFolder(spark, data_dir)))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 
 from brickledger.operators.frames import literal_rows
 from brickledger.quality.coverage import summary_input_gate
-from brickledger.reporting.kpis import latest
 from brickledger.reporting.narrative import monthly_summaries
 from brickledger.settings import DEFAULT_SETTINGS, Settings
 from brickledger.sources import storage
@@ -41,7 +40,7 @@ def write_summary(
     if failed:
         log.warning("No summary was written. Failed checks: %s", "; ".join(failed))
 
-    summary = latest(monthly_summaries(report, settings.thresholds))
+    summary = monthly_summaries(report, settings.thresholds, latest_only=True)
     draft = None if failed else summary.first()
     if draft:
         storage.write_text(spark, summary_path, draft.markdown)

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from brickledger.analyses.monthly import monthly_management_report
+from brickledger.operators.frames import as_doubles
 from brickledger.quality import (
     comparable_files,
+    completeness,
     coverage,
     foreign_keys,
     profile,
@@ -106,3 +108,18 @@ def summary_input_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = ParquetFolder(spark, data_dir)
     report = monthly_management_report(tables)
     return coverage.summary_input_gate(tables["monthly_control_totals"], report)
+
+
+def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each fact table reach the monthly reports, and why the rest do not."""
+    return as_doubles(completeness.report_coverage(ParquetFolder(spark, data_dir)))
+
+
+def financial_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Properties whose financials skip months of the reporting year."""
+    return completeness.financial_reporting_gaps(ParquetFolder(spark, data_dir))
+
+
+def vendor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of a vendor's name that differ from the vendor master."""
+    return completeness.vendor_name_variants(ParquetFolder(spark, data_dir))

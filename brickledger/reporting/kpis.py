@@ -1,6 +1,6 @@
 """KPI cards, tables and trend series drawn from the monthly management report."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -138,17 +138,20 @@ def monthly_trend_series(report: DataFrame) -> DataFrame:
     return dated(report).orderBy("month").select(F.inline(points))
 
 
-def with_changes(report: DataFrame) -> DataFrame:
-    """Add ``has_prior_month``, and ``prior_<measure>`` and ``<measure>_change`` for the trends.
+def with_changes(report: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Add each trend's ``prior_<measure>`` and ``<measure>_change``, and where the month stands.
 
     The prior month is the one reported before, even across a gap. The report has one row per
-    month, so one task can hold it.
+    month and ``scope``, so the calendar bounds the window.
     """
-    by_month = Window.orderBy("month")
-    priors = {f"prior_{metric}": F.lag(metric).over(by_month) for metric in TREND_CHARTS}
+    by_month = Window.partitionBy(*scope).orderBy("month")
+    neighbours = {
+        **{f"prior_{metric}": F.lag(metric).over(by_month) for metric in TREND_CHARTS},
+        "has_prior_month": F.lag("month").over(by_month).isNotNull(),
+        "is_latest_month": F.lead("month").over(by_month).isNull(),
+    }
     changes = {f"{metric}_change": F.expr(f"{metric} - prior_{metric}") for metric in TREND_CHARTS}
-    has_prior = F.lag("month").over(by_month).isNotNull()
-    return dated(report).withColumns({**priors, "has_prior_month": has_prior}).withColumns(changes)
+    return dated(report).withColumns(neighbours).withColumns(changes)
 
 
 def change_direction(metric: str) -> Column:

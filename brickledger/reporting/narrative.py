@@ -225,9 +225,9 @@ def _note(note: Note) -> Column:
     return F.when(F.col("has_prior_month"), struct) if note.topic.endswith("_change") else struct
 
 
-def _with_notes(report: DataFrame, sections: Sequence[str]) -> DataFrame:
-    """Each dated month with one array of notes per section."""
-    return with_changes(report).withColumns(
+def _with_notes(months: DataFrame, sections: Sequence[str]) -> DataFrame:
+    """Add one array of notes per section."""
+    return months.withColumns(
         {name: F.array_compact(F.array(*map(_note, NOTES[name]))) for name in sections}
     )
 
@@ -235,7 +235,7 @@ def _with_notes(report: DataFrame, sections: Sequence[str]) -> DataFrame:
 def monthly_notes(report: DataFrame, sections: Sequence[str] = tuple(NOTES)) -> DataFrame:
     """Per month, section and topic: the figures, their direction, and a sentence with both."""
     return (
-        _with_notes(report, sections)
+        _with_notes(with_changes(report), sections)
         .unpivot("month", list(sections), "section", "notes")
         .select("month", "section", F.posexplode("notes"))
         .selectExpr("month", "section", "pos + 1 AS place", "col.*")
@@ -262,8 +262,19 @@ def follow_up_questions(report: DataFrame) -> DataFrame:
     )
 
 
-def monthly_summaries(report: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """The Markdown draft of every dated month, with its focus, risk and number of bullets."""
+def monthly_summaries(
+    report: DataFrame,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    scope: Sequence[str] = (),
+    latest_only: bool = False,
+) -> DataFrame:
+    """The Markdown draft of every dated month, with its focus, risk and number of bullets.
+
+    ``scope`` names the columns that tell several reports apart, such as the client.
+    """
+    months = with_changes(report, scope)
+    if latest_only:
+        months = months.where("is_latest_month")
     headline = headline_kpis()
     snapshot = [F.format_string(f"| {kpi} | %s |", text) for kpi, text in snapshot_kpis().items()]
     lists = {section: F.col(f"{section}.note") for section in NOTES}
@@ -278,7 +289,8 @@ def monthly_summaries(report: DataFrame, thresholds: Thresholds = DEFAULT_THRESH
         "snapshot": F.concat_ws("\n", *snapshot),
         **{name: bullets(lines) for name, lines in lists.items()},
     }
-    return _with_notes(report, tuple(NOTES)).select(
+    return _with_notes(months, tuple(NOTES)).select(
+        *scope,
         "month",
         *named(
             month_label=parts["month"],

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brickledger.analyses.monthly import client_monthly_report
 from brickledger.analyses.results import ANALYSES
 from brickledger.operators.frames import as_doubles
 from brickledger.policy import DEFAULT_THRESHOLDS
@@ -161,3 +162,9 @@ def vendor_and_operations_notes(spark: SparkSession, data_dir: str) -> DataFrame
 def follow_up_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Questions for managers in each month's review."""
     return narrative.follow_up_questions(_report(spark, data_dir))
+
+
+def client_monthly_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Markdown draft of each client's latest month, over that client's buildings alone."""
+    report = client_monthly_report(ParquetFolder(spark, data_dir))
+    return narrative.monthly_summaries(report, scope=["client_account_id"], latest_only=True)

@@ -11,6 +11,7 @@ T = TypeVar("T")
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # One building or vendor can hold a large share of all rows, so skewed joins are always split.
     "spark.sql.adaptive.enabled": "true",
