@@ -50,7 +50,8 @@ def dated_charges(invoices: DataFrame) -> DataFrame:
     """The invoices that can be compared as charges, with ``day`` as a date."""
     return (
         invoices.where(F.col("invoice_amount") > 0)
-        .select("invoice_id", "invoice_number", *SAME_CHARGE, valid_day("invoice_date").alias("day"))
+        .withColumn("day", valid_day("invoice_date"))
+        .select("invoice_id", "invoice_number", *SAME_CHARGE, "day")
         .dropna(subset=[*SAME_CHARGE, "day"])
     )
 

@@ -80,13 +80,11 @@ def invoice_exceptions(tables: Tables, thresholds: Thresholds = DEFAULT_THRESHOL
     exceptions = F.col("exception_invoice_count")
     many = exceptions >= thresholds.vendor_high_exceptions
     frequent = 100 * exceptions >= thresholds.vendor_high_exception_pct * F.col("invoice_count")
-    status = first_match(
-        {
-            "High vendor exception workload": many | frequent,
-            "Moderate vendor exception workload": exceptions >= thresholds.vendor_moderate_exceptions,
-        },
-        "Low vendor exception workload",
-    )
+    several = exceptions >= thresholds.vendor_moderate_exceptions
+    rules = {
+        "High vendor exception workload": many | frequent,
+        "Moderate vendor exception workload": several,
+    }
     return _with_default_category(vendors, tables).select(
         "vendor_id",
         "vendor_name",
@@ -99,7 +97,7 @@ def invoice_exceptions(tables: Tables, thresholds: Thresholds = DEFAULT_THRESHOL
         *EXCEPTION_REASONS.values(),
         "first_invoice_date",
         "latest_invoice_date",
-        status.alias("vendor_exception_status"),
+        first_match(rules, "Low vendor exception workload").alias("vendor_exception_status"),
     )
 
 

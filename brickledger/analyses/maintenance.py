@@ -13,7 +13,7 @@ from brickledger.analyses.properties import (
 )
 from brickledger.functions.expressions import named
 from brickledger.functions.labels import first_match, ordinal
-from brickledger.functions.numbers import rounded_mean
+from brickledger.functions.numbers import rounded_mean, rounded_ratio
 from brickledger.functions.parsing import is_set, valid_day
 from brickledger.operators.joins import lookup
 from brickledger.policy import DEFAULT_THRESHOLDS, PRIORITIES, REPORTING_YEAR, Thresholds

@@ -7,7 +7,7 @@ from brickledger.functions.expressions import named
 from brickledger.functions.numbers import rounded_ratio
 from brickledger.operators.histograms import with_order_statistics
 from brickledger.operators.joins import with_group_values
-from brickledger.sources.comparables import comparable_rentals
+from brickledger.sources.comparables import Delivery
 from brickledger.sources.parquet import Tables
 from brickledger.sources.schemas import COMPARABLE_LINES
 
@@ -32,10 +32,12 @@ def comparable_benchmark(tables: Tables) -> DataFrame:
         "property_id",
         "neighborhood",
         "building_classification",
-        *named(report_year="source_report_year", cents=_cents_per_sqft("base_estimated_gross_income")),
+        F.col("source_report_year").alias("report_year"),
+        _cents_per_sqft("base_estimated_gross_income").alias("cents"),
     )
     peers = (
-        comparable_rentals(tables[COMPARABLE_LINES])
+        Delivery.of_whole_files(tables[COMPARABLE_LINES])
+        .accepted_rows()
         .drop("file_name", "line_no")
         .distinct()
         .select(*PEER_GROUP, _cents_per_sqft("estimated_gross_income").alias("cents"))

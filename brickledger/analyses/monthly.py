@@ -19,13 +19,14 @@ def management_focus(thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Column:
     """What management should look at first in a month."""
     many_exceptions = F.col("invoice_exception_count") >= thresholds.monthly_invoice_exceptions
     much_overdue = F.col("overdue_work_order_count") >= thresholds.monthly_overdue_work
-    off_budget = (F.col("portfolio_income_variance") < 0) | (F.col("portfolio_expense_variance") > 0)
+    short_of_income = F.col("portfolio_income_variance") < 0
+    overspent = F.col("portfolio_expense_variance") > 0
     rules = {
         "Compliance and control follow-up": F.col("open_high_severity_finding_count") > 0,
         "Collections and AR risk": F.col("critical_ar_count") > 0,
         "Vendor invoice exception review": many_exceptions,
         "Work order SLA backlog": much_overdue,
-        "Budget variance review": off_budget,
+        "Budget variance review": short_of_income | overspent,
     }
     return first_match(rules, "Routine monthly monitoring")
 

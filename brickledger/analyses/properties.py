@@ -26,12 +26,10 @@ def with_property(rows: DataFrame, tables: Tables, how: str = "inner") -> DataFr
     rather than an estimate for their join.
     """
     properties = tables["base_properties"].withColumnRenamed("address", "property_address")
-    attributes = ["property_address", "borough", "neighborhood", "asset_type", "property_manager_id"]
-    rows = lookup(rows, properties, "property_id", attributes, how)
-    managers = tables["property_managers"]
-    return lookup(rows, managers, "property_manager_id", ["property_manager_name"]).drop(
-        "property_manager_id"
-    )
+    *attributes, manager_name = PROPERTY_COLUMNS[1:]
+    manager = "property_manager_id"
+    rows = lookup(rows, properties, "property_id", [*attributes, manager], how)
+    return lookup(rows, tables["property_managers"], manager, [manager_name]).drop(manager)
 
 
 def at_known_properties(rows: DataFrame, tables: Tables) -> DataFrame:

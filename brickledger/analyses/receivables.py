@@ -133,7 +133,8 @@ def property_aging_matrix(tables: Tables) -> DataFrame:
         )
     )
     owes = F.col("total_balance") > 0
-    top_debtor = F.min(F.when(owes, F.struct((-F.col("total_balance")).alias("credit"), "tenant_id")))
+    credit = (-F.col("total_balance")).alias("credit")
+    top_debtor = F.min(F.when(owes, F.struct(credit, "tenant_id")))
     matrix = (
         known_in(accounts, tables["tenants"], "tenant_id")
         .groupBy("property_id")

@@ -11,7 +11,11 @@ MISSING = "n/a"
 MONTH_PATTERNS = {"iso": "yyyy-MM", "short": "MMM yyyy", "long": "MMMM yyyy"}
 
 # Per unit of money: divisor, decimal places and suffix.
-_MONEY_UNITS = {"dollars": (1, 0, ""), "thousands": (1_000, 0, "K"), "millions": (1_000_000, 1, "M")}
+_MONEY_UNITS = {
+    "dollars": (1, 0, ""),
+    "thousands": (1_000, 0, "K"),
+    "millions": (1_000_000, 1, "M"),
+}
 
 
 def _or_missing(text: Column) -> Column:

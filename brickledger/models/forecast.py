@@ -85,7 +85,7 @@ def forecast_noi(tables: Tables) -> DataFrame:
 def forecast_quality(forecasts: DataFrame) -> DataFrame:
     """One row: the typical error of the forecast beside that of the plain budget."""
     return forecasts.dropna(subset=["actual_noi", "budget_noi"]).selectExpr(
-        "count(*) AS judged_rows",
+        "count(*) AS compared_rows",
         "percentile_approx(abs(forecast_noi - actual_noi), 0.5) AS forecast_median_error",
         "percentile_approx(double(abs(budget_noi - actual_noi)), 0.5) AS budget_median_error",
     )

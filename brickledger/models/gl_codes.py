@@ -59,7 +59,7 @@ def _in_each_context(profiles: DataFrame) -> DataFrame:
 
 
 def fit_rules(coded: DataFrame, model_dir: str) -> DataFrame:
-    """Learn and save the rules. One imagined miss per context marks down those with few invoices."""
+    """Learn and save the rules. One imagined miss per context marks down the thinly tested."""
     counts = (
         _in_each_context(coded.groupBy(*PROFILE, "gl_code").count())
         .groupBy("context", "gl_code")
@@ -69,7 +69,7 @@ def fit_rules(coded: DataFrame, model_dir: str) -> DataFrame:
         F.expr("min(struct(-uses, gl_code)).gl_code AS gl_code"),
         F.expr("max(uses) / (sum(uses) + 1) AS confidence"),
     )
-    rules.write.parquet(storage.join(model_dir, "rules"), mode="overwrite")
+    storage.save_parquet(rules, storage.join(model_dir, "rules"))
     return load_rules(coded.sparkSession, model_dir)
 
 
@@ -92,7 +92,7 @@ def suggest_codes(invoices: DataFrame, rules: DataFrame) -> DataFrame:
 def suggestion_quality(suggestions: DataFrame) -> DataFrame:
     """One row: how often the suggestion is the code that a held-out invoice really got."""
     return suggestions.where(F.col("row_kind") == "holdout").selectExpr(
-        "count(*) AS judged_rows",
+        "count(*) AS compared_rows",
         "avg(int(suggested_gl_code <=> gl_code)) AS accuracy",
         "avg(confidence) AS mean_confidence",
     )

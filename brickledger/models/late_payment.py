@@ -41,7 +41,7 @@ def score_invoices(features: DataFrame, model: OutcomeModel) -> DataFrame:
 
 
 def late_payment_model(tables: Tables, model_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
-    """Learn from paid invoices dated before ``cutoff``, and score every invoice dated from it on."""
+    """Learn from paid invoices dated before ``cutoff``, and score those dated from it on."""
     features = materialize(invoice_features(tables["vendor_invoices"]))
     is_earlier = F.col("invoice_date") < cutoff
     examples = features.where(is_earlier & F.col("paid_late").isNotNull())

@@ -9,7 +9,6 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickledger.functions.expressions import named
 from brickledger.operators.frames import literal_rows
 from brickledger.operators.joins import lookup
 from brickledger.sources import storage
@@ -59,9 +58,9 @@ class OutcomeModel:
         total, positives = examples.agg(F.count("*"), F.count_if(outcome)).first()
         base_rate = (positives + 1) / (total + 2)
 
-        effects_path = storage.join(folder, "effects")
-        _effects(examples, categories, base_rate).write.parquet(effects_path, mode="overwrite")
-        effects = spark.read.schema(_EFFECTS).parquet(effects_path)
+        effects = storage.save_parquet(
+            _effects(examples, categories, base_rate), storage.join(folder, "effects")
+        )
 
         terms = [*numbers, *categories]
         intercept, weights = math.log(base_rate / (1 - base_rate)), [0.0] * len(terms)
@@ -71,8 +70,7 @@ class OutcomeModel:
 
         weight_of = dict(zip(terms, weights))
         rows = [(INTERCEPT, False, intercept), *((t, t in categories, weight_of[t]) for t in terms)]
-        weights_path = storage.join(folder, "weights")
-        literal_rows(spark, rows, _WEIGHTS).write.parquet(weights_path, mode="overwrite")
+        storage.save_parquet(literal_rows(spark, rows, _WEIGHTS), storage.join(folder, "weights"))
         return cls.load(spark, folder)
 
     @classmethod
@@ -102,14 +100,14 @@ def _regress(examples: DataFrame, features: Sequence[Column]) -> tuple[float, li
     cell = F.array(*[F.rint(feature * 10) / 10 for feature in features])
     grid = examples.groupBy("label", cell.alias("cell")).count()
     with storage.scratch_folder(examples.sparkSession, "grid") as scratch:
-        weighted = storage.materialize(grid, scratch).withColumn("features", array_to_vector("cell"))
-        fitted = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5).fit(weighted)
+        cells = storage.materialize(grid, scratch).withColumn("features", array_to_vector("cell"))
+        fitted = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5).fit(cells)
     # The last digits depend on the order of the rows, and would make scores vary between runs.
     return round(fitted.intercept, 5), fitted.coefficients.toArray().round(5).tolist()
 
 
 def _effects(examples: DataFrame, categories: Sequence[str], base_rate: float) -> DataFrame:
-    """Per value: its log-odds against the base rate, without each fold in turn and then with all."""
+    """Per value: its log-odds against the base rate, without each fold in turn, then with all."""
 
     def effect(without_fold: int) -> Column:
         yes = f"count_if(fold != {without_fold} AND label = 1) / {base_rate}D + {PRIOR_EXAMPLES}"
@@ -128,9 +126,9 @@ def _with_effects(
     rows: DataFrame, effects: DataFrame, categories: Sequence[str], without_fold: Column
 ) -> DataFrame:
     for category in categories:
-        own = effects.where(F.col("category") == category)
+        own = effects.where(F.col("category") == category).withColumnRenamed("value", category)
         rows = (
-            lookup(rows, own.select(*named(**{category: "value"}), "effects"), category, ["effects"])
+            lookup(rows, own, category, ["effects"])
             .withColumn(f"{category}_effect", F.get("effects", without_fold))
             .drop("effects")
         )

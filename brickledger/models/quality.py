@@ -18,14 +18,15 @@ def ranking_quality(scored: DataFrame, outcome: str, probability: str) -> DataFr
     ``auc`` is the share of (yes, no) pairs in which the yes scores higher, ties counting half. It
     is read from a histogram of the probabilities at four places, which has 10,001 rows at most.
     """
+    counts = named(yes=F.count_if(outcome), no=F.count_if(~F.col(outcome)), mass=F.sum(probability))
     histogram = (
         scored.where(F.col(outcome).isNotNull())
         .groupBy(F.round(probability, 4).alias("score"))
-        .agg(*named(yes=F.count_if(outcome), no=F.count_if(~F.col(outcome)), mass=F.sum(probability)))
+        .agg(*counts)
         .withColumn("no_so_far", F.sum("no").over(Window.orderBy("score")))
     )
     return histogram.selectExpr(
-        "coalesce(sum(yes + no), 0) AS judged_rows",
+        "coalesce(sum(yes + no), 0) AS compared_rows",
         "try_divide(sum(yes * (no_so_far - no / 2)), double(sum(yes)) * sum(no)) AS auc",
         "sum(mass) / sum(yes + no) AS mean_probability",
         "sum(yes) / sum(yes + no) AS actual_share",

@@ -84,7 +84,7 @@ def _centres(points: DataFrame, segments: int, seed: int) -> list[np.ndarray]:
     """The k-means centres, the most troubled first."""
     if points.isEmpty():
         return [np.zeros(len(SIGNALS))]
-    # The first centres are drawn per partition, so the rows get a layout that is the same each time.
+    # The first centres are drawn per partition, so the rows get the same layout each time.
     tasks = points.sparkSession.sparkContext.defaultParallelism
     laid_out = points.repartition(tasks, "property_id").sortWithinPartitions("property_id")
     features = laid_out.select(array_to_vector("point").alias("features"))

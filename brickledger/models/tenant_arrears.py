@@ -24,7 +24,7 @@ CATEGORIES = ("tenant_category",)
 
 
 def tenant_month_features(tables: Tables) -> DataFrame:
-    """Per known tenant and billed month: whether it ``owed``, and its record up to the month before.
+    """Per known tenant and billed month: whether it ``owed``, and its record until then.
 
     Bills shrink to one row per tenant and month first, so the calendar bounds the window, and the
     join to tenants reuses the window's shuffle.

@@ -53,7 +53,7 @@ def with_group_values_salted(
 ) -> DataFrame:
     """:func:`with_group_values` for groups that consist of copies.
 
-    Adaptive execution judges skew by bytes, and copies compress to almost nothing. So a sample of
+    Adaptive execution measures skew in bytes, and copies compress to almost nothing. So a sample of
     ``rows`` names the hot keys, whose rows are then salted with the partition they come from, and
     whose aggregates are repeated for every salt. The result is the same whichever keys are named.
     """

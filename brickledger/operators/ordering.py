@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brickledger.functions.expressions import ColumnOrName
+from brickledger.functions.expressions import ColumnOrName, named
 
 
 def in_order(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
@@ -15,7 +15,7 @@ def in_order(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     they come from. Both stay the same when a task is retried, and they let the range partitioner
     cut through a large tie instead of handing it to one task.
     """
-    tied = rows.select("*", F.xxhash64("*").alias("_content"), F.spark_partition_id().alias("_from"))
+    tied = rows.select("*", *named(_content=F.xxhash64("*"), _from=F.spark_partition_id()))
     return tied.orderBy(*keys, "_content", "_from").drop("_content", "_from")
 
 

@@ -7,7 +7,7 @@ from brickledger.plans.review import write_review_pack
 from brickledger.plans.summary import REPORT, write_summary
 from brickledger.plans.validation import validate
 from brickledger.sources import storage
-from brickledger.sources.parquet import ParquetFolder, read_as_delivered
+from brickledger.sources.parquet import ParquetFolder, read_as_delivered, table_path
 
 
 def validate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +53,7 @@ def management_review_pack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the monthly report, then the Markdown draft; no row if the inputs fail their gate."""
-    tables = ParquetFolder(spark, data_dir)
+    control_totals = spark.read.parquet(table_path(data_dir, "monthly_control_totals"))
     folder = storage.new_folder(spark, "summary")
-    export_results(spark, tables, folder, analyses=[REPORT])
-    path = storage.join(folder, "monthly_summary.md")
-    return write_summary(tables["monthly_control_totals"], folder, path).summary
+    export_results(spark, ParquetFolder(spark, data_dir), folder, analyses=[REPORT])
+    return write_summary(control_totals, folder, storage.join(folder, "monthly_summary.md")).summary

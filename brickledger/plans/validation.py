@@ -86,7 +86,7 @@ def _passes(tables: Tables, expectations: Expectations) -> dict[str, Callable[[]
 
 
 def validate(tables: Tables, expectations: Expectations = DEFAULT_EXPECTATIONS) -> ValidationReport:
-    """Judge the sources as they are. No bad value, failed check or missing table stops the job.
+    """Check the sources as they are. No bad value, failed check or missing table stops the job.
 
     All row-level rules of a table share one scan with its profile.
     """

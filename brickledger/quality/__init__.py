@@ -1,4 +1,4 @@
-"""Profiles and checks of the source tables, judged exactly as they were delivered.
+"""Profiles and checks of the source tables, taken exactly as they were delivered.
 
 Every ``check_*`` function returns ``area``, ``check_name``, ``status``, ``failures``, any figures
 of its own, and a ``detail`` sentence. A check whose table or columns are missing is left out; the

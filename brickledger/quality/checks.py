@@ -38,7 +38,7 @@ def check(
     }
 
 
-def judge(measurements: DataFrame, area: str | Column, *checks: Check) -> DataFrame:
+def results_of(measurements: DataFrame, area: str | Column, *checks: Check) -> DataFrame:
     """One result per row of measurements and check."""
     return measurements.select(F.lit(area).alias("area"), F.inline(records(checks)))
 

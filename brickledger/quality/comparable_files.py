@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from brickledger.functions.expressions import named
 from brickledger.functions.numbers import sum_or_zero
 from brickledger.functions.parsing import whole_number
-from brickledger.quality.checks import FAIL, WARN, Check, check, judge
+from brickledger.quality.checks import FAIL, WARN, Check, check, results_of
 from brickledger.quality.expectations import DEFAULT_EXPECTATIONS, Expectations
 from brickledger.quality.structure import DOCUMENTED_NULLS, applicable, row_count_check
-from brickledger.sources.comparables import COLUMNS, accepted_text, faults, split_files
+from brickledger.sources.comparables import COLUMNS, Delivery
 
 AREA = "comparable_rentals"
 # The assessor is known to leave these out at times.
@@ -31,10 +31,10 @@ def check_comparable_files(
     lines: DataFrame, expectations: Expectations = DEFAULT_EXPECTATIONS
 ) -> DataFrame:
     """Headers and field counts of the files; repeats, gaps and years in the lines that load."""
-    split = split_files(lines)
+    delivery = Delivery.of_whole_files(lines)
     is_header = F.col("line_no") == 1
-    form = judge(
-        faults(split).agg(*named(files=F.count_if(is_header), lines=F.count_if(~is_header))),
+    form = results_of(
+        delivery.faults().agg(*named(files=F.count_if(is_header), lines=F.count_if(~is_header))),
         AREA,
         _counted("column order and names", "files", "files have a missing or wrong header"),
         _counted("malformed lines", "lines", "lines have bad quoting or a wrong number of fields"),
@@ -42,7 +42,7 @@ def check_comparable_files(
 
     year = F.col("report_year")
     bad_year = year.isNotNull() & ~whole_number(year).between(1000, 9999).eqNullSafe(True)
-    distinct_lines = accepted_text(split).groupBy(*COLUMNS).agg(F.count("*").alias("copies"))
+    distinct_lines = delivery.accepted_text().groupBy(*COLUMNS).agg(F.count("*").alias("copies"))
     measures = named(
         rows=sum_or_zero("copies"),
         repeats=sum_or_zero(F.col("copies") - 1),
@@ -50,7 +50,7 @@ def check_comparable_files(
         allowed=_null_cells(NULLABLE),
         years=sum_or_zero(F.when(bad_year, F.col("copies"))),
     )
-    content = judge(
+    content = results_of(
         distinct_lines.agg(*measures),
         AREA,
         row_count_check(F.col("rows"), F.lit(expectations.row_counts.get(AREA)).cast("long")),

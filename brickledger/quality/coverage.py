@@ -8,7 +8,7 @@ from brickledger.functions.numbers import sum_or_zero
 from brickledger.functions.parsing import month_start
 from brickledger.functions.text import month_label
 from brickledger.operators.frames import require_columns, union_all
-from brickledger.quality.checks import can_check, check, judge, listed
+from brickledger.quality.checks import can_check, check, listed, results_of
 from brickledger.quality.expectations import DEFAULT_EXPECTATIONS, Expectations
 from brickledger.reporting.narrative import SUMMARY_INPUTS
 from brickledger.sources.parquet import Tables
@@ -60,7 +60,7 @@ def check_month_coverage(
         extra_months=joined(extra),
         null_month_rows=undated,
     )
-    return judge(found, F.col("table_name"), result)
+    return results_of(found, F.col("table_name"), result)
 
 
 def summary_input_gate(control_totals: DataFrame, report: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from brickledger.functions.expressions import named, records
 from brickledger.operators.frames import literal_rows, union_all
 from brickledger.operators.ordering import top_k_per_group
-from brickledger.quality.checks import can_check, check, judge
+from brickledger.quality.checks import can_check, check, results_of
 from brickledger.quality.expectations import DEFAULT_EXPECTATIONS, Expectations
 from brickledger.sources.parquet import Tables
 
@@ -95,4 +95,4 @@ def check_foreign_keys(
         F.format_string("%s values are not in %s%s", "orphans", "parent", such_as),
         orphan_sample=F.col("sample"),
     )
-    return judge(measured, F.col("table_name"), result)
+    return results_of(measured, F.col("table_name"), result)

@@ -14,7 +14,7 @@ from brickledger.quality import (
     rules,
     structure,
 )
-from brickledger.sources.parquet import ParquetFolder, read_as_delivered
+from brickledger.sources.parquet import ParquetFolder, read_as_delivered, table_path
 from brickledger.sources.schemas import COMPARABLE_LINES, SOURCE_SPECS
 
 LARGEST_TABLES = ("accounts_receivable", "vendor_invoices", "work_orders")
@@ -105,9 +105,9 @@ def reconcile_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summary_input_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the control totals and the monthly report are fit to write the summary from."""
-    tables = ParquetFolder(spark, data_dir)
-    report = monthly_management_report(tables)
-    return coverage.summary_input_gate(tables["monthly_control_totals"], report)
+    control_totals = spark.read.parquet(table_path(data_dir, "monthly_control_totals"))
+    report = monthly_management_report(ParquetFolder(spark, data_dir))
+    return coverage.summary_input_gate(control_totals, report)
 
 
 def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

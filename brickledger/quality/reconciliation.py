@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from brickledger.analyses.measures import monthly_totals
 from brickledger.functions.expressions import named
 from brickledger.operators.frames import literal_rows, union_all
-from brickledger.quality.checks import can_check, check, judge, verdict
+from brickledger.quality.checks import can_check, check, results_of, verdict
 from brickledger.quality.expectations import DEFAULT_EXPECTATIONS, Expectations
 from brickledger.sources.parquet import Tables
 from brickledger.sources.schemas import SOURCE_SCHEMAS
@@ -111,4 +111,4 @@ def check_reconciliation(reconciliation: DataFrame) -> DataFrame:
         "%s of %s months differ by more than %s", "failures", "months_compared", "allowed_diff"
     )
     result = check(F.concat(F.lit("reconcile "), "metric"), F.col("failures"), detail)
-    return judge(reconciliation, CONTROL_TOTALS, result)
+    return results_of(reconciliation, CONTROL_TOTALS, result)

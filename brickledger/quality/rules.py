@@ -11,7 +11,7 @@ from brickledger.functions.numbers import sum_or_zero, within
 from brickledger.functions.parsing import is_set, valid_day
 from brickledger.operators.frames import union_all
 from brickledger.operators.joins import with_group_values_salted
-from brickledger.quality.checks import FAIL, WARN, can_check, check, judge
+from brickledger.quality.checks import FAIL, WARN, can_check, check, results_of
 from brickledger.quality.expectations import DEFAULT_EXPECTATIONS, Expectations
 from brickledger.quality.profile import RowRule, tally
 from brickledger.sources.parquet import Tables
@@ -111,7 +111,7 @@ def rule_outcomes(tallies: DataFrame) -> DataFrame:
     """One check per rule that was tallied. ``checked_rows`` counts its column's non-null values."""
     failures = F.col("failures")
     detail = F.format_string("%s of %s rows break this rule", failures, "row_count")
-    return judge(
+    return results_of(
         tallies.select("table_name", "row_count", F.inline("rules")),
         F.col("table_name"),
         check(F.col("check_name"), failures, detail, checked_rows=F.col("checked_rows")),
@@ -150,7 +150,7 @@ def check_duplicate_flag(tables: Tables) -> DataFrame:
         *totals.columns,
     )
     result = check(DUPLICATE_FLAG_CHECK, F.col("unflagged") + F.col("needless"), detail, WARN)
-    return judge(totals, "vendor_invoices", result)
+    return results_of(totals, "vendor_invoices", result)
 
 
 def _misflagged_duplicates(invoices: DataFrame) -> DataFrame:

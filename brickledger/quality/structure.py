@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickledger.operators.frames import literal_rows
-from brickledger.quality.checks import FAIL, WARN, Check, check, judge, listed
+from brickledger.quality.checks import FAIL, WARN, Check, check, listed, results_of
 from brickledger.quality.expectations import DEFAULT_EXPECTATIONS, Expectations
 from brickledger.quality.profile import with_repeats
 
@@ -47,7 +47,7 @@ def check_table_structure(
         return check(name, F.size(tables), detail, severity, actual=F.size(delivered).cast("long"))
 
     missing, extra = F.array_except(expected, delivered), F.array_except(delivered, expected)
-    inventory = judge(
+    inventory = results_of(
         tallies.agg(F.sort_array(F.collect_list("table_name")).alias("delivered")),
         "inventory",
         inventory_check("expected CSV files present", missing, "missing", FAIL),
@@ -58,7 +58,7 @@ def check_table_structure(
         "array_compact(zip_with(column_names, expected_columns, (found, due) -> if(found <=> due,"
         " NULL, format_string('%s instead of %s', nvl(found, 'nothing'), nvl(due, 'nothing')))))"
     )
-    per_table = judge(
+    per_table = results_of(
         _with_expectations(tallies, expectations),
         F.col("table_name"),
         row_count_check(F.col("row_count"), F.col("expected_rows"), actual=F.col("row_count")),
@@ -91,7 +91,7 @@ def check_duplicates_nulls_keys(
 
     copies, repeated_keys = F.col("duplicate_rows"), F.col("duplicate_keys")
     null_keys = F.expr("get(null_counts, int(array_position(column_names, key)) - 1)")
-    checks = judge(
+    checks = results_of(
         _with_expectations(with_repeats(tallies, repeats), expectations),
         F.col("table_name"),
         check(

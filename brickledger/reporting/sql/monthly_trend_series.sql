@@ -1,5 +1,6 @@
 -- uses: month_over_month
-SELECT if(metric LIKE '%count', 'operating_risk', if(metric LIKE 'ar%', 'ar', 'financial')) AS chart,
+SELECT if(metric LIKE '%count', 'operating_risk', if(metric LIKE 'ar%', 'ar', 'financial'))
+           AS chart,
        month, metric, metric_value,
        coalesce(if(metric LIKE '%count', format('{:,}', metric_value::BIGINT),
                    if(metric_value < 0, '$-', '$')

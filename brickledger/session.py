@@ -17,6 +17,9 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets tables of a few megabytes use several cores. Large tables are not affected.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording a Python call site for every column triples the time to build a wide report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The monthly run generates far more classes than the default cache of 100 holds.

@@ -1,10 +1,13 @@
 """The assessor's yearly files of comparable rental income.
 
 The files come from outside the firm and are often damaged, so they are handled as numbered lines
-(``file_name``, ``line_no``, ``line_text``) and every line is judged on its own.
+(``file_name``, ``line_no``, ``line_text``) and every line is checked on its own.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickledger.errors import InputError
@@ -44,116 +47,105 @@ _PARSERS = {"int": whole_number, "double": plain_number}
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file whose line 1 is at hand: its ``header_fault``, if any, and ``header_count``."""
+    """Per readable line 1: whether it is the right header, and its number of fields."""
     text = without_carriage_return(F.regexp_replace("line_text", r"\A\uFEFF", ""))
-    names = F.transform(csv_fields(text), unquoted)
-    count = F.nullif(F.array_size("names"), F.lit(0))
-    faults = {MISSING_HEADER: count.isNull(), WRONG_HEADER: F.col("names") != F.lit(list(FIELDS))}
     return (
         lines.where(F.col("line_no") == 1)
-        .select("file_name", names.alias("names"))
-        .select("file_name", *named(header_fault=first_match(faults), header_count=count))
+        .select("file_name", F.transform(csv_fields(text), unquoted).alias("names"))
+        .select(
+            "file_name",
+            *named(
+                header_ok=F.col("names") == F.lit(list(FIELDS)), header_count=F.array_size("names")
+            ),
+        )
+        .where(F.col("header_count") > 0)
     )
 
 
-def split_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Each line with its ``fields`` (null if badly quoted) and the verdict on its file's header."""
-    # A generator keeps later filters from repeating the split for each field that they test.
-    fields = F.explode(F.array(csv_fields(without_carriage_return(F.col("line_text")))))
-    header_fault = F.when(F.col("header_count").isNull(), MISSING_HEADER).otherwise(
-        F.col("header_fault")
-    )
+def header_faults(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The files among ``lines`` that lack the right header, with the ``header_fault``."""
+    fault = F.when(F.col("header_count").isNull(), MISSING_HEADER).otherwise(WRONG_HEADER)
     return (
-        lines.join(headers, "file_name", "left")
-        .withColumn("header_fault", header_fault)
-        .withColumn("fields", fields)
+        lines.select("file_name")
+        .distinct()
+        .join(headers, "file_name", "left")
+        .where("header_ok IS NOT TRUE")
+        .select("file_name", fault.alias("header_fault"), "header_count")
     )
 
 
-def split_files(lines: DataFrame) -> DataFrame:
-    """:func:`split_lines` for whole files.
+@dataclass(frozen=True)
+class Delivery:
+    """Lines to be loaded, with the :func:`header_faults` of their files."""
+
+    lines: DataFrame
+    bad_files: DataFrame
+
+    @classmethod
+    def of_whole_files(cls, lines: DataFrame) -> "Delivery":
+        # Only the bad files are listed, and the list is written out so that Spark knows its size.
+        # While it is small enough to broadcast, no line has to be shuffled to meet its header.
+        return cls(lines, storage.materialize(header_faults(lines, file_headers(lines))))
+
+    def accepted_text(self) -> DataFrame:
+        """The sound data lines of files with the right header, as twelve text columns."""
+        in_good_files = self.lines.join(self.bad_files, "file_name", "left_anti")
+        raw = [f"fields[{position}] AS {column}" for position, column in enumerate(COLUMNS)]
+        return (
+            _with_fields(in_good_files.where(F.col("line_no") > 1))
+            .where(F.array_size("fields") == len(FIELDS))
+            .selectExpr("file_name", "line_no", *raw)
+            .withColumns({column: unquoted(F.col(column)) for column in COLUMNS})
+        )
 
-    The headers are written out first. Spark then knows how small they are, and broadcasts them
-    when it can instead of shuffling every line to meet its header.
-    """
-    return split_lines(lines, storage.materialize(file_headers(lines)))
+    def accepted_rows(self) -> DataFrame:
+        """:meth:`accepted_text` with its numbers typed. Text that is no plain number gives null."""
+        numbers = {c: _PARSERS[kind](F.col(c)) for c, kind in FIELDS.values() if kind in _PARSERS}
+        return self.accepted_text().withColumns(numbers)
 
+    def rejected_lines(self) -> DataFrame:
+        """Each line that fails, as it came, with the ``reason``. A bad header fails its file."""
+        misnumbered = F.when(F.col("line_no") < 1, "bad line number")
+        reason = F.coalesce(misnumbered, "header_fault", "line_fault").alias("reason")
+        return self._checked_lines().select("file_name", "line_no", "line_text", reason).dropna()
 
-def _line_fault() -> Column:
-    count, expected = F.array_size("fields"), F.col("header_count")
-    return first_match(
-        {
+    def faults(self) -> DataFrame:
+        """What the sender has to repair: one row per bad header and per malformed line.
+
+        Lines are measured against their own file's header, right or wrong. A file without a
+        readable header is a single fault.
+        """
+        headers = self.bad_files.selectExpr(
+            "file_name",
+            "1L AS line_no",
+            "header_fault AS reason",
+            "coalesce(header_count, 0) AS field_count",
+            f"{len(FIELDS)} AS expected_count",
+        )
+        has_header = ~F.col("header_fault").eqNullSafe(MISSING_HEADER)
+        data_lines = (
+            self._checked_lines()
+            .where((F.col("line_no") > 1) & has_header & F.col("line_fault").isNotNull())
+            .select("file_name", "line_no", "line_fault", "field_count", "expected_count")
+        )
+        return headers.union(data_lines)
+
+    def _checked_lines(self) -> DataFrame:
+        count, expected = F.array_size("fields"), F.coalesce("header_count", F.lit(len(FIELDS)))
+        faults = {
             "bad quoting": count.isNull(),
             "too few fields": count < expected,
             "too many fields": count > expected,
         }
-    )
-
-
-def accepted_text(split: DataFrame) -> DataFrame:
-    """The sound data lines of files with the right header, as twelve text columns."""
-    sound = F.col("header_fault").isNull() & (F.array_size("fields") == len(FIELDS))
-    raw = [f"fields[{position}] AS {column}" for position, column in enumerate(COLUMNS)]
-    return (
-        split.where((F.col("line_no") > 1) & sound)
-        .selectExpr("file_name", "line_no", *raw)
-        .withColumns({column: unquoted(F.col(column)) for column in COLUMNS})
-    )
-
-
-def accepted_rows(split: DataFrame) -> DataFrame:
-    """:func:`accepted_text` with its numbers typed. Text that is not a plain number gives null."""
-    numbers = {c: _PARSERS[kind](F.col(c)) for c, kind in FIELDS.values() if kind in _PARSERS}
-    return accepted_text(split).withColumns(numbers)
-
-
-def rejected_lines(split: DataFrame) -> DataFrame:
-    """Every other data line as it came, with the ``reason``. A bad header rejects its whole file."""
-    misnumbered = F.when(F.col("line_no") < 1, "bad line number")
-    reason = F.coalesce(misnumbered, "header_fault", _line_fault())
-    return split.where((F.col("line_no") != 1) & reason.isNotNull()).select(
-        "file_name", "line_no", "line_text", reason.alias("reason")
-    )
-
-
-def faults(split: DataFrame) -> DataFrame:
-    """What the sender has to repair: one row per bad header and per malformed line.
-
-    Lines are measured against their own file's header, right or wrong. A file without a usable
-    header is a single fault.
-    """
-    headers = (
-        split.where(F.col("header_fault").isNotNull())
-        .select(
-            "file_name",
-            *named(
-                line_no=F.lit(1).cast("long"),
-                reason="header_fault",
-                field_count=F.coalesce("header_count", F.lit(0)),
-                expected_count=F.lit(len(FIELDS)),
-            ),
+        return _with_fields(self.lines.join(self.bad_files, "file_name", "left")).withColumns(
+            {"field_count": count, "expected_count": expected, "line_fault": first_match(faults)}
         )
-        .distinct()
-    )
-    data_lines = (
-        split.where((F.col("line_no") > 1) & F.col("header_count").isNotNull())
-        .select(
-            "file_name",
-            "line_no",
-            *named(
-                reason=_line_fault(),
-                field_count=F.array_size("fields"),
-                expected_count="header_count",
-            ),
-        )
-        .where(F.col("reason").isNotNull())
-    )
-    return headers.union(data_lines)
 
 
-def comparable_rentals(lines: DataFrame) -> DataFrame:
-    """The typed table: one row per accepted line."""
-    return accepted_rows(split_files(lines))
+def _with_fields(lines: DataFrame) -> DataFrame:
+    # A generator keeps later filters from repeating the split for each field that they test.
+    fields = csv_fields(without_carriage_return(F.col("line_text")))
+    return lines.withColumn("fields", F.explode(F.array(fields)))
 
 
 def load_comparables(lines: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
@@ -161,19 +153,16 @@ def load_comparables(lines: DataFrame, output_dir: str, strict: bool = False) ->
 
     With ``strict``, any fault fails the load before anything is replaced.
     """
-    spark = lines.sparkSession
-    split = split_files(lines)
-    if strict and (fault := faults(split).orderBy("file_name", "line_no").first()):
+    delivery = Delivery.of_whole_files(lines)
+    if strict and (fault := delivery.faults().orderBy("file_name", "line_no").first()):
         raise InputError(f"{fault.file_name}, line {fault.line_no}: {fault.reason}")
 
-    rows, rejected = accepted_rows(split), rejected_lines(split)
-    rows_path = storage.join(output_dir, "comparable_rentals")
-    rejected_path = storage.join(output_dir, "rejected_lines")
-    concurrently(
-        spark,
-        {
-            "rows": lambda: rows.write.parquet(rows_path, mode="overwrite"),
-            "rejected": lambda: rejected.write.parquet(rejected_path, mode="overwrite"),
-        },
-    )
-    return spark.read.schema(rows.schema).parquet(rows_path)
+    outputs = {
+        "comparable_rentals": delivery.accepted_rows(),
+        "rejected_lines": delivery.rejected_lines(),
+    }
+    writes = {
+        name: partial(storage.save_parquet, rows, storage.join(output_dir, name))
+        for name, rows in outputs.items()
+    }
+    return concurrently(lines.sparkSession, writes)["comparable_rentals"]

@@ -25,6 +25,8 @@ from brickledger.sources.schemas import DATE, SOURCE_SCHEMAS, TEXT
 
 # Files above this size are worth a first pass to see whether they can be read in parallel blocks.
 LARGE_FILE_BYTES = 256 * 2**20
+# Saved outputs go on in a new part file after this many rows, so each is one task's work to read.
+ROWS_PER_FILE = 500_000
 
 _CSV_SUFFIX = re.compile(r"\.csv(\.gz|\.bz2)?$")
 _BAD_INPUT = re.compile(
@@ -190,8 +192,9 @@ def load_csv_folder(
 
 
 def write_csv(rows: DataFrame, path: str) -> CsvSource:
-    """Save rows as headed part files, replacing what is there. File-name order is row order."""
-    rows.write.csv(
+    """Save rows as headed part files, in place of earlier ones. File-name order is row order."""
+    storage.require_replaceable(rows.sparkSession, path)
+    rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
         path,
         mode="overwrite",
         header=True,

@@ -16,4 +16,4 @@ def load_comparable_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 def malformed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files and lines that would make a strict load fail, with the reason."""
     lines = ParquetFolder(spark, data_dir)[COMPARABLE_LINES]
-    return comparables.faults(comparables.split_files(lines))
+    return comparables.Delivery.of_whole_files(lines).faults()

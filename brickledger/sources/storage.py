@@ -47,8 +47,8 @@ def entries(spark: SparkSession, path: str) -> list[Entry]:
         return []
     found = []
     for status in file_system.listStatus(location):
-        child = status.getPath()
-        found.append(Entry(child.getName(), child.toString(), status.isDirectory(), status.getLen()))
+        child = status.getPath().toString()
+        found.append(Entry(child.rpartition("/")[2], child, status.isDirectory(), status.getLen()))
     return sorted(entry for entry in found if not entry.name.startswith(("_", ".")))
 
 
@@ -64,20 +64,27 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def require_outside(spark: SparkSession, source: str, output: str) -> None:
     """Refuse an output folder that holds the sources, since outputs are replaced on every run."""
-    source_path, output_path = (join(_resolve(spark, p)[1].toString(), "") for p in (source, output))
-    if source_path.startswith(output_path):
+    source_path, output_path = (_resolve(spark, path)[1].toString() for path in (source, output))
+    if join(source_path, "").startswith(join(output_path, "")):
         raise InputError(f"The sources in {source} must lie outside the output folder {output}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to write over anything but the part files of an earlier output."""
+    if others := [e.name for e in entries(spark, path) if not e.name.startswith("part-")]:
+        raise InputError(f"Will not replace {path}, which holds {others[0]}")
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The application's checkpoint folder, which outlives any executor."""
+    """This application's part of the folder that the cluster names, which outlives any executor."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and context.master.split("[")[0] != "local":
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if context.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="brickledger-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="brickledger-"))
+        root = context.getCheckpointDir()
+    return join(root, f"brickledger-{context.applicationId}")
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -96,18 +103,30 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+def _read_back(frame: DataFrame, path: str) -> DataFrame:
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def save_parquet(frame: DataFrame, path: str) -> DataFrame:
+    """Save a table in place of its earlier version, and read it back."""
+    require_replaceable(frame.sparkSession, path)
+    frame.write.parquet(path, mode="overwrite")
+    return _read_back(frame, path)
+
+
 def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute a frame once into a new Parquet table and read it back.
+    """Compute a frame once into a new Parquet table, by default in the shared folder.
 
     This cuts the lineage, and later joins are planned with the table's true size.
     """
-    spark = frame.sparkSession
-    path = path or new_folder(spark, "table")
+    path = path or new_folder(frame.sparkSession, "table")
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _read_back(frame, path)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, keeping the order of its rows."""
-    shared_folder(frame.sparkSession)
+    spark = frame.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
     return frame.checkpoint()

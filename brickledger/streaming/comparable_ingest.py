@@ -9,20 +9,16 @@ from brickledger.functions.numbers import stable_sum
 from brickledger.operators.frames import union_all
 from brickledger.operators.joins import known_in
 from brickledger.sources import comparables, storage
-from brickledger.sources.schemas import INT, LONG, TEXT, schema
+from brickledger.sources.schemas import BOOLEAN, INT, LONG, TEXT, schema
 from brickledger.sources.stored_tables import BATCH, AppendTable
 from brickledger.streaming.job import StreamJob
 
-HEADERS = schema(file_name=TEXT, header_fault=TEXT, header_count=INT)
+HEADERS = schema(file_name=TEXT, header_ok=BOOLEAN, header_count=INT)
 REJECTED = schema(file_name=TEXT, line_no=LONG, line_text=TEXT, reason=TEXT)
 
 
-def _readable(headers: DataFrame) -> DataFrame:
-    return headers.where(F.col("header_count").isNotNull())
-
-
 class ComparableIngest(StreamJob):
-    """A line that arrives before its file's header waits in quarantine, and is judged again then."""
+    """A line that arrives before its file's header waits in quarantine until the header does."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -30,30 +26,33 @@ class ComparableIngest(StreamJob):
         typed = StructType.fromDDL(f"file_name string, line_no long, {fields}")
         self.rentals = AppendTable(spark, storage.join(folder, "comparable_rentals"), typed)
         self._headers = AppendTable(spark, storage.join(folder, "headers"), HEADERS)
-        self._rejected = AppendTable(spark, storage.join(folder, "quarantine"), REJECTED, ["reason"])
+        self._rejected = AppendTable(
+            spark, storage.join(folder, "quarantine"), REJECTED, partition_by=["reason"]
+        )
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self._headers.append(comparables.file_headers(rows), batch)
         waiting = self._rejected.read().where(F.col("reason") == comparables.MISSING_HEADER)
-        released = known_in(waiting, _readable(self._headers.read([batch])), "file_name")
+        released = known_in(waiting, self._headers.read([batch]), "file_name")
         lines = released.select(*rows.columns).union(rows)
-        split = comparables.split_lines(lines, self._headers.read())
-        self.rentals.append(comparables.accepted_rows(split), batch)
-        self._rejected.append(comparables.rejected_lines(split), batch)
+        bad_files = comparables.header_faults(lines, self._headers.read())
+        with storage.scratch_folder(self.spark, "bad-files") as scratch:
+            delivery = comparables.Delivery(lines, storage.materialize(bad_files, scratch))
+            self.rentals.append(delivery.accepted_rows(), batch)
+            self._rejected.append(delivery.rejected_lines(), batch)
 
     def quarantine(self) -> DataFrame:
         """The lines that stand rejected, each with its reason."""
         rejected = self._rejected.read().drop(BATCH)
         waited = F.col("reason") == comparables.MISSING_HEADER
-        headers = _readable(self._headers.read())
-        still_waiting = rejected.where(waited).join(headers, "file_name", "left_anti")
+        still_waiting = rejected.where(waited).join(self._headers.read(), "file_name", "left_anti")
         return rejected.where(~waited).unionByName(still_waiting)
 
     def current(self) -> DataFrame:
         """Per file: whether its header is right, what became of its lines, and their income."""
         entries = union_all(
             [
-                self._headers.read().selectExpr("file_name", "header_fault IS NULL AS sound"),
+                self._headers.read().select("file_name", "header_ok"),
                 self.quarantine().selectExpr("file_name", "line_no > 1 AS rejected"),
                 self.rentals.read().selectExpr(
                     "file_name", "true AS accepted", "estimated_gross_income"
@@ -63,7 +62,7 @@ class ComparableIngest(StreamJob):
         accepted, rejected = F.count_if("accepted"), F.count_if("rejected")
         return entries.groupBy("file_name").agg(
             *named(
-                header_ok=F.count_if("sound") > 0,
+                header_ok=F.count_if("header_ok") > 0,
                 data_lines=accepted + rejected,
                 accepted_lines=accepted,
                 rejected_lines=rejected,

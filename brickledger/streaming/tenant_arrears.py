@@ -25,7 +25,7 @@ LAST_BILL = {
 
 
 class TenantArrears(UpsertJob):
-    """One row per account, judged by its own last bill, so tenants no longer billed stay listed.
+    """One row per account, rated by its own last bill, so tenants no longer billed stay listed.
 
     A late bill adds to the totals but never displaces a later month. ``tables`` holds the known
     tenants and properties.

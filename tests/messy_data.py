@@ -29,7 +29,8 @@ ROW_COUNTS = {
 }
 LOOKUPS = ("base_properties", "property_managers", "tenants", "vendor_master")
 
-TEXTS = ["plain", "Plain", " pad ", "NA", "", 'a "b", c', "x\ny", "x\r\ny", "back\\", "Île", "😀", "ｚ"]
+TEXTS = ["plain", "Plain", " pad ", "NA", "", 'a "b", c', "x\ny", "x\r\ny", "back\\"]
+TEXTS += ["Île", "😀", "ｚ"]
 LONG_TEXTS = ["w" * 42, "w" * 43, "😀" * 45]
 FLAGS = ["True", "TRUE", "1", "yes", "y", "1.0", " true", *["False"] * 14]
 MONTHS = ["2024-12-01", "2025-01-01", "2025-02-01", "2025-02-15", "2025-03-01", "2025-11-01"]

@@ -16,7 +16,7 @@ from brickledger.analyses.results import ANALYSES
 from brickledger.analyses.roll_rates import aging_projection, ar_roll_rates
 from brickledger.policy import DEFAULT_THRESHOLDS, SEVERITIES, Thresholds
 from brickledger.sources.saved_results import SAVED_RESULTS
-from tests.support import portfolio, values
+from tests.support import portfolio, sorted_by, values
 
 JAN, FEB, MAR, APR = (f"2025-0{month}-01" for month in range(1, 5))
 
@@ -233,7 +233,8 @@ def test_results_have_the_columns_that_are_declared_for_reading_them_back(spark,
 @pytest.mark.parametrize(
     "name, keys",
     {
-        "budget_variance": "-budget_variance_priority -total_expense_variance total_income_variance",
+        "budget_variance": "-budget_variance_priority -total_expense_variance"
+        " total_income_variance",
         "ar_aging": "-ar_risk_status -latest_outstanding_balance -total_outstanding_balance",
         "invoice_exceptions": "-exception_invoice_count -exception_rate_pct -total_invoice_amount",
         "work_order_backlog": "-overdue_active_backlog_count -active_backlog_count"

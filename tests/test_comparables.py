@@ -19,7 +19,7 @@ def lines_of(spark, **files: list[str]):
 
 def test_a_sound_line_is_typed_without_tidying_its_text(spark):
     lines = lines_of(spark, a=["\ufeff" + HEADER + "\r", GOOD + "\r"])
-    (row,) = comparables.comparable_rentals(lines).collect()
+    (row,) = comparables.Delivery.of_whole_files(lines).accepted_rows().collect()
     assert row[:6] == ("a", 2, "1-1", '5 ROW, "REAR"', " QUAY ", "NA")
     assert row[6:] == (1999, None, None, -1.5, None, 7.0, None, 2023)
 
@@ -32,7 +32,7 @@ def test_faults_are_measured_against_the_files_own_header(spark):
         blank=["", GOOD, "1"],
     )
     assert_same_rows(
-        comparables.faults(comparables.split_files(lines)).collect(),
+        comparables.Delivery.of_whole_files(lines).faults().collect(),
         [
             ("right", 3, "too few fields", 0, 12),
             ("right", 4, "too many fields", 13, 12),
@@ -46,11 +46,15 @@ def test_faults_are_measured_against_the_files_own_header(spark):
 
 def test_a_load_replaces_the_last_and_sets_rejected_lines_aside(spark, tmp_path):
     comparables.load_comparables(lines_of(spark, old=[HEADER, GOOD, "x"]), str(tmp_path))
-    lines = lines_of(spark, new=[HEADER, "1,2", GOOD], swapped=[HEADER.lower(), GOOD])
+    lines = lines_of(spark, new=[HEADER, "1,2", GOOD], lower=[HEADER.lower(), GOOD])
     assert values(comparables.load_comparables(lines, str(tmp_path)), "line_no") == [3]
     assert_same_rows(
         spark.read.parquet(str(tmp_path / "rejected_lines")).collect(),
-        [("new", 2, "1,2", "too few fields"), ("swapped", 2, GOOD, "wrong header")],
+        [
+            ("new", 2, "1,2", "too few fields"),
+            ("lower", 1, HEADER.lower(), "wrong header"),
+            ("lower", 2, GOOD, "wrong header"),
+        ],
     )
 
 

@@ -28,7 +28,8 @@ def test_loaded_tables_equal_their_originals(spark, messy_dir, tmp_path, line_en
     tables = load_csv_folder(spark, write_csv_exports(messy_dir, tmp_path, line_end, bom))
     assert set(tables) == set(SOURCE_SPECS)
     for name, table in tables.items():
-        original = [[v if v != "" else None for v in r.values()] for r in read_rows(messy_dir, name)]
+        rows = read_rows(messy_dir, name)
+        original = [[None if cell == "" else cell for cell in row.values()] for row in rows]
         assert table.schema == SOURCE_SPECS[name].schema
         assert_same_rows(table.collect(), original)
 
@@ -40,18 +41,31 @@ def test_saved_text_reads_back_the_same_in_spark_and_elsewhere(spark, tmp_path):
     assert [tuple(row.values()) for row in read_csv_rows(tmp_path)] == [*rows, ("", "")]
 
 
+def test_a_folder_with_other_files_is_not_written_over(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(InputError, match="holds notes.txt"):
+        write_csv(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_columns_are_typed_by_name_and_keep_header_order(spark, tmp_path):
     (tmp_path / "tenants.csv").write_text("unit_count,Own.Note,tenant_id\n7.0,007,t1\n")
     tenants = load_csv_folder(spark, str(tmp_path))["tenants"]
-    assert tenants.dtypes == [("unit_count", "int"), ("Own.Note", "string"), ("tenant_id", "string")]
+    assert tenants.dtypes == [
+        ("unit_count", "int"),
+        ("Own.Note", "string"),
+        ("tenant_id", "string"),
+    ]
     assert tuple(tenants.first()) == (7, "007", "t1")
     profile = column_profile({"tenants": tenants}).orderBy("column_no")
-    assert values(profile, "column_name", "text_length")[:2] == [("unit_count", None), ("Own.Note", 3)]
+    lengths = values(profile, "column_name", "text_length")
+    assert lengths == [("unit_count", None), ("Own.Note", 3), ("tenant_id", 2)]
 
 
 def test_a_load_replaces_the_view_of_the_same_name(spark, tmp_path):
     for vendor in ("old", "new"):
-        (tmp_path / "suppliers.csv.gz").write_bytes(gzip.compress(f"vendor_id\n{vendor}\n".encode()))
+        with gzip.open(tmp_path / "suppliers.csv.gz", "wt") as file:
+            file.write(f"vendor_id\n{vendor}\n")
         load_csv_folder(spark, str(tmp_path), {"suppliers": "vendor_master"})
     assert values(spark.sql("SELECT * FROM vendor_master"), "vendor_id") == ["new"]
 
@@ -106,7 +120,8 @@ def test_malformed_rows_are_listed(spark, tmp_path):
 @pytest.mark.parametrize("last_text, is_split", [('"a,b"', True), ('"a\nb"', False)])
 def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, last_text, is_split):
     path = tmp_path / "t.csv"
-    path.write_text("id,text\n" + "".join(f'{n},6" main\n' for n in range(999)) + f"999,{last_text}")
+    lines = ["id,text", *(f'{n},6" main' for n in range(999)), f"999,{last_text}"]
+    path.write_text("\n".join(lines))
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
         rows = open_csv(spark, str(path), large_file_bytes=1000).read()
         assert (rows.rdd.getNumPartitions() > 1) == is_split

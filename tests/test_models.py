@@ -40,9 +40,9 @@ def falsified(tables, table: str, where: str, **columns):
 def assert_ranks_well(outcomes: list[tuple], model_dir, least_auc: float, most_bias: float) -> None:
     yes, no = (np.array([p for y, p in outcomes if y is wanted]) for wanted in (True, False))
     auc = (np.sign(yes[:, None] - no).mean() + 1) / 2
-    judged = len(yes) + len(no)
-    assert judged >= 1000 and auc >= least_auc
-    assert abs(yes.sum() + no.sum() - len(yes)) / judged <= most_bias
+    labelled = len(yes) + len(no)
+    assert labelled >= 1000 and auc >= least_auc
+    assert abs(yes.sum() + no.sum() - len(yes)) / labelled <= most_bias
     (reported,) = read_csv_rows(model_dir / "quality")
     assert float(reported["auc"]) == pytest.approx(auc, abs=0.005)
 
@@ -70,7 +70,8 @@ def test_late_payment(spark, tables, tmp_path):
     assert probabilities(again) == probabilities(scored)
 
     outcomes = dict.fromkeys(["approval_status", "late_payment_flag", "compliance_flag"], "1")
-    other = falsified(tables, "vendor_invoices", HELD_OUT_INVOICES, paid_date="2030-01-01", **outcomes)
+    outcomes["paid_date"] = "2030-01-01"
+    other = falsified(tables, "vendor_invoices", HELD_OUT_INVOICES, **outcomes)
     blind = late_payment.late_payment_model(other, str(tmp_path / "b"))
     assert probabilities(blind) == probabilities(scored)
 
@@ -117,7 +118,8 @@ def test_gl_code_suggestions(tables, tmp_path):
     (reported,) = read_csv_rows(tmp_path / "a/quality")
     assert float(reported["accuracy"]) == pytest.approx(accuracy)
 
-    other = falsified(tables, "vendor_invoices", f"{HELD_OUT_INVOICES} AND gl_code > ''", gl_code="0")
+    held_out_codes = f"{HELD_OUT_INVOICES} AND gl_code IS NOT NULL"
+    other = falsified(tables, "vendor_invoices", held_out_codes, gl_code="0")
     blind = gl_codes.gl_code_suggestions(other, str(tmp_path / "b"))
     shown = ["invoice_id", "suggested_gl_code", "confidence"]
     assert sorted(values(blind, *shown)) == sorted(values(suggestions, *shown))
@@ -128,9 +130,9 @@ def test_segments_find_planted_patterns(spark):
     patterns = ["Arrears", "Maintenance backlog", risk_segments.CALM]
     planted = {f"p{number}": patterns[number % 3] for number in range(45)}
 
-    def rows(pattern: str, troubled: dict, fine: dict) -> list[dict]:
+    def rows(pattern: str, column: str, troubled, fine) -> list[dict]:
         return [
-            {"property_id": name, **(troubled if rng.random() < rate else fine)}
+            {"property_id": name, column: troubled if rng.random() < rate else fine}
             for name, own in planted.items()
             for rate in [0.7 if own == pattern else 0.05] * 30
         ]
@@ -138,8 +140,8 @@ def test_segments_find_planted_patterns(spark):
     tables = portfolio(
         spark,
         base_properties=[{"property_id": name} for name in planted],
-        accounts_receivable=rows(patterns[0], {"outstanding_balance": 9}, {"outstanding_balance": 0}),
-        work_orders=rows(patterns[1], {"status": "Open"}, {"status": "Closed"}),
+        accounts_receivable=rows(patterns[0], "outstanding_balance", 9, 0),
+        work_orders=rows(patterns[1], "status", "Open", "Closed"),
     )
     segments = risk_segments.property_risk_segments(tables, segments=3)
     assert dict(values(segments, "property_id", "segment_label")) == planted
@@ -149,9 +151,8 @@ def test_segments_find_planted_patterns(spark):
 def test_every_property_gets_the_same_segment_in_any_row_order(spark, data_dir):
     tables = ParquetFolder(spark, data_dir)
     shuffled = {name: table.repartition(3) for name, table in tables.items()}
-    first, second = (
-        sorted(risk_segments.property_risk_segments(given).collect()) for given in (tables, shuffled)
-    )
+    first = sorted(risk_segments.property_risk_segments(tables).collect())
+    second = sorted(risk_segments.property_risk_segments(shuffled).collect())
     properties = sorted(row["property_id"] for row in read_rows(data_dir, "base_properties"))
     assert [row.property_id for row in first] == properties
     assert first == second and not any(None in row for row in first)

@@ -121,10 +121,10 @@ def test_the_two_cards_place_the_minus_differently(spark):
 
 
 def test_risk_level_puts_overdue_work_before_invoices(spark):
-    counts = {"01": (50, 200), "02": (49, 200), "06": (49, 199)}
+    counts = {"2025-01-01": (50, 200), "2025-02-01": (49, 200), "2025-06-01": (49, 199)}
     rows = [
-        {"month": f"2025-{m}-01", "overdue_work_order_count": work, "invoice_exception_count": bills}
-        for m, (work, bills) in counts.items()
+        {"month": month, "overdue_work_order_count": work, "invoice_exception_count": bills}
+        for month, (work, bills) in counts.items()
     ]
     report = results(spark, monthly_management_report=rows)["monthly_management_report"]
     moves = kpis.month_over_month(report).where("metric = 'invoice_exception_count'")

@@ -22,8 +22,7 @@ def test_a_cluster_has_to_name_its_shared_folder():
         storage.shared_folder(session_without_checkpoints("yarn"))
 
     session = session_without_checkpoints("yarn", **{"spark.checkpoint.dir": "hdfs:///shared"})
-    storage.shared_folder(session)
-    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+    assert storage.shared_folder(session).startswith("hdfs:///shared/")
 
 
 def test_scratch_space_is_shared_and_goes_away(spark):

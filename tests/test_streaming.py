@@ -55,7 +55,9 @@ def crash_in_batch(patch, number: int, after_writing: bool) -> None:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_a_troubled_stream_ends_with_the_batch_result(spark, messy_dir, tmp_path, monkeypatch, name):
+def test_a_troubled_stream_ends_with_the_batch_result(
+    spark, messy_dir, tmp_path, monkeypatch, name
+):
     job_class, table = JOBS[name]
     lookups = [ParquetFolder(spark, messy_dir)] if job_class is TenantArrears else []
     inbox = Inbox(spark, tmp_path / "inbox", table)

@@ -100,7 +100,8 @@ def test_details_name_each_column_that_has_nulls(spark, messy_dir):
 
 def test_only_the_first_ten_orphans_are_shown(spark):
     tenants = [{"property_id": f"p{number}"} for number in [*range(11), 3]] + [{}]
-    (failed,) = check_foreign_keys(portfolio(spark, tenants=tenants)).where("failures > 0").collect()
+    checks = check_foreign_keys(portfolio(spark, tenants=tenants))
+    (failed,) = checks.where("failures > 0").collect()
     assert (failed.failures, failed.orphan_sample) == (11, "p0,p1,p10,p2,p3,p4,p5,p6,p7,p8")
 
 
