@@ -68,13 +68,12 @@ def _candidates(invoices: DataFrame) -> DataFrame:
     They are found by shuffling 8-byte hashes. A collision only lets a needless candidate through.
     """
     hashes = F.array(
-        F.when(_normal_number().isNotNull(), F.xxhash64("vendor_id", _normal_number())),
+        F.when(F.col("invoice_number").rlike("[0-9]"), F.xxhash64("vendor_id", _normal_number())),
         F.xxhash64(*SAME_CHARGE),
     )
     columns = ["invoice_id", "invoice_number", "invoice_date", *SAME_CHARGE]
-    hashed = invoices.select(*columns, F.explode(hashes).alias("hash")).dropna(
-        subset=["vendor_id", "hash"]
-    )
+    hashed = invoices.select(*columns, F.explode(hashes).alias("hash"))
+    hashed = hashed.dropna(subset=["vendor_id", "hash"])
     shared = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"))
     return hashed.join(shared, "hash", "left_semi").select(*columns).distinct()
 

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brickledger.catalog import named_queries
 from brickledger.errors import InputError
+from brickledger.operators.frames import literal_rows
 from brickledger.plans.exports import export_dashboards, export_results
 from brickledger.plans.inputs import open_sources
+from brickledger.plans.outputs import copy_as_single_files
 from brickledger.plans.refresh import monthly_refresh
 from brickledger.plans.review import write_review_pack
 from brickledger.plans.summary import write_summary
@@ -26,6 +28,7 @@ ARGUMENTS = {
     "sources": {"help": "folder of source tables, as CSV exports or as <name>.parquet"},
     "results": {"help": "folder of the six analysis results"},
     "output": {"help": "where to save; earlier outputs of the same names are replaced"},
+    "tables": {"help": "folder of saved tables, such as the dashboards"},
     "files": {"help": "folder of the assessor's raw CSV files"},
     "source": {"help": "one CSV file, or a folder of its parts"},
     "name": {"help": "a name that the list command shows"},
@@ -80,6 +83,12 @@ def _summary(spark: SparkSession, args: argparse.Namespace, settings: Settings)
     return summary.drop("markdown")
 
 
+def _flatten(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Copy small saved tables to one CSV file each."""
+    copied = copy_as_single_files(spark, args.tables, args.output)
+    return literal_rows(spark, [(name,) for name in copied], "file_name string")
+
+
 def _comparables(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Load the assessor's raw files into a typed table."""
     storage.require_outside(spark, args.files, args.output)
@@ -111,6 +120,7 @@ COMMANDS = {
     "dashboards": (_dashboards, ["results", "output"]),
     "review": (_review, ["results", "output"]),
     "summary": (_summary, ["sources", "results", "output"]),
+    "flatten": (_flatten, ["tables", "output"]),
     "comparables": (_comparables, ["files", "output", "--strict"]),
     "malformed": (_malformed, ["source"]),
     "query": (_query, ["name", "sources", "--output"]),

@@ -46,23 +46,22 @@ def has_sound_quoting(line: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """Split a CSV line, leaving quotes on. Empty lines have no fields; bad quoting gives null.
+    """The unquoted fields of a CSV line. An empty line has none; bad quoting gives null.
 
     ``from_csv`` does not serve here because it repairs bad quoting and pads short lines, which
     are the very faults that callers need to see.
     """
-    quoted_split = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
     return (
         F.when(line == "", F.array().cast("array<string>"))
         .when(~line.contains('"'), F.split(line, ",", -1))
-        .when(has_sound_quoting(line), quoted_split)
+        .when(has_sound_quoting(line), F.transform(fields, _unquoted))
     )
 
 
-def unquoted(field: Column) -> Column:
-    """The value of one field from :func:`csv_fields`. Empty fields, quoted or not, are null."""
+def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def without_carriage_return(line: Column) -> Column:

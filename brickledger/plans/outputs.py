@@ -3,9 +3,10 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brickledger.errors import InputError
 from brickledger.functions.expressions import named, quoted
 from brickledger.functions.numbers import sum_or_zero
 from brickledger.session import concurrently
@@ -13,6 +14,8 @@ from brickledger.sources import storage
 from brickledger.sources.csv_files import write_csv
 from brickledger.sources.schemas import TEXT
 
+SINGLE_FILE_BYTES = 32 * 2**20
+
 
 def save_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
     """Save each table as CSV under its name."""
@@ -36,3 +39,25 @@ def receipt(output_name: str, saved: DataFrame, control_column: str) -> DataFram
             control_total=sum_or_zero(control).cast("double"),
         )
     )
+
+
+def copy_as_single_files(
+    spark: SparkSession, outputs_dir: str, target_dir: str, max_bytes: int = SINGLE_FILE_BYTES
+) -> list[str]:
+    """Copy each saved table to one ``<name>.csv``, for desktop tools that need a fixed file name.
+
+    Fails before copying anything if a table is unfinished or larger than ``max_bytes``.
+    """
+    folders = [entry for entry in storage.entries(spark, outputs_dir) if entry.is_folder]
+    parts = {folder: storage.entries(spark, folder.path) for folder in folders}
+    for folder, files in parts.items():
+        if not storage.is_complete(spark, folder.path):
+            raise InputError(f"{folder.path} is not a finished table")
+        if sum(file.size for file in files) > max_bytes:
+            raise InputError(f"{folder.name} is too large for one file; use its parts")
+
+    for folder, files in parts.items():
+        first, *later = (storage.read_text(spark, file.path) for file in files)
+        text = first + "".join(part.partition("\n")[2] for part in later)
+        storage.write_text(spark, storage.join(target_dir, f"{folder.name}.csv"), text)
+    return [f"{folder.name}.csv" for folder in folders]

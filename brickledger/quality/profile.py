@@ -139,17 +139,17 @@ def column_profile(tables: Tables) -> DataFrame:
     a receipt for a load or a transfer.
     """
     cells = union_all(
-        table.select(F.lit(name).alias("table_name"), F.posexplode(_cells(table)))
-        for name, table in tables.items()
+        table.select(F.lit(table_no).alias("table_no"), F.posexplode(_cells(table)))
+        for table_no, table in enumerate(tables.values())
     )
     columns = literal_rows(
         cells.sparkSession,
         [
-            (name, column, position, data_type == "string")
-            for name, table in tables.items()
+            (table_no, position, name, column, data_type == "string")
+            for table_no, (name, table) in enumerate(tables.items())
             for position, (column, data_type) in enumerate(table.dtypes)
         ],
-        "table_name string, column_name string, pos int, is_text boolean",
+        "table_no int, pos int, table_name string, column_name string, is_text boolean",
     )
     measures = {
         "row_count": F.sum("count"),
@@ -157,9 +157,9 @@ def column_profile(tables: Tables) -> DataFrame:
         "distinct_count": F.count("col"),
         "text_length": F.sum(F.length("col") * F.col("count")),
     }
-    values = cells.groupBy("table_name", "pos", "col").count()
-    measured = values.groupBy("table_name", "pos").agg(*named(**measures))
-    return zero_fill(columns.join(measured, ["table_name", "pos"], "left"), measures).selectExpr(
+    column = ["table_no", "pos"]
+    measured = cells.groupBy(*column, "col").count().groupBy(*column).agg(*named(**measures))
+    return zero_fill(columns.join(measured, column, "left"), measures).selectExpr(
         "table_name",
         "column_name",
         "pos + 1 AS column_no",

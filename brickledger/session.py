@@ -22,6 +22,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording a Python call site for every column triples the time to build a wide report.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM never compiles a longer method, so Spark should split such a stage up instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # The monthly run generates far more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

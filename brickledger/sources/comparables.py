@@ -16,7 +16,6 @@ from brickledger.functions.labels import first_match
 from brickledger.functions.parsing import (
     csv_fields,
     plain_number,
-    unquoted,
     whole_number,
     without_carriage_return,
 )
@@ -51,7 +50,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
     text = without_carriage_return(F.regexp_replace("line_text", r"\A\uFEFF", ""))
     return (
         lines.where(F.col("line_no") == 1)
-        .select("file_name", F.transform(csv_fields(text), unquoted).alias("names"))
+        .select("file_name", csv_fields(text).alias("names"))
         .select(
             "file_name",
             *named(
@@ -90,12 +89,11 @@ class Delivery:
     def accepted_text(self) -> DataFrame:
         """The sound data lines of files with the right header, as twelve text columns."""
         in_good_files = self.lines.join(self.bad_files, "file_name", "left_anti")
-        raw = [f"fields[{position}] AS {column}" for position, column in enumerate(COLUMNS)]
+        cells = [f"nullif(fields[{index}], '') AS {name}" for index, name in enumerate(COLUMNS)]
         return (
             _with_fields(in_good_files.where(F.col("line_no") > 1))
             .where(F.array_size("fields") == len(FIELDS))
-            .selectExpr("file_name", "line_no", *raw)
-            .withColumns({column: unquoted(F.col(column)) for column in COLUMNS})
+            .selectExpr("file_name", "line_no", *cells)
         )
 
     def accepted_rows(self) -> DataFrame:
@@ -143,9 +141,9 @@ class Delivery:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
+    bodies = lines.withColumn("body", without_carriage_return(F.col("line_text")))
     # A generator keeps later filters from repeating the split for each field that they test.
-    fields = csv_fields(without_carriage_return(F.col("line_text")))
-    return lines.withColumn("fields", F.explode(F.array(fields)))
+    return bodies.withColumn("fields", F.explode(F.array(csv_fields(F.col("body")))))
 
 
 def load_comparables(lines: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:

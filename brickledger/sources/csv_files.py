@@ -55,7 +55,7 @@ class CsvSource:
         """Like :meth:`read`, but ``7.0`` is a valid int and no value is silently rounded.
 
         A value that its type cannot hold fails the read, naming file and column. Without
-        ``strict`` it is rounded where it is a number and null where it is not.
+        ``strict`` a number loses its extra places, and anything else becomes null.
         """
         typed = [f for f in declared or [] if f.name in self.columns and f.dataType != TEXT]
         return self.read().withColumns({field.name: _converted(field, strict) for field in typed})
@@ -93,15 +93,11 @@ def _converted(field: StructField, strict: bool) -> Column:
         intact = value.isNotNull()
     else:
         number = text.try_cast("decimal(38,18)")
-        value = F.round(number, getattr(field.dataType, "scale", 0)).try_cast(field.dataType)
+        value = number.try_cast(field.dataType)
         intact = value == number
     if not strict:
         return value
-    complaint = F.format_string(
-        f"%s: {field.name} holds '%s', which is not a valid {field.dataType.simpleString()}",
-        F.col("_metadata.file_path"),
-        text,
-    )
+    complaint = F.concat("_metadata.file_path", F.lit(f": {field.name} cannot hold "), text)
     return F.when(text.isNull() | intact, value).otherwise(F.raise_error(complaint))
 
 

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,14 +52,18 @@ def entries(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(entry for entry in found if not entry.name.startswith(("_", ".")))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small UTF-8 file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Save one small document as a single UTF-8 file, replacing an earlier one."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, True)
-    try:
+    with closing(file_system.create(location, True)) as stream:
         stream.write(text.encode("utf-8"))
-    finally:
-        stream.close()
 
 
 def require_outside(spark: SparkSession, source: str, output: str) -> None:

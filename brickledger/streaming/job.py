@@ -1,6 +1,9 @@
 """Reading a source table as a stream, and running a job over it."""
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +17,8 @@ from brickledger.sources.stored_tables import KeyedTable
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 def read_stream(
     spark: SparkSession, table: str, path: str, max_batch_bytes: int = 64 * 2**30
@@ -39,6 +44,19 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """State grows with the data, so queries started here use RocksDB unless a store is named."""
+    with _SETTINGS_LOCK:
+        named_store = spark.conf.get(STATE_STORE_SETTING, None)
+        spark.conf.set(STATE_STORE_SETTING, named_store or ROCKSDB)
+        try:
+            yield
+        finally:
+            if not named_store:
+                spark.conf.unset(STATE_STORE_SETTING)
+
+
 class StreamJob(ABC):
     """A job whose tables and checkpoint share one ``folder``. Starting it there again resumes it.
 
@@ -72,14 +90,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", storage.join(self.folder, "checkpoint"))
             .trigger(**trigger)
         )
-        if self.spark.conf.get(STATE_STORE_SETTING, None):
-            return writer.start()
-        # State grows with the data, so it belongs on disk. A query copies its settings at start.
-        self.spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
-        try:
+        with _state_on_disk(self.spark):
             return writer.start()
-        finally:
-            self.spark.conf.unset(STATE_STORE_SETTING)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived, and return the result."""

@@ -7,6 +7,7 @@ import pytest
 
 from brickledger.errors import InputError
 from brickledger.operators.frames import literal_rows
+from brickledger.plans.outputs import copy_as_single_files
 from brickledger.quality.profile import column_profile
 from brickledger.sources.csv_files import load_csv_folder, open_csv, write_csv
 from brickledger.sources.schemas import SOURCE_SPECS
@@ -48,6 +49,14 @@ def test_a_folder_with_other_files_is_not_written_over(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_small_tables_can_be_copied_to_single_files(spark, tmp_path):
+    write_csv(spark.range(0, 4, 1, 3), str(tmp_path / "saved/ids"))
+    with pytest.raises(InputError, match="ids is too large"):
+        copy_as_single_files(spark, str(tmp_path / "saved"), str(tmp_path), max_bytes=5)
+    copy_as_single_files(spark, str(tmp_path / "saved"), str(tmp_path))
+    assert (tmp_path / "ids.csv").read_text() == "id\n0\n1\n2\n3\n"
+
+
 def test_columns_are_typed_by_name_and_keep_header_order(spark, tmp_path):
     (tmp_path / "tenants.csv").write_text("unit_count,Own.Note,tenant_id\n7.0,007,t1\n")
     tenants = load_csv_folder(spark, str(tmp_path))["tenants"]
@@ -85,9 +94,9 @@ def test_a_folder_without_sources_fails(spark, tmp_path):
         ("t1,7\nt2,8\n", "No header row"),
         ("tenant_id,unit_count\nt1,7\nt2\n", "Cannot load tenants"),
         ("tenant_id,unit_count\nt1,7,8\n", "Cannot load tenants"),
-        ("tenant_id,unit_count\nt1,7.5\n", "unit_count holds '7.5'"),
-        ("tenant_id,monthly_rent\nt1,1.005\n", "monthly_rent holds '1.005'"),
-        ("tenant_id,monthly_rent\nt1,NA\n", "monthly_rent holds 'NA'"),
+        ("tenant_id,unit_count\nt1,7.5\n", "unit_count cannot hold 7.5"),
+        ("tenant_id,monthly_rent\nt1,1.005\n", "monthly_rent cannot hold 1.005"),
+        ("tenant_id,monthly_rent\nt1,NA\n", "monthly_rent cannot hold NA"),
     ],
 )
 def test_a_bad_source_fails_naming_the_file(spark, tmp_path, content, complaint):

@@ -44,21 +44,17 @@ def test_numbers_have_to_be_plain(assert_maps):
 def test_every_short_line_splits_as_python_splits_it(assert_maps):
     def expected(line: str) -> list | None:
         try:
-            return [field or None for field in next(csv.reader([line], strict=True))]
+            return next(csv.reader([line], strict=True))
         except csv.Error:
             return None
 
     lines = ["".join(chars) for n in range(7) for chars in itertools.product('a,"\\', repeat=n)]
-    assert_maps(
-        lambda line: F.transform(parsing.csv_fields(line), parsing.unquoted),
-        "string",
-        {line: expected(line) for line in lines},
-    )
+    assert_maps(parsing.csv_fields, "string", {line: expected(line) for line in lines})
 
 
 def test_a_very_long_quoted_field_is_split_whole(spark):
     line = F.concat(F.lit('"'), F.repeat(F.lit('a,""'), 200_000), F.lit('",b'))
-    field = parsing.unquoted(parsing.csv_fields(line)[0])
+    field = parsing.csv_fields(line)[0]
     assert spark.range(1).select(F.length(field)).first()[0] == 600_000
 
 

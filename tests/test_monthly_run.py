@@ -144,3 +144,21 @@ def test_any_listed_query_can_be_run_and_saved(spark, small_dir, tmp_path, capsy
     assert "vendor_watchlist" in capsys.readouterr().out
     assert run("query", "vendor_watchlist", small_dir, "--output", tmp_path) == 0
     assert len(read_csv_rows(tmp_path / "vendor_watchlist")) == 10
+
+
+def test_single_steps_save_what_the_whole_run_saves(sources, assessor_files, clean_run, results):
+    output = results.parent
+    assert run("validate", sources, output / "validation", "--comparables", assessor_files) == 0
+    assert run("dashboards", results, output / "dashboards") == 0
+    assert run("review", results, output / "review") == 0
+    assert run("summary", sources, results, output / "monthly_summary.md") == 0
+    assert contents(output) == contents(clean_run)
+
+
+def test_file_commands(assessor_files, clean_run, tmp_path, capsys):
+    assert run("flatten", clean_run / "dashboards", tmp_path / "bi") == 0
+    assert {path.stem for path in (tmp_path / "bi").glob("*.csv")} == set(DASHBOARDS)
+    assert run("comparables", assessor_files, tmp_path / "loaded") == 0
+    assert run("comparables", assessor_files, tmp_path / "loaded", "--strict") == 1
+    assert run("malformed", assessor_files / "2024.csv") == 0
+    assert "too,short" in capsys.readouterr().out
