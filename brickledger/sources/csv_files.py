@@ -6,24 +6,32 @@ null; all other text stays as it is, padding and ``NA`` included.
 
 import csv
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from enum import Enum, auto
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from brickledger.errors import InputError
 from brickledger.functions.expressions import quoted
-from brickledger.functions.parsing import has_sound_quoting, valid_day
+from brickledger.functions.parsing import (
+    csv_fields,
+    ends_in_quotes,
+    valid_day,
+    without_carriage_return,
+)
 from brickledger.session import concurrently
 from brickledger.sources import storage
-from brickledger.sources.schemas import DATE, SOURCE_SCHEMAS, TEXT
+from brickledger.sources.csv_records import whole_records
+from brickledger.sources.schemas import DATE, SOURCE_SCHEMAS, TEXT, schema
+from brickledger.sources.text_lines import read_numbered_lines
 
-# Files above this size are worth a first pass to see whether they can be read in parallel blocks.
+# Files up to this size are always read by a single task.
 LARGE_FILE_BYTES = 256 * 2**20
 # Saved outputs go on in a new part file after this many rows, so each is one task's work to read.
 ROWS_PER_FILE = 500_000
@@ -34,6 +42,17 @@ _BAD_INPUT = re.compile(
 )
 
 
+class Layout(Enum):
+    """How the reading of a source is shared out among tasks."""
+
+    # One task per file, which lets Spark's reader follow quoted fields across lines.
+    FILES = auto()
+    # Oversized files in which every line is a record. Spark splits these by itself.
+    LINES = auto()
+    # Oversized files with line breaks in quotes. Their lines are read apart and joined again.
+    BROKEN_LINES = auto()
+
+
 @dataclass(frozen=True)
 class CsvSource:
     """A CSV source whose header has been read."""
@@ -42,14 +61,14 @@ class CsvSource:
     path: str
     columns: tuple[str, ...]
     windows_line_ends: bool = False
-    # Whether a quoted field may span lines. If so, Spark has to read each file from start to end.
-    multiline: bool = True
+    layout: Layout = Layout.FILES
 
     def read(self, declared: StructType | None = None) -> DataFrame:
-        """Columns in header order, typed by Spark's CSV reader; undeclared ones are text."""
+        """Columns in header order, with their declared types; undeclared ones are text."""
+        if self.layout is Layout.BROKEN_LINES:
+            return self.read_exactly(declared)
         types = {field.name: field.dataType for field in declared or []}
-        fields = [StructField(name, types.get(name, TEXT)) for name in self.columns]
-        return self._read(StructType(fields), mode="FAILFAST")
+        return self._parse({name: types.get(name, TEXT) for name in self.columns}, mode="FAILFAST")
 
     def read_exactly(self, declared: StructType | None, strict: bool = True) -> DataFrame:
         """Like :meth:`read`, but ``7.0`` is a valid int and no value is silently rounded.
@@ -57,32 +76,48 @@ class CsvSource:
         A value that its type cannot hold fails the read, naming file and column. Without
         ``strict`` a number loses its extra places, and anything else becomes null.
         """
+        if self.layout is Layout.BROKEN_LINES:
+            text = self._rejoin()
+        else:
+            text = self.read().withColumn("_file", F.col("_metadata.file_path"))
         typed = [f for f in declared or [] if f.name in self.columns and f.dataType != TEXT]
-        return self.read().withColumns({field.name: _converted(field, strict) for field in typed})
+        return text.withColumns({f.name: _converted(f, strict) for f in typed}).drop("_file")
 
     def malformed_rows(self) -> DataFrame:
         """``file_name`` and ``row_text`` of each row with the wrong number of fields."""
-        names = [*self.columns, "_row_text"]
-        rows = self._read(
-            StructType([StructField(name, TEXT) for name in names]),
+        rows = self._parse(
+            dict.fromkeys([*self.columns, "_row_text"], TEXT),
             mode="PERMISSIVE",
             columnNameOfCorruptRecord="_row_text",
-        ).select("*", F.col("_metadata.file_name").alias("_file_name"))
+        ).withColumn("_file", F.col("_metadata.file_name"))
         # Spark refuses a query that reads the corrupt-record column alone, so all are saved first.
         malformed = storage.materialize(rows.where("_row_text IS NOT NULL"))
-        return malformed.selectExpr("_file_name AS file_name", "_row_text AS row_text")
+        return malformed.selectExpr("_file AS file_name", "_row_text AS row_text")
 
-    def _read(self, schema: StructType, **options: str) -> DataFrame:
-        if self.windows_line_ends and self.multiline:
+    def _parse(self, types: Mapping[str, DataType], **options: str) -> DataFrame:
+        multiline = self.layout is not Layout.LINES
+        if self.windows_line_ends and multiline:
             # Left to detect this itself, the parser would rewrite line breaks inside quotes.
             options["lineSep"] = "\r\n"
-        return self.spark.read.options(**options).csv(
-            self.path,
-            schema,
-            header=True,
-            escape='"',
-            multiLine=self.multiline,
-            enforceSchema=False,
+        reader = self.spark.read.schema(schema(**types)).options(**options)
+        return reader.csv(
+            self.path, header=True, escape='"', multiLine=multiline, enforceSchema=False
+        )
+
+    def _rejoin(self) -> DataFrame:
+        records = whole_records(read_numbered_lines(self.spark, self.path, pattern="*"))
+        fields = F.col("fields")
+        is_sound = F.when(F.col("record_no") == 0, fields == F.lit(list(self.columns))).otherwise(
+            F.array_size(fields) == len(self.columns)
+        )
+        complaint = F.format_string("%s: record %s is malformed", "file_name", "record_no")
+        cells = [f"nullif(fields[{i}], '') AS {quoted(c)}" for i, c in enumerate(self.columns)]
+        return (
+            records.withColumn("record", without_carriage_return(F.col("record")))
+            .where(F.col("record") != "")
+            .withColumn("fields", F.explode(F.array(csv_fields(F.col("record")))))
+            .where(F.when(is_sound, F.col("record_no") > 0).otherwise(F.raise_error(complaint)))
+            .selectExpr(*cells, "file_name AS _file")
         )
 
 
@@ -97,16 +132,11 @@ def _converted(field: StructField, strict: bool) -> Column:
         intact = value == number
     if not strict:
         return value
-    complaint = F.concat("_metadata.file_path", F.lit(f": {field.name} cannot hold "), text)
+    complaint = F.concat("_file", F.lit(f": {field.name} cannot hold "), text)
     return F.when(text.isNull() | intact, value).otherwise(F.raise_error(complaint))
 
 
-def open_csv(
-    spark: SparkSession,
-    path: str,
-    declared: StructType | None = None,
-    large_file_bytes: int = LARGE_FILE_BYTES,
-) -> CsvSource:
+def open_csv(spark: SparkSession, path: str, declared: StructType | None = None) -> CsvSource:
     """Read the header, failing on an empty source or one whose first line is not a header."""
     files = [entry for entry in storage.entries(spark, path) if not entry.is_folder]
     if not files or not all(file.size for file in files):
@@ -120,13 +150,16 @@ def open_csv(
     if not (columns and all(columns) and len(set(columns)) == len(columns) and recognised):
         raise InputError(f"No header row in {files[0].path}")
 
-    has_large_file = any(file.size > large_file_bytes for file in files)
-    multiline = not has_large_file or _has_multiline_fields(spark, path)
-    return CsvSource(spark, path, columns, header.endswith("\r"), multiline)
+    layout = Layout.FILES
+    if has_oversized_file([file.size for file in files], spark.sparkContext.defaultParallelism):
+        is_broken = not spark.read.text(path).where(ends_in_quotes(F.col("value"))).isEmpty()
+        layout = Layout.BROKEN_LINES if is_broken else Layout.LINES
+    return CsvSource(spark, path, columns, header.endswith("\r"), layout)
 
 
-def _has_multiline_fields(spark: SparkSession, path: str) -> bool:
-    return not spark.read.text(path).where(~has_sound_quoting(F.col("value"))).isEmpty()
+def has_oversized_file(sizes: Sequence[int], tasks: int) -> bool:
+    """Whether some file is large, and several times what a task would get in an even split."""
+    return max(sizes) > max(LARGE_FILE_BYTES, 4 * sum(sizes) / tasks)
 
 
 def find_csv_sources(

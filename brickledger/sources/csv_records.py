@@ -1,0 +1,71 @@
+"""Whole CSV records from the lines of a file that is too large for one task.
+
+Whether a line break ends a record depends on every quote before it. But a line can only start
+inside or outside a quoted field, so each chunk of lines is worked out for both cases, and a short
+pass over the chunks then settles which case applies.
+"""
+
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from brickledger.functions.expressions import named
+from brickledger.functions.parsing import ends_in_quotes
+from brickledger.sources.storage import materialize
+
+LINES_PER_CHUNK = 100_000
+
+
+def _chained(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Make ``open_if_outside`` and ``open_if_inside`` speak of all steps so far, not just of one.
+
+    They say whether a field is open after a step, by how the step began. A step keeps the state,
+    flips it, or sets it; so the state is the last one set, flipped by the flips since.
+    """
+    outside, inside = F.col("open_if_outside"), F.col("open_if_inside")
+    flipped = F.col("flipped")
+    last_set = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(order)
+    flips = F.count_if(outside & ~inside).over(order)
+    return steps.withColumn("flipped", flips % 2 == 1).withColumns(
+        {
+            "open_if_outside": F.coalesce(last_set, F.lit(False)) != flipped,
+            "open_if_inside": F.coalesce(last_set, F.lit(True)) != flipped,
+        }
+    )
+
+
+def whole_records(lines: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """Join numbered lines into ``file_name``, ``record_no`` (from 0) and ``record``."""
+    chunk = ["file_name", "chunk"]
+    by_line = Window.partitionBy(*chunk).orderBy("line_no")
+    by_chunk = Window.partitionBy("file_name").orderBy("chunk")
+    effects = {
+        "chunk": F.expr(f"line_no div {lines_per_chunk}"),
+        "open_if_outside": ends_in_quotes(F.col("line_text")),
+        "open_if_inside": ends_in_quotes(F.concat(F.lit('"'), "line_text")),
+    }
+    lines = _chained(lines.withColumns(effects), by_line)
+
+    chunks = lines.groupBy(*chunk).agg(
+        *named(
+            ends_if_outside=F.count_if(~F.col("open_if_outside")),
+            ends_if_inside=F.count_if(~F.col("open_if_inside")),
+            open_if_outside=F.max_by("open_if_outside", "line_no"),
+            open_if_inside=F.max_by("open_if_inside", "line_no"),
+        )
+    )
+    chunk_ends = F.expr("if(starts_inside, ends_if_inside, ends_if_outside)")
+    starts = materialize(
+        _chained(chunks, by_chunk)
+        .withColumn("starts_inside", F.lag("open_if_outside", 1, False).over(by_chunk))
+        .withColumn("records_before", F.sum(chunk_ends).over(by_chunk) - chunk_ends)
+        .select(*chunk, "starts_inside", "records_before")
+    )
+
+    ends_record = F.expr("int(NOT if(starts_inside, open_if_inside, open_if_outside))")
+    record_no = F.col("records_before") + F.sum(ends_record).over(by_line) - ends_record
+    return (
+        lines.join(starts, chunk)
+        .withColumn("record_no", record_no)
+        .groupBy("file_name", "record_no")
+        .agg(F.expr("listagg(line_text, '\\n') WITHIN GROUP (ORDER BY line_no) AS record"))
+    )

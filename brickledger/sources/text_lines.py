@@ -11,8 +11,8 @@ from brickledger.sources import storage
 from brickledger.sources.schemas import COMPARABLE_LINES_SCHEMA
 
 
-def read_numbered_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """``file_name``, ``line_no`` (from 1) and ``line_text`` of the matching files in a folder.
+def read_numbered_lines(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
+    """``file_name``, ``line_no`` (from 1) and ``line_text`` of the matching files at a path.
 
     Large files are read in parallel blocks. A line's number is its position in its block plus the
     lines of the blocks before, so no file passes through a single task. Carriage returns are kept,
@@ -22,7 +22,7 @@ def read_numbered_lines(spark: SparkSession, folder: str, pattern: str = "*.csv"
     file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
     # Written once, so that both uses below see the same positions.
     lines = storage.materialize(
-        spark.read.text(folder, lineSep="\n", pathGlobFilter=pattern).select(
+        spark.read.text(path, lineSep="\n", pathGlobFilter=pattern).select(
             *named(
                 file_name=file_name,
                 block_start="_metadata.file_block_start",
@@ -43,7 +43,7 @@ def read_numbered_lines(spark: SparkSession, folder: str, pattern: str = "*.csv"
     )
     empty_files = [
         (entry.name, 1, "")
-        for entry in storage.entries(spark, folder)
+        for entry in storage.entries(spark, path)
         if entry.size == 0 and not entry.is_folder and fnmatchcase(entry.name, pattern)
     ]
     return numbered.union(literal_rows(spark, empty_files, COMPARABLE_LINES_SCHEMA.toDDL()))

@@ -14,8 +14,13 @@ from brickledger.sources import storage
 from brickledger.sources.schemas import SOURCE_SCHEMAS
 from brickledger.sources.stored_tables import KeyedTable
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with the data, so it is kept on disk. A session's own choices take precedence.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 _SETTINGS_LOCK = threading.Lock()
 
@@ -45,16 +50,17 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State grows with the data, so queries started here use RocksDB unless a store is named."""
+def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so the defaults are needed only then."""
     with _SETTINGS_LOCK:
-        named_store = spark.conf.get(STATE_STORE_SETTING, None)
-        spark.conf.set(STATE_STORE_SETTING, named_store or ROCKSDB)
+        unset = [name for name in STATE_STORE_DEFAULTS if not spark.conf.get(name, None)]
         try:
+            for name in unset:
+                spark.conf.set(name, STATE_STORE_DEFAULTS[name])
             yield
         finally:
-            if not named_store:
-                spark.conf.unset(STATE_STORE_SETTING)
+            for name in unset:
+                spark.conf.unset(name)
 
 
 class StreamJob(ABC):
@@ -90,7 +96,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", storage.join(self.folder, "checkpoint"))
             .trigger(**trigger)
         )
-        with _state_on_disk(self.spark):
+        with _state_store_defaults(self.spark):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

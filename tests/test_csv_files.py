@@ -1,6 +1,7 @@
 """Loading and saving CSV. The damaged files here are made up for the tests."""
 
 import gzip
+import random
 from decimal import Decimal
 
 import pytest
@@ -9,8 +10,10 @@ from brickledger.errors import InputError
 from brickledger.operators.frames import literal_rows
 from brickledger.plans.outputs import copy_as_single_files
 from brickledger.quality.profile import column_profile
-from brickledger.sources.csv_files import load_csv_folder, open_csv, write_csv
-from brickledger.sources.schemas import SOURCE_SPECS
+from brickledger.sources import csv_files
+from brickledger.sources.csv_files import Layout, load_csv_folder, open_csv, write_csv
+from brickledger.sources.csv_records import whole_records
+from brickledger.sources.schemas import INT, SOURCE_SPECS, schema
 from tests.support import (
     assert_same_rows,
     read_csv_rows,
@@ -126,12 +129,56 @@ def test_malformed_rows_are_listed(spark, tmp_path):
     assert values(malformed, "file_name", "row_text") == [("t.csv", "3"), ("t.csv", "4,5,6")]
 
 
-@pytest.mark.parametrize("last_text, is_split", [('"a,b"', True), ('"a\nb"', False)])
-def test_a_large_file_is_split_unless_a_field_spans_lines(spark, tmp_path, last_text, is_split):
-    path = tmp_path / "t.csv"
-    lines = ["id,text", *(f'{n},6" main' for n in range(999)), f"999,{last_text}"]
-    path.write_text("\n".join(lines))
-    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
-        rows = open_csv(spark, str(path), large_file_bytes=1000).read()
-        assert (rows.rdd.getNumPartitions() > 1) == is_split
-        assert sorted(map(int, values(rows, "id"))) == list(range(1000))
+def test_only_a_file_that_would_hold_up_the_others_is_oversized():
+    gigabyte = 2**30
+    assert csv_files.has_oversized_file([gigabyte], tasks=8)
+    assert not csv_files.has_oversized_file([gigabyte] * 8, tasks=8)
+    assert not csv_files.has_oversized_file([1000], tasks=8)
+
+
+@pytest.fixture
+def every_file_is_oversized(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "has_oversized_file", lambda *_: True)
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": 8000}):
+        yield
+
+
+@pytest.mark.parametrize(
+    "text, layout", [("a,b", Layout.LINES), ("a\r\n\nb", Layout.BROKEN_LINES)]
+)
+def test_an_oversized_file_is_read_in_pieces(
+    spark, tmp_path, every_file_is_oversized, text, layout
+):
+    lines = ["\ufeffid,text", *(f'{n},6" main' for n in range(2999)), "", f'2999,"{text}"']
+    (tmp_path / "t.csv").write_bytes("\r\n".join(lines).encode())
+    source = open_csv(spark, str(tmp_path / "t.csv"))
+    assert source.layout is layout
+    expected = [*((n, '6" main') for n in range(2999)), (2999, text)]
+    assert_same_rows(source.read(schema(id=INT)).collect(), expected)
+
+
+def test_a_malformed_record_in_an_oversized_file_fails(spark, tmp_path, every_file_is_oversized):
+    (tmp_path / "tenants.csv").write_text('tenant_id,tenant_name\nt1,"a\nb"\nt2\n')
+    with pytest.raises(InputError, match="tenants.csv: record 2 is malformed"):
+        load_csv_folder(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("lines_per_chunk", [1, 3, 50])
+def test_records_are_rejoined_wherever_the_chunks_end(spark, lines_per_chunk):
+    rng = random.Random(lines_per_chunk)
+
+    def field() -> str:
+        in_quotes = "".join(rng.choices(["a", ",", '""', "\n", "\n"], k=rng.randrange(8)))
+        return rng.choice(["", "plain", '6" stray', f'"{in_quotes}"', f'"{in_quotes}"'])
+
+    files = {name: [f"{field()},{field()},{field()}" for _ in range(300)] for name in "ab"}
+    lines = [
+        (name, number, line)
+        for name, records in files.items()
+        for number, line in enumerate("\n".join(records).split("\n"), 1)
+    ]
+    numbered = literal_rows(spark, lines, "file_name string, line_no long, line_text string")
+    assert_same_rows(
+        whole_records(numbered, lines_per_chunk).collect(),
+        [(name, *record) for name, records in files.items() for record in enumerate(records)],
+    )

@@ -13,7 +13,7 @@ from brickledger.sources.stored_tables import AppendTable
 from brickledger.streaming.comparable_ingest import ComparableIngest
 from brickledger.streaming.duplicate_alerts import DuplicateInvoiceAlerts
 from brickledger.streaming.invoice_metrics import InvoiceMetrics
-from brickledger.streaming.job import STATE_STORE_SETTING, read_stream
+from brickledger.streaming.job import STATE_STORE_DEFAULTS, read_stream
 from brickledger.streaming.tenant_arrears import TenantArrears
 from brickledger.streaming.work_order_status import WorkOrderStatus
 from tests.messy_data import HEADER
@@ -76,7 +76,7 @@ def test_a_troubled_stream_ends_with_the_batch_result(
             crash_in_batch(patch, batch, after_writing)
             catch_up()
     assert_matches_sql(as_doubles(catch_up()), name, messy_dir)
-    assert spark.conf.get(STATE_STORE_SETTING, None) is None
+    assert not any(spark.conf.get(setting, None) for setting in STATE_STORE_DEFAULTS)
 
 
 def test_lines_wait_in_quarantine_until_their_header_arrives(spark, tmp_path):
