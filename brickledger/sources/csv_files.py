@@ -33,6 +33,9 @@ from brickledger.sources.text_lines import read_numbered_lines
 
 # Files up to this size are always read by a single task.
 LARGE_FILE_BYTES = 256 * 2**20
+# The work of reading a file in pieces, as a multiple of reading it from start to end.
+SPLITTING_COST = 2
+REJOINING_COST = 12
 # Saved outputs go on in a new part file after this many rows, so each is one task's work to read.
 ROWS_PER_FILE = 500_000
 
@@ -150,16 +153,21 @@ def open_csv(spark: SparkSession, path: str, declared: StructType | None = None)
     if not (columns and all(columns) and len(set(columns)) == len(columns) and recognised):
         raise InputError(f"No header row in {files[0].path}")
 
-    layout = Layout.FILES
-    if has_oversized_file([file.size for file in files], spark.sparkContext.defaultParallelism):
-        is_broken = not spark.read.text(path).where(ends_in_quotes(F.col("value"))).isEmpty()
-        layout = Layout.BROKEN_LINES if is_broken else Layout.LINES
-    return CsvSource(spark, path, columns, header.endswith("\r"), layout)
+    gain = speedup_from_splitting([f.size for f in files], spark.sparkContext.defaultParallelism)
+    return CsvSource(spark, path, columns, header.endswith("\r"), _layout(spark, path, gain))
 
 
-def has_oversized_file(sizes: Sequence[int], tasks: int) -> bool:
-    """Whether some file is large, and several times what a task would get in an even split."""
-    return max(sizes) > max(LARGE_FILE_BYTES, 4 * sum(sizes) / tasks)
+def speedup_from_splitting(sizes: Sequence[int], tasks: int) -> float:
+    """How many times an even share of the work the largest file is, if it is large at all."""
+    return max(sizes) * tasks / sum(sizes) if max(sizes) > LARGE_FILE_BYTES else 1
+
+
+def _layout(spark: SparkSession, path: str, speedup: float) -> Layout:
+    if speedup <= SPLITTING_COST:
+        return Layout.FILES
+    if spark.read.text(path).where(ends_in_quotes(F.col("value"))).isEmpty():
+        return Layout.LINES
+    return Layout.BROKEN_LINES if speedup > REJOINING_COST else Layout.FILES
 
 
 def find_csv_sources(

@@ -131,14 +131,14 @@ def test_malformed_rows_are_listed(spark, tmp_path):
 
 def test_only_a_file_that_would_hold_up_the_others_is_oversized():
     gigabyte = 2**30
-    assert csv_files.has_oversized_file([gigabyte], tasks=8)
-    assert not csv_files.has_oversized_file([gigabyte] * 8, tasks=8)
-    assert not csv_files.has_oversized_file([1000], tasks=8)
+    assert csv_files.speedup_from_splitting([gigabyte], tasks=8) == 8
+    assert csv_files.speedup_from_splitting([gigabyte] * 8, tasks=8) == 1
+    assert csv_files.speedup_from_splitting([1000], tasks=8) == 1
 
 
 @pytest.fixture
 def every_file_is_oversized(spark, monkeypatch):
-    monkeypatch.setattr(csv_files, "has_oversized_file", lambda *_: True)
+    monkeypatch.setattr(csv_files, "speedup_from_splitting", lambda *_: 1000)
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": 8000}):
         yield
 
