@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickledger.analyses.measures import owing_bills
-from brickledger.functions.expressions import named
+from brickledger.functions.expressions import named, records
 from brickledger.functions.numbers import distinct_sketch
 from brickledger.functions.parsing import month_start
 from brickledger.operators.joins import lookup
@@ -17,19 +17,21 @@ QUANTILE_ACCURACY = 5_000
 
 def approx_close_time_percentiles(tables: Tables) -> DataFrame:
     """Typical and worst-case days to close and cost of closed work, per category and priority."""
+
+    def summary(measure: str) -> dict[str, object]:
+        value = F.col(measure).cast("double")
+        estimates = F.percentile_approx(value, list(QUANTILES.values()), QUANTILE_ACCURACY)
+        quantiles = {name: estimates[position] for position, name in enumerate(QUANTILES)}
+        return {"measure": measure, "value_count": F.count(value), **quantiles}
+
     group = ["work_order_category", "priority"]
-    quantiles = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         tables["work_orders"]
         .where(F.col("status") == "Closed")
-        .selectExpr(*group, "double(days_to_close)", "double(estimated_cost)")
-        .unpivot(group, ["days_to_close", "estimated_cost"], "measure", "value")
-        .where(F.col("value").isNotNull())
-        .groupBy(*group, "measure")
-        .agg(
-            F.count("*").alias("value_count"),
-            *[quantiles[position].alias(name) for position, name in enumerate(QUANTILES)],
-        )
+        .groupBy(*group)
+        .agg(records(map(summary, ["days_to_close", "estimated_cost"])).alias("measures"))
+        .select(*group, F.inline("measures"))
+        .where(F.col("value_count") > 0)
     )
 
 

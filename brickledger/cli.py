@@ -9,6 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brickledger.catalog import named_queries
 from brickledger.errors import InputError
+from brickledger.incremental.financials import FinancialsStore
+from brickledger.incremental.receivables import ReceivablesStore
+from brickledger.models.forecast import noi_forecast
+from brickledger.models.gl_codes import gl_code_suggestions
+from brickledger.models.late_payment import late_payment_model
+from brickledger.models.tenant_arrears import tenant_arrears_model
 from brickledger.operators.frames import literal_rows
 from brickledger.plans.exports import export_dashboards, export_results
 from brickledger.plans.inputs import open_sources
@@ -22,7 +28,29 @@ from brickledger.settings import DEFAULT_SETTINGS, Settings, read_settings
 from brickledger.sources import storage
 from brickledger.sources.comparables import load_comparables
 from brickledger.sources.csv_files import open_csv, write_csv
+from brickledger.sources.parquet import ParquetFolder
 from brickledger.sources.text_lines import read_numbered_lines
+from brickledger.streaming.comparable_ingest import ComparableIngest
+from brickledger.streaming.duplicate_alerts import DuplicateInvoiceAlerts
+from brickledger.streaming.invoice_metrics import InvoiceMetrics
+from brickledger.streaming.job import follow_table
+from brickledger.streaming.tenant_arrears import TenantArrears
+from brickledger.streaming.work_order_status import WorkOrderStatus
+
+STORES = {"accounts_receivable": ReceivablesStore, "monthly_financials": FinancialsStore}
+STREAMS = {
+    "comparable_ingest": ComparableIngest,
+    "invoice_metrics": InvoiceMetrics,
+    "tenant_arrears": TenantArrears,
+    "work_order_status": WorkOrderStatus,
+    "duplicate_alerts": DuplicateInvoiceAlerts,
+}
+MODELS = {
+    "late_payment": late_payment_model,
+    "tenant_arrears": tenant_arrears_model,
+    "noi_forecast": noi_forecast,
+    "gl_codes": gl_code_suggestions,
+}
 
 ARGUMENTS = {
     "sources": {"help": "folder of source tables, as CSV exports or as <name>.parquet"},
@@ -32,26 +60,25 @@ ARGUMENTS = {
     "files": {"help": "folder of the assessor's raw CSV files"},
     "source": {"help": "one CSV file, or a folder of its parts"},
     "name": {"help": "a name that the list command shows"},
-    "--comparables": {"metavar": "FILES", "help": "folder of the assessor's raw CSV files"},
+    "table": {"choices": STORES},
+    "job": {"choices": STREAMS},
+    "model": {"choices": MODELS},
+    "store": {"help": "folder in which the job keeps its tables from one run to the next"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '5 minutes', say"},
     "--strict": {"action": "store_true", "help": "fail on any malformed line or file"},
     "--output": {"help": "save all rows as CSV in this folder, under the query's name"},
 }
 
 
-def _comparable_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
-    return read_numbered_lines(spark, args.comparables) if args.comparables else None
-
-
 def _refresh(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Do the whole monthly run."""
-    lines = _comparable_lines(spark, args)
-    return monthly_refresh(spark, args.sources, args.output, lines, settings)
+    return monthly_refresh(spark, args.sources, args.output, settings=settings)
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Check and reconcile the sources."""
     storage.require_outside(spark, args.sources, args.output)
-    with open_sources(spark, args.sources, settings, _comparable_lines(spark, args)) as tables:
+    with open_sources(spark, args.sources, settings) as tables:
         report = validate(tables, settings.expectations)
     report.save(args.output)
     return report.summary.orderBy("area")
@@ -101,6 +128,35 @@ def _malformed(spark: SparkSession, args: argparse.Namespace, settings: Settings
     return open_csv(spark, args.source).malformed_rows()
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Merge one load of a table into its store."""
+    storage.require_outside(spark, args.sources, args.store)
+    store = STORES[args.table](spark, args.store)
+    with open_sources(spark, args.sources, settings, only=[args.table]) as tables:
+        store.apply(tables[args.table])
+    return store.current()
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Process the files added to a Parquet table since the job last ran."""
+    storage.require_outside(spark, args.sources, args.store)
+    job_class = STREAMS[args.job]
+    if job_class is TenantArrears:
+        job = job_class(spark, args.store, ParquetFolder(spark, args.sources), settings.thresholds)
+    else:
+        job = job_class(spark, args.store)
+    job.start(follow_table(spark, args.sources, job.source), args.every).awaitTermination()
+    return job.current()
+
+
+def _fit(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Fit a model, and save it with its quality report and its predictions."""
+    storage.require_outside(spark, args.sources, args.output)
+    with open_sources(spark, args.sources, settings) as tables:
+        predictions = MODELS[args.model](tables, args.output)
+        return storage.save_parquet(predictions, storage.join(args.output, "predictions"))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Run one query, with default settings, over a folder of Parquet tables."""
     queries = named_queries()
@@ -114,8 +170,8 @@ def _query(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
 
 
 COMMANDS = {
-    "refresh": (_refresh, ["sources", "output", "--comparables"]),
-    "validate": (_validate, ["sources", "output", "--comparables"]),
+    "refresh": (_refresh, ["sources", "output"]),
+    "validate": (_validate, ["sources", "output"]),
     "analyses": (_analyses, ["sources", "results"]),
     "dashboards": (_dashboards, ["results", "output"]),
     "review": (_review, ["results", "output"]),
@@ -123,6 +179,9 @@ COMMANDS = {
     "flatten": (_flatten, ["tables", "output"]),
     "comparables": (_comparables, ["files", "output", "--strict"]),
     "malformed": (_malformed, ["source"]),
+    "merge": (_merge, ["table", "sources", "store"]),
+    "stream": (_stream, ["job", "sources", "store", "--every"]),
+    "fit": (_fit, ["model", "sources", "output"]),
     "query": (_query, ["name", "sources", "--output"]),
 }
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from brickledger.session import parallelism
 from brickledger.sources.storage import checkpoint
 
 # Keys with about this many rows or more are salted, largest first. Any beyond the limit are left
@@ -57,7 +58,7 @@ def with_group_values_salted(
     ``rows`` names the hot keys, whose rows are then salted with the partition they come from, and
     whose aggregates are repeated for every salt. The result is the same whichever keys are named.
     """
-    salts = rows.sparkSession.sparkContext.defaultParallelism
+    salts = parallelism(rows.sparkSession)
     key_hash = F.xxhash64(*keys)
     fraction = min(1.0, 20 / hot_key_rows)
     hot_keys = checkpoint(

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from brickledger.session import parallelism
+
 # Rows drawn as cut points. A piece then holds about a thousandth of the table, whatever the skew.
 CUT_POINTS = 1023
 COPIES_PER_BLOCK = 100_000
@@ -55,7 +57,7 @@ def _further_copies(distinct: DataFrame) -> DataFrame:
         "_first", F.expr(f"explode(sequence(2, _copies, {COPIES_PER_BLOCK}))")
     )
     # The blocks are few bytes but many rows, so adaptive execution must not merge their partitions.
-    tasks = distinct.sparkSession.sparkContext.defaultParallelism
+    tasks = parallelism(distinct.sparkSession)
     return blocks.repartition(tasks, *blocks.columns).withColumn(
         "_copy",
         F.expr(f"explode(sequence(_first, least(_copies, _first + {COPIES_PER_BLOCK - 1})))"),

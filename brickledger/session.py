@@ -41,6 +41,12 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many ways to spread work by hand. Executors may still be joining, hence the maximum."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
 def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """Submit independent actions side by side, so that small ones do not leave executors idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

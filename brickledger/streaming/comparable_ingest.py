@@ -9,7 +9,7 @@ from brickledger.functions.numbers import stable_sum
 from brickledger.operators.frames import union_all
 from brickledger.operators.joins import known_in
 from brickledger.sources import comparables, storage
-from brickledger.sources.schemas import BOOLEAN, INT, LONG, TEXT, schema
+from brickledger.sources.schemas import BOOLEAN, COMPARABLE_LINES, INT, LONG, TEXT, schema
 from brickledger.sources.stored_tables import BATCH, AppendTable
 from brickledger.streaming.job import StreamJob
 
@@ -20,6 +20,8 @@ REJECTED = schema(file_name=TEXT, line_no=LONG, line_text=TEXT, reason=TEXT)
 class ComparableIngest(StreamJob):
     """A line that arrives before its file's header waits in quarantine until the header does."""
 
+    source = COMPARABLE_LINES
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         fields = ", ".join(f"{column} {kind}" for column, kind in comparables.FIELDS.values())

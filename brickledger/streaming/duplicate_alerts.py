@@ -74,6 +74,8 @@ class DuplicateInvoiceAlerts(StreamJob):
     watermark would hold every invoice in its state twice.
     """
 
+    source = "vendor_invoices"
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.charges = Ledger(spark, storage.join(folder, "charges"), CHARGES, "invoice_id", "day")

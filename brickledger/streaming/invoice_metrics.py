@@ -12,6 +12,7 @@ from brickledger.streaming.job import UpsertJob, first_arrivals
 class InvoiceMetrics(UpsertJob):
     """Counts each invoice once. Invoices without a valid date share a null month."""
 
+    source = "vendor_invoices"
     key = ("month",)
     schema = schema(
         month=DATE,

@@ -33,8 +33,14 @@ def read_stream(
     return reader.option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
 
 
+def follow_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table in a folder of Parquet tables, with any files that are added to it later."""
+    # A stream cannot be opened on a single file, but it can on a pattern that matches one.
+    return read_stream(spark, table, storage.join(data_dir, "{" + table + ".parquet}"))
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it.
+    """Each distinct row once, in the batch that first brings it. Re-sent rows are exact copies.
 
     A streaming ``dropDuplicates`` sends every copy of a row to one task. An aggregate merges the
     copies before the shuffle, and a row is new while it has been seen in a single batch. The clock
@@ -70,6 +76,9 @@ class StreamJob(ABC):
     they already hold, so every row takes effect exactly once.
     """
 
+    # The source table whose rows the job takes.
+    source: str
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder

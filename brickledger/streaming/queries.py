@@ -5,47 +5,39 @@ from pyspark.sql import DataFrame, SparkSession
 from brickledger.operators.frames import as_doubles
 from brickledger.sources import storage
 from brickledger.sources.parquet import ParquetFolder
-from brickledger.sources.schemas import COMPARABLE_LINES
 from brickledger.streaming.comparable_ingest import ComparableIngest
 from brickledger.streaming.duplicate_alerts import DuplicateInvoiceAlerts
 from brickledger.streaming.invoice_metrics import InvoiceMetrics
-from brickledger.streaming.job import StreamJob, read_stream
+from brickledger.streaming.job import StreamJob, follow_table
 from brickledger.streaming.tenant_arrears import TenantArrears
 from brickledger.streaming.work_order_status import WorkOrderStatus
 
 
-def _run(job: StreamJob, data_dir: str, table: str) -> DataFrame:
-    # A stream cannot be opened on a single file, but it can on a pattern that matches one.
-    pattern = storage.join(data_dir, "{" + table + ".parquet}")
-    return as_doubles(job.catch_up(read_stream(job.spark, table, pattern)))
+def _run(job_class: type[StreamJob], spark: SparkSession, data_dir: str, *more) -> DataFrame:
+    job = job_class(spark, storage.new_folder(spark, "stream"), *more)
+    return as_doubles(job.catch_up(follow_table(spark, data_dir, job.source)))
 
 
 def stream_comparable_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the assessor's lines to a typed table or to quarantine, and sum up each file."""
-    job = ComparableIngest(spark, storage.new_folder(spark, "comparable-ingest"))
-    return _run(job, data_dir, COMPARABLE_LINES)
+    return _run(ComparableIngest, spark, data_dir)
 
 
 def stream_invoice_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep monthly invoice and exception figures current as invoices arrive."""
-    job = InvoiceMetrics(spark, storage.new_folder(spark, "invoice-metrics"))
-    return _run(job, data_dir, "vendor_invoices")
+    return _run(InvoiceMetrics, spark, data_dir)
 
 
 def stream_tenant_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each tenant's collection risk current as rent bills arrive."""
-    tables = ParquetFolder(spark, data_dir)
-    job = TenantArrears(spark, storage.new_folder(spark, "tenant-arrears"), tables)
-    return _run(job, data_dir, "accounts_receivable")
+    return _run(TenantArrears, spark, data_dir, ParquetFolder(spark, data_dir))
 
 
 def stream_work_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one current row per work order as status updates arrive."""
-    job = WorkOrderStatus(spark, storage.new_folder(spark, "work-order-status"))
-    return _run(job, data_dir, "work_orders")
+    return _run(WorkOrderStatus, spark, data_dir)
 
 
 def stream_duplicate_invoice_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when a vendor bills a property the same amount twice within a week."""
-    job = DuplicateInvoiceAlerts(spark, storage.new_folder(spark, "duplicate-alerts"))
-    return _run(job, data_dir, "vendor_invoices")
+    return _run(DuplicateInvoiceAlerts, spark, data_dir)

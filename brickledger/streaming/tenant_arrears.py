@@ -31,6 +31,7 @@ class TenantArrears(UpsertJob):
     tenants and properties.
     """
 
+    source = "accounts_receivable"
     key = ACCOUNT
     schema = schema(
         property_id=TEXT,

@@ -19,6 +19,7 @@ class WorkOrderStatus(UpsertJob):
     column, which makes the choice the same for any order of arrival.
     """
 
+    source = "work_orders"
     key = ("work_order_id",)
     schema = schema(
         work_order_id=TEXT,

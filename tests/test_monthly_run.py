@@ -3,9 +3,11 @@
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from brickledger.analyses.results import ordered_result
+from brickledger.catalog import named_queries
 from brickledger.cli import main
 from brickledger.errors import InputError
 from brickledger.plans.exports import export_dashboards
@@ -14,7 +16,7 @@ from brickledger.reporting.dashboards import DASHBOARDS
 from brickledger.sources.parquet import ParquetFolder
 from brickledger.sources.saved_results import SAVED_RESULTS, read_results
 from tests.messy_data import HEADER
-from tests.support import assert_same_rows, read_csv_rows, write_csv_exports
+from tests.support import assert_same_rows, read_csv_rows, source_table, write_csv_exports
 
 
 def run(*arguments) -> int:
@@ -31,20 +33,17 @@ def contents(folder: Path) -> dict:
 
 @pytest.fixture(scope="module")
 def sources(small_dir, tmp_path_factory) -> Path:
-    return Path(write_csv_exports(small_dir, tmp_path_factory.mktemp("sources")))
-
-
-@pytest.fixture(scope="module")
-def assessor_files(tmp_path_factory) -> Path:
-    folder = tmp_path_factory.mktemp("assessor")
-    (folder / "2024.csv").write_text("\n".join([HEADER, ",".join(["2024"] * 12), "too,short"]))
+    folder = Path(write_csv_exports(small_dir, tmp_path_factory.mktemp("sources")))
+    # A made-up assessor's file with one sound and one damaged line.
+    lines = [HEADER, ",".join(["2024"] * 12), "too,short"]
+    (folder / "comparable_rentals.csv").write_text("\n".join(lines))
     return folder
 
 
 @pytest.fixture(scope="module")
-def clean_run(spark, sources, assessor_files, tmp_path_factory) -> Path:
+def clean_run(spark, sources, tmp_path_factory) -> Path:
     output = tmp_path_factory.mktemp("output")
-    assert run("refresh", sources, output, "--comparables", assessor_files) == 0
+    assert run("refresh", sources, output) == 0
     return output
 
 
@@ -78,16 +77,14 @@ def test_saved_results_hold_the_analysis_rows_in_order(spark, small_dir, clean_r
     assert_same_rows(read_results(spark, str(clean_run / "results"), [name])[name].collect(), rows)
 
 
-def test_a_run_after_a_stop_gives_what_a_clean_run_gives(
-    sources, assessor_files, clean_run, results
-):
+def test_a_run_after_a_stop_gives_what_a_clean_run_gives(sources, clean_run, results):
     before = {path: path.read_bytes() for path in sources.iterdir()}
     (results / "ar_aging_results/_SUCCESS").unlink()
     (results / "ar_aging_results/part-99999.csv").write_text("half,written\n")
     (results / "budget_variance_results/_temporary/0").mkdir(parents=True)
     (results.parent / "monthly_summary.md").write_text("stale " * 5000)
 
-    assert run("refresh", sources, results.parent, "--comparables", assessor_files) == 0
+    assert run("refresh", sources, results.parent) == 0
     assert contents(results.parent) == contents(clean_run)
     assert {path: path.read_bytes() for path in sources.iterdir()} == before
 
@@ -146,19 +143,47 @@ def test_any_listed_query_can_be_run_and_saved(spark, small_dir, tmp_path, capsy
     assert len(read_csv_rows(tmp_path / "vendor_watchlist")) == 10
 
 
-def test_single_steps_save_what_the_whole_run_saves(sources, assessor_files, clean_run, results):
+def test_single_steps_save_what_the_whole_run_saves(sources, clean_run, results):
     output = results.parent
-    assert run("validate", sources, output / "validation", "--comparables", assessor_files) == 0
+    assert run("validate", sources, output / "validation") == 0
     assert run("dashboards", results, output / "dashboards") == 0
     assert run("review", results, output / "review") == 0
     assert run("summary", sources, results, output / "monthly_summary.md") == 0
     assert contents(output) == contents(clean_run)
 
 
-def test_file_commands(assessor_files, clean_run, tmp_path, capsys):
+def test_file_commands(sources, clean_run, tmp_path, capsys):
+    assessor_files = sources / "comparable_rentals.csv"
     assert run("flatten", clean_run / "dashboards", tmp_path / "bi") == 0
     assert {path.stem for path in (tmp_path / "bi").glob("*.csv")} == set(DASHBOARDS)
     assert run("comparables", assessor_files, tmp_path / "loaded") == 0
     assert run("comparables", assessor_files, tmp_path / "loaded", "--strict") == 1
-    assert run("malformed", assessor_files / "2024.csv") == 0
+    assert run("malformed", assessor_files) == 0
     assert "too,short" in capsys.readouterr().out
+
+
+def test_merging_the_same_load_twice_changes_nothing(spark, sources, tmp_path, capsys):
+    shown = []
+    for _ in range(2):
+        assert run("merge", "accounts_receivable", sources, tmp_path) == 0
+        shown.append(sorted(capsys.readouterr().out.splitlines()))
+    assert shown[0] == shown[1] and any("2025-12-01" in line for line in shown[0])
+
+
+def test_a_stream_picks_up_the_files_added_since_its_last_run(spark, tmp_path, capsys):
+    table = tmp_path / "tables/work_orders.parquet"
+    table.mkdir(parents=True)
+    for status in ("Open", "Closed"):
+        pq.write_table(source_table("work_orders", [{"status": status}]), table / status)
+        assert run("stream", "work_order_status", table.parent, tmp_path / "store") == 0
+        assert status in capsys.readouterr().out
+
+
+def test_a_fitted_model_is_saved_with_its_predictions(spark, small_dir, tmp_path):
+    assert run("fit", "gl_codes", small_dir, tmp_path) == 0
+    assert {path.name for path in tmp_path.iterdir()} == {"rules", "quality", "predictions"}
+
+
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"`{name}`" not in readme] == []

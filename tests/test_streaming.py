@@ -20,11 +20,11 @@ from tests.messy_data import HEADER
 from tests.support import assert_matches_sql, read_rows, source_table, values
 
 JOBS = {
-    "stream_comparable_ingest": (ComparableIngest, COMPARABLE_LINES),
-    "stream_invoice_monthly_metrics": (InvoiceMetrics, "vendor_invoices"),
-    "stream_tenant_arrears": (TenantArrears, "accounts_receivable"),
-    "stream_work_order_status": (WorkOrderStatus, "work_orders"),
-    "stream_duplicate_invoice_alerts": (DuplicateInvoiceAlerts, "vendor_invoices"),
+    "stream_comparable_ingest": ComparableIngest,
+    "stream_invoice_monthly_metrics": InvoiceMetrics,
+    "stream_tenant_arrears": TenantArrears,
+    "stream_work_order_status": WorkOrderStatus,
+    "stream_duplicate_invoice_alerts": DuplicateInvoiceAlerts,
 }
 
 
@@ -58,7 +58,7 @@ def crash_in_batch(patch, number: int, after_writing: bool) -> None:
 def test_a_troubled_stream_ends_with_the_batch_result(
     spark, messy_dir, tmp_path, monkeypatch, name
 ):
-    job_class, table = JOBS[name]
+    job_class, table = JOBS[name], JOBS[name].source
     lookups = [ParquetFolder(spark, messy_dir)] if job_class is TenantArrears else []
     inbox = Inbox(spark, tmp_path / "inbox", table)
 
