@@ -7,7 +7,11 @@ from brickledger.functions.expressions import named
 from brickledger.functions.labels import first_match
 from brickledger.functions.parsing import is_set, valid_day
 from brickledger.operators.components import connected_components
-from brickledger.operators.joins import with_group_values, with_group_values_salted
+from brickledger.operators.joins import (
+    rows_with_repeated,
+    with_group_values,
+    with_group_values_salted,
+)
 from brickledger.sources.parquet import Tables
 from brickledger.sources.storage import materialize
 
@@ -23,11 +27,11 @@ def duplicate_invoice_review(tables: Tables) -> DataFrame:
     invoices = tables["vendor_invoices"]
     repeated = (
         invoices.groupBy(*SAME_BILL)
-        .agg(*named(size=F.count("*"), ids=F.count_distinct("invoice_id")))
-        .where(F.col("size") > 1)
+        .agg(*named(count=F.count("*"), ids=F.count_distinct("invoice_id")))
+        .where(F.col("count") > 1)
     )
     flagged = is_set("potential_duplicate_invoice_flag")
-    is_repeated = F.col("size").isNotNull()
+    is_repeated = F.col("count").isNotNull()
     verdicts = {"flagged and repeated": flagged & is_repeated, "flagged only": flagged}
     return (
         with_group_values_salted(invoices, repeated, SAME_BILL, "left")
@@ -38,7 +42,7 @@ def duplicate_invoice_review(tables: Tables) -> DataFrame:
             *SAME_BILL,
             *named(
                 flagged=flagged,
-                group_size=F.coalesce("size", F.lit(1)),
+                group_size=F.coalesce("count", F.lit(1)),
                 distinct_invoice_ids=F.coalesce("ids", F.lit(1)),
                 verdict=first_match(verdicts, "repeated only"),
             ),
@@ -73,9 +77,8 @@ def _candidates(invoices: DataFrame) -> DataFrame:
     )
     columns = ["invoice_id", "invoice_number", "invoice_date", *SAME_CHARGE]
     hashed = invoices.select(*columns, F.explode(hashes).alias("hash"))
-    hashed = hashed.dropna(subset=["vendor_id", "hash"])
-    shared = materialize(hashed.groupBy("hash").count().where("count > 1").select("hash"))
-    return hashed.join(shared, "hash", "left_semi").select(*columns).distinct()
+    comparable = hashed.dropna(subset=["vendor_id", "hash"])
+    return rows_with_repeated(comparable, ["hash"]).select(*columns).distinct()
 
 
 def _number_groups(invoices: DataFrame) -> DataFrame:

@@ -58,8 +58,8 @@ def client_monthly_report(tables: Tables, thresholds: Thresholds = DEFAULT_THRES
         return with_client(properties).groupBy(client, "month").agg(*sums)
 
     totals = {name: client_totals(name) for name in FACTS}
-    owing = with_client(owing_bills(tables["accounts_receivable"]))
-    return _report(totals, owing, [client], thresholds)
+    owing = owing_bills(tables["accounts_receivable"]).select("property_id", "month", "tenant_id")
+    return _report(totals, with_client(owing.distinct()), [client], thresholds)
 
 
 def _report(

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickledger.session import parallelism
-from brickledger.sources.storage import checkpoint
+from brickledger.sources.storage import materialize
 
-# Keys with about this many rows or more are salted, largest first. Any beyond the limit are left
-# to adaptive execution.
-HOT_KEY_ROWS = 20_000
-MAX_HOT_KEYS = 1_000
+# Groups with this many rows or more are salted, largest first. The two limits bound the rows that
+# salting adds; any skew that remains is left to adaptive execution.
+HOT_GROUP_ROWS = 20_000
+MAX_HOT_GROUPS = 100
+MAX_SALTS = 1_000
 
 
 def lookup(
@@ -50,42 +51,41 @@ def with_group_values_salted(
     groups: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    hot_key_rows: int = HOT_KEY_ROWS,
+    hot_group_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
-    """:func:`with_group_values` for groups that consist of copies.
+    """:func:`with_group_values` for groups of copies, whose sizes are in ``groups["count"]``.
 
-    Adaptive execution measures skew in bytes, and copies compress to almost nothing. So a sample of
-    ``rows`` names the hot keys, whose rows are then salted with the partition they come from, and
-    whose aggregates are repeated for every salt. The result is the same whichever keys are named.
+    Adaptive execution measures skew in bytes, and copies compress to almost nothing. So the rows of
+    the largest groups are salted with the partition they come from, and their aggregates repeated
+    for every salt. ``groups`` is written out first; if it proves small, no row is shuffled.
     """
-    salts = parallelism(rows.sparkSession)
+    groups = materialize(groups)
     key_hash = F.xxhash64(*keys)
-    fraction = min(1.0, 20 / hot_key_rows)
-    hot_keys = checkpoint(
-        rows.sample(fraction, seed=0)
-        .groupBy(key_hash.alias("_hot"))
-        .count()
-        .where(F.col("count") >= fraction * hot_key_rows)
-        .orderBy(F.desc("count"))
-        .limit(MAX_HOT_KEYS)
-        .select("_hot")
-    )
-
-    def salted(side: DataFrame, hot_salts: Column) -> DataFrame:
-        own_salts = F.when(F.col("_hot").isNotNull(), hot_salts).otherwise(F.lit([0]))
-        marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_hot"), "left")
-        return marked.withColumn("_salts", own_salts).select(
-            *side.columns, F.explode("_salts").alias("_salt")
-        )
+    largest = groups.where(F.col("count") >= hot_group_rows).orderBy(F.desc("count"))
+    hot_hashes = [row[0] for row in largest.select(key_hash).take(MAX_HOT_GROUPS)]
+    if not hot_hashes:
+        return with_group_values(rows, groups, keys, how)
 
+    salts = min(parallelism(rows.sparkSession), MAX_SALTS)
+    own_salts = F.when(key_hash.isin(hot_hashes), salts).otherwise(1)
     return with_group_values(
-        salted(rows, F.array(F.pmod(F.spark_partition_id(), F.lit(salts)))),
-        salted(groups, F.sequence(F.lit(0), F.lit(salts - 1))),
+        rows.withColumn("_salt", F.spark_partition_id() % own_salts),
+        groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), own_salts - 1))),
         [*keys, "_salt"],
         how,
     ).drop("_salt")
 
 
+def repeated_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``keys`` that more than one row has, with their ``count``. Null equals null."""
+    return rows.groupBy(*keys).count().where(F.col("count") > 1)
+
+
+def rows_with_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that share their ``keys`` with another. Only the keys are shuffled to find them."""
+    return with_group_values_salted(rows, repeated_groups(rows, keys), keys, "left_semi")
+
+
 def latest_month(facts: DataFrame) -> Column:
     """The table's greatest month as a scalar subquery, which Spark can push into a file scan."""
     return facts.select(F.max("month")).scalar()

@@ -13,11 +13,10 @@ from pyspark.sql import functions as F
 from brickledger.functions.expressions import named, quoted, records
 from brickledger.functions.numbers import distinct_sketch
 from brickledger.operators.frames import literal_rows, union_all, zero_fill
-from brickledger.operators.joins import with_group_values
+from brickledger.operators.joins import rows_with_repeated
 from brickledger.quality.checks import can_check
 from brickledger.sources.parquet import Tables
 from brickledger.sources.schemas import SOURCE_SPECS, TableSpec
-from brickledger.sources.storage import materialize
 
 _NO_RULES = "CAST(array() AS array<struct<check_name: string, failures: long, checked_rows: long>>)"
 
@@ -85,9 +84,8 @@ def count_repeats(tables: Tables, specs: Mapping[str, TableSpec] = SOURCE_SPECS)
 
     rows = union_all(keyed_rows(name, table) for name, table in tables.items())
     keys = ["table_name", "key"]
-    repeated = materialize(rows.groupBy(*keys).count().where("count > 1").select(*keys))
     return (
-        with_group_values(rows, repeated, keys, "left_semi")
+        rows_with_repeated(rows, keys)
         .groupBy(*keys, "cells")
         .agg(F.count("*").alias("rows"))
         .groupBy(*keys)

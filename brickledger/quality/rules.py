@@ -10,7 +10,7 @@ from brickledger.functions.expressions import named
 from brickledger.functions.numbers import sum_or_zero, within
 from brickledger.functions.parsing import is_set, valid_day
 from brickledger.operators.frames import union_all
-from brickledger.operators.joins import with_group_values_salted
+from brickledger.operators.joins import repeated_groups, with_group_values_salted
 from brickledger.quality.checks import FAIL, WARN, can_check, check, results_of
 from brickledger.quality.expectations import DEFAULT_EXPECTATIONS, Expectations
 from brickledger.quality.profile import RowRule, tally
@@ -154,7 +154,7 @@ def check_duplicate_flag(tables: Tables) -> DataFrame:
 
 
 def _misflagged_duplicates(invoices: DataFrame) -> DataFrame:
-    repeated = invoices.groupBy(*SAME_BILL).count().where(F.col("count") > 1)
+    repeated = repeated_groups(invoices, SAME_BILL)
     marked = with_group_values_salted(invoices, repeated, SAME_BILL, "left")
     return marked.where(is_set(DUPLICATE_FLAG) != F.col("count").isNotNull())
 

@@ -60,8 +60,8 @@ def test_previous_row_spreads_a_single_key_over_the_tasks(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("hot_key_rows", [None, 1, 30, 1000])
-def test_group_values_reach_every_row_once(spark, how, hot_key_rows):
+@pytest.mark.parametrize("hot_group_rows", [None, 1, 30, 1000])
+def test_group_values_reach_every_row_once(spark, how, hot_group_rows):
     rng = random.Random(1)
     keys = [(rng.choice(["a", "a", "a", None]), rng.choice([1, 1, n, None])) for n in range(200)]
     sizes = {key: size for key, size in Counter(keys).items() if size > 1}
@@ -69,8 +69,8 @@ def test_group_values_reach_every_row_once(spark, how, hot_key_rows):
 
     rows = literal_rows(spark, keys, "x string, y int").repartition(5)
     groups = rows.groupBy("x", "y").count().where("count > 1")
-    if hot_key_rows:
-        result = with_group_values_salted(rows, groups, ["x", "y"], how, hot_key_rows)
+    if hot_group_rows:
+        result = with_group_values_salted(rows, groups, ["x", "y"], how, hot_group_rows)
     else:
         result = with_group_values(rows, groups, ["x", "y"], how)
     assert_same_rows(result.collect(), expected)
