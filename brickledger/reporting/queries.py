@@ -1,5 +1,7 @@
 """The reports over a folder of Parquet tables, with default settings and amounts as doubles."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from brickledger.analyses.monthly import client_monthly_report
@@ -8,6 +10,7 @@ from brickledger.operators.frames import as_doubles
 from brickledger.policy import DEFAULT_THRESHOLDS
 from brickledger.reporting import kpis, narrative, watchlists
 from brickledger.reporting.dashboards import DASHBOARDS, dashboard_table, for_display
+from brickledger.session import concurrently
 from brickledger.sources import storage
 from brickledger.sources.csv_files import write_csv
 from brickledger.sources.parquet import ParquetFolder
@@ -23,8 +26,8 @@ def _report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dashboard(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
     """Save one dashboard table as CSV in the shared folder, and return its rows."""
-    results = {result: _result(result, spark, data_dir) for result in DASHBOARDS[name].inputs}
-    table = storage.checkpoint(dashboard_table(name, results))
+    inputs = {each: partial(_result, each, spark, data_dir) for each in DASHBOARDS[name].inputs}
+    table = storage.checkpoint(dashboard_table(name, concurrently(spark, inputs)))
     write_csv(for_display(table), storage.new_folder(spark, name))
     return as_doubles(table)
 
