@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickledger.analyses.properties import at_known_properties, totals_per_manager
-from brickledger.analyses.receivables import HIGH_RISK_STATUSES, ar_aging
+from brickledger.analyses.receivables import ACCOUNT, HIGH_RISK_STATUSES, rated_bills
 from brickledger.functions.expressions import named
 from brickledger.functions.labels import first_match
 from brickledger.functions.numbers import rounded_ratio, sum_or_zero
@@ -32,9 +32,14 @@ def lease_expiry_exposure(
 
     Rent is at risk when its tenant is a high or critical collection risk at any property.
     """
-    at_risk = (
-        ar_aging(tables, thresholds)
+    accounts_at_risk = (
+        rated_bills(tables, thresholds)
         .where(F.col("ar_risk_status").isin(*HIGH_RISK_STATUSES))
+        .select(*ACCOUNT)
+        .distinct()
+    )
+    at_risk = (
+        at_known_properties(accounts_at_risk, tables)
         .select("tenant_id", F.lit(True).alias("at_risk"))
         .distinct()
     )

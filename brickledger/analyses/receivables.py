@@ -49,12 +49,10 @@ def _latest_bills(tables: Tables) -> DataFrame:
     return bills.where(F.col("month") == latest_month(bills))
 
 
-def ar_aging(tables: Tables, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Per bill of the portfolio's last month: the account's exposure to date and its risk.
+def rated_bills(tables: Tables, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Each bill of the portfolio's last month with its account's totals and ``ar_risk_status``.
 
-    Bills of unknown tenants or properties are left out. The bills are reduced to accounts before
-    any name or address is joined to them. Despite its name, ``high_or_critical_months`` counts
-    bills.
+    Despite its name, ``high_or_critical_months`` counts bills.
     """
     accounts = (
         tables["accounts_receivable"]
@@ -78,9 +76,18 @@ def ar_aging(tables: Tables, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Dat
             latest_collection_priority="collection_priority",
         ),
     )
+    with_totals = with_group_values(latest, accounts, ACCOUNT)
+    return with_totals.withColumn("ar_risk_status", risk_status(thresholds))
+
+
+def ar_aging(tables: Tables, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Per bill of the portfolio's last month: the account's exposure to date and its risk.
+
+    Bills of unknown tenants or properties are left out. The bills are reduced to accounts before
+    any name or address is joined to them.
+    """
     lease = ["tenant_name", "tenant_category", "tenant_status", "monthly_rent"]
-    rows = with_group_values(latest, accounts, ACCOUNT)
-    rows = lookup(rows, tables["tenants"], "tenant_id", lease, "inner")
+    rows = lookup(rated_bills(tables, thresholds), tables["tenants"], "tenant_id", lease, "inner")
     return with_property(rows, tables).select(
         "property_id",
         "property_address",
@@ -98,7 +105,7 @@ def ar_aging(tables: Tables, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> Dat
         "total_outstanding_balance",
         "months_with_balance",
         "high_or_critical_months",
-        risk_status(thresholds).alias("ar_risk_status"),
+        "ar_risk_status",
     )
 
 

@@ -231,7 +231,7 @@ def load_csv_folder(
 def write_csv(rows: DataFrame, path: str) -> CsvSource:
     """Save rows as headed part files, in place of earlier ones. File-name order is row order."""
     storage.require_replaceable(rows.sparkSession, path)
-    rows.write.option("maxRecordsPerFile", ROWS_PER_FILE).csv(
+    rows.write.options(**storage.WHOLE_FOLDER, maxRecordsPerFile=ROWS_PER_FILE).csv(
         path,
         mode="overwrite",
         header=True,

@@ -12,6 +12,12 @@ from brickledger.errors import InputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Write options that replace a folder whole and mark it complete, whatever the cluster's defaults.
+WHOLE_FOLDER = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 class Entry(NamedTuple):
     name: str

@@ -51,7 +51,7 @@ class AppendTable:
     def append(self, rows: DataFrame, batch: int) -> None:
         if not self.has(batch):
             typed = [f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self.schema]
-            rows.selectExpr(*typed).write.option("partitionOverwriteMode", "static").parquet(
+            rows.selectExpr(*typed).write.options(**storage.WHOLE_FOLDER).parquet(
                 self.batch_path(batch), mode="overwrite", partitionBy=self.partition_by
             )
 

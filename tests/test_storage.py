@@ -9,7 +9,7 @@ from brickledger.operators.frames import literal_rows
 from brickledger.sources import storage
 from brickledger.sources.schemas import DATE, INT, TEXT, schema
 from brickledger.sources.stored_tables import KeyedTable, Ledger
-from tests.support import values
+from tests.support import spark_settings, values
 
 
 def session_without_checkpoints(master: str, **settings: str) -> SimpleNamespace:
@@ -65,6 +65,12 @@ def test_a_batch_that_is_written_again_changes_nothing(table):
     assert values(table.read(), "key", "n") == [("a", 1)]
 
 
+def test_batches_commit_where_success_markers_are_turned_off(spark, table):
+    with spark_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        upsert(table, 0, {"a": 1})
+    assert table.table.batches() == [0]
+
+
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, table):
     upsert(table, 0, {"a": 1})
     failing = spark.range(0, 2, 1, 2).select(
