@@ -11,9 +11,6 @@ from brickledger.sources import storage
 from brickledger.sources.csv_files import find_csv_sources, stage_csv_sources
 from brickledger.sources.parquet import Tables, read_as_delivered
 from brickledger.sources.schemas import COMPARABLE_LINES, SOURCE_SCHEMAS
-from brickledger.sources.text_lines import read_numbered_lines
-
-ASSESSOR_FILES = "comparable_rentals"
 
 
 def require_tables(tables: Tables, names: Iterable[str]) -> None:
@@ -29,23 +26,19 @@ def open_sources(
     comparable_lines: DataFrame | None = None,
     only: Collection[str] = (),
 ) -> Iterator[Tables]:
-    """The folder's CSV exports or, if it has none, its Parquet tables.
+    """The folder's Parquet tables and CSV exports. Of a table that is both, the export counts.
 
-    A source named ``comparable_rentals`` holds the assessor's raw files, which are taken line by
-    line; ``comparable_lines`` stands in for it. With ``only``, just those tables are opened, and
-    all of them have to be there. The Parquet copies of the exports are removed when the block ends.
+    ``comparable_lines`` supplies the assessor's files from elsewhere. With ``only``, just those
+    tables are opened, and all of them have to be there. The Parquet copies made of the exports are
+    removed when the block ends.
     """
-    exports = find_csv_sources(spark, folder, settings.table_names)
-    assessor_files = exports.pop(ASSESSOR_FILES, None)
-    if assessor_files and comparable_lines is None and not only:
-        comparable_lines = read_numbered_lines(spark, assessor_files)
-
+    found = find_csv_sources(spark, folder, settings.table_names)
+    exports = {name: path for name, path in found.items() if not only or name in only}
     with storage.scratch_folder(spark, "sources") as staging_dir:
-        if exports:
-            wanted = {name: path for name, path in exports.items() if not only or name in only}
-            tables = stage_csv_sources(spark, wanted, staging_dir, settings.strict_values)
-        else:
-            tables = read_as_delivered(spark, folder, only or SOURCE_SCHEMAS)
+        tables = {
+            **read_as_delivered(spark, folder, only or SOURCE_SCHEMAS),
+            **stage_csv_sources(spark, exports, staging_dir, settings.strict_values),
+        }
         require_tables(tables, only)
         if not tables:
             raise InputError(f"No CSV or Parquet sources in {folder}")

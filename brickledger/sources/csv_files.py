@@ -28,9 +28,11 @@ from brickledger.functions.parsing import (
 from brickledger.session import concurrently
 from brickledger.sources import storage
 from brickledger.sources.csv_records import whole_records
-from brickledger.sources.schemas import DATE, SOURCE_SCHEMAS, TEXT, schema
+from brickledger.sources.schemas import COMPARABLE_LINES, DATE, SOURCE_SCHEMAS, TEXT, schema
 from brickledger.sources.text_lines import read_numbered_lines
 
+ASSESSOR_FILES = "comparable_rentals"
+
 # Files up to this size are always read by a single task.
 LARGE_FILE_BYTES = 256 * 2**20
 # The work of reading a file in pieces, as a multiple of reading it from start to end.
@@ -197,6 +199,8 @@ def stage_csv_sources(
     """Parse each source once, whole and with its declared types, into Parquet.
 
     That pass finds every malformed row up front, and later jobs read only the columns they need.
+    The source ``comparable_rentals`` is the exception. It holds the assessor's raw files, which are
+    expected to be damaged, and becomes the table of their lines.
     """
 
     def stage(table: str) -> DataFrame:
@@ -209,7 +213,10 @@ def stage_csv_sources(
                 raise InputError(f"Cannot load {table}: {cause.group(1)}") from error
             raise
 
-    return concurrently(spark, {table: partial(stage, table) for table in sources})
+    loads = {table: partial(stage, table) for table in sources if table != ASSESSOR_FILES}
+    if ASSESSOR_FILES in sources:
+        loads[COMPARABLE_LINES] = partial(read_numbered_lines, spark, sources[ASSESSOR_FILES])
+    return concurrently(spark, loads)
 
 
 def load_csv_folder(

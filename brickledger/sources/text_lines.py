@@ -11,7 +11,7 @@ from brickledger.sources import storage
 from brickledger.sources.schemas import COMPARABLE_LINES_SCHEMA
 
 
-def read_numbered_lines(spark: SparkSession, path: str, pattern: str = "*.csv") -> DataFrame:
+def read_numbered_lines(spark: SparkSession, path: str, pattern: str = "*.csv*") -> DataFrame:
     """``file_name``, ``line_no`` (from 1) and ``line_text`` of the matching files at a path.
 
     Large files are read in parallel blocks. A line's number is its position in its block plus the

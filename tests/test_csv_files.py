@@ -8,6 +8,7 @@ import pytest
 
 from brickledger.errors import InputError
 from brickledger.operators.frames import literal_rows
+from brickledger.plans.inputs import open_sources
 from brickledger.plans.outputs import copy_as_single_files
 from brickledger.quality.profile import column_profile
 from brickledger.sources import csv_files
@@ -21,6 +22,7 @@ from tests.support import (
     spark_settings,
     values,
     write_csv_exports,
+    write_tables,
 )
 
 AWKWARD = [" pad ", " ", "NA", "null", "a,b", '"', '""', 'a"b', "\\", '\\"', "#x", "\t", "😀", "\0"]
@@ -82,6 +84,23 @@ def test_a_load_replaces_the_view_of_the_same_name(spark, tmp_path):
     assert values(spark.sql("SELECT * FROM vendor_master"), "vendor_id") == ["new"]
 
 
+def test_the_assessors_files_load_as_lines_however_damaged(spark, tmp_path):
+    (tmp_path / "comparable_rentals").mkdir()
+    (tmp_path / "comparable_rentals/empty.csv").write_text("")
+    (tmp_path / "comparable_rentals/ragged.csv.gz").write_bytes(gzip.compress(b"a,b\n1\n"))
+    assert_same_rows(
+        load_csv_folder(spark, str(tmp_path))["comparable_rental_lines"].collect(),
+        [("empty.csv", 1, ""), ("ragged.csv.gz", 1, "a,b"), ("ragged.csv.gz", 2, "1")],
+    )
+
+
+def test_one_folder_can_mix_parquet_and_csv(spark, tmp_path):
+    write_tables(tmp_path, vendor_master=[{"vendor_id": "v"}])
+    (tmp_path / "tenants.csv").write_text("tenant_id\nt\n")
+    with open_sources(spark, str(tmp_path)) as tables:
+        assert (tables["vendor_master"].first()[0], tables["tenants"].first()[0]) == ("v", "t")
+
+
 def test_a_folder_without_sources_fails(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not a table")
     with pytest.raises(InputError, match="No CSV sources"):
