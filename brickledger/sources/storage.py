@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 
@@ -65,11 +65,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode("utf-8")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Save one small document as a single UTF-8 file, replacing an earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Save one small file, replacing an earlier one."""
     file_system, location = _resolve(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode("utf-8"))
 
 
 def require_outside(spark: SparkSession, source: str, output: str) -> None:
@@ -134,6 +138,13 @@ def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
     return _read_back(frame, path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Offer a :func:`materialize` whose tables are removed again when the block ends."""
+    with scratch_folder(spark, label) as folder:
+        yield lambda frame: materialize(frame, join(folder, uuid.uuid4().hex))
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder, keeping the order of its rows."""
     spark = frame.sparkSession
