@@ -1,0 +1,46 @@
+"""Picking or dropping wide rows by key without shuffling the rows that are not concerned.
+
+The keys are first summed up in a bitmap of fixed size, which can be broadcast however many there
+are. Only rows whose bit is set take part in the exact join. More keys just set more bits.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from brickledger.operators.joins import with_group_values
+
+BITMAP_WORDS = 1 << 19
+
+
+def rows_with_key(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is in the one column of ``keys``. Null equals null."""
+    suspects = _screened(rows, key, keys).where("suspect")
+    return _joined(suspects, keys, "left_semi").select("row.*")
+
+
+def rows_without_key(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is not in the one column of ``keys``. Null equals null."""
+    screened = _screened(rows, key, keys)
+    cleared = _joined(screened.where("suspect"), keys, "left_anti")
+    return screened.where("NOT suspect").unionByName(cleared).select("row.*")
+
+
+def document_key() -> Column:
+    """128 bits that tell documents apart even where their ids are null or used twice."""
+    return F.unhex(F.md5(F.concat_ws(":", F.isnull("doc_id"), "doc_id", F.xxhash64("text"))))
+
+
+def _joined(suspects: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    return with_group_values(suspects, keys.toDF("key").distinct(), ["key"], how)
+
+
+def _screened(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    word = F.pmod(F.shiftright(F.xxhash64("key"), 6), F.lit(BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, int(xxhash64(key) & 63))")
+    bitmap = keys.toDF("key").groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_set = F.coalesce(F.col("bits").bitwiseAND(bit) != 0, F.lit(False))
+    return (
+        rows.select(F.struct("*").alias("row"), key.alias("key"))
+        .join(F.broadcast(bitmap), word == F.col("word"), "left")
+        .select("row", "key", is_set.alias("suspect"))
+    )
