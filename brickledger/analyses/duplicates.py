@@ -7,11 +7,8 @@ from brickledger.functions.expressions import named
 from brickledger.functions.labels import first_match
 from brickledger.functions.parsing import is_set, valid_day
 from brickledger.operators.components import connected_components
-from brickledger.operators.joins import (
-    rows_with_repeated,
-    with_group_values,
-    with_group_values_salted,
-)
+from brickledger.operators.joins import repeated_groups, with_group_values, with_group_values_salted
+from brickledger.operators.key_filter import split_by_key
 from brickledger.sources.parquet import Tables
 from brickledger.sources.storage import materialize
 
@@ -78,7 +75,8 @@ def _candidates(invoices: DataFrame) -> DataFrame:
     columns = ["invoice_id", "invoice_number", "invoice_date", *SAME_CHARGE]
     hashed = invoices.select(*columns, F.explode(hashes).alias("hash"))
     comparable = hashed.dropna(subset=["vendor_id", "hash"])
-    return rows_with_repeated(comparable, ["hash"]).select(*columns).distinct()
+    sharing, _ = split_by_key(comparable, F.col("hash"), repeated_groups(comparable, ["hash"]))
+    return sharing.select(*columns).distinct()
 
 
 def _number_groups(invoices: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from brickledger.functions.expressions import named
 from brickledger.operators.joins import with_group_values
-from brickledger.sources.storage import materialize
+from brickledger.sources.storage import materialize, scratch_tables
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,10 +18,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Roots get no row of their own.
     """
-    links = materialize(_downhill(edges, *edges.columns))
-    while not _all_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links.withColumnRenamed("neighbour", "root")
+    with scratch_tables(edges.sparkSession, "components") as keep:
+        links = keep(_downhill(edges, *edges.columns))
+        while not _all_stars(links):
+            links = keep(_small_star(_large_star(links)))
+        return materialize(links.withColumnRenamed("neighbour", "root"))
 
 
 def _downhill(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Joins that hold up when one key carries a large share of the rows.
 
-No table is ever forced into a broadcast. Spark broadcasts a side whose measured size is under its
-threshold; otherwise it shuffles, and adaptive execution splits the skewed partitions.
+Only lists cut to a fixed length are forced into a broadcast. Spark broadcasts a table whose
+measured size is under its threshold; otherwise it shuffles, and adaptive execution splits the
+skewed partitions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from brickledger.sources.storage import materialize
 HOT_GROUP_ROWS = 20_000
 MAX_HOT_GROUPS = 100
 MAX_SALTS = 1_000
+# No key beyond this many of the most frequent can hold over a ten-thousandth of the rows.
+MAX_BROADCAST_KEYS = 10_000
 
 
 def lookup(
@@ -26,6 +29,35 @@ def lookup(
     return rows.join(dimension.select(key, *columns), key, how)
 
 
+def salted_lookups(
+    rows: DataFrame, dimensions: Mapping[str, DataFrame], counted_in: DataFrame | None = None
+) -> DataFrame:
+    """Left-join raw fact rows to dimensions, given by their key, however the keys are spread.
+
+    Adaptive execution measures skew in bytes and so misses a key whose rows are copies. Here the
+    attributes of the most frequent keys are broadcast. Their rows, and those with a null key, get
+    a salt that matches nothing, and so pass through the main join spread as evenly as they came.
+    Keys are counted in ``rows``, unless ``counted_in`` is a like table that is cheaper to read.
+    """
+    counted_in = rows if counted_in is None else counted_in
+    joined = rows.withColumn("_from", F.spark_partition_id() + 1)
+    for key, dimension in dimensions.items():
+        attributes = dimension.select(key, F.struct(*dimension.drop(key).columns).alias("_found"))
+        counts = counted_in.groupBy(key).count().where(F.col("count") >= HOT_GROUP_ROWS)
+        frequent = counts.orderBy(F.desc("count"), key).limit(MAX_BROADCAST_KEYS)
+        hot = frequent.join(attributes, key, "left").toDF(key, "_rows", "_hot")
+        salt = F.when(F.col(key).isNull() | F.col("_rows").isNotNull(), F.col("_from")).otherwise(0)
+        salted = joined.join(F.broadcast(hot), key, "left").withColumn("_salt", salt)
+        # Not a literal 0, which Spark would fold into a filter and so take out of the join's keys.
+        unsalted = attributes.withColumn("_salt", -F.isnull(key).cast("int"))
+        joined = (
+            salted.join(unsalted, [key, "_salt"], "left")
+            .withColumn("_found", F.coalesce("_hot", "_found"))
+            .select(*joined.columns, "_found.*")
+        )
+    return joined.drop("_from")
+
+
 def known_in(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Keep the rows whose ``key`` the dimension has."""
     return rows.join(dimension.select(key), key, "left_semi")
@@ -81,11 +113,6 @@ def repeated_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).count().where(F.col("count") > 1)
 
 
-def rows_with_repeated(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that share their ``keys`` with another. Only the keys are shuffled to find them."""
-    return with_group_values_salted(rows, repeated_groups(rows, keys), keys, "left_semi")
-
-
 def latest_month(facts: DataFrame) -> Column:
     """The table's greatest month as a scalar subquery, which Spark can push into a file scan."""
     return facts.select(F.max("month")).scalar()

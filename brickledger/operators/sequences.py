@@ -38,7 +38,7 @@ def with_previous_row(
 
     within_piece = F.lag(row).over(Window.partitionBy(key, "_piece").orderBy(*values))
     firsts = pieces.select(*rows.columns, F.coalesce(within_piece, "_cut").alias("previous"))
-    return firsts.union(_further_copies(distinct).select(*rows.columns, row.alias("previous")))
+    return firsts.union(further_copies(distinct).select(*rows.columns, row.alias("previous")))
 
 
 def _count_cuts_below(rows: DataFrame, most_cuts: int) -> DataFrame:
@@ -51,8 +51,8 @@ def _count_cuts_below(rows: DataFrame, most_cuts: int) -> DataFrame:
     return rows
 
 
-def _further_copies(distinct: DataFrame) -> DataFrame:
-    """Each row once per copy beyond the first, written out in blocks across the cluster."""
+def further_copies(distinct: DataFrame) -> DataFrame:
+    """Each row once for each of its ``_copies`` but one, made in blocks across the cluster."""
     blocks = distinct.where("_copies > 1").withColumn(
         "_first", F.expr(f"explode(sequence(2, _copies, {COPIES_PER_BLOCK}))")
     )

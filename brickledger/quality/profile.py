@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from brickledger.functions.expressions import named, quoted, records
 from brickledger.functions.numbers import distinct_sketch
 from brickledger.operators.frames import literal_rows, union_all, zero_fill
-from brickledger.operators.joins import rows_with_repeated
 from brickledger.quality.checks import can_check
 from brickledger.sources.parquet import Tables
-from brickledger.sources.schemas import SOURCE_SPECS, TableSpec
+from brickledger.sources.schemas import SOURCE_SPECS, UNREADABLE_CELLS, TableSpec
 
 _NO_RULES = "CAST(array() AS array<struct<check_name: string, failures: long, checked_rows: long>>)"
 
@@ -31,15 +30,26 @@ class RowRule(NamedTuple):
     violated: Column
 
 
+def unreadable_columns(table: DataFrame) -> list[str]:
+    """The columns for which the table tells unreadable cells from empty ones."""
+    is_marked = UNREADABLE_CELLS in table.columns
+    return table.schema[UNREADABLE_CELLS].dataType.names if is_marked else []
+
+
 def tally(tables: Tables, rules: Iterable[RowRule] = ()) -> DataFrame:
     """Per table: ``row_count``, ``column_names``, ``null_counts`` and the outcome of its ``rules``.
 
     Spark drops whichever of these the caller does not use, and with them the columns they read.
+    An unreadable cell is not a null, as something was written there.
     """
     rules = [rule for rule in rules if can_check(tables, rule.table, rule.columns)]
 
     def measure(name: str, table: DataFrame) -> DataFrame:
-        nulls = ", ".join(f"count(*) - count({quoted(column)})" for column in table.columns)
+        columns = [column for column in table.columns if column != UNREADABLE_CELLS]
+        filled = {column: f"count({quoted(column)})" for column in columns}
+        for column in unreadable_columns(table):
+            filled[column] += f" + count({UNREADABLE_CELLS}.{quoted(column)})"
+        nulls = ", ".join(f"count(*) - ({count})" for count in filled.values())
         outcomes = [
             {
                 "check_name": rule.name,
@@ -53,7 +63,7 @@ def tally(tables: Tables, rules: Iterable[RowRule] = ()) -> DataFrame:
             *named(
                 table_name=F.lit(name),
                 row_count=F.count("*"),
-                column_names=F.lit(table.columns),
+                column_names=F.lit(columns),
                 null_counts=F.expr(f"array({nulls})"),
                 rules=records(outcomes) if outcomes else F.expr(_NO_RULES),
             )
@@ -67,26 +77,30 @@ def _cells(table: DataFrame) -> Column:
     return F.expr("array(" + ", ".join(f"string({quoted(c)})" for c in table.columns) + ")")
 
 
+def _row_digest(table: DataFrame) -> list[Column]:
+    """128 bits over all cells. Hashing skips nulls, so it is also told which cells those are."""
+    cells = ", ".join(f"{quoted(c)} IS NULL, {quoted(c)}" for c in table.columns)
+    return [F.expr(f"xxhash64({half}, {cells}) AS digest_{half}") for half in (1, 2)]
+
+
 def count_repeats(tables: Tables, specs: Mapping[str, TableSpec] = SOURCE_SPECS) -> DataFrame:
-    """Per table with repeats: ``duplicate_rows`` and ``duplicate_keys``, counted beyond the first.
+    """Per table with rows: ``duplicate_rows`` and ``duplicate_keys``, counted beyond the first.
 
-    Equal rows have equal keys, so the keys alone are shuffled first, for all tables together. Only
-    the rows whose key repeats are then compared, cell by cell, with null equal to null. A table
-    without a key uses a hash of the row in its place.
+    Rows are equal when their keys and their digests are, with null equal to null. Nothing else
+    is shuffled, and copies are merged before that. A table without a key uses a hash of the row
+    in its place.
     """
 
     def keyed_rows(name: str, table: DataFrame) -> DataFrame:
         key = specs[name].key if name in specs else None
         key_value = F.col(key) if key in table.columns else F.xxhash64("*")
-        return table.select(
-            *named(table_name=F.lit(name), key=key_value.cast("string"), cells=_cells(table))
-        )
+        identity = named(table_name=F.lit(name), key=key_value.cast("string"))
+        return table.select(*identity, *_row_digest(table))
 
     rows = union_all(keyed_rows(name, table) for name, table in tables.items())
     keys = ["table_name", "key"]
     return (
-        rows_with_repeated(rows, keys)
-        .groupBy(*keys, "cells")
+        rows.groupBy(*keys, "digest_1", "digest_2")
         .agg(F.count("*").alias("rows"))
         .groupBy(*keys)
         .agg(*named(rows=F.sum("rows"), distinct_rows=F.count("*")))

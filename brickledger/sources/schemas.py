@@ -46,6 +46,10 @@ class TableSpec:
     nullable: tuple[str, ...] = ()
 
 
+# A struct column that a table read from CSV may carry into validation. For each column that is
+# not text, it has what was written where that could not be read and the table has a null.
+UNREADABLE_CELLS = "_unreadable"
+
 COMPARABLE_LINES = "comparable_rental_lines"
 COMPARABLE_LINES_SCHEMA = schema(file_name=TEXT, line_no=LONG, line_text=TEXT)
 

@@ -1,8 +1,10 @@
 """Paths on any Hadoop file system, and working space that every executor can reach."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from typing import NamedTuple
 
@@ -11,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from brickledger.errors import InputError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A local property, so that the threads of a job inherit it and other jobs do not see it.
+_JOB_FOLDER = "brickledger.job.folder"
 
 # Write options that replace a folder whole and mark it complete, whatever the cluster's defaults.
 WHOLE_FOLDER = {
@@ -58,6 +62,12 @@ def entries(spark: SparkSession, path: str) -> list[Entry]:
     return sorted(entry for entry in found if not entry.name.startswith(("_", ".")))
 
 
+def files_under(spark: SparkSession, path: str) -> list[Entry]:
+    """The files in a folder and in all folders below it."""
+    nested = (files_under(spark, e.path) if e.is_folder else [e] for e in entries(spark, path))
+    return [file for files in nested for file in files]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small UTF-8 file."""
     file_system, location = _resolve(spark, path)
@@ -83,9 +93,10 @@ def require_outside(spark: SparkSession, source: str, output: str) -> None:
         raise InputError(f"The sources in {source} must lie outside the output folder {output}")
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
+def require_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
     """Refuse to write over anything but the part files of an earlier output."""
-    if others := [e.name for e in entries(spark, path) if not e.name.startswith("part-")]:
+    own = ("part-", *(f"{column}=" for column in partition_by))
+    if others := [e.name for e in entries(spark, path) if not e.name.startswith(own)]:
         raise InputError(f"Will not replace {path}, which holds {others[0]}")
 
 
@@ -96,7 +107,9 @@ def shared_folder(spark: SparkSession) -> str:
     if not root:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="brickledger-"))
+        own_folder = tempfile.mkdtemp(prefix="brickledger-")
+        atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+        context.setCheckpointDir(own_folder)
         root = context.getCheckpointDir()
     return join(root, f"brickledger-{context.applicationId}")
 
@@ -117,23 +130,39 @@ def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def job_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are materialized within the block when it ends."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_JOB_FOLDER)
+    with scratch_folder(spark, "job") as folder:
+        context.setLocalProperty(_JOB_FOLDER, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_JOB_FOLDER, outer)
+
+
 def _read_back(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def save_parquet(frame: DataFrame, path: str) -> DataFrame:
+def save_parquet(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Save a table in place of its earlier version, and read it back."""
-    require_replaceable(frame.sparkSession, path)
-    frame.write.parquet(path, mode="overwrite")
+    require_replaceable(frame.sparkSession, path, partition_by)
+    frame.write.options(**WHOLE_FOLDER).parquet(path, "overwrite", list(partition_by))
     return _read_back(frame, path)
 
 
 def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Compute a frame once into a new Parquet table, by default in the shared folder.
 
-    This cuts the lineage, and later joins are planned with the table's true size.
+    This cuts the lineage, and later joins are planned with the table's true size. Outside a
+    :func:`job_scope` the table stays, since a frame that is handed to the caller may need it.
     """
-    path = path or new_folder(frame.sparkSession, "table")
+    spark = frame.sparkSession
+    folder = spark.sparkContext.getLocalProperty(_JOB_FOLDER) or shared_folder(spark)
+    path = path or join(folder, f"table-{uuid.uuid4().hex}")
     frame.write.parquet(path)
     return _read_back(frame, path)
 

@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DecimalType, StructType
 
@@ -50,6 +51,11 @@ def source_table(name: str, rows: Iterable[dict]) -> pa.Table:
     return arrow_table(SOURCE_SCHEMAS[name], numbered)
 
 
+def rows_of(columns: str, *rows: Sequence) -> list[dict]:
+    """Rows given as tuples under space-separated column names."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def frame(spark: SparkSession, schema: StructType, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
@@ -80,6 +86,13 @@ def values(result: DataFrame, *columns: str) -> list:
     return [row[0] if len(columns) == 1 else tuple(row) for row in rows]
 
 
+def largest_partition_share(rows: DataFrame) -> float:
+    """How much of a result one task makes, with all of its columns computed."""
+    sizes = rows.selectExpr("spark_partition_id() AS task", "hash(*) AS content").groupBy("task")
+    counts = [row[1] for row in sizes.agg(F.count("*"), F.max("content")).collect()]
+    return max(counts) / sum(counts)
+
+
 def read_csv_rows(folder: Path | str) -> list[dict]:
     """A saved CSV output as Python's own reader sees it, part by part in name order."""
     rows = []

@@ -8,23 +8,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from brickledger.errors import InputError
-from brickledger.operators import sequences
+from brickledger.operators import key_filter, sequences
 from brickledger.operators.components import connected_components
 from brickledger.operators.frames import literal_rows, require_columns
 from brickledger.operators.histograms import with_order_statistics
 from brickledger.operators.joins import with_group_values, with_group_values_salted
 from brickledger.operators.ordering import in_order, top_k, top_k_per_group
-from tests.support import assert_same_rows, spark_settings, values
+from tests.support import assert_same_rows, largest_partition_share, spark_settings, values
 
 # Keeps each shuffle partition as it is, so that a test can see where rows went.
 PLAIN_SHUFFLES = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
-def largest_partition_share(rows) -> float:
-    sizes = values(rows.groupBy(F.spark_partition_id()).count(), "count")
-    return max(sizes) / sum(sizes)
-
-
 def test_all_missing_columns_are_reported_at_once(spark):
     rows = spark.range(1)
     with pytest.raises(InputError, match="left lacks a, b; right lacks c$"):
@@ -136,3 +131,13 @@ def test_components_follow_long_chains_hubs_and_tangles(spark):
     ]
     roots = connected_components(literal_rows(spark, edges, "a int, b int"))
     assert sorted(values(roots, "node", "root")) == sorted(least_connected(edges).items())
+
+
+@pytest.mark.parametrize("bitmap_words", [1, key_filter.BITMAP_WORDS])
+def test_rows_are_split_exactly_however_full_the_bitmap_is(spark, monkeypatch, bitmap_words):
+    monkeypatch.setattr(key_filter, "BITMAP_WORDS", bitmap_words)
+    rows = spark.range(1000).selectExpr("nullif(id div 2, 3) AS id")
+    wanted = rows.where("id % 2 = 0 OR id IS NULL")
+    picked, rest = key_filter.split_by_key(rows, F.col("id"), wanted.groupBy("id").count())
+    assert_same_rows(picked.collect(), wanted.collect())
+    assert_same_rows(rest.collect(), rows.exceptAll(wanted).collect())

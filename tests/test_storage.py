@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from brickledger.errors import InputError
 from brickledger.operators.frames import literal_rows
+from brickledger.session import concurrently
 from brickledger.sources import storage
 from brickledger.sources.schemas import DATE, INT, TEXT, schema
 from brickledger.sources.stored_tables import KeyedTable, Ledger
@@ -93,3 +94,12 @@ def test_a_ledger_keeps_each_record_once(spark, tmp_path):
     assert sorted(values(ledger.table.read(), "id", "batch")) == [("a", 0), ("b", 0), ("c", 1)]
     february = literal_rows(spark, [("2025-02-28",)], "day date")
     assert values(ledger.in_months_of(february), "id") == ["c"]
+
+
+def test_a_job_removes_the_tables_of_all_its_threads(spark):
+    with storage.job_scope(spark):
+        made = concurrently(spark, {"table": lambda: storage.materialize(spark.range(1))})
+        (part, *_) = made["table"].inputFiles()
+        assert storage.exists(spark, part)
+    assert not storage.exists(spark, part)
+    assert storage.materialize(spark.range(1)).count() == 1
