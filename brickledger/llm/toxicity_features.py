@@ -35,6 +35,8 @@ SECOND_PERSON = (
 LOOKALIKES = str.maketrans("013457@$!", "oieastasi", "._-")
 
 NEARBY_WORDS = 5
+# Words that begin with the same few letters also count as one term, which covers inflections.
+STEM_LETTERS = 5
 MAX_TERMS = 20_000
 # Learned terms are counted at each of these strengths, so that the trees decide whom to trust.
 STRENGTHS = (0.2, 0.45, 0.75)
@@ -79,25 +81,31 @@ def learn_lexicon(sample: DataFrame, max_terms: int = MAX_TERMS) -> Lexicon:
     """
     prepare_workers(sample.sparkSession)
     base_rate = min(positive_share(sample), 0.99)
-
-    def strength(without_fold: int) -> Column:
-        texts = F.when(F.col("fold") != without_fold, F.col("texts")).otherwise(0)
-        n, toxic = F.sum(texts), F.sum(texts * F.col("label"))
-        spread = F.sqrt(toxic * (n - toxic) / F.greatest(n, F.lit(1)) + _WILSON_Z**2 / 4)
-        bound = (toxic + _WILSON_Z**2 / 2 - _WILSON_Z * spread) / (n + _WILSON_Z**2)
-        return (bound - base_rate) / (1 - base_rate)
-
+    cells = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(FOLDS)]
+    clean, toxic = (F.expr(" + ".join(some)) for some in (cells[:FOLDS], cells[FOLDS:]))
     terms = (
         sample.select("text", "fold", "label")
-        .mapInArrow(_term_counts, "term string, fold long, label long, texts long")
+        .mapInArrow(
+            lambda batches: _term_counts(batches, cells),
+            ", ".join(["term string", *(f"{cell} long" for cell in cells)]),
+        )
         .groupBy("term")
-        .agg(F.array(*map(strength, range(FOLDS + 1))).alias("strengths"))
-        .where(F.array_max("strengths") >= min(STRENGTHS))
-        .orderBy(F.array_max("strengths").desc(), "term")
-        .take(max_terms)
+        .agg(*[F.sum(cell).alias(cell) for cell in cells])
+        .where(toxic > 1)
+        .orderBy(_wilson_bound(toxic, clean + toxic).desc(), "term")
+        .limit(max_terms)
+        .toArrow()
     )
-    strengths = np.array([row.strengths for row in terms]).reshape(-1, FOLDS + 1)
-    return Lexicon(pa.array([row.term for row in terms], pa.string()), strengths)
+    counts = np.column_stack([as_numpy(terms[cell]) for cell in cells]).reshape(-1, 2, FOLDS)
+    others = counts.sum(axis=2, keepdims=True) - np.pad(counts, [(0, 0), (0, 0), (0, 1)])
+    bounds = _wilson_bound(others[:, 1], np.maximum(others.sum(axis=1), 1))
+    return Lexicon(terms["term"].combine_chunks(), (bounds - base_rate) / (1 - base_rate))
+
+
+def _wilson_bound(hits, trials):
+    """A lower confidence bound of the rate of hits, for columns and arrays alike."""
+    spread = (hits * (trials - hits) / trials + _WILSON_Z**2 / 4) ** 0.5
+    return (hits + _WILSON_Z**2 / 2 - _WILSON_Z * spread) / (trials + _WILSON_Z**2)
 
 
 def toxicity_features(docs: DataFrame, lexicon: Lexicon, fold: Column | None = None) -> Column:
@@ -124,19 +132,22 @@ def _terms(words: Words) -> tuple[Words, np.ndarray]:
     return Words(terms.dictionary, codes, words.counts), as_numpy(disguised)
 
 
-def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each fold and label a term occurs, slice by slice."""
+def _stems(terms: Words) -> Words:
+    beginnings = pc.utf8_slice_codeunits(terms.vocabulary, 0, STEM_LETTERS)
+    stems = pc.binary_join_element_wise(beginnings, "*", "").dictionary_encode()
+    return Words(stems.dictionary, as_numpy(stems.indices)[terms.codes], terms.counts)
+
+
+def _term_counts(batches: Iterator[pa.RecordBatch], cells: list[str]) -> Iterator[pa.RecordBatch]:
+    """In how many texts of each label and fold a term occurs, slice by slice."""
     for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
         terms, _ = _terms(split_words(rows["text"], _SEPARATORS))
-        kinds = as_numpy(rows["fold"]) * 2 + as_numpy(rows["label"]).astype(np.int64)
-        owners, codes = np.divmod(distinct(owners_of(terms.counts) << 32 | terms.codes), 1 << 32)
-        cells = np.sort(codes * 2 * FOLDS + kinds[owners])
-        starts, texts = runs(cells)
-        codes, kinds = np.divmod(cells[starts], 2 * FOLDS)
-        yield pa.record_batch(
-            [terms.vocabulary.take(codes), kinds // 2, kinds % 2, texts],
-            ["term", "fold", "label", "texts"],
-        )
+        text_cells = as_numpy(rows["label"]).astype(np.int64) * FOLDS + as_numpy(rows["fold"])
+        for form in (terms, _stems(terms)):
+            owners, codes = np.divmod(distinct(owners_of(form.counts) << 32 | form.codes), 1 << 32)
+            counts = np.zeros((len(cells), len(form.vocabulary)), np.int64)
+            np.add.at(counts, (text_cells[owners], codes), 1)
+            yield pa.record_batch([form.vocabulary, *counts], ["term", *cells])
 
 
 def _features(lexicon: Lexicon, texts: pa.Array, folds: pa.Array) -> pa.ListArray:
@@ -154,10 +165,12 @@ def _features(lexicon: Lexicon, texts: pa.Array, folds: pa.Array) -> pa.ListArra
         found = distinct(owners[marked] << 32 | terms.codes[marked])
         return np.bincount(found >> 32, minlength=len(texts))
 
-    entries = as_numpy(pc.index_in(terms.vocabulary, lexicon.terms).fill_null(-1))[terms.codes]
-    known = entries >= 0
-    strengths = np.zeros(len(entries))
-    strengths[known] = lexicon.strengths[entries[known], as_numpy(folds)[owners[known]]]
+    strengths = np.zeros(len(owners))
+    for form in (terms, _stems(terms)):
+        entries = as_numpy(pc.index_in(form.vocabulary, lexicon.terms).fill_null(-1))[form.codes]
+        known = np.flatnonzero(entries >= 0)
+        listed = lexicon.strengths[entries[known], as_numpy(folds)[owners[known]]]
+        strengths[known] = np.maximum(strengths[known], listed)
     insults, addressed = among(INSULTS), among(SECOND_PERSON)
     weak, medium, strong = (insults | (strengths >= least) for least in STRENGTHS)
     columns = [
