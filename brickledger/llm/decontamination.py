@@ -23,11 +23,11 @@ from pyspark.sql import functions as F
 
 from brickledger.functions.expressions import named
 from brickledger.llm.arrays import distinct, ranges
-from brickledger.llm.key_filter import document_key, rows_without_key
-from brickledger.llm.tasks import sliced_udf, whole_text
+from brickledger.llm.tasks import document_key, sliced_udf, whole_text
 from brickledger.llm.words import SHINGLE_WORDS, plain_words, shingle_sets
 from brickledger.operators.frames import union_all
 from brickledger.operators.joins import with_group_values
+from brickledger.operators.key_filter import split_by_key
 from brickledger.sources.storage import materialize
 
 THRESHOLD = 0.75
@@ -195,4 +195,5 @@ def contamination(docs: DataFrame, hits: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, hits: DataFrame) -> DataFrame:
     """The rows without any of the :func:`benchmark_hits`, with all their columns."""
-    return rows_without_key(docs, document_key(), hits.select("document_key"))
+    _, clean = split_by_key(docs, document_key(), hits.groupBy("document_key").count())
+    return clean

@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from brickledger.functions.expressions import named
 from brickledger.llm.arrays import as_numpy
 from brickledger.llm.count_vector_tree import CountVectorTree
-from brickledger.llm.key_filter import document_key, rows_with_key, rows_without_key
 from brickledger.llm.prefix_cells import SET_ID, prefix_cells, set_content, set_summary
+from brickledger.llm.tasks import document_key
 from brickledger.llm.words import SHINGLE_WORDS
 from brickledger.operators.components import connected_components
 from brickledger.operators.joins import with_group_values, with_group_values_salted
+from brickledger.operators.key_filter import split_by_key
 from brickledger.sources.storage import materialize, scratch_tables
 
 THRESHOLD = 0.75
@@ -43,12 +44,13 @@ def jaccard_components(
     width: int = SHINGLE_WORDS,
     page_shingles: int = PAGE_SHINGLES,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links`` and ``document_key``.
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links`` and ``leads``.
 
     Words are the runs between ASCII white space, with A-Z lowered. A text's set is its distinct
     shingles of ``width`` words, or all its words as one if it has fewer. Two rows are linked when
     their sets' Jaccard similarity is at least ``threshold``, and ``component_id`` is the least
-    id that links lead to. A text without words, or a null one, is linked to nothing.
+    id that links lead to. A text without words, or a null one, is linked to nothing. One document
+    of each component, with that id, ``leads`` it; ``document_key`` identifies the documents.
 
     Repeated rows are linked to each other. A row without an id is linked like any other but names
     no component. Other columns are ignored.
@@ -59,7 +61,8 @@ def jaccard_components(
     with scratch_tables(docs.sparkSession, "jaccard-join") as keep:
         described = named(document_key=document_key(), summary=set_summary(docs, width))
         summaries = keep(docs.select("doc_id", *described).select("*", "summary.*").drop("summary"))
-        rows = named(count=F.count("*"), least_id=F.min("doc_id"), example=F.min("document_key"))
+        first = F.min(F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "document_key"))
+        rows = named(count=F.count("*"), first=first)
         sets = keep(summaries.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(*rows))
         cells = keep(prefix_cells(docs, summaries, sets, ratio, width))
         seats = keep(_seats(cells, page_shingles, keep))
@@ -67,7 +70,9 @@ def jaccard_components(
         forests = keep(_forests(seats.join(contents, "set_id"), ratio))
         labelled = with_group_values_salted(summaries, _connect(sets, forests), ["set_id"], "left")
         outcome = named(
-            component_id=F.coalesce("component_id", "doc_id"), n_links=F.zeroifnull("n_links")
+            component_id=F.coalesce("leader.doc_id", "doc_id"),
+            n_links=F.zeroifnull("n_links"),
+            leads=F.coalesce("leader.document_key", "document_key") == F.col("document_key"),
         )
         return materialize(labelled.select("doc_id", "n_shingles", *outcome, "document_key"))
 
@@ -77,19 +82,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each component, with all its columns: one that has the least ``doc_id``.
 
-    Texts without words are linked to nothing and all stay. So do the different texts of a
-    component in which no row has an id.
+    Null texts and texts without words are linked to nothing, and all stay.
     """
     linked = jaccard_components(docs, threshold, width).where("n_links > 0")
-    leads = F.col("doc_id").eqNullSafe(F.col("component_id"))
-    per_key = linked.groupBy("document_key").agg(*named(rows=F.count("*"), leads=F.bool_or(leads)))
-    doubtful = materialize(per_key.where("rows > 1 OR NOT leads"))
-    kept = rows_without_key(docs, document_key(), doubtful.select("document_key"))
-    repeated = doubtful.where("leads").select("document_key")
-    if repeated.isEmpty():
+    per_key = linked.groupBy("document_key", "leads").count()
+    doubtful = materialize(per_key.where("count > 1 OR NOT leads"))
+    _, kept = split_by_key(docs, document_key(), doubtful.drop("leads"))
+    if doubtful.where("leads").isEmpty():
         return kept
-    once = rows_with_key(docs, document_key(), repeated).dropDuplicates(["doc_id", "text"])
-    return kept.union(once)
+    repeated, _ = split_by_key(docs, document_key(), doubtful.where("leads").drop("leads"))
+    return kept.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
 def _seats(cells: DataFrame, page_shingles: int, keep: Keep) -> DataFrame:
@@ -127,7 +129,8 @@ def _seats(cells: DataFrame, page_shingles: int, keep: Keep) -> DataFrame:
 
 def _contents(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     """The ``shingles`` and row ``count`` of each set, made again from one of its documents."""
-    examples = rows_with_key(docs.select("doc_id", "text"), document_key(), sets.select("example"))
+    keys = sets.select("first.document_key", "count")
+    examples, _ = split_by_key(docs.select("doc_id", "text"), document_key(), keys)
     contents = examples.select(set_content(docs, width).alias("set")).select("set.*")
     return contents.dropDuplicates(["set_id"]).join(sets.select("set_id", "count"), "set_id")
 
@@ -159,7 +162,7 @@ def _join_tile(threshold: Fraction, tile: pa.Table) -> pa.Table:
 
 
 def _connect(sets: DataFrame, forests: DataFrame) -> DataFrame:
-    """``count``, ``component_id`` and ``n_links`` of each set whose rows have any link."""
+    """``count``, ``leader`` and ``n_links`` of each set whose rows have any link."""
     roots = connected_components(forests.select("set_id", "parent")).toDF("set_id", "root")
     outer_links = forests.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
     linked = (
@@ -169,6 +172,6 @@ def _connect(sets: DataFrame, forests: DataFrame) -> DataFrame:
         .join(roots, "set_id", "left")
         .withColumn("root", F.coalesce("root", "set_id"))
     )
-    names = linked.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    named_sets = with_group_values(linked, names, ["root"])
-    return named_sets.select("set_id", "count", "component_id", "n_links")
+    leaders = linked.groupBy("root").agg(F.min("first").alias("leader"))
+    led = with_group_values(linked, leaders, ["root"])
+    return led.select("set_id", "count", "leader", "n_links")

@@ -15,6 +15,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -131,7 +132,7 @@ def _postings(
 ) -> pa.RecordBatch:
     """A row per bucket: the sets with shingles in it, how many each has, and their fingerprints.
 
-    Common shingles go by their rank to one further bucket, which differs from slice to slice.
+    Common shingles go by their rank to a second range of buckets, salted with the task's number.
     """
     sets, ids = _sets(texts, width)
     _, different = np.unique(ids, axis=0, return_index=True)
@@ -142,8 +143,9 @@ def _postings(
     if len(common):
         nearest = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
         is_common = common[nearest] == shingles
-        bucket[is_common] = buckets + hash(tuple(heads.tolist())) % buckets
-        prints[is_common] = ranks[nearest[is_common]]
+        own_ranks = ranks[nearest[is_common]]
+        bucket[is_common] = buckets + (own_ranks + TaskContext.get().partitionId()) % buckets
+        prints[is_common] = own_ranks
 
     order = np.argsort(bucket, kind="stable")
     bucket, owners = bucket[order], owners[order]
