@@ -7,14 +7,17 @@ from brickledger.analyses.properties import PROPERTY_COLUMNS, at_known_propertie
 from brickledger.functions.expressions import named
 from brickledger.functions.labels import sign_label
 from brickledger.functions.numbers import rounded_mean
-from brickledger.operators.joins import latest_month, with_group_values
+from brickledger.operators.joins import with_group_values
 from brickledger.operators.ordering import top_k_per_group
 from brickledger.operators.sequences import with_previous_row
 from brickledger.sources.parquet import Tables
+from brickledger.sources.storage import materialize
 
 NEEDS_REVIEW = "Management review recommended"
 WITHIN_RANGE = "Performing within expected range"
 
+_SEQUENCE = ("month", "financial_id")
+_VARIANCES = ("income_variance", "income_variance_pct", "expense_variance", "expense_variance_pct")
 _SUMMED = (
     "budget_income",
     "actual_income",
@@ -42,26 +45,20 @@ def _financials(tables: Tables) -> DataFrame:
 
 def _in_sequence(financials: DataFrame, *also: str) -> DataFrame:
     """Each row with its predecessor. A restated month follows the row that it restates."""
-    rows = financials.select("property_id", "month", "financial_id", "noi", "ebitda", *also)
-    return with_previous_row(rows, "property_id", ["month", "financial_id"])
+    rows = financials.select("property_id", *_SEQUENCE, "noi", "ebitda", *also)
+    return with_previous_row(rows, "property_id", _SEQUENCE)
 
 
 def _property_totals(financials: DataFrame) -> DataFrame:
-    """Per property: sums over all rows, and the months and the last row before the latest month.
-
-    These are two aggregates because the sums alone run in generated code, several times faster.
-    """
-    totals = financials.groupBy("property_id").agg(
+    """Per property: sums over all rows, its months, and its last row before the latest month."""
+    earlier = F.when(~F.col("is_latest").eqNullSafe(True), F.struct(*_SEQUENCE, "noi", "ebitda"))
+    return financials.groupBy("property_id").agg(
         *[F.sum(name).alias(f"total_{name}") for name in _SUMMED],
         rounded_mean("occupancy_rate", 4).alias("average_occupancy_rate"),
-    )
-    earlier = financials.where("is_latest IS NOT TRUE").groupBy("property_id")
-    history = earlier.agg(
-        F.max(F.struct("month", "financial_id", "noi", "ebitda")).alias("last_earlier"),
+        F.max(earlier).alias("last_earlier"),
         # The calendar bounds this set, and it saves the second shuffle of a distinct count.
-        F.size(F.collect_set("month")).alias("earlier_months"),
+        F.size(F.collect_set("month")).cast("long").alias("months_reported"),
     )
-    return totals.join(history, "property_id", "left")
 
 
 def budget_variance(tables: Tables) -> DataFrame:
@@ -69,19 +66,15 @@ def budget_variance(tables: Tables) -> DataFrame:
 
     "Latest" is the portfolio's last month. A property without a row in it is left out, and one
     with several appears once for each. Variances are the stored ones; they are not recomputed.
+    The financials are read three times: for that month, for its rows and for the totals.
     """
+    last_month = tables["monthly_financials"].agg(F.max("month").cast("string")).first()[0]
     financials = _financials(tables).withColumn(
-        "is_latest", F.col("month") == latest_month(tables["monthly_financials"])
+        "is_latest", F.col("month") == F.lit(last_month).cast("date")
     )
     totals = with_property(_property_totals(financials), tables)
     # Only the latest month is put in sequence; its first row follows the last of the earlier ones.
-    latest = _in_sequence(
-        financials.where("is_latest"),
-        "income_variance",
-        "income_variance_pct",
-        "expense_variance",
-        "expense_variance_pct",
-    )
+    latest = _in_sequence(materialize(financials.where("is_latest")), *_VARIANCES)
     prior_noi, prior_ebitda = (
         F.expr(f"if(previous IS NULL, last_earlier.{name}, previous.{name})")
         for name in ("noi", "ebitda")
@@ -96,7 +89,7 @@ def budget_variance(tables: Tables) -> DataFrame:
     )
     return with_group_values(latest, totals, ["property_id"]).select(
         *PROPERTY_COLUMNS,
-        F.expr("coalesce(earlier_months, 0) + 1L AS months_reported"),
+        "months_reported",
         "total_budget_income",
         "total_actual_income",
         "total_income_variance",

@@ -38,13 +38,17 @@ def approx_close_time_percentiles(tables: Tables) -> DataFrame:
 def approx_tenants_owing(tables: Tables) -> DataFrame:
     """Per borough: about how many tenants owed rent in each month, and in the year so far.
 
-    The year to date merges the monthly sketches, so no bill is read more than once.
+    Bills are sketched per property and month before any join. Boroughs and the year to date merge
+    those sketches, so no bill is read twice or shuffled.
     """
     owing = owing_bills(tables["accounts_receivable"]).dropna(subset=["tenant_id", "month"])
+    properties = owing.groupBy("property_id", month_start("month").alias("month")).agg(
+        *named(owing_rows=F.count("*"), tenants=distinct_sketch("tenant_id"))
+    )
     months = (
-        lookup(owing, tables["base_properties"], "property_id", ["borough"], "inner")
-        .groupBy("borough", month_start("month").alias("month"))
-        .agg(*named(owing_rows=F.count("*"), tenants=distinct_sketch("tenant_id")))
+        lookup(properties, tables["base_properties"], "property_id", ["borough"], "inner")
+        .groupBy("borough", "month")
+        .agg(*named(owing_rows=F.sum("owing_rows"), tenants=F.hll_union_agg("tenants")))
     )
     year_to_date = Window.partitionBy("borough", F.year("month")).orderBy("month")
     in_month = F.least(F.hll_sketch_estimate("tenants"), "owing_rows")

@@ -7,17 +7,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickledger.analyses.maintenance import average_days_to_close
-from brickledger.analyses.properties import with_property
+from brickledger.analyses.properties import managed_properties
 from brickledger.functions.expressions import named
 from brickledger.functions.labels import first_match
 from brickledger.functions.numbers import rounded_ratio, sum_or_zero
 from brickledger.functions.parsing import is_set, month_start, valid_day
 from brickledger.operators.frames import zero_fill
 from brickledger.operators.histograms import with_order_statistics
-from brickledger.operators.joins import lookup
+from brickledger.operators.joins import lookup, salted_lookups
 from brickledger.policy import DEFAULT_THRESHOLDS, Thresholds
 from brickledger.sources.parquet import Tables
 
+# A vendor's exception workload, mildest first.
+VENDOR_STATUSES = (
+    "Low vendor exception workload",
+    "Moderate vendor exception workload",
+    "High vendor exception workload",
+)
+
 # Each reason for an exception, and the column that counts it per vendor.
 EXCEPTION_REASONS = {
     "is_compliance_exception": "compliance_exception_count",
@@ -81,10 +88,8 @@ def invoice_exceptions(tables: Tables, thresholds: Thresholds = DEFAULT_THRESHOL
     many = exceptions >= thresholds.vendor_high_exceptions
     frequent = 100 * exceptions >= thresholds.vendor_high_exception_pct * F.col("invoice_count")
     several = exceptions >= thresholds.vendor_moderate_exceptions
-    rules = {
-        "High vendor exception workload": many | frequent,
-        "Moderate vendor exception workload": several,
-    }
+    low, moderate, high = VENDOR_STATUSES
+    rules = {high: many | frequent, moderate: several}
     return _with_default_category(vendors, tables).select(
         "vendor_id",
         "vendor_name",
@@ -97,7 +102,7 @@ def invoice_exceptions(tables: Tables, thresholds: Thresholds = DEFAULT_THRESHOL
         *EXCEPTION_REASONS.values(),
         "first_invoice_date",
         "latest_invoice_date",
-        first_match(rules, "Low vendor exception workload").alias("vendor_exception_status"),
+        first_match(rules, low).alias("vendor_exception_status"),
     )
 
 
@@ -105,7 +110,11 @@ def invoice_exception_queue(tables: Tables) -> DataFrame:
     """Every invoice with an exception, its reasons, and the manager to route it to."""
     queue = with_exception_flags(tables["vendor_invoices"]).where("has_exception")
     reason_count = reduce(add, [F.col(reason).cast("int") for reason in EXCEPTION_REASONS])
-    return with_property(_with_default_category(queue, tables), tables, "left").select(
+    dimensions = {
+        "vendor_id": tables["vendor_master"].select("vendor_id", "default_invoice_category"),
+        "property_id": managed_properties(tables, "property_manager_name"),
+    }
+    return salted_lookups(queue, dimensions).select(
         "invoice_id",
         "property_id",
         "property_manager_name",

@@ -12,6 +12,7 @@ from brickledger.functions.labels import first_match
 from brickledger.functions.numbers import rounded_ratio, sum_or_zero
 from brickledger.functions.parsing import month_start, valid_day
 from brickledger.operators.frames import union_all, zero_fill
+from brickledger.operators.joins import latest_month
 from brickledger.policy import DEFAULT_THRESHOLDS, REPORTING_YEAR, Thresholds
 from brickledger.sources.parquet import Tables
 
@@ -72,8 +73,9 @@ def lease_expiry_exposure(
 def rent_billing_gaps(tables: Tables, year: int = REPORTING_YEAR) -> DataFrame:
     """Months of ``year`` that a lease covers in full but that were not billed once at its rent.
 
-    Unbilled rent never becomes a receivable, so no aging report can show it. Re-sent bills count
-    once. ``shortfall`` is negative when the tenant was billed too much.
+    Unbilled rent never becomes a receivable, so no aging report can show it. Months after the
+    portfolio's latest bill are not due yet. Re-sent bills count once. ``shortfall`` is negative
+    when the tenant was billed too much.
     """
     month = F.col("month")
     due = (
@@ -81,6 +83,7 @@ def rent_billing_gaps(tables: Tables, year: int = REPORTING_YEAR) -> DataFrame:
         .withColumns({"start": valid_day("lease_start_date"), "end": valid_day("lease_end_date")})
         .withColumn("month", F.explode(F.lit([date(year, number, 1) for number in range(1, 13)])))
         .where((F.col("start") <= month) & (F.last_day(month) <= F.col("end")))
+        .where(month <= latest_month(tables["accounts_receivable"]))
     )
     billed = (
         tables["accounts_receivable"]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from brickledger.analyses.properties import (
     PROPERTY_COLUMNS,
     at_known_properties,
+    managed_properties,
     totals_per_manager,
     with_property,
 )
@@ -15,10 +16,18 @@ from brickledger.functions.expressions import named
 from brickledger.functions.labels import first_match, ordinal
 from brickledger.functions.numbers import rounded_mean, rounded_ratio
 from brickledger.functions.parsing import is_set, valid_day
-from brickledger.operators.joins import lookup
+from brickledger.operators.joins import salted_lookups
 from brickledger.policy import DEFAULT_THRESHOLDS, PRIORITIES, REPORTING_YEAR, Thresholds
 from brickledger.sources.parquet import Tables
 
+# The state of a property's backlog, mildest first.
+BACKLOG_STATUSES = (
+    "No active backlog",
+    "Routine backlog monitoring",
+    "Elevated backlog monitoring",
+    "Immediate backlog review",
+)
+
 
 def is_active() -> Column:
     """Work that is not closed. A null status is neither active nor closed."""
@@ -77,26 +86,28 @@ def work_order_backlog(tables: Tables, thresholds: Thresholds = DEFAULT_THRESHOL
     heavy = (active >= thresholds.property_active_work) | (
         F.col("high_priority_count") >= thresholds.property_high_priority_work
     )
-    rules = {
-        "Immediate backlog review": urgent,
-        "Elevated backlog monitoring": heavy,
-        "Routine backlog monitoring": active > 0,
-    }
+    none, routine, elevated, immediate = BACKLOG_STATUSES
+    rules = {immediate: urgent, elevated: heavy, routine: active > 0}
     return with_property(backlog, tables).select(
         *PROPERTY_COLUMNS,
         *counts,
         "largest_active_backlog_category",
         "largest_active_backlog_count",
         *effort,
-        first_match(rules, "No active backlog").alias("backlog_status"),
+        first_match(rules, none).alias("backlog_status"),
     )
 
 
 def overdue_work_order_detail(tables: Tables) -> DataFrame:
     """Each overdue, still active work order with the people it concerns, for escalation."""
     overdue = tables["work_orders"].where(is_active() & is_set("overdue_flag"))
-    overdue = lookup(overdue, tables["tenants"], "tenant_id", ["tenant_name"])
-    return with_property(overdue, tables).select(
+    properties = managed_properties(tables, "property_address", "property_manager_name")
+    dimensions = {
+        "tenant_id": tables["tenants"].select("tenant_id", "tenant_name"),
+        "property_id": properties.withColumn("is_known_property", F.lit(True)),
+    }
+    detail = salted_lookups(overdue, dimensions).where("is_known_property")
+    return detail.select(
         "work_order_id",
         "property_id",
         "property_address",

@@ -32,6 +32,14 @@ def with_property(rows: DataFrame, tables: Tables, how: str = "inner") -> DataFr
     return lookup(rows, tables["property_managers"], manager, [manager_name]).drop(manager)
 
 
+def managed_properties(tables: Tables, *columns: str) -> DataFrame:
+    """``property_id`` and some of the ``PROPERTY_COLUMNS`` of every property."""
+    properties = tables["base_properties"].withColumnRenamed("address", "property_address")
+    managers, name = tables["property_managers"], PROPERTY_COLUMNS[-1]
+    managed = lookup(properties, managers, "property_manager_id", [name])
+    return managed.select("property_id", *columns)
+
+
 def at_known_properties(rows: DataFrame, tables: Tables) -> DataFrame:
     return known_in(rows, tables["base_properties"], "property_id")
 

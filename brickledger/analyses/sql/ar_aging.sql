@@ -8,12 +8,11 @@ SELECT p.* EXCLUDE (asset_type), tenant_id, tenant_name, tenant_category, tenant
        count(DISTINCT if(outstanding_balance > 0, month, NULL)) OVER account AS months_with_balance,
        count(*) FILTER (collection_priority IN ('High', 'Critical')) OVER account
            AS high_or_critical_months,
-       ['Current', 'Monitor', 'High AR risk', 'Critical AR risk'][greatest(
-           1,
-           2 * (outstanding_balance > 0)::INT,
-           3 * (collection_priority = 'High' OR months_with_balance >= 3)::INT,
-           4 * (collection_priority = 'Critical' OR aging_bucket = '90+'
-                OR high_or_critical_months >= 3)::INT)] AS ar_risk_status
+       CASE WHEN collection_priority = 'Critical' OR aging_bucket = '90+'
+                 OR high_or_critical_months >= 3 THEN 'Critical AR risk'
+            WHEN collection_priority = 'High' OR months_with_balance >= 3 THEN 'High AR risk'
+            WHEN outstanding_balance > 0 THEN 'Monitor'
+            ELSE 'Current' END AS ar_risk_status
 FROM accounts_receivable AS bill
 JOIN managed_properties AS p ON p.property_id = bill.property_id
 JOIN tenants USING (tenant_id)

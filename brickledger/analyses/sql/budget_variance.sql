@@ -5,13 +5,15 @@ SELECT p.*,
        sum(budget_income) OVER own AS total_budget_income,
        sum(actual_income) OVER own AS total_actual_income,
        sum(income_variance) OVER own AS total_income_variance,
-       ['Under', 'On', 'Over'][2 + sign(coalesce(total_income_variance, 0))] || ' income budget'
-           AS income_budget_status,
+       CASE WHEN total_income_variance > 0 THEN 'Over income budget'
+            WHEN total_income_variance < 0 THEN 'Under income budget'
+            ELSE 'On income budget' END AS income_budget_status,
        sum(budget_expenses) OVER own AS total_budget_expenses,
        sum(actual_expenses) OVER own AS total_actual_expenses,
        sum(expense_variance) OVER own AS total_expense_variance,
-       ['Under', 'On', 'Over'][2 + sign(coalesce(total_expense_variance, 0))] || ' expense budget'
-           AS expense_budget_status,
+       CASE WHEN total_expense_variance > 0 THEN 'Over expense budget'
+            WHEN total_expense_variance < 0 THEN 'Under expense budget'
+            ELSE 'On expense budget' END AS expense_budget_status,
        sum(net_operating_income) OVER own AS total_noi,
        sum(ebitda) OVER own AS total_ebitda,
        round(((sum(occupancy_rate) OVER own * 1000000)::HUGEINT
@@ -26,9 +28,9 @@ SELECT p.*,
        noi_change AS latest_noi_change, noi_trend_status,
        ebitda AS latest_ebitda, prior_ebitda AS prior_month_ebitda,
        ebitda_change AS latest_ebitda_change, ebitda_trend_status,
-       if(least(total_income_variance, -total_expense_variance, noi_change, ebitda_change) < 0,
-          'Management review recommended', 'Performing within expected range')
-           AS budget_variance_priority
+       CASE WHEN total_income_variance < 0 OR total_expense_variance > 0
+                 OR noi_change < 0 OR ebitda_change < 0 THEN 'Management review recommended'
+            ELSE 'Performing within expected range' END AS budget_variance_priority
 FROM managed_properties AS p JOIN financials_in_sequence USING (property_id)
 WINDOW own AS (PARTITION BY property_id)
 QUALIFY month = (SELECT max(month) FROM monthly_financials)

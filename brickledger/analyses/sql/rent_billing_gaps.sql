@@ -11,6 +11,7 @@ WITH due AS (
     LEFT JOIN (SELECT DISTINCT * FROM accounts_receivable) AS bill
            ON bill.tenant_id = due.tenant_id AND date_trunc('month', bill.month) = due.month
     WHERE first_day <= due.month AND due.month + INTERVAL 1 MONTH <= last_day + 1
+      AND due.month <= (SELECT max(month) FROM accounts_receivable)
     GROUP BY ALL
 )
 SELECT *, monthly_rent - billed_rent AS shortfall,

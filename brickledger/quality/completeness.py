@@ -9,7 +9,7 @@ from brickledger.analyses.measures import FACTS, reporting_month
 from brickledger.functions.expressions import named
 from brickledger.functions.labels import first_match
 from brickledger.operators.frames import union_all, zero_fill
-from brickledger.operators.joins import lookup
+from brickledger.operators.joins import latest_month, lookup
 from brickledger.policy import REPORTING_YEAR
 from brickledger.sources.parquet import Tables
 
@@ -38,49 +38,58 @@ def report_coverage(tables: Tables) -> DataFrame:
         )
         for name in FACTS
     )
-    reported = tables["monthly_financials"].selectExpr("month", "true AS is_reported").distinct()
-    clients = tables["base_properties"].selectExpr(
-        "property_id", "client_account_id IS NOT NULL AS has_client"
+    client = "client_account_id"
+    properties = tables["base_properties"].selectExpr("property_id", client, "true AS is_known")
+    financials = tables["monthly_financials"].select("property_id", "month").distinct()
+    months = financials.selectExpr("month", "true AS in_portfolio_report").distinct()
+    client_months = (
+        financials.join(properties, "property_id")
+        .selectExpr(client, "month", "true AS in_client_report")
+        .distinct()
     )
     outcomes = {
-        "in no report: no valid date": F.col("month").isNull(),
-        "in no report: month without financials": F.col("is_reported").isNull(),
-        "portfolio report only: unknown property": F.col("has_client").isNull(),
-        "portfolio report only: no client": ~F.col("has_client"),
+        "in no report: no valid date": F.isnull("month"),
+        "in no report: month without financials": F.isnull("in_portfolio_report"),
+        "portfolio report only: unknown property": F.isnull("is_known"),
+        "portfolio report only: no client": F.isnull(client),
+        "portfolio report only: client has no financials that month": F.isnull("in_client_report"),
     }
     return (
-        cells.join(clients, "property_id", "left")
-        .groupBy("table_name", "month", "has_client")
+        cells.join(properties, "property_id", "left")
+        .groupBy("table_name", "month", client, "is_known")
         .agg(*named(rows=F.sum("rows"), amount=F.sum("amount")))
-        .join(reported, "month", "left")
+        .join(client_months, [client, "month"], "left")
+        .join(months, "month", "left")
         .groupBy("table_name", first_match(outcomes, "in both reports").alias("outcome"))
         .agg(*named(row_count=F.sum("rows"), amount=F.sum("amount")))
     )
 
 
 def financial_reporting_gaps(tables: Tables, year: int = REPORTING_YEAR) -> DataFrame:
-    """Properties whose financials skip months of ``year``, and which months those are.
+    """Properties whose financials skip months of ``year``, up to the portfolio's latest month.
 
     A gap understates the property's totals, and a gap at the end drops it from the budget review.
     """
+    financials = tables["monthly_financials"]
     # Bit m stands for month m + 1, so a property's year is one number however many rows it has.
     reported = (
-        tables["monthly_financials"]
-        .where(F.year("month") == year)
+        financials.where(F.year("month") == year)
         .groupBy("property_id")
         .agg(F.expr("bit_or(shiftleft(1, month(month) - 1)) AS months"))
     )
-    missing = "filter(sequence(1, 12), m -> bit_get(months, m - 1) = 0)"
+    is_missing = f"make_date({year}, m, 1) <= latest AND bit_get(months, m - 1) = 0"
+    missing = f"filter(sequence(1, 12), m -> {is_missing})"
     labels = f"transform({missing}, m -> format_string('{year}-%02d', m))"
     return (
         zero_fill(tables["base_properties"].join(reported, "property_id", "left"), ["months"])
-        .where(F.bit_count("months") < 12)
+        .withColumn("latest", latest_month(financials))
         .selectExpr(
             "property_id",
             "asset_status",
             "bit_count(months) AS months_reported",
             f"array_join({labels}, ',') AS missing_months",
         )
+        .where("missing_months != ''")
     )
 
 

@@ -15,6 +15,10 @@ SELECT table_name,
                 THEN 'in no report: month without financials'
             WHEN base_properties.property_id IS NULL THEN 'portfolio report only: unknown property'
             WHEN client_account_id IS NULL THEN 'portfolio report only: no client'
+            WHEN NOT EXISTS (FROM monthly_financials JOIN base_properties AS own USING (property_id)
+                             WHERE month = facts.month
+                               AND own.client_account_id = base_properties.client_account_id)
+                THEN 'portfolio report only: client has no financials that month'
             ELSE 'in both reports' END AS outcome,
        count(*) AS row_count, sum(amount) AS amount
 FROM facts LEFT JOIN base_properties USING (property_id)

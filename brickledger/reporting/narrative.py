@@ -134,7 +134,7 @@ STANDING_QUESTIONS = {
 }
 
 DOCUMENT = """\
-# Portfolio summary for {month}
+# Portfolio summary{owner} for {month}
 
 > Fixed rules wrote this draft from the monthly report; no model or outside service was used.
 
@@ -270,7 +270,8 @@ def monthly_summaries(
 ) -> DataFrame:
     """The Markdown draft of every dated month, with its focus, risk and number of bullets.
 
-    ``scope`` names the columns that tell several reports apart, such as the client.
+    ``scope`` names the columns that tell several reports apart, such as the client. Their values
+    go into the title.
     """
     months = with_changes(report, scope)
     if latest_only:
@@ -280,6 +281,7 @@ def monthly_summaries(
     lists = {section: F.col(f"{section}.note") for section in NOTES}
     lists["questions"] = F.map_values(_questions())
     parts = {
+        "owner": F.concat(F.lit(" of "), F.concat_ws(", ", *scope)) if scope else F.lit(""),
         "month": headline["Reporting Month"],
         "noi": headline["Portfolio NOI"],
         "ebitda": headline["Portfolio EBITDA"],

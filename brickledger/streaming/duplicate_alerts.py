@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 
 from brickledger.analyses.duplicates import REBILLING_DAYS, SAME_CHARGE, dated_charges
 from brickledger.functions.expressions import named
+from brickledger.operators.joins import with_group_values
+from brickledger.session import parallelism
 from brickledger.sources import storage
 from brickledger.sources.schemas import BOOLEAN, DATE, INT, MONEY, TEXT, schema
 from brickledger.sources.stored_tables import BATCH, AppendTable, Ledger
 from brickledger.streaming.job import StreamJob
 
+# A task compares about this many equal charges with as many others at a time.
+BLOCK_CHARGES = 250
+
 CHARGES = schema(
     invoice_id=TEXT,
     invoice_number=TEXT,
@@ -39,7 +44,31 @@ def _span(day: Column) -> Column:
     return F.floor(F.unix_date(day) / (2 * REBILLING_DAYS + 1))
 
 
-def _new_alerts(new: DataFrame, on_file: DataFrame) -> DataFrame:
+def _join_in_blocks(probes: DataFrame, filed: DataFrame, keys: list[str]) -> DataFrame:
+    """Join on ``keys``, cutting both sides of a large group into blocks that meet pair by pair."""
+    sides = probes.select(*keys, F.lit(True).alias("is_new")).union(
+        filed.select(*keys, F.lit(False))
+    )
+    blocks = {
+        side: F.greatest(F.ceil(F.count_if(F.col("is_new") == is_new) / BLOCK_CHARGES), F.lit(1))
+        for side, is_new in (("new_blocks", True), ("old_blocks", False))
+    }
+    counted = sides.groupBy(*keys).agg(*named(**blocks))
+    large = storage.materialize(counted.where("new_blocks > 1 OR old_blocks > 1"))
+    tile = [*keys, "new_block", "old_block"]
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_block = f"pmod(xxhash64({own}.invoice_id), nvl({own}_blocks, 1)) AS {own}_block"
+        every_other = f"explode(sequence(0, nvl({other}_blocks, 1) - 1)) AS {other}_block"
+        copies = with_group_values(rows, large, keys, "left")
+        # Tiles are few bytes but many pairs, so adaptive execution must not merge their partitions.
+        tasks = parallelism(rows.sparkSession)
+        return copies.selectExpr(*keys, own, own_block, every_other).repartition(tasks, *tile)
+
+    return tiled(probes, "new", "old").join(tiled(filed, "old", "new"), tile)
+
+
+def new_alerts(new: DataFrame, on_file: DataFrame) -> DataFrame:
     """Match new charges with those on file, the new ones included.
 
     The date's span is part of the join key, so a fee that recurs all year is compared only with
@@ -52,7 +81,7 @@ def _new_alerts(new: DataFrame, on_file: DataFrame) -> DataFrame:
     first, second = F.least("new", "old"), F.greatest("new", "old")
     same_number = F.col("new.invoice_number") == F.col("old.invoice_number")
     return (
-        probes.join(filed, [*SAME_CHARGE, "span"])
+        _join_in_blocks(probes, filed, [*SAME_CHARGE, "span"])
         .where(f"(old.{BATCH}, old.invoice_id) < (new.{BATCH}, new.invoice_id)")
         .select(
             *SAME_CHARGE,
@@ -85,7 +114,8 @@ class DuplicateInvoiceAlerts(StreamJob):
         self.charges.add(dated_charges(rows), batch)
         new = self.charges.table.read([batch])
         on_file = self.charges.in_months_of(new.select(F.explode(_reach())))
-        self.alerts.append(_new_alerts(new, on_file), batch)
+        with storage.job_scope(self.spark):
+            self.alerts.append(new_alerts(new, on_file), batch)
 
     def current(self) -> DataFrame:
         return self.alerts.read().drop(BATCH)

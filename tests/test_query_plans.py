@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from brickledger.analyses import budget, compliance, invoices, maintenance, queries, receivables
 from brickledger.analyses.results import ANALYSES
+from brickledger.quality.profile import count_repeats
 from brickledger.reporting import queries as reports
 from brickledger.sources.parquet import ParquetFolder
 from brickledger.sources.storage import materialize
-from tests.support import assert_same_rows, spark_settings
+from brickledger.streaming.duplicate_alerts import new_alerts
+from tests.support import assert_same_rows, largest_partition_share, spark_settings
 
 # A cluster in miniature: nothing is small enough to broadcast, and a few kilobytes are a lot.
 AS_IF_LARGE = {
@@ -22,6 +24,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": 100,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 100,
 }
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 @pytest.fixture
@@ -79,3 +82,54 @@ def test_a_join_on_a_hot_key_is_split(spark, data_root, plan_of, analysis, table
         rows = result.collect()
         assert re.search(rf"Join\(skew=true\) \[(coalesce\()?{key}#", plan_of(result, "simple"))
     assert_same_rows(rows, analysis(tables).collect())
+
+
+@pytest.mark.parametrize(
+    "analysis, table, copied",
+    [
+        (invoices.invoice_exception_queue, "vendor_invoices", "approval_status = 'Pending'"),
+        (
+            maintenance.overdue_work_order_detail,
+            "work_orders",
+            "status = 'Open' AND overdue_flag = 'True' AND tenant_id IS NULL",
+        ),
+    ],
+)
+def test_copies_of_one_row_are_looked_up_by_many_tasks(spark, sample_dir, analysis, table, copied):
+    tables = dict(ParquetFolder(spark, sample_dir))
+    one = materialize(tables[table].where(copied).limit(1))
+    (expected,) = analysis(tables | {table: one}).collect()
+    copies = one.withColumn("copy", F.expr("explode(sequence(1, 40000))")).drop("copy")
+    with spark_settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": False}):
+        result = analysis(tables | {table: copies.repartition(32)})
+        assert largest_partition_share(result) < 0.4
+        assert result.groupBy(result.columns).count().collect() == [(*expected, 40_000)]
+
+
+def test_the_alerts_of_one_charge_are_raised_by_many_tasks(spark):
+    charges = spark.range(2000).selectExpr(
+        *["string(id) AS invoice_id", "'n' AS invoice_number", "DATE '2025-03-05' AS day"],
+        *["'v' AS vendor_id", "'p' AS property_id", "9.5 AS invoice_amount", "0 AS batch"],
+    )
+    with spark_settings(spark, NO_BROADCASTS):
+        alerts = new_alerts(materialize(charges), materialize(charges))
+        assert alerts.count() == 2000 * 1999 // 2
+        assert largest_partition_share(alerts) < 0.3
+
+
+def test_no_cells_are_shuffled_to_count_repeats(spark, small_dir, plan_of):
+    reviews = {"compliance_reviews": ParquetFolder(spark, small_dir)["compliance_reviews"]}
+    with spark_settings(spark, NO_BROADCASTS):
+        plan = plan_of(count_repeats(reviews))
+    first = re.search(r"Exchange\nInput \[\d+\]: \[(.*)\]", plan)[1]
+    assert re.findall(r"(\w+)#", first) == ["table_name", "key", "digest_1", "digest_2", "count"]
+    assert "Join" not in plan
+
+
+def test_bills_are_sketched_before_they_are_joined(spark, small_dir, plan_of):
+    plan = plan_of(queries.approx_tenants_owing(spark, small_dir), "simple")
+    assert plan.index("Join") < plan.index("partial_hll_sketch_agg")
+
+
+def test_the_budget_report_itself_scans_the_financials_once(spark, small_dir, plan_of):
+    assert plan_of(queries.budget_variance(spark, small_dir)).count("monthly_financials.") == 1
