@@ -92,16 +92,11 @@ class OutcomeModel:
 
 
 def _regress(examples: DataFrame, features: Sequence[Column]) -> tuple[float, list[float]]:
-    """The intercept and weights.
-
-    Examples that agree to one decimal place are merged into a weighted row. Every example still
-    counts, but the optimizer's many passes run over a grid that does not grow with the data.
-    """
-    cell = F.array(*[F.rint(feature * 10) / 10 for feature in features])
-    grid = examples.groupBy("label", cell.alias("cell")).count()
-    with storage.scratch_folder(examples.sparkSession, "grid") as scratch:
-        cells = storage.materialize(grid, scratch).withColumn("features", array_to_vector("cell"))
-        fitted = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5).fit(cells)
+    """The intercept and weights, fitted on the exact features of every example."""
+    rows = examples.select("label", F.array(*features).alias("values"))
+    with storage.scratch_tables(examples.sparkSession, "examples") as keep:
+        vectors = keep(rows).withColumn("features", array_to_vector("values"))
+        fitted = LogisticRegression(regParam=1e-4).fit(vectors)
     # The last digits depend on the order of the rows, and would make scores vary between runs.
     return round(fitted.intercept, 5), fitted.coefficients.toArray().round(5).tolist()
 

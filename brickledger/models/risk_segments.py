@@ -1,9 +1,9 @@
 """Groups of properties with like patterns of trouble, so that they can be reviewed together."""
 
+import json
+
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from brickledger.analyses.compliance import is_unresolved
@@ -30,6 +30,9 @@ CALM = "No marked risk"
 MARKED = 0.5
 # Imagined average rows per property, so that one bad invoice does not brand a small building.
 PRIOR_ROWS = 3
+# The search for centres ends when none moves by this many standard deviations.
+TOLERANCE = 0.001
+MAX_STEPS = 100
 
 
 def _signal_values(tables: Tables) -> dict[str, tuple[DataFrame, Column]]:
@@ -80,17 +83,45 @@ def _standardized(signals: DataFrame) -> DataFrame:
     return signals.withColumn("point", F.array(*[F.round(score, 6) for score in scores]))
 
 
-def _centres(points: DataFrame, segments: int, seed: int) -> list[np.ndarray]:
-    """The k-means centres, the most troubled first."""
-    if points.isEmpty():
-        return [np.zeros(len(SIGNALS))]
-    # The first centres are drawn per partition, so the rows get the same layout each time.
-    tasks = points.sparkSession.sparkContext.defaultParallelism
-    laid_out = points.repartition(tasks, "property_id").sortWithinPartitions("property_id")
-    features = laid_out.select(array_to_vector("point").alias("features"))
-    # Only the row solver copes with fewer distinct points than segments.
-    fitted = KMeans(k=segments, seed=seed, tol=0.02, solver="row").fit(features)
-    return sorted(fitted.clusterCenters(), key=lambda centre: -centre.sum())
+def _means(points: DataFrame, group: Column) -> list[Row]:
+    """Each ``group`` with its ``size`` and ``centre``. Decimal sums are the same in any order."""
+    sums = [F.sum(F.col("point")[i].cast("decimal(8,6)")) for i in range(len(SIGNALS))]
+    centre = F.array(*[total.cast("double") / F.count("*") for total in sums])
+    groups = points.groupBy(group.alias("group")).agg(*named(size=F.count("*"), centre=centre))
+    return sorted(groups.collect())
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """A point's ``distance`` from the closest centre, and that centre's ``place``."""
+
+    def measured(centre: Column, place: Column) -> Column:
+        squares = sum((F.col("point")[i] - centre[i]) ** 2 for i in range(len(SIGNALS)))
+        return F.struct(*named(distance=F.round(F.sqrt(squares), 6), place=place))
+
+    listed = F.from_json(F.lit(json.dumps(centres.tolist())), "array<array<double>>")
+    return F.array_min(F.transform(listed, measured))
+
+
+def _centres(points: DataFrame, segments: int) -> np.ndarray:
+    """The k-means centres, the most troubled first.
+
+    Nothing is drawn at random. Properties start out grouped by the two signals, one or none in
+    which they stand out most, and the largest of the simplest such groups give the first centres.
+    """
+    signals = F.transform("point", lambda score, i: F.struct(*named(score=score, signal=i)))
+    marked = F.filter(F.sort_array(signals, asc=False), lambda one: one.score >= 2 * MARKED)
+    groups = _means(points, F.slice(marked.signal, 1, 2))
+    if not groups:
+        return np.zeros((1, len(SIGNALS)))
+    groups.sort(key=lambda row: (len(row.group), -row.size))
+    centres = np.array([row.centre for row in groups[:segments]])
+    for _ in range(MAX_STEPS):
+        moved = np.array([row.centre for row in _means(points, _nearest(centres).place)])
+        settled = moved.shape == centres.shape and np.abs(moved - centres).max() < TOLERANCE
+        centres = moved
+        if settled:
+            break
+    return centres[np.argsort(-centres.sum(axis=1), kind="stable")]
 
 
 def _label(centre: np.ndarray) -> str:
@@ -98,29 +129,17 @@ def _label(centre: np.ndarray) -> str:
     return " + ".join(label for score, label in ranked if score >= MARKED) or CALM
 
 
-def property_risk_segments(tables: Tables, segments: int = 6, seed: int = 1) -> DataFrame:
+def property_risk_segments(tables: Tables, segments: int = 6) -> DataFrame:
     """Per property: its segment, what marks that segment, its signals and how typical it is.
 
     Segment 1 is the most troubled. ``distance_to_centre`` is in standard deviations.
     """
     points = _standardized(property_signals(tables))
-
-    def candidate(number: int, centre: np.ndarray) -> Column:
-        squares = " + ".join(f"pow(point[{i}] - ({float(x)}D), 2)" for i, x in enumerate(centre))
-        return F.struct(
-            *named(
-                distance_to_centre=F.round(F.sqrt(F.expr(squares)), 6),
-                segment_no=F.lit(number),
-                segment_label=F.lit(_label(centre)),
-            )
-        )
-
-    centres = _centres(points, segments, seed)
-    nearest = F.array_min(F.array(*[candidate(n, centre) for n, centre in enumerate(centres, 1)]))
-    return points.withColumn("nearest", nearest).select(
+    centres = _centres(points, segments)
+    place = F.col("nearest.place")
+    return points.withColumn("nearest", _nearest(centres)).select(
         "property_id",
-        "nearest.segment_no",
-        "nearest.segment_label",
+        *named(segment_no=place + 1, segment_label=F.lit(list(map(_label, centres)))[place]),
         *SIGNALS,
-        "nearest.distance_to_centre",
+        F.col("nearest.distance").alias("distance_to_centre"),
     )

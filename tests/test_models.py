@@ -12,7 +12,14 @@ from brickledger.catalog import named_queries
 from brickledger.models import forecast, gl_codes, late_payment, risk_segments, tenant_arrears
 from brickledger.models.outcome_model import OutcomeModel
 from brickledger.sources.parquet import ParquetFolder
-from tests.support import assert_matches_sql, portfolio, read_csv_rows, read_rows, values
+from tests.support import (
+    assert_matches_sql,
+    portfolio,
+    read_csv_rows,
+    read_rows,
+    spark_settings,
+    values,
+)
 
 HELD_OUT_INVOICES = "invoice_date >= '2025-10-01'"
 LAST_MONTH = "month = DATE '2025-12-01'"
@@ -161,3 +168,14 @@ def test_every_property_gets_the_same_segment_in_any_row_order(spark, data_dir):
 def test_a_lone_property_is_a_segment_of_its_own(spark):
     segments = risk_segments.property_risk_segments(portfolio(spark, base_properties=[{}]))
     assert values(segments, "segment_no", "segment_label") == [(1, risk_segments.CALM)]
+
+
+def test_segments_are_the_same_at_any_parallelism(spark, tables, monkeypatch):
+    def segments(tasks: int) -> list:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", tasks)
+        layout = {"spark.sql.shuffle.partitions": tasks, "spark.sql.files.minPartitionNum": tasks}
+        with spark_settings(spark, layout | {"spark.sql.adaptive.enabled": False}):
+            dealt = {name: table.repartition(tasks) for name, table in tables.items()}
+            return sorted(risk_segments.property_risk_segments(dealt).collect())
+
+    assert segments(1) == segments(7)
