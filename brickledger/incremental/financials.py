@@ -50,7 +50,7 @@ class FinancialsStore(IncrementalStore):
         self.set_aside.add(load.where(~is_placed), self.set_aside.table.next_batch())
         super().apply(load.where(is_placed))
 
-    def changes(self, new_records: DataFrame) -> DataFrame:
+    def changes(self, new_records: DataFrame, batch: int) -> DataFrame:
         versions = with_group_values(
             self.ledger.in_months_of(new_records.select("month")),
             new_records.select(*KEY).distinct(),

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickledger.analyses.measures import receivable_measures
+from brickledger.analyses.measures import owing_bills, receivable_measures
 from brickledger.functions.expressions import named
 from brickledger.incremental.store import IncrementalStore
+from brickledger.operators.frames import union_all, zero_fill
 from brickledger.sources import storage
-from brickledger.sources.schemas import DATE, LONG, MONEY_TOTAL, SOURCE_SCHEMAS, schema
+from brickledger.sources.schemas import DATE, LONG, MONEY_TOTAL, SOURCE_SCHEMAS, TEXT, schema
 from brickledger.sources.stored_tables import KeyedTable, Ledger
 
 MONTHLY_TOTALS = schema(
@@ -20,10 +21,15 @@ MONTHLY_TOTALS = schema(
     high_ar_count=LONG,
     tenants_with_ar_balance=LONG,
 )
+OWING_TENANTS = schema(tenant_month=TEXT, month=DATE)
 
 
 class ReceivablesStore(IncrementalStore):
-    """Each bill once, and totals per month. A load reads and rewrites only its own months."""
+    """Each bill once, and totals per month, to which a load adds the sums of its new bills.
+
+    Distinct tenants do not add up across loads, so those already counted in a month are listed in
+    ``owing``. Of what is on file, a load reads only the keys, and only in its own months.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         bills = SOURCE_SCHEMAS["accounts_receivable"]
@@ -31,16 +37,22 @@ class ReceivablesStore(IncrementalStore):
             Ledger(spark, storage.join(folder, "ledger"), bills, "ar_id", "month"),
             KeyedTable(spark, storage.join(folder, "monthly_totals"), MONTHLY_TOTALS, ["month"]),
         )
+        owing_path = storage.join(folder, "owing_tenants")
+        self.owing = Ledger(spark, owing_path, OWING_TENANTS, "tenant_month", "month")
 
-    def changes(self, new_records: DataFrame) -> DataFrame:
-        # Distinct tenants do not add up across loads, so a touched month is counted afresh.
-        owing_tenant = F.when(F.col("outstanding_balance") > 0, F.col("tenant_id"))
-        counts = named(
-            bill_count=F.count("*"), tenants_with_ar_balance=F.count_distinct(owing_tenant)
-        )
-        return (
-            self.ledger.in_months_of(new_records.select("month"))
-            .groupBy("month")
-            .agg(*counts, *receivable_measures())
-            .withColumnRenamed("ar_outstanding_balance", "outstanding_balance")
+    def changes(self, new_records: DataFrame, batch: int) -> DataFrame:
+        tenant_month = F.format_string("%s %s", F.col("month").cast("string"), "tenant_id")
+        owing = owing_bills(new_records).dropna(subset="tenant_id")
+        self.owing.add(owing.select(tenant_month.alias("tenant_month"), "month"), batch)
+        newly_owing = self.owing.table.read([batch]).groupBy("month").count()
+        added = new_records.groupBy("month").agg(
+            F.count("*").alias("bill_count"), *receivable_measures()
         )
+        parts = [
+            self.derived.read(only=added.select("month")),
+            added.withColumnRenamed("ar_outstanding_balance", "outstanding_balance"),
+            newly_owing.withColumnRenamed("count", "tenants_with_ar_balance"),
+        ]
+        sums = {name: F.sum(name) for name in MONTHLY_TOTALS.names[1:]}
+        totals = union_all(parts).groupBy("month").agg(*named(**sums))
+        return zero_fill(totals, ["tenants_with_ar_balance"])

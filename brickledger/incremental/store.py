@@ -19,13 +19,13 @@ class IncrementalStore(ABC):
         self.derived = derived
 
     @abstractmethod
-    def changes(self, new_records: DataFrame) -> DataFrame:
-        """The derived rows that records just added to the ledger insert or replace."""
+    def changes(self, new_records: DataFrame, batch: int) -> DataFrame:
+        """The derived rows that the records of one batch of the ledger insert or replace."""
 
     def apply(self, load: DataFrame) -> None:
         self.ledger.add(load, self.ledger.table.next_batch())
         for batch in range(self.derived.table.next_batch(), self.ledger.table.next_batch()):
-            self.derived.upsert(self.changes(self.ledger.table.read([batch])), batch)
+            self.derived.upsert(self.changes(self.ledger.table.read([batch]), batch), batch)
 
     def current(self) -> DataFrame:
         return self.derived.read()

@@ -11,7 +11,7 @@ from brickledger.functions.parsing import whole_number
 from brickledger.quality.checks import FAIL, WARN, Check, check, results_of
 from brickledger.quality.expectations import DEFAULT_EXPECTATIONS, Expectations
 from brickledger.quality.structure import DOCUMENTED_NULLS, applicable, row_count_check
-from brickledger.sources.comparables import COLUMNS, Delivery
+from brickledger.sources.comparables import ACCEPTED, COLUMNS, Delivery
 
 AREA = "comparable_rentals"
 # The assessor is known to leave these out at times.
@@ -32,31 +32,28 @@ def check_comparable_files(
 ) -> DataFrame:
     """Headers and field counts of the files; repeats, gaps and years in the lines that load."""
     delivery = Delivery.of_whole_files(lines)
-    is_header = F.col("line_no") == 1
-    form = results_of(
-        delivery.faults().agg(*named(files=F.count_if(is_header), lines=F.count_if(~is_header))),
-        AREA,
-        _counted("column order and names", "files", "files have a missing or wrong header"),
-        _counted("malformed lines", "lines", "lines have bad quoting or a wrong number of fields"),
-    )
-
     year = F.col("report_year")
     bad_year = year.isNotNull() & ~whole_number(year).between(1000, 9999).eqNullSafe(True)
-    distinct_lines = delivery.accepted_text().groupBy(*COLUMNS).agg(F.count("*").alias("copies"))
+    counts = named(copies=F.count_if(F.col("outcome") == ACCEPTED), bad=F.count_if("is_malformed"))
+    distinct_lines = delivery.judged_lines().groupBy(*COLUMNS).agg(*counts)
+    bad_files = delivery.bad_files.agg(F.count("*")).scalar()
     measures = named(
+        lines=sum_or_zero("bad"),
         rows=sum_or_zero("copies"),
         repeats=sum_or_zero(F.col("copies") - 1),
         forbidden=_null_cells(column for column in COLUMNS if column not in NULLABLE),
         allowed=_null_cells(NULLABLE),
         years=sum_or_zero(F.when(bad_year, F.col("copies"))),
     )
-    content = results_of(
-        distinct_lines.agg(*measures),
+    checks = results_of(
+        distinct_lines.agg(*measures).withColumn("files", bad_files),
         AREA,
+        _counted("column order and names", "files", "files have a missing or wrong header"),
+        _counted("malformed lines", "lines", "lines have bad quoting or a wrong number of fields"),
         row_count_check(F.col("rows"), F.lit(expectations.row_counts.get(AREA)).cast("long")),
         _counted("duplicate full rows", "repeats", "lines are copies of another line", WARN),
         _counted("unexpected null values", "forbidden", "required cells are empty"),
         _counted(DOCUMENTED_NULLS, "allowed", "optional cells are empty", WARN),
         _counted("date parse: Report Year", "years", "report years are not four-digit years"),
     )
-    return form.union(applicable(content))
+    return applicable(checks)

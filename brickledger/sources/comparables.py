@@ -5,9 +5,8 @@ The files come from outside the firm and are often damaged, so they are handled
 """
 
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickledger.errors import InputError
@@ -19,7 +18,6 @@ from brickledger.functions.parsing import (
     whole_number,
     without_carriage_return,
 )
-from brickledger.session import concurrently
 from brickledger.sources import storage
 
 # The header of a file, in order: each name with the column it fills and that column's type.
@@ -39,6 +37,8 @@ FIELDS = {
 }
 COLUMNS = tuple(column for column, _ in FIELDS.values())
 
+TABLE = "comparable_rentals"
+ACCEPTED, REJECTED = "accepted", "rejected"
 MISSING_HEADER = "missing header"
 WRONG_HEADER = "wrong header"
 
@@ -98,15 +98,33 @@ class Delivery:
 
     def accepted_rows(self) -> DataFrame:
         """:meth:`accepted_text` with its numbers typed. Text that is no plain number gives null."""
-        numbers = {c: _PARSERS[kind](F.col(c)) for c, kind in FIELDS.values() if kind in _PARSERS}
-        return self.accepted_text().withColumns(numbers)
+        return _typed(self.accepted_text())
 
     def rejected_lines(self) -> DataFrame:
         """Each line that fails, as it came, with the ``reason``. A bad header fails its file."""
-        misnumbered = F.when(F.col("line_no") < 1, "bad line number")
-        reason = F.coalesce(misnumbered, "header_fault", "line_fault").alias("reason")
+        reason = _reason().alias("reason")
         return self._checked_lines().select("file_name", "line_no", "line_text", reason).dropna()
 
+    def judged_lines(self) -> DataFrame:
+        """:meth:`accepted_text` and :meth:`rejected_lines` from one pass, with their ``outcome``.
+
+        ``is_malformed`` marks the data lines among the :meth:`faults`.
+        """
+        accepted = F.col("reason").isNull()
+        cells = {c: F.expr(f"nullif(get(fields, {i}), '')") for i, c in enumerate(COLUMNS)}
+        judged = named(
+            **{column: F.when(accepted, cell) for column, cell in cells.items()},
+            line_text=F.when(~accepted, F.col("line_text")),
+            is_malformed=_is_malformed(),
+            outcome=F.when(accepted, ACCEPTED).otherwise(REJECTED),
+        )
+        return (
+            self._checked_lines()
+            .withColumn("reason", _reason())
+            .where(~accepted | (F.col("line_no") > 1))
+            .select("file_name", "line_no", "reason", *judged)
+        )
+
     def faults(self) -> DataFrame:
         """What the sender has to repair: one row per bad header and per malformed line.
 
@@ -120,10 +138,9 @@ class Delivery:
             "coalesce(header_count, 0) AS field_count",
             f"{len(FIELDS)} AS expected_count",
         )
-        has_header = ~F.col("header_fault").eqNullSafe(MISSING_HEADER)
         data_lines = (
             self._checked_lines()
-            .where((F.col("line_no") > 1) & has_header & F.col("line_fault").isNotNull())
+            .where(_is_malformed())
             .select("file_name", "line_no", "line_fault", "field_count", "expected_count")
         )
         return headers.union(data_lines)
@@ -140,6 +157,21 @@ class Delivery:
         )
 
 
+def _reason() -> Column:
+    misnumbered = F.when(F.col("line_no") < 1, "bad line number")
+    return F.coalesce(misnumbered, "header_fault", "line_fault")
+
+
+def _is_malformed() -> Column:
+    has_header = ~F.col("header_fault").eqNullSafe(MISSING_HEADER)
+    return (F.col("line_no") > 1) & has_header & F.col("line_fault").isNotNull()
+
+
+def _typed(rows: DataFrame) -> DataFrame:
+    numbers = {c: _PARSERS[kind](F.col(c)) for c, kind in FIELDS.values() if kind in _PARSERS}
+    return rows.withColumns(numbers)
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
     bodies = lines.withColumn("body", without_carriage_return(F.col("line_text")))
     # A generator keeps later filters from repeating the split for each field that they test.
@@ -147,20 +179,16 @@ def _with_fields(lines: DataFrame) -> DataFrame:
 
 
 def load_comparables(lines: DataFrame, output_dir: str, strict: bool = False) -> DataFrame:
-    """Save the typed table and the rejected lines, replacing older ones; return the typed table.
+    """Parse the lines once and save them by outcome, replacing older ones; return the typed table.
 
-    With ``strict``, any fault fails the load before anything is replaced.
+    ``comparable_rentals/outcome=accepted`` is the typed table, and ``outcome=rejected`` has the
+    other lines with their ``reason``. With ``strict``, any fault fails the load before anything
+    is replaced.
     """
-    delivery = Delivery.of_whole_files(lines)
-    if strict and (fault := delivery.faults().orderBy("file_name", "line_no").first()):
-        raise InputError(f"{fault.file_name}, line {fault.line_no}: {fault.reason}")
-
-    outputs = {
-        "comparable_rentals": delivery.accepted_rows(),
-        "rejected_lines": delivery.rejected_lines(),
-    }
-    writes = {
-        name: partial(storage.save_parquet, rows, storage.join(output_dir, name))
-        for name, rows in outputs.items()
-    }
-    return concurrently(lines.sparkSession, writes)["comparable_rentals"]
+    with storage.job_scope(lines.sparkSession):
+        delivery = Delivery.of_whole_files(lines)
+        if strict and (fault := delivery.faults().orderBy("file_name", "line_no").first()):
+            raise InputError(f"{fault.file_name}, line {fault.line_no}: {fault.reason}")
+        judged = _typed(delivery.judged_lines().drop("is_malformed"))
+        saved = storage.save_parquet(judged, storage.join(output_dir, TABLE), ["outcome"])
+    return saved.where(F.col("outcome") == ACCEPTED).select("file_name", "line_no", *COLUMNS)

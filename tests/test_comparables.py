@@ -48,8 +48,9 @@ def test_a_load_replaces_the_last_and_sets_rejected_lines_aside(spark, tmp_path)
     comparables.load_comparables(lines_of(spark, old=[HEADER, GOOD, "x"]), str(tmp_path))
     lines = lines_of(spark, new=[HEADER, "1,2", GOOD], lower=[HEADER.lower(), GOOD])
     assert values(comparables.load_comparables(lines, str(tmp_path)), "line_no") == [3]
+    rejected = spark.read.parquet(str(tmp_path / "comparable_rentals/outcome=rejected"))
     assert_same_rows(
-        spark.read.parquet(str(tmp_path / "rejected_lines")).collect(),
+        values(rejected, "file_name", "line_no", "line_text", "reason"),
         [
             ("new", 2, "1,2", "too few fields"),
             ("lower", 1, HEADER.lower(), "wrong header"),

@@ -91,3 +91,17 @@ def test_restated_financials(spark, messy_dir, tmp_path):
     apply_in_loads(store, spark, "monthly_financials", rows)
     assert_same_rows(store.current().collect(), expected)
     assert sorted(values(store.set_aside.table.read(), "financial_id")) == sorted(set_aside)
+
+
+def test_a_small_load_of_all_months_does_not_aggregate_the_ledger_again(spark, tmp_path):
+    def year(prefix: str, rent: int):
+        return bills(spark, *[(f"{prefix}{m}", f"2025-{m:02d}-01", rent) for m in range(1, 13)])
+
+    store = ReceivablesStore(spark, str(tmp_path))
+    store.apply(year("first", 10))
+    store.ledger.add(year("late", 1), 1)
+    changes = store.changes(store.ledger.table.read([1]), 1)
+    assert not [path for path in changes.inputFiles() if "ledger/batch=0" in path]
+    for _ in range(2):
+        store.apply(year("late", 1))
+        assert values(store.current(), "bill_count", "billed_rent") == [(2, 11)] * 12
