@@ -104,6 +104,12 @@ FACTS: Mapping[str, Fact] = {
 }
 
 
+def reporting_day(table: str) -> Column:
+    """The date of a row of a fact table; null if it is not valid."""
+    day = FACTS[table].day
+    return valid_day(day) if day else F.col("month")
+
+
 def reporting_month(table: str) -> Column:
     """The ``month`` that a row of a fact table belongs to; null if its date is not valid."""
     day = FACTS[table].day

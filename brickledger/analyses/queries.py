@@ -1,4 +1,4 @@
-"""The analyses over a folder of Parquet tables, with default settings and amounts as doubles."""
+"""The analyses over a folder of Parquet tables, with amounts as doubles."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +18,7 @@ from brickledger.analyses import (
 )
 from brickledger.analyses.results import ordered_result
 from brickledger.operators.frames import as_doubles
+from brickledger.settings import DEFAULT_SETTINGS, Settings
 from brickledger.sources.parquet import ParquetFolder
 
 
@@ -26,19 +27,28 @@ def budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(ordered_result("budget_variance", ParquetFolder(spark, data_dir)))
 
 
-def ar_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+def ar_aging(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Per property and tenant: latest and cumulative unpaid rent, and the collection risk."""
-    return as_doubles(ordered_result("ar_aging", ParquetFolder(spark, data_dir)))
+    tables = ParquetFolder(spark, data_dir)
+    return as_doubles(ordered_result("ar_aging", tables, settings.thresholds))
 
 
-def invoice_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_exceptions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Per vendor: invoice exceptions by kind, their rate, and the workload they cause."""
-    return as_doubles(ordered_result("invoice_exceptions", ParquetFolder(spark, data_dir)))
+    tables = ParquetFolder(spark, data_dir)
+    return as_doubles(ordered_result("invoice_exceptions", tables, settings.thresholds))
 
 
-def work_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def work_order_backlog(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Per property: the maintenance backlog, overdue work and a backlog status."""
-    return as_doubles(ordered_result("work_order_backlog", ParquetFolder(spark, data_dir)))
+    tables = ParquetFolder(spark, data_dir)
+    return as_doubles(ordered_result("work_order_backlog", tables, settings.thresholds))
 
 
 def open_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,14 +56,20 @@ def open_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(ordered_result("open_findings", ParquetFolder(spark, data_dir)))
 
 
-def monthly_management_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_management_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Per month: portfolio KPIs from all six fact tables, and the management focus."""
-    return as_doubles(ordered_result("monthly_management_report", ParquetFolder(spark, data_dir)))
+    tables = ParquetFolder(spark, data_dir)
+    return as_doubles(ordered_result("monthly_management_report", tables, settings.thresholds))
 
 
-def client_monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_monthly_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The monthly management report of each client."""
-    return as_doubles(monthly.client_monthly_report(ParquetFolder(spark, data_dir)))
+    tables = ParquetFolder(spark, data_dir)
+    return as_doubles(monthly.client_monthly_report(tables, settings.thresholds))
 
 
 def property_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +132,12 @@ def overdue_work_order_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(maintenance.overdue_work_order_detail(ParquetFolder(spark, data_dir)))
 
 
-def month_end_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_end_backlog(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Each property's maintenance backlog as it stood at every month end."""
-    return as_doubles(maintenance.month_end_backlog(ParquetFolder(spark, data_dir)))
+    tables = ParquetFolder(spark, data_dir)
+    return as_doubles(maintenance.month_end_backlog(tables, settings.reporting_year))
 
 
 def findings_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,9 +145,12 @@ def findings_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(compliance.findings_by_severity(ParquetFolder(spark, data_dir)))
 
 
-def lease_expiry_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def lease_expiry_exposure(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Rent expiring in the coming year, against new leasing and collection risk."""
-    return as_doubles(leasing.lease_expiry_exposure(ParquetFolder(spark, data_dir)))
+    tables, year = ParquetFolder(spark, data_dir), settings.reporting_year + 1
+    return as_doubles(leasing.lease_expiry_exposure(tables, year, settings.thresholds))
 
 
 def comparable_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,9 +178,12 @@ def sla_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(maintenance.sla_attainment(ParquetFolder(spark, data_dir)))
 
 
-def rent_billing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_billing_gaps(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Months under lease that were not billed, billed twice or billed at another rent."""
-    return as_doubles(leasing.rent_billing_gaps(ParquetFolder(spark, data_dir)))
+    tables = ParquetFolder(spark, data_dir)
+    return as_doubles(leasing.rent_billing_gaps(tables, settings.reporting_year))
 
 
 def leasing_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:

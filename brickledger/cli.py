@@ -1,9 +1,10 @@
 """Run the monthly jobs, or any single query, from the command line."""
 
 import argparse
+import inspect
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,15 +20,20 @@ from brickledger.operators.frames import literal_rows
 from brickledger.plans.exports import export_dashboards, export_results
 from brickledger.plans.inputs import open_sources
 from brickledger.plans.outputs import copy_as_single_files
+from brickledger.plans.property_base import refresh_property_base
+from brickledger.plans.publishing import publish_clean_facts
 from brickledger.plans.refresh import monthly_refresh
 from brickledger.plans.review import write_review_pack
 from brickledger.plans.summary import write_summary
-from brickledger.plans.validation import validate
+from brickledger.plans.validation import validate_folder
+from brickledger.quality.checks import validation_summary
 from brickledger.session import build_session
 from brickledger.settings import DEFAULT_SETTINGS, Settings, read_settings
 from brickledger.sources import storage
 from brickledger.sources.comparables import load_comparables
 from brickledger.sources.csv_files import open_csv, write_csv
+from brickledger.sources.csv_folder import find_csv_sources, salvage_csv_sources
+from brickledger.sources.csv_staging import StagedCsv
 from brickledger.sources.parquet import ParquetFolder
 from brickledger.sources.text_lines import read_numbered_lines
 from brickledger.streaming.comparable_ingest import ComparableIngest
@@ -37,6 +43,7 @@ from brickledger.streaming.job import follow_table
 from brickledger.streaming.tenant_arrears import TenantArrears
 from brickledger.streaming.work_order_status import WorkOrderStatus
 
+SHOWN_ROWS = 50
 STORES = {"accounts_receivable": ReceivablesStore, "monthly_financials": FinancialsStore}
 STREAMS = {
     "comparable_ingest": ComparableIngest,
@@ -70,6 +77,12 @@ ARGUMENTS = {
 }
 
 
+def _call(job: Callable[..., DataFrame], *arguments, **options) -> DataFrame:
+    """Run a job with those of the options that it has a use for."""
+    taken = inspect.signature(job).parameters
+    return job(*arguments, **{name: value for name, value in options.items() if name in taken})
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Do the whole monthly run."""
     return monthly_refresh(spark, args.sources, args.output, settings=settings)
@@ -77,11 +90,30 @@ def _refresh(spark: SparkSession, args: argparse.Namespace, settings: Settings)
 
 def _validate(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Check and reconcile the sources."""
+    checks = validate_folder(spark, args.sources, args.output, settings=settings)
+    return validation_summary(checks).orderBy("area")
+
+
+def _salvage(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Load damaged CSV exports into Parquet, and save the file and row of every fault."""
+    paths = find_csv_sources(spark, args.sources, settings.table_names)
+    faults = salvage_csv_sources(spark, paths, args.output, args.strict)
+    return faults.groupBy("table_name", "problem").count().orderBy("table_name", "problem")
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Publish the fact rows that pass every check, and quarantine the rest."""
+    storage.require_outside(spark, args.sources, args.output)
+    with open_sources(spark, args.sources, settings) as tables:
+        outcomes = publish_clean_facts(tables, args.output, settings.expectations)
+    return outcomes.where("row_count > 0").orderBy("table_name", "outcome")
+
+
+def _properties(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
+    """Bring the property base up to date from the assessor's files."""
     storage.require_outside(spark, args.sources, args.output)
     with open_sources(spark, args.sources, settings) as tables:
-        report = validate(tables, settings.expectations)
-    report.save(args.output)
-    return report.summary.orderBy("area")
+        return refresh_property_base(tables, args.output).groupBy("outcome").count()
 
 
 def _analyses(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
@@ -125,7 +157,7 @@ def _comparables(spark: SparkSession, args: argparse.Namespace, settings: Settin
 
 def _malformed(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
     """Show the rows that keep a CSV source from loading."""
-    return open_csv(spark, args.source).malformed_rows()
+    return StagedCsv.of(open_csv(spark, args.source)).malformed_records()
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
@@ -153,16 +185,16 @@ def _fit(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> D
     """Fit a model, and save it with its quality report and its predictions."""
     storage.require_outside(spark, args.sources, args.output)
     with open_sources(spark, args.sources, settings) as tables:
-        predictions = MODELS[args.model](tables, args.output)
+        predictions = _call(MODELS[args.model], tables, args.output, cutoff=settings.holdout_start)
         return storage.save_parquet(predictions, storage.join(args.output, "predictions"))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> DataFrame:
-    """Run one query, with default settings, over a folder of Parquet tables."""
+    """Run one query over a folder of Parquet tables."""
     queries = named_queries()
     if args.name not in queries:
         raise InputError(f"There is no query named {args.name}")
-    rows = queries[args.name](spark, args.sources)
+    rows = _call(queries[args.name], spark, args.sources, settings=settings)
     if not args.output:
         return rows
     storage.require_outside(spark, args.sources, args.output)
@@ -172,6 +204,9 @@ def _query(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
 COMMANDS = {
     "refresh": (_refresh, ["sources", "output"]),
     "validate": (_validate, ["sources", "output"]),
+    "salvage": (_salvage, ["sources", "output", "--strict"]),
+    "publish": (_publish, ["sources", "output"]),
+    "properties": (_properties, ["sources", "output"]),
     "analyses": (_analyses, ["sources", "results"]),
     "dashboards": (_dashboards, ["results", "output"]),
     "review": (_review, ["results", "output"]),
@@ -209,7 +244,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("brickledger").setLevel(logging.INFO)
     try:
         settings = read_settings(args.settings) if args.settings else DEFAULT_SETTINGS
-        args.run(build_session(), args, settings).show(truncate=60)
+        spark = build_session()
+        with storage.job_scope(spark):
+            args.run(spark, args, settings).show(SHOWN_ROWS, truncate=60)
     except InputError as error:
         print(f"brickledger: {error}", file=sys.stderr)
         return 1

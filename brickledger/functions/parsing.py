@@ -12,8 +12,7 @@ _DAY = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _NUMBER = r"\A-?\d++(?:\.\d++)?\z"
 _WHOLE_NUMBER = r"\A-?\d++(?:\.0++)?\z"
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
-_OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
-_CSV_FIELD = rf'(?:{_OPEN_FIELD}"|(?!")[^,]*+)'
+_CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 
 
 def is_set(flag: ColumnOrName) -> Column:
@@ -41,9 +40,9 @@ def whole_number(text: Column) -> Column:
     return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast("int"))
 
 
-def ends_in_quotes(line: Column) -> Column:
-    """Whether a CSV line stops in the middle of a quoted field."""
-    return line.contains('"') & line.rlike(rf"\A(?:{_CSV_FIELD},)*+{_OPEN_FIELD}\z")
+def has_sound_quoting(line: Column) -> Column:
+    """Whether each field of a CSV line that opens with a quote also ends with its closing one."""
+    return ~line.contains('"') | line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")
 
 
 def csv_fields(line: Column) -> Column:
@@ -53,11 +52,10 @@ def csv_fields(line: Column) -> Column:
     are the very faults that callers need to see.
     """
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"))
-    is_sound = line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")
     return (
         F.when(line == "", F.array().cast("array<string>"))
         .when(~line.contains('"'), F.split(line, ",", -1))
-        .when(is_sound, F.transform(fields, _unquoted))
+        .when(has_sound_quoting(line), F.transform(fields, _unquoted))
     )
 
 

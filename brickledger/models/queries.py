@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brickledger.models import forecast, gl_codes, late_payment, risk_segments, tenant_arrears
 from brickledger.operators.frames import as_doubles
+from brickledger.settings import DEFAULT_SETTINGS, Settings
 from brickledger.sources import storage
 from brickledger.sources.parquet import ParquetFolder
 
 
-def late_payment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_payment_model(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Learn from paid invoices which of the last quarter's are likely to be paid late."""
     model_dir = storage.new_folder(spark, "late-payment-model")
-    return late_payment.late_payment_model(ParquetFolder(spark, data_dir), model_dir)
+    tables = ParquetFolder(spark, data_dir)
+    return late_payment.late_payment_model(tables, model_dir, settings.holdout_start)
 
 
 def tenant_arrears_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +30,13 @@ def noi_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(forecast.noi_forecast(ParquetFolder(spark, data_dir), model_dir))
 
 
-def gl_code_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def gl_code_suggestions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Learn ledger codes from coded invoices, and suggest one for each invoice that lacks it."""
     model_dir = storage.new_folder(spark, "gl-code-model")
-    return gl_codes.gl_code_suggestions(ParquetFolder(spark, data_dir), model_dir)
+    tables = ParquetFolder(spark, data_dir)
+    return gl_codes.gl_code_suggestions(tables, model_dir, settings.holdout_start)
 
 
 def property_risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:

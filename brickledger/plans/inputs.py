@@ -2,13 +2,14 @@
 
 from collections.abc import Collection, Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from brickledger.errors import InputError
 from brickledger.settings import DEFAULT_SETTINGS, Settings
 from brickledger.sources import storage
-from brickledger.sources.csv_files import find_csv_sources, stage_csv_sources
+from brickledger.sources.csv_folder import Sources, find_csv_sources, stage_csv_sources
 from brickledger.sources.parquet import Tables, read_as_delivered
 from brickledger.sources.schemas import COMPARABLE_LINES, SOURCE_SCHEMAS
 
@@ -18,28 +19,38 @@ def require_tables(tables: Tables, names: Iterable[str]) -> None:
         raise InputError(f"Missing sources: {', '.join(missing)}")
 
 
-@contextmanager
-def open_sources(
+def stage_sources(
     spark: SparkSession,
     folder: str,
     settings: Settings = DEFAULT_SETTINGS,
     comparable_lines: DataFrame | None = None,
     only: Collection[str] = (),
-) -> Iterator[Tables]:
-    """The folder's Parquet tables and CSV exports. Of a table that is both, the export counts.
+) -> Sources:
+    """The folder's Parquet tables and CSV exports, however dirty.
 
     ``comparable_lines`` supplies the assessor's files from elsewhere. With ``only``, just those
-    tables are opened, and all of them have to be there. The Parquet copies made of the exports are
-    removed when the block ends.
+    tables are opened, and all of them have to be there.
     """
     found = find_csv_sources(spark, folder, settings.table_names)
-    exports = {name: path for name, path in found.items() if not only or name in only}
-    with storage.scratch_folder(spark, "sources") as staging_dir:
-        tables = {
-            **read_as_delivered(spark, folder, only or SOURCE_SCHEMAS),
-            **stage_csv_sources(spark, exports, staging_dir, settings.strict_values),
-        }
-        require_tables(tables, only)
-        if not tables:
-            raise InputError(f"No CSV or Parquet sources in {folder}")
-        yield tables if comparable_lines is None else {**tables, COMPARABLE_LINES: comparable_lines}
+    staged = stage_csv_sources(spark, {n: p for n, p in found.items() if not only or n in only})
+    others = {**read_as_delivered(spark, folder, only or SOURCE_SCHEMAS), **staged.others}
+    if comparable_lines is not None:
+        others[COMPARABLE_LINES] = comparable_lines
+    require_tables({**others, **staged.exports}, only)
+    if not (others or staged.exports):
+        raise InputError(f"No CSV or Parquet sources in {folder}")
+    return replace(staged, others=others)
+
+
+@contextmanager
+def open_sources(
+    spark: SparkSession,
+    folder: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    only: Collection[str] = (),
+) -> Iterator[Tables]:
+    """The folder's tables, if they load without loss. Their copies go when the block ends."""
+    with storage.job_scope(spark):
+        sources = stage_sources(spark, folder, settings, only=only)
+        sources.require_sound(exact_values=settings.strict_values)
+        yield sources.tables()

@@ -2,58 +2,90 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brickledger.operators.frames import as_doubles
+from brickledger.plans import property_base, publishing
 from brickledger.plans.exports import export_dashboards, export_results
 from brickledger.plans.review import write_review_pack
 from brickledger.plans.summary import REPORT, write_summary
 from brickledger.plans.validation import validate
+from brickledger.settings import DEFAULT_SETTINGS, Settings
 from brickledger.sources import storage
 from brickledger.sources.parquet import ParquetFolder, read_as_delivered, table_path
 
 
-def validate_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_sources(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Run every check over all sources, save the validation report, and return the checks."""
-    report = validate(read_as_delivered(spark, data_dir))
+    report = validate(read_as_delivered(spark, data_dir), settings.expectations)
     report.save(storage.new_folder(spark, "validation"))
     return report.checks
 
 
-def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """How many checks failed, warned and passed in each area."""
-    return validate(read_as_delivered(spark, data_dir)).summary
+    return validate(read_as_delivered(spark, data_dir), settings.expectations).summary
 
 
-def validation_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+def validation_exceptions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The checks that need attention, failures before warnings."""
-    return validate(read_as_delivered(spark, data_dir)).exceptions
+    return validate(read_as_delivered(spark, data_dir), settings.expectations).exceptions
 
 
-def export_analysis_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_analysis_results(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Save the six analyses as ordered CSV, and return a receipt for each."""
     results_dir = storage.new_folder(spark, "results")
-    return export_results(spark, ParquetFolder(spark, data_dir), results_dir)
+    return export_results(spark, ParquetFolder(spark, data_dir), results_dir, settings)
 
 
-def _saved_results(spark: SparkSession, data_dir: str) -> str:
+def _saved_results(spark: SparkSession, data_dir: str, settings: Settings) -> str:
     results_dir = storage.new_folder(spark, "results")
-    export_results(spark, ParquetFolder(spark, data_dir), results_dir)
+    export_results(spark, ParquetFolder(spark, data_dir), results_dir, settings)
     return results_dir
 
 
-def export_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_dashboard_tables(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Save the analyses, then the seven dashboard tables, and return a receipt for each table."""
-    results_dir = _saved_results(spark, data_dir)
-    return export_dashboards(spark, results_dir, storage.new_folder(spark, "dashboards"))
+    results_dir = _saved_results(spark, data_dir, settings)
+    return export_dashboards(spark, results_dir, storage.new_folder(spark, "dashboards"), settings)
 
 
-def management_review_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+def management_review_pack(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Save the analyses, then the meeting pack, and return the index of its ranked lists."""
-    results_dir = _saved_results(spark, data_dir)
+    results_dir = _saved_results(spark, data_dir, settings)
     return write_review_pack(spark, results_dir, storage.new_folder(spark, "review"))
 
 
-def monthly_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_summary_report(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Save the monthly report, then the Markdown draft; no row if the inputs fail their gate."""
     control_totals = spark.read.parquet(table_path(data_dir, "monthly_control_totals"))
     folder = storage.new_folder(spark, "summary")
-    export_results(spark, ParquetFolder(spark, data_dir), folder, analyses=[REPORT])
-    return write_summary(control_totals, folder, storage.join(folder, "monthly_summary.md")).summary
+    export_results(spark, ParquetFolder(spark, data_dir), folder, settings, analyses=[REPORT])
+    path = storage.join(folder, "monthly_summary.md")
+    return write_summary(control_totals, folder, path, settings).summary
+
+
+def publish_clean_facts(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Save the trusted fact rows and quarantine the rest, and return the totals by outcome."""
+    tables, folder = ParquetFolder(spark, data_dir), storage.new_folder(spark, "clean-facts")
+    return as_doubles(publishing.publish_clean_facts(tables, folder, settings.expectations))
+
+
+def refresh_property_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the properties with their lots' newest assessments, and return what became of each."""
+    folder = storage.new_folder(spark, "property-base")
+    return as_doubles(property_base.refresh_property_base(ParquetFolder(spark, data_dir), folder))

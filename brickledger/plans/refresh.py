@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from brickledger.operators.frames import literal_rows
 from brickledger.plans.exports import export_dashboards, export_results
-from brickledger.plans.inputs import open_sources, require_tables
+from brickledger.plans.inputs import require_tables, stage_sources
 from brickledger.plans.review import write_review_pack
-from brickledger.plans.summary import write_summary
-from brickledger.plans.validation import validate
+from brickledger.plans.summary import NO_SUMMARY, write_summary
+from brickledger.plans.validation import MALFORMED_RECORDS, validate_delivery
+from brickledger.quality.rules import NUMBER_PARSE
 from brickledger.settings import DEFAULT_SETTINGS, Settings
 from brickledger.sources import storage
 from brickledger.sources.schemas import SOURCE_SPECS
@@ -29,17 +30,26 @@ def monthly_refresh(
 
     ``output_dir`` gets ``validation``, ``results``, ``dashboards``, ``review`` and
     ``monthly_summary.md``; the last three are made from the saved results. Failed checks are
-    reported and block nothing; only the summary has a gate of its own. A missing source stops the
-    run once validation has reported it.
+    reported and block nothing, and unreadable cells go on as nulls. Only the summary has a gate of
+    its own; until it is passed, the file holds a notice. A missing source or a malformed record
+    stops the run once validation has reported it.
+
+    The validation's row count leaves out the number parse checks, which only CSV sources have.
     """
 
     def output(name: str) -> str:
         return storage.join(output_dir, name)
 
     storage.require_outside(spark, source_dir, output_dir)
-    with open_sources(spark, source_dir, settings, comparable_lines) as tables:
-        validation = validate(tables, settings.expectations)
+    with storage.job_scope(spark):
+        sources = stage_sources(spark, source_dir, settings, comparable_lines)
+        validation = validate_delivery(sources, settings.expectations)
+        storage.write_text(spark, output("monthly_summary.md"), NO_SUMMARY)
         validation.save(output("validation"))
+        checks = [row.check_name for row in validation.checks.select("check_name").collect()]
+        if MALFORMED_RECORDS in checks:
+            sources.require_sound(exact_values=False)
+        tables = sources.tables()
         require_tables(tables, SOURCE_SPECS)
 
         results = export_results(spark, tables, output("results"), settings)
@@ -52,7 +62,7 @@ def monthly_refresh(
     return literal_rows(
         spark,
         [
-            (1, "validation", "done", validation.checks.count()),
+            (1, "validation", "done", sum(not name.startswith(NUMBER_PARSE) for name in checks)),
             (2, "analyses", "done", _saved_rows(results)),
             (3, "dashboards", "done", _saved_rows(dashboards)),
             (4, "review", "done", review_index.count()),

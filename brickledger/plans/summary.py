@@ -13,6 +13,7 @@ from brickledger.sources import storage
 from brickledger.sources.saved_results import read_results
 
 REPORT = "monthly_management_report"
+NO_SUMMARY = "No summary was written: the last run was stopped, or its inputs failed a check.\n"
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +32,8 @@ def write_summary(
 ) -> SummaryOutcome:
     """Check the saved monthly report against the control totals, then save the draft as one file.
 
-    When a check fails nothing is saved, and the outcome names the failed checks.
+    When a check fails no draft is saved, and the outcome names the failed checks. An earlier draft
+    at that path is then replaced by a notice, so that it cannot be taken for this month's.
     """
     spark = control_totals.sparkSession
     report = read_results(spark, results_dir, [REPORT])[REPORT]
@@ -44,5 +46,7 @@ def write_summary(
     draft = None if failed else summary.first()
     if draft:
         storage.write_text(spark, summary_path, draft.markdown)
+    elif storage.exists(spark, summary_path):
+        storage.write_text(spark, summary_path, NO_SUMMARY)
     rows = literal_rows(spark, [draft] if draft else [], summary.schema.toDDL())
     return SummaryOutcome(rows, failed)

@@ -1,17 +1,21 @@
 """Every structure, key, date, business-rule and reconciliation check as one job."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brickledger.errors import InputError
-from brickledger.operators.frames import union_all
+from brickledger.operators.frames import literal_rows, union_all
+from brickledger.plans.inputs import stage_sources
 from brickledger.plans.outputs import save_tables
 from brickledger.quality import profile, reconciliation, rules, structure
 from brickledger.quality.checks import (
     CHECK_COLUMNS,
     can_check,
+    check,
+    results_of,
     validation_exceptions,
     validation_summary,
 )
@@ -20,10 +24,16 @@ from brickledger.quality.coverage import check_month_coverage, monthly_tables
 from brickledger.quality.expectations import DEFAULT_EXPECTATIONS, Expectations
 from brickledger.quality.foreign_keys import check_foreign_keys, foreign_keys
 from brickledger.session import concurrently
+from brickledger.settings import DEFAULT_SETTINGS, Settings
+from brickledger.sources import storage
+from brickledger.sources.csv_files import CsvSource
+from brickledger.sources.csv_folder import Sources
 from brickledger.sources.parquet import Tables
 from brickledger.sources.schemas import COMPARABLE_LINES, COMPARABLE_LINES_SCHEMA
 from brickledger.sources.storage import materialize
 
+MALFORMED_RECORDS = "malformed records"
+
 
 @dataclass(frozen=True)
 class ValidationReport:
@@ -44,6 +54,9 @@ class ValidationReport:
         return validation_exceptions(self.checks)
 
     def save(self, folder: str) -> None:
+        """Replace all of an earlier report; without a reconciliation, that table is left empty."""
+        unreconciled = literal_rows(self.checks.sparkSession, [], "metric string")
+        reconciled = unreconciled if self.reconciliation is None else self.reconciliation
         tables = {
             "checks": self.checks.orderBy("area", "check_name"),
             "validation_summary": self.summary.orderBy("area"),
@@ -52,9 +65,8 @@ class ValidationReport:
             "null_profile": self.null_profile.orderBy(
                 "table_name", "missing_rows", "column_name", ascending=[True, False, True]
             ),
+            "reconciliation": reconciled.orderBy("metric"),
         }
-        if self.reconciliation is not None:
-            tables["reconciliation"] = self.reconciliation.orderBy("metric")
         save_tables(tables, folder)
 
 
@@ -62,8 +74,8 @@ def _passes(tables: Tables, expectations: Expectations) -> dict[str, Callable[[]
     """The passes over the data that this delivery allows. Each gives a few dozen rows at most."""
 
     def tally_all_rules() -> DataFrame:
-        dates, identities = rules.date_rules(expectations), rules.identity_rules(expectations)
-        return profile.tally(tables, [*dates, *identities, *rules.business_rules()])
+        expected = [*rules.parse_rules(tables, expectations), *rules.identity_rules(expectations)]
+        return profile.tally(tables, [*expected, *rules.business_rules()])
 
     passes = {
         "repeats": lambda: profile.count_repeats(tables, expectations.tables),
@@ -118,3 +130,41 @@ def validate(tables: Tables, expectations: Expectations = DEFAULT_EXPECTATIONS)
         null_profile=profile.null_profile(tallies),
         reconciliation=reconciled,
     )
+
+
+def validate_delivery(
+    sources: Sources, expectations: Expectations = DEFAULT_EXPECTATIONS
+) -> ValidationReport:
+    """:func:`validate`, also judging how the CSV exports were written.
+
+    An unreadable month or number fails its column's parse check. It is not counted as a missing
+    value, and all other checks take it as null. An export that lost records says so in one more.
+    """
+    report = validate(sources.tables(with_unreadable_cells=True), expectations)
+    if not sources.exports:
+        return report
+    malformed = union_all(
+        export.malformed_records().withColumn("area", F.lit(name))
+        for name, export in sources.exports.items()
+    )
+    found = malformed.groupBy("area").agg(F.count("*").alias("n"), F.min("file_name").alias("file"))
+    detail = F.format_string("%s records or files are malformed, such as in %s", "n", "file")
+    losses = results_of(found, F.col("area"), check(MALFORMED_RECORDS, F.col("n"), detail))
+    return replace(report, checks=report.checks.unionByName(materialize(losses)))
+
+
+def validate_folder(
+    spark: SparkSession,
+    source_dir: str,
+    report_dir: str,
+    comparable_lines: DataFrame | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Validate a folder of sources to the end, save the report, and return the saved checks."""
+    storage.require_outside(spark, source_dir, report_dir)
+    with storage.job_scope(spark):
+        sources = stage_sources(spark, source_dir, settings, comparable_lines)
+        report = validate_delivery(sources, settings.expectations)
+        report.save(report_dir)
+    saved = CsvSource(spark, storage.join(report_dir, "checks"), CHECK_COLUMNS)
+    return saved.read(report.checks.schema)

@@ -9,7 +9,7 @@ PRIORITIES = ("Low", "Medium", "High", "Critical")
 SEVERITIES = ("Low", "Medium", "High")
 
 REPORTING_YEAR = 2025
-# Invoice models learn from the days before this one, and are tested on the rest.
+# Invoice models learn from the days before this one, and are tested on the year's last quarter.
 HOLDOUT_START = date(REPORTING_YEAR, 10, 1)
 
 

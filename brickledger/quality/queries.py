@@ -1,4 +1,4 @@
-"""Single profiles and checks over a folder of Parquet tables, with the default expectations."""
+"""Single profiles and checks over a folder of Parquet tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +14,7 @@ from brickledger.quality import (
     rules,
     structure,
 )
+from brickledger.settings import DEFAULT_SETTINGS, Settings
 from brickledger.sources.parquet import ParquetFolder, read_as_delivered, table_path
 from brickledger.sources.schemas import COMPARABLE_LINES, SOURCE_SPECS
 
@@ -36,17 +37,21 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.approx_column_cardinality(read_as_delivered(spark, data_dir, LARGEST_TABLES))
 
 
-def check_table_structure(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_table_structure(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Whether the expected tables are present, with the expected row counts and columns."""
     tallies = profile.tally(read_as_delivered(spark, data_dir))
-    return structure.check_table_structure(tallies).drop("detail")
+    return structure.check_table_structure(tallies, settings.expectations).drop("detail")
 
 
-def check_duplicates_nulls_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_duplicates_nulls_keys(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Whether the tables are free of repeated rows, forbidden nulls and broken primary keys."""
     tables = read_as_delivered(spark, data_dir, SOURCE_SPECS)
-    repeats = profile.count_repeats(tables)
-    return structure.check_duplicates_nulls_keys(profile.tally(tables), repeats)
+    tallies, repeats = profile.tally(tables), profile.count_repeats(tables)
+    return structure.check_duplicates_nulls_keys(tallies, repeats, settings.expectations)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,14 +69,20 @@ def check_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.check_rules(ParquetFolder(spark, data_dir), rules.date_rules()).drop("detail")
 
 
-def check_month_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_month_coverage(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Whether each monthly table covers exactly the months of the reporting year."""
-    return coverage.check_month_coverage(ParquetFolder(spark, data_dir)).drop("detail")
+    tables = ParquetFolder(spark, data_dir)
+    return coverage.check_month_coverage(tables, settings.expectations).drop("detail")
 
 
-def check_accounting_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_accounting_identities(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Whether stored variances, NOI, EBITDA, balances and weighted rents match their parts."""
-    checks = rules.check_rules(ParquetFolder(spark, data_dir), rules.identity_rules())
+    tables = ParquetFolder(spark, data_dir)
+    checks = rules.check_rules(tables, rules.identity_rules(settings.expectations))
     return checks.drop("checked_rows", "detail")
 
 
@@ -82,25 +93,35 @@ def check_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.unionByName(rules.check_duplicate_flag(tables)).drop("detail")
 
 
-def rule_violation_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_violation_rows(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The records behind each failed accounting or business-rule check."""
-    return rules.rule_violation_rows(ParquetFolder(spark, data_dir))
+    return rules.rule_violation_rows(ParquetFolder(spark, data_dir), settings.expectations)
 
 
-def check_comparable_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_comparable_files(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Headers, field counts, repeats, empty cells and report years of the assessor's files."""
     lines = ParquetFolder(spark, data_dir)[COMPARABLE_LINES]
-    return comparable_files.check_comparable_files(lines).drop("detail")
+    return comparable_files.check_comparable_files(lines, settings.expectations).drop("detail")
 
 
-def reconciliation_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconciliation_differences(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Nineteen monthly metrics recomputed from the facts, each beside its control total."""
-    return reconciliation.reconciliation_differences(ParquetFolder(spark, data_dir))
+    tables = ParquetFolder(spark, data_dir)
+    return reconciliation.reconciliation_differences(tables, settings.expectations)
 
 
-def reconcile_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_control_totals(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Per metric: whether the reported control totals agree with the facts."""
-    return reconciliation.reconcile_control_totals(reconciliation_differences(spark, data_dir))
+    differences = reconciliation_differences(spark, data_dir, settings)
+    return reconciliation.reconcile_control_totals(differences, settings.expectations)
 
 
 def summary_input_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,9 +136,12 @@ def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(completeness.report_coverage(ParquetFolder(spark, data_dir)))
 
 
-def financial_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def financial_reporting_gaps(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Properties whose financials skip months of the reporting year."""
-    return completeness.financial_reporting_gaps(ParquetFolder(spark, data_dir))
+    tables = ParquetFolder(spark, data_dir)
+    return completeness.financial_reporting_gaps(tables, settings.reporting_year)
 
 
 def vendor_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,9 @@ from brickledger.operators.frames import union_all
 from brickledger.operators.joins import repeated_groups, with_group_values_salted
 from brickledger.quality.checks import FAIL, WARN, can_check, check, results_of
 from brickledger.quality.expectations import DEFAULT_EXPECTATIONS, Expectations
-from brickledger.quality.profile import RowRule, tally
+from brickledger.quality.profile import RowRule, tally, unreadable_columns
 from brickledger.sources.parquet import Tables
-from brickledger.sources.schemas import DATE, INT
+from brickledger.sources.schemas import DATE, INT, UNREADABLE_CELLS
 
 # Figures that the source systems store although they follow from other columns.
 IDENTITIES = {
@@ -29,6 +29,7 @@ IDENTITIES = {
     "leasing_opportunities": ("weighted_monthly_rent = expected_monthly_rent * probability",),
 }
 
+NUMBER_PARSE = "number parse: "
 DUPLICATE_FLAG = "potential_duplicate_invoice_flag"
 DUPLICATE_FLAG_CHECK = "potential_duplicate_invoice_flag vs exact duplicate invoice triplets"
 
@@ -49,6 +50,17 @@ def date_rules(expectations: Expectations = DEFAULT_EXPECTATIONS) -> list[RowRul
     return rules
 
 
+def parse_rules(tables: Tables, expectations: Expectations = DEFAULT_EXPECTATIONS) -> list[RowRule]:
+    """The :func:`date_rules`, and for tables from CSV, that every month and number was readable."""
+    rules = {(rule.table, rule.name): rule for rule in date_rules(expectations)}
+    for name, table in tables.items():
+        for column in unreadable_columns(table):
+            kind = "date parse: " if table.schema[column].dataType == DATE else NUMBER_PARSE
+            unreadable = F.col(UNREADABLE_CELLS)[column].isNotNull()
+            rules[name, kind + column] = RowRule(name, kind + column, [column], unreadable)
+    return list(rules.values())
+
+
 def identity_rules(expectations: Expectations = DEFAULT_EXPECTATIONS) -> list[RowRule]:
     rules = []
     for table, identities in IDENTITIES.items():

@@ -1,4 +1,4 @@
-"""The reports over a folder of Parquet tables, with default settings and amounts as doubles."""
+"""The reports over a folder of Parquet tables, with amounts as doubles."""
 
 from functools import partial
 
@@ -7,167 +7,232 @@ from pyspark.sql import DataFrame, SparkSession
 from brickledger.analyses.monthly import client_monthly_report
 from brickledger.analyses.results import ANALYSES
 from brickledger.operators.frames import as_doubles
-from brickledger.policy import DEFAULT_THRESHOLDS
 from brickledger.reporting import kpis, narrative, watchlists
 from brickledger.reporting.dashboards import DASHBOARDS, dashboard_table, for_display
+from brickledger.reporting.status_changes import status_changes
 from brickledger.session import concurrently
+from brickledger.settings import DEFAULT_SETTINGS, Settings
 from brickledger.sources import storage
 from brickledger.sources.csv_files import write_csv
 from brickledger.sources.parquet import ParquetFolder
 
 
-def _result(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
-    return ANALYSES[name].compute(ParquetFolder(spark, data_dir), DEFAULT_THRESHOLDS)
+def _result(name: str, spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return ANALYSES[name].compute(ParquetFolder(spark, data_dir), settings.thresholds)
 
 
-def _report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _result("monthly_management_report", spark, data_dir)
+def _report(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    return _result("monthly_management_report", spark, data_dir, settings)
 
 
-def _dashboard(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
+def _dashboard(name: str, spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     """Save one dashboard table as CSV in the shared folder, and return its rows."""
-    inputs = {each: partial(_result, each, spark, data_dir) for each in DASHBOARDS[name].inputs}
-    table = storage.checkpoint(dashboard_table(name, concurrently(spark, inputs)))
+    needed = DASHBOARDS[name].inputs
+    inputs = {each: partial(_result, each, spark, data_dir, settings) for each in needed}
+    with storage.job_scope(spark):
+        results = concurrently(spark, inputs)
+        table = storage.checkpoint(dashboard_table(name, results, settings.thresholds))
     write_csv(for_display(table), storage.new_folder(spark, name))
     return as_doubles(table)
 
 
-def executive_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_monthly_kpis(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Dashboard table of portfolio KPIs by month."""
-    return _dashboard("executive_monthly_kpis", spark, data_dir)
+    return _dashboard("executive_monthly_kpis", spark, data_dir, settings)
 
 
-def property_budget_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+def property_budget_variance(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Dashboard table of budget performance and trend by property."""
-    return _dashboard("property_budget_variance", spark, data_dir)
+    return _dashboard("property_budget_variance", spark, data_dir, settings)
 
 
-def ar_risk_by_tenant(spark: SparkSession, data_dir: str) -> DataFrame:
+def ar_risk_by_tenant(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Dashboard table of collection risk by tenant, largest balances first."""
-    return _dashboard("ar_risk_by_tenant", spark, data_dir)
+    return _dashboard("ar_risk_by_tenant", spark, data_dir, settings)
 
 
-def invoice_exception_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_exception_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Dashboard table of invoice exceptions by vendor."""
-    return _dashboard("invoice_exception_summary", spark, data_dir)
+    return _dashboard("invoice_exception_summary", spark, data_dir, settings)
 
 
-def work_order_backlog_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def work_order_backlog_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Dashboard table of the maintenance backlog by property."""
-    return _dashboard("work_order_backlog_summary", spark, data_dir)
+    return _dashboard("work_order_backlog_summary", spark, data_dir, settings)
 
 
-def compliance_findings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def compliance_findings_summary(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Dashboard table of open findings, most severe and most recent first."""
-    return _dashboard("compliance_findings_summary", spark, data_dir)
+    return _dashboard("compliance_findings_summary", spark, data_dir, settings)
 
 
-def property_manager_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+def property_manager_workload(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Dashboard table of each manager's exception load, with a score, rank and tier."""
-    return _dashboard("property_manager_workload", spark, data_dir)
+    return _dashboard("property_manager_workload", spark, data_dir, settings)
 
 
-def budget_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_watchlist(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The ten properties at the head of the budget list."""
-    result = _result("budget_variance", spark, data_dir)
+    result = _result("budget_variance", spark, data_dir, settings)
     return as_doubles(watchlists.budget_watchlist(result))
 
 
-def ar_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def ar_watchlist(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The twelve tenant accounts most in need of collection follow-up."""
-    result = _result("ar_aging", spark, data_dir)
+    result = _result("ar_aging", spark, data_dir, settings)
     return as_doubles(watchlists.ar_watchlist(result))
 
 
-def vendor_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_watchlist(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The ten vendors causing the most invoice exceptions."""
-    result = _result("invoice_exceptions", spark, data_dir)
+    result = _result("invoice_exceptions", spark, data_dir, settings)
     return as_doubles(watchlists.vendor_watchlist(result))
 
 
-def backlog_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def backlog_watchlist(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The twelve properties with the most pressing maintenance backlog."""
-    result = _result("work_order_backlog", spark, data_dir)
+    result = _result("work_order_backlog", spark, data_dir, settings)
     return as_doubles(watchlists.backlog_watchlist(result))
 
 
-def manager_compliance_top(spark: SparkSession, data_dir: str) -> DataFrame:
+def manager_compliance_top(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The ten managers with the most open High findings."""
-    result = _result("open_findings", spark, data_dir)
+    result = _result("open_findings", spark, data_dir, settings)
     return as_doubles(watchlists.manager_compliance_top(result))
 
 
-def findings_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def findings_watchlist(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Twelve open findings of the most burdened managers."""
-    result = _result("open_findings", spark, data_dir)
+    result = _result("open_findings", spark, data_dir, settings)
     return as_doubles(watchlists.findings_watchlist(result))
 
 
-def top_expense_overruns(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_expense_overruns(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Chart data: the ten properties furthest over their expense budget."""
-    result = _result("budget_variance", spark, data_dir)
+    result = _result("budget_variance", spark, data_dir, settings)
     return as_doubles(watchlists.top_expense_overruns(result))
 
 
-def top_ar_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_ar_balances(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Chart data: the ten largest tenant balances of the last month."""
-    result = _result("ar_aging", spark, data_dir)
+    result = _result("ar_aging", spark, data_dir, settings)
     return as_doubles(watchlists.top_ar_balances(result))
 
 
-def vendor_exception_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_exception_mix(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Chart data: the ten vendors with most exceptions, each as five stacked kinds."""
-    result = _result("invoice_exceptions", spark, data_dir)
+    result = _result("invoice_exceptions", spark, data_dir, settings)
     return as_doubles(watchlists.vendor_exception_mix(result))
 
 
-def top_backlogs(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_backlogs(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Chart data: the ten largest active backlogs, with their overdue part."""
-    result = _result("work_order_backlog", spark, data_dir)
+    result = _result("work_order_backlog", spark, data_dir, settings)
     return as_doubles(watchlists.top_backlogs(result))
 
 
-def executive_kpi_card(spark: SparkSession, data_dir: str) -> DataFrame:
+def executive_kpi_card(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Ten headline KPIs of the latest month as display text."""
-    return kpis.executive_kpi_card(_report(spark, data_dir))
+    return kpis.executive_kpi_card(_report(spark, data_dir, settings))
 
 
-def summary_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_kpi_cards(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The written summary's headline card and snapshot table."""
-    return kpis.summary_kpi_cards(_report(spark, data_dir))
+    return kpis.summary_kpi_cards(_report(spark, data_dir, settings))
 
 
-def monthly_kpi_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_kpi_table(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """A compact month-by-month table for the management meeting."""
-    return as_doubles(kpis.monthly_kpi_table(_report(spark, data_dir)))
+    return as_doubles(kpis.monthly_kpi_table(_report(spark, data_dir, settings)))
 
 
-def monthly_trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_trend_series(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The points of the three monthly trend charts."""
-    return as_doubles(kpis.monthly_trend_series(_report(spark, data_dir)))
+    return as_doubles(kpis.monthly_trend_series(_report(spark, data_dir, settings)))
 
 
-def month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_over_month(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """How six portfolio measures moved each month, and the leading operating risk."""
-    return as_doubles(kpis.month_over_month(_report(spark, data_dir)))
+    report = _report(spark, data_dir, settings)
+    return as_doubles(kpis.month_over_month(report, settings.thresholds))
 
 
-def financial_and_ar_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+def financial_and_ar_notes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Sentences on budget results and collections, for every month."""
-    return narrative.monthly_notes(_report(spark, data_dir), ["financial", "ar"])
+    return narrative.monthly_notes(_report(spark, data_dir, settings), ["financial", "ar"])
 
 
-def vendor_and_operations_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+def vendor_and_operations_notes(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Sentences on invoices, work orders and findings, for every month."""
-    return narrative.monthly_notes(_report(spark, data_dir), ["vendor", "operations"])
+    return narrative.monthly_notes(_report(spark, data_dir, settings), ["vendor", "operations"])
 
 
-def follow_up_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+def follow_up_questions(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Questions for managers in each month's review."""
-    return narrative.follow_up_questions(_report(spark, data_dir))
+    return narrative.follow_up_questions(_report(spark, data_dir, settings))
 
 
-def client_monthly_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_monthly_summaries(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """The Markdown draft of each client's latest month, over that client's buildings alone."""
-    report = client_monthly_report(ParquetFolder(spark, data_dir))
-    return narrative.monthly_summaries(report, scope=["client_account_id"], latest_only=True)
+    report = client_monthly_report(ParquetFolder(spark, data_dir), settings.thresholds)
+    scope = ["client_account_id"]
+    return narrative.monthly_summaries(report, settings.thresholds, scope, latest_only=True)
+
+
+def status_changes_since_last_month(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The properties, tenants, vendors and managers whose status the latest month changed."""
+    return status_changes(ParquetFolder(spark, data_dir), settings.thresholds)

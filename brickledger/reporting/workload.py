@@ -39,6 +39,9 @@ WORKLOAD_INPUTS = {
     ),
 }
 
+# Lightest first.
+WORKLOAD_TIERS = ("Standard workload", "Moderate workload", "High workload")
+
 # A finding that is both High and untouched is in the last two, and so weighs double.
 SCORED_MEASURES = (
     "budget_review_properties",
@@ -104,14 +107,12 @@ def property_manager_workload(
     score = F.expr(" + ".join(SCORED_MEASURES))
     # One row per member of staff by now, so one task can rank them.
     rank = F.dense_rank().over(Window.orderBy(score.desc()))
-    tiers = {
-        "High workload": thresholds.high_workload_rank,
-        "Moderate workload": thresholds.moderate_workload_rank,
-    }
+    standard, moderate, high = WORKLOAD_TIERS
+    tiers = {high: thresholds.high_workload_rank, moderate: thresholds.moderate_workload_rank}
     return managers.withColumn("workload_rank", rank).select(
         "property_manager",
         "workload_rank",
-        bucket("workload_rank", tiers, "Standard workload").alias("workload_tier"),
+        bucket("workload_rank", tiers, standard).alias("workload_tier"),
         *names,
         score.alias("exception_workload_score"),
     )

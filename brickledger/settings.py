@@ -3,10 +3,11 @@
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from decimal import Decimal
 
 from brickledger.errors import InputError
-from brickledger.policy import DEFAULT_THRESHOLDS, Thresholds
+from brickledger.policy import DEFAULT_THRESHOLDS, HOLDOUT_START, REPORTING_YEAR, Thresholds
 from brickledger.quality.expectations import DEFAULT_EXPECTATIONS, Expectations
 
 
@@ -16,18 +17,25 @@ class Settings:
     expectations: Expectations = DEFAULT_EXPECTATIONS
     # CSV exports that are not named after their table: file name without .csv -> table.
     table_names: Mapping[str, str] = field(default_factory=dict)
-    # Whether a CSV value that its column's type cannot hold stops the load.
+    # Whether a CSV value that its column's type cannot hold stops a job that does not report it.
     strict_values: bool = True
+    reporting_year: int = REPORTING_YEAR
+    holdout_start: date = HOLDOUT_START
 
 
 DEFAULT_SETTINGS = Settings()
 
 
 def read_settings(path: str) -> Settings:
+    """The expected months and the holdout day follow ``reporting_year`` unless they are given."""
     try:
         with open(path, "rb") as file:
             given = tomllib.load(file, parse_float=Decimal)
         thresholds = Thresholds(**given.pop("thresholds", {}))
-        return Settings(thresholds, Expectations(**given.pop("expectations", {})), **given)
-    except (OSError, TypeError, tomllib.TOMLDecodeError) as error:
+        year = given.get("reporting_year", REPORTING_YEAR)
+        months = {"first_month": date(year, 1, 1), "last_month": date(year, 12, 1)}
+        expectations = Expectations(**months | given.pop("expectations", {}))
+        given.setdefault("holdout_start", HOLDOUT_START.replace(year=year))
+        return Settings(thresholds, expectations, **given)
+    except (OSError, TypeError, ValueError) as error:
         raise InputError(f"Cannot use the settings in {path}: {error}") from error

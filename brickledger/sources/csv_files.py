@@ -1,61 +1,32 @@
 """Headed UTF-8 CSV, read and written without losing or changing a value.
 
 A CSV source is one file, or a folder of part files that each start with the header. Empty cells are
-null; all other text stays as it is, padding and ``NA`` included.
+null; all other text stays as it is, padding and ``NA`` included. Every source is read by Spark's
+reader with the same options. Since a quoted cell may hold line breaks, a file is one task's work.
 """
 
 import csv
-import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from enum import Enum, auto
-from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructType
 
 from brickledger.errors import InputError
-from brickledger.functions.expressions import quoted
-from brickledger.functions.parsing import (
-    csv_fields,
-    ends_in_quotes,
-    valid_day,
-    without_carriage_return,
-)
-from brickledger.session import concurrently
 from brickledger.sources import storage
-from brickledger.sources.csv_records import whole_records
-from brickledger.sources.schemas import COMPARABLE_LINES, DATE, SOURCE_SCHEMAS, TEXT, schema
-from brickledger.sources.text_lines import read_numbered_lines
+from brickledger.sources.schemas import TEXT, schema
 
-ASSESSOR_FILES = "comparable_rentals"
-
-# Files up to this size are always read by a single task.
-LARGE_FILE_BYTES = 256 * 2**20
-# The work of reading a file in pieces, as a multiple of reading it from start to end.
-SPLITTING_COST = 2
-REJOINING_COST = 12
 # Saved outputs go on in a new part file after this many rows, so each is one task's work to read.
 ROWS_PER_FILE = 500_000
 
-_CSV_SUFFIX = re.compile(r"\.csv(\.gz|\.bz2)?$")
-_BAD_INPUT = re.compile(
-    r"\[(?:FAILED_READ_FILE\.NO_HINT|USER_RAISED_EXCEPTION)\] (.*?)\s+SQLSTATE", re.DOTALL
-)
-
-
-class Layout(Enum):
-    """How the reading of a source is shared out among tasks."""
-
-    # One task per file, which lets Spark's reader follow quoted fields across lines.
-    FILES = auto()
-    # Oversized files in which every line is a record. Spark splits these by itself.
-    LINES = auto()
-    # Oversized files with line breaks in quotes. Their lines are read apart and joined again.
-    BROKEN_LINES = auto()
+_READ_OPTIONS = {
+    "header": True,
+    "enforceSchema": False,
+    "escape": '"',
+    "multiLine": True,
+    "unescapedQuoteHandling": "RAISE_ERROR",
+    "recursiveFileLookup": True,
+}
 
 
 @dataclass(frozen=True)
@@ -65,85 +36,30 @@ class CsvSource:
     spark: SparkSession
     path: str
     columns: tuple[str, ...]
-    windows_line_ends: bool = False
-    layout: Layout = Layout.FILES
+    # As in the header. Left to detect it, the parser would rewrite line breaks inside quotes.
+    line_end: str = "\n"
 
     def read(self, declared: StructType | None = None) -> DataFrame:
-        """Columns in header order, with their declared types; undeclared ones are text."""
-        if self.layout is Layout.BROKEN_LINES:
-            return self.read_exactly(declared)
+        """Read back a saved output: columns in header order, text unless ``declared`` otherwise."""
         types = {field.name: field.dataType for field in declared or []}
         return self._parse({name: types.get(name, TEXT) for name in self.columns}, mode="FAILFAST")
 
-    def read_exactly(self, declared: StructType | None, strict: bool = True) -> DataFrame:
-        """Like :meth:`read`, but ``7.0`` is a valid int and no value is silently rounded.
-
-        A value that its type cannot hold fails the read, naming file and column. Without
-        ``strict`` a number loses its extra places, and anything else becomes null.
-        """
-        if self.layout is Layout.BROKEN_LINES:
-            text = self._rejoin()
-        else:
-            text = self.read().withColumn("_file", F.col("_metadata.file_path"))
-        typed = [f for f in declared or [] if f.name in self.columns and f.dataType != TEXT]
-        return text.withColumns({f.name: _converted(f, strict) for f in typed}).drop("_file")
-
-    def malformed_rows(self) -> DataFrame:
-        """``file_name`` and ``row_text`` of each row with the wrong number of fields."""
-        rows = self._parse(
-            dict.fromkeys([*self.columns, "_row_text"], TEXT),
-            mode="PERMISSIVE",
-            columnNameOfCorruptRecord="_row_text",
-        ).withColumn("_file", F.col("_metadata.file_name"))
-        # Spark refuses a query that reads the corrupt-record column alone, so all are saved first.
-        malformed = storage.materialize(rows.where("_row_text IS NOT NULL"))
-        return malformed.selectExpr("_file AS file_name", "_row_text AS row_text")
+    def records(self, ragged_text: str) -> DataFrame:
+        """All cells as text. A record with a wrong number of fields also fills ``ragged_text``."""
+        types = dict.fromkeys([*self.columns, ragged_text], TEXT)
+        return self._parse(types, mode="PERMISSIVE", columnNameOfCorruptRecord=ragged_text)
+
+    def lines(self) -> DataFrame:
+        return self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True)
 
     def _parse(self, types: Mapping[str, DataType], **options: str) -> DataFrame:
-        multiline = self.layout is not Layout.LINES
-        if self.windows_line_ends and multiline:
-            # Left to detect this itself, the parser would rewrite line breaks inside quotes.
-            options["lineSep"] = "\r\n"
-        reader = self.spark.read.schema(schema(**types)).options(**options)
-        return reader.csv(
-            self.path, header=True, escape='"', multiLine=multiline, enforceSchema=False
-        )
-
-    def _rejoin(self) -> DataFrame:
-        records = whole_records(read_numbered_lines(self.spark, self.path, pattern="*"))
-        fields = F.col("fields")
-        is_sound = F.when(F.col("record_no") == 0, fields == F.lit(list(self.columns))).otherwise(
-            F.array_size(fields) == len(self.columns)
-        )
-        complaint = F.format_string("%s: record %s is malformed", "file_name", "record_no")
-        cells = [f"nullif(fields[{i}], '') AS {quoted(c)}" for i, c in enumerate(self.columns)]
-        return (
-            records.withColumn("record", without_carriage_return(F.col("record")))
-            .where(F.col("record") != "")
-            .withColumn("fields", F.explode(F.array(csv_fields(F.col("record")))))
-            .where(F.when(is_sound, F.col("record_no") > 0).otherwise(F.raise_error(complaint)))
-            .selectExpr(*cells, "file_name AS _file")
-        )
-
-
-def _converted(field: StructField, strict: bool) -> Column:
-    text = F.col(quoted(field.name))
-    if field.dataType == DATE:
-        value = valid_day(text)
-        intact = value.isNotNull()
-    else:
-        number = text.try_cast("decimal(38,18)")
-        value = number.try_cast(field.dataType)
-        intact = value == number
-    if not strict:
-        return value
-    complaint = F.concat("_file", F.lit(f": {field.name} cannot hold "), text)
-    return F.when(text.isNull() | intact, value).otherwise(F.raise_error(complaint))
+        reader = self.spark.read.schema(schema(**types))
+        return reader.options(**_READ_OPTIONS, **options).csv(self.path, lineSep=self.line_end)
 
 
 def open_csv(spark: SparkSession, path: str, declared: StructType | None = None) -> CsvSource:
     """Read the header, failing on an empty source or one whose first line is not a header."""
-    files = [entry for entry in storage.entries(spark, path) if not entry.is_folder]
+    files = storage.files_under(spark, path)
     if not files or not all(file.size for file in files):
         empty = ", ".join(file.path for file in files if not file.size) or path
         raise InputError(f"Empty CSV source: {empty}")
@@ -154,85 +70,7 @@ def open_csv(spark: SparkSession, path: str, declared: StructType | None = None)
     recognised = not declared or not set(declared.names).isdisjoint(columns)
     if not (columns and all(columns) and len(set(columns)) == len(columns) and recognised):
         raise InputError(f"No header row in {files[0].path}")
-
-    gain = speedup_from_splitting([f.size for f in files], spark.sparkContext.defaultParallelism)
-    return CsvSource(spark, path, columns, header.endswith("\r"), _layout(spark, path, gain))
-
-
-def speedup_from_splitting(sizes: Sequence[int], tasks: int) -> float:
-    """How many times an even share of the work the largest file is, if it is large at all."""
-    return max(sizes) * tasks / sum(sizes) if max(sizes) > LARGE_FILE_BYTES else 1
-
-
-def _layout(spark: SparkSession, path: str, speedup: float) -> Layout:
-    if speedup <= SPLITTING_COST:
-        return Layout.FILES
-    if spark.read.text(path).where(ends_in_quotes(F.col("value"))).isEmpty():
-        return Layout.LINES
-    return Layout.BROKEN_LINES if speedup > REJOINING_COST else Layout.FILES
-
-
-def find_csv_sources(
-    spark: SparkSession, folder: str, table_names: Mapping[str, str] | None = None
-) -> dict[str, str]:
-    """Paths by table: ``<name>.csv`` files, and ``<name>`` folders that hold CSV files.
-
-    ``table_names`` gives the table of each source that is not named after it.
-    """
-
-    def is_source(entry: storage.Entry) -> bool:
-        inside = storage.entries(spark, entry.path) if entry.is_folder else []
-        return any(_CSV_SUFFIX.search(item.name) for item in [entry, *inside])
-
-    sources: dict[str, str] = {}
-    for entry in filter(is_source, storage.entries(spark, folder)):
-        name = _CSV_SUFFIX.sub("", entry.name)
-        table = (table_names or {}).get(name, name)
-        if sources.setdefault(table, entry.path) != entry.path:
-            raise InputError(f"Two sources hold {table}: {sources[table]} and {entry.path}")
-    return sources
-
-
-def stage_csv_sources(
-    spark: SparkSession, sources: Mapping[str, str], staging_dir: str, strict: bool = True
-) -> dict[str, DataFrame]:
-    """Parse each source once, whole and with its declared types, into Parquet.
-
-    That pass finds every malformed row up front, and later jobs read only the columns they need.
-    The source ``comparable_rentals`` is the exception. It holds the assessor's raw files, which are
-    expected to be damaged, and becomes the table of their lines.
-    """
-
-    def stage(table: str) -> DataFrame:
-        declared = SOURCE_SCHEMAS.get(table)
-        rows = open_csv(spark, sources[table], declared).read_exactly(declared, strict)
-        try:
-            return storage.materialize(rows, storage.join(staging_dir, table))
-        except (Py4JJavaError, PySparkException) as error:
-            if cause := _BAD_INPUT.search(str(error)):
-                raise InputError(f"Cannot load {table}: {cause.group(1)}") from error
-            raise
-
-    loads = {table: partial(stage, table) for table in sources if table != ASSESSOR_FILES}
-    if ASSESSOR_FILES in sources:
-        loads[COMPARABLE_LINES] = partial(read_numbered_lines, spark, sources[ASSESSOR_FILES])
-    return concurrently(spark, loads)
-
-
-def load_csv_folder(
-    spark: SparkSession,
-    folder: str,
-    table_names: Mapping[str, str] | None = None,
-    strict: bool = True,
-) -> dict[str, DataFrame]:
-    """Load every CSV source of a folder as a typed table, and as a temporary view of that name."""
-    sources = find_csv_sources(spark, folder, table_names)
-    if not sources:
-        raise InputError(f"No CSV sources in {folder}")
-    tables = stage_csv_sources(spark, sources, storage.new_folder(spark, "sources"), strict)
-    for name, table in tables.items():
-        table.createOrReplaceTempView(quoted(name))
-    return tables
+    return CsvSource(spark, path, columns, "\r\n" if header.endswith("\r") else "\n")
 
 
 def write_csv(rows: DataFrame, path: str) -> CsvSource:

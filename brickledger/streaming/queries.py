@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from brickledger.operators.frames import as_doubles
+from brickledger.settings import DEFAULT_SETTINGS, Settings
 from brickledger.sources import storage
 from brickledger.sources.parquet import ParquetFolder
 from brickledger.streaming.comparable_ingest import ComparableIngest
@@ -28,9 +29,11 @@ def stream_invoice_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFr
     return _run(InvoiceMetrics, spark, data_dir)
 
 
-def stream_tenant_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_tenant_arrears(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Keep each tenant's collection risk current as rent bills arrive."""
-    return _run(TenantArrears, spark, data_dir, ParquetFolder(spark, data_dir))
+    return _run(TenantArrears, spark, data_dir, ParquetFolder(spark, data_dir), settings.thresholds)
 
 
 def stream_work_order_status(spark: SparkSession, data_dir: str) -> DataFrame:

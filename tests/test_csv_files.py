@@ -1,7 +1,6 @@
 """Loading and saving CSV. The damaged files here are made up for the tests."""
 
 import gzip
-import random
 from decimal import Decimal
 
 import pytest
@@ -11,10 +10,9 @@ from brickledger.operators.frames import literal_rows
 from brickledger.plans.inputs import open_sources
 from brickledger.plans.outputs import copy_as_single_files
 from brickledger.quality.profile import column_profile
-from brickledger.sources import csv_files
-from brickledger.sources.csv_files import Layout, load_csv_folder, open_csv, write_csv
-from brickledger.sources.csv_records import whole_records
-from brickledger.sources.schemas import INT, SOURCE_SPECS, schema
+from brickledger.sources.csv_files import open_csv, write_csv
+from brickledger.sources.csv_folder import load_csv_folder, salvage_csv_sources
+from brickledger.sources.schemas import SOURCE_SPECS
 from tests.support import (
     assert_same_rows,
     read_csv_rows,
@@ -142,62 +140,70 @@ def test_a_lenient_load_takes_what_it_can(spark, tmp_path):
     assert values(tenants, "monthly_rent") == [Decimal("1.01"), None]
 
 
-def test_malformed_rows_are_listed(spark, tmp_path):
-    (tmp_path / "t.csv").write_text("a,b\n1,2\n3\n4,5,6\n")
-    malformed = open_csv(spark, str(tmp_path / "t.csv")).malformed_rows()
-    assert values(malformed, "file_name", "row_text") == [("t.csv", "3"), ("t.csv", "4,5,6")]
-
-
-def test_only_a_file_that_would_hold_up_the_others_is_oversized():
-    gigabyte = 2**30
-    assert csv_files.speedup_from_splitting([gigabyte], tasks=8) == 8
-    assert csv_files.speedup_from_splitting([gigabyte] * 8, tasks=8) == 1
-    assert csv_files.speedup_from_splitting([1000], tasks=8) == 1
+@pytest.mark.parametrize(
+    "rows, loaded",
+    [
+        ("1,lone\rCR\n", ["lone\rCR"]),
+        ('1,6" main\n2,"a\n\n""b"""', ['6" main', 'a\n\n"b"']),
+        ('1,"ends in a break\n"\n', ["ends in a break\n"]),
+    ],
+)
+def test_unusual_but_sound_rows_load_as_they_are(spark, tmp_path, rows, loaded):
+    (tmp_path / "t.csv").write_bytes(f"a,b\n{rows}".encode())
+    assert values(load_csv_folder(spark, str(tmp_path))["t"].orderBy("a"), "b") == loaded
 
 
-@pytest.fixture
-def every_file_is_oversized(spark, monkeypatch):
-    monkeypatch.setattr(csv_files, "speedup_from_splitting", lambda *_: 1000)
+def test_a_file_of_many_blocks_loads_like_a_small_one(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("a,b\n" + "".join(f'{n},"x\n\ny"\n' for n in range(3000)))
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": 8000}):
-        yield
+        assert values(load_csv_folder(spark, str(tmp_path))["t"], "b") == ["x\n\ny"] * 3000
 
 
 @pytest.mark.parametrize(
-    "text, layout", [("a,b", Layout.LINES), ("a\r\n\nb", Layout.BROKEN_LINES)]
+    "rows, complaint",
+    [
+        ('1,"two\nlines"\n   \n', ", row 3: 1 fields, not 2"),
+        ('1,"shut"x\n', ". Check its header and its quotes"),
+        ('1,"open\n2,x\n3,y\n', ": unclosed quote"),
+        ('1,"open\n2,x\n3,y', ": unclosed quote"),
+        ('1,x\n2,"open', ": unclosed quote"),
+        ('\n1,"open\n2,x\n', ": unclosed quote"),
+        ("1,x\n\n2,y\n", ": blank line"),
+        ("\n", ": blank line"),
+        ("1,x\r\n2,y\r\n", ": mixed line ends"),
+    ],
 )
-def test_an_oversized_file_is_read_in_pieces(
-    spark, tmp_path, every_file_is_oversized, text, layout
-):
-    lines = ["\ufeffid,text", *(f'{n},6" main' for n in range(2999)), "", f'2999,"{text}"']
-    (tmp_path / "t.csv").write_bytes("\r\n".join(lines).encode())
-    source = open_csv(spark, str(tmp_path / "t.csv"))
-    assert source.layout is layout
-    expected = [*((n, '6" main') for n in range(2999)), (2999, text)]
-    assert_same_rows(source.read(schema(id=INT)).collect(), expected)
-
-
-def test_a_malformed_record_in_an_oversized_file_fails(spark, tmp_path, every_file_is_oversized):
-    (tmp_path / "tenants.csv").write_text('tenant_id,tenant_name\nt1,"a\nb"\nt2\n')
-    with pytest.raises(InputError, match="tenants.csv: record 2 is malformed"):
-        load_csv_folder(spark, str(tmp_path))
+def test_no_row_is_lost_in_silence(spark, tmp_path, rows, complaint):
+    (tmp_path / "t.csv").write_bytes(f"a,b\n{rows}".encode())
+    with pytest.raises(InputError, match=f"t.csv{complaint}"):
+        load_csv_folder(spark, str(tmp_path), strict=False)
 
 
-@pytest.mark.parametrize("lines_per_chunk", [1, 3, 50])
-def test_records_are_rejoined_wherever_the_chunks_end(spark, lines_per_chunk):
-    rng = random.Random(lines_per_chunk)
+def test_float_noise_never_stops_a_load(spark, tmp_path):
+    text = "tenant_id,monthly_rent,unit_count\nt1,1234.5600000000002,6.99999999999\n"
+    (tmp_path / "tenants.csv").write_text(text)
+    (row,) = load_csv_folder(spark, str(tmp_path))["tenants"].collect()
+    assert tuple(row) == ("t1", Decimal("1234.56"), 7)
 
-    def field() -> str:
-        in_quotes = "".join(rng.choices(["a", ",", '""', "\n", "\n"], k=rng.randrange(8)))
-        return rng.choice(["", "plain", '6" stray', f'"{in_quotes}"', f'"{in_quotes}"'])
 
-    files = {name: [f"{field()},{field()},{field()}" for _ in range(300)] for name in "ab"}
-    lines = [
-        (name, number, line)
-        for name, records in files.items()
-        for number, line in enumerate("\n".join(records).split("\n"), 1)
-    ]
-    numbered = literal_rows(spark, lines, "file_name string, line_no long, line_text string")
+def test_a_damaged_source_is_salvaged_with_the_place_of_every_fault(spark, tmp_path):
+    header = "tenant_id,tenant_name,monthly_rent\n"
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/1.csv").write_text(f'{header}t1,"two\nlines",NA\nt2\nt3,c,9.9999999999\n')
+    (tmp_path / "in/2.csv").write_text(f'{header}t4,"d,\ne",NA,x\nt5,e,\n')
+    paths, output = {"tenants": str(tmp_path / "in")}, str(tmp_path / "out")
+    with pytest.raises(InputError, match="1.csv, row 3: 1 fields, not 3"):
+        salvage_csv_sources(spark, paths, output, strict=True)
+
+    faults = salvage_csv_sources(spark, paths, output).drop("table_name", "text").collect()
     assert_same_rows(
-        whole_records(numbered, lines_per_chunk).collect(),
-        [(name, *record) for name, records in files.items() for record in enumerate(records)],
+        [(fault.file_name[-5:], *fault[1:]) for fault in faults],
+        [
+            ("1.csv", 2, "t1", "unreadable", "monthly_rent", None, None, None),
+            ("1.csv", 3, "t2", "too few fields", None, None, 1, 3),
+            ("1.csv", 4, "t3", "rounded", "monthly_rent", 10.0, None, None),
+            ("2.csv", 2, "t4", "too many fields", None, None, 4, 3),
+        ],
     )
+    loaded = values(spark.read.parquet(f"{output}/tenants.parquet"), "tenant_id", "monthly_rent")
+    assert_same_rows(loaded, [("t1", None), ("t3", 10.0), ("t5", None)])

@@ -15,6 +15,7 @@ from brickledger.plans.review import KPI_TABLES, RANKED_LISTS, write_review_pack
 from brickledger.reporting.dashboards import DASHBOARDS
 from brickledger.sources.parquet import ParquetFolder
 from brickledger.sources.saved_results import SAVED_RESULTS, read_results
+from brickledger.sources.schemas import SOURCE_SCHEMAS
 from tests.messy_data import HEADER
 from tests.support import assert_same_rows, read_csv_rows, source_table, write_csv_exports
 
@@ -187,3 +188,49 @@ def test_a_fitted_model_is_saved_with_its_predictions(spark, small_dir, tmp_path
 def test_the_readme_names_every_query():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in named_queries() if f"`{name}`" not in readme] == []
+
+
+def test_a_dirty_delivery_is_validated_to_the_end(spark, tmp_path):
+    # Made-up bills: a bad month, unreadable money, float noise, and a record that is cut short.
+    header = ",".join(SOURCE_SCHEMAS["accounts_receivable"].names)
+    cells = ["2025-13-01,5,5,0", "2025-01-01,NA,NA,NA", "2025-01-01,5.0000000000002,5,0"]
+    rows = [f"a{n},p,t,{some},Current,Low,True" for n, some in enumerate(cells)]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/accounts_receivable.csv").write_text("\n".join([header, *rows, "a9,p"]))
+    (tmp_path / "out/reconciliation").mkdir(parents=True)
+    (tmp_path / "out/reconciliation/part-0.csv").write_text("metric\nstale\n")
+
+    assert run("validate", tmp_path / "in", tmp_path / "out") == 0
+    report = contents(tmp_path / "out")
+    failures = {row["check_name"]: row["failures"] for row in report["checks"]}
+    assert failures["date parse: month"] == failures["number parse: billed_rent"] == "1"
+    assert failures["malformed records"] == "1"
+    assert failures["unexpected null values"] == "0"
+    assert failures["outstanding_balance = billed_rent - amount_paid"] == "0"
+    assert report["reconciliation"] == []
+
+
+def test_a_blocked_rerun_leaves_what_a_blocked_clean_run_leaves(sources, clean_run, tmp_path):
+    blocked = Path(shutil.copytree(sources, tmp_path / "sources"))
+    control = blocked / "monthly_control_totals.csv"
+    control.write_text("".join(control.read_text().splitlines(keepends=True)[:-1]))
+    rerun = Path(shutil.copytree(clean_run, tmp_path / "rerun"))
+    assert run("refresh", blocked, rerun) == run("refresh", blocked, tmp_path / "clean") == 0
+    assert contents(rerun) == contents(tmp_path / "clean")
+    assert contents(rerun)["monthly_summary.md"].startswith("No summary was written")
+
+
+def test_the_reporting_year_and_the_limits_reach_queries_and_models(spark, small_dir, tmp_path):
+    firm = tmp_path / "firm.toml"
+    firm.write_text("reporting_year = 2026\n[thresholds]\nvendor_high_exceptions = 0\n")
+    for name in ("month_end_backlog", "vendor_watchlist", "check_month_coverage"):
+        assert run("--settings", firm, "query", name, small_dir, "--output", tmp_path / "out") == 0
+    saved = contents(tmp_path / "out")
+    assert {row["month_end"][:4] for row in saved["month_end_backlog"]} == {"2026"}
+    assert {row["vendor_exception_status"][:4] for row in saved["vendor_watchlist"]} == {"High"}
+    assert {row["check_name"] for row in saved["check_month_coverage"]} == {"2026 month coverage"}
+
+    firm.write_text("holdout_start = 2025-12-01\n")
+    assert run("--settings", firm, "fit", "late_payment", small_dir, tmp_path / "model") == 0
+    scored = pq.read_table(tmp_path / "model/predictions")["invoice_date"].to_pylist()
+    assert str(min(scored)).startswith("2025-12")
