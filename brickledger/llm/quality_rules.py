@@ -26,10 +26,11 @@ def statistic_vector() -> dict[str, Column]:
         return F.asin(F.sqrt(F.least(share, F.lit(1.0))))
 
     return {
-        "word_length": F.log1p(rates["word_length"]) / 0.06,
+        "word_length": F.log1p(rates["word_length"]) / 0.08,
         "symbols": angle(rates["symbols_per_word"]) / 0.06,
-        "letters": angle(rates["letter_share"]) / 0.08,
+        "letters_and_digits": angle(rates["letter_share"] + rates["digit_share"]) / 0.08,
         "capitals": angle(rates["capital_share"]) / 0.08,
+        "stutters": angle(rates["stutter_share"]) / 0.08,
         "repeated_words": angle(rates["repeat_word_share"]) / 0.12,
         "repeated_lines": angle(rates["dup_line_share"]) / 0.15,
     }
@@ -50,7 +51,7 @@ def quality_verdicts(
     Estimates cover all rows, repeated ones as often as they occur. A null language or source is a
     group of its own. A small source is judged by its language and a small language by the whole
     corpus; a corpus below ``min_group_rows`` has null distances and only the base rules apply.
-    Other columns are ignored.
+    Other columns are ignored, and an empty table gives an empty result.
     """
     vector = statistic_vector()
     keys = {f"key_{number}": name for number, name in enumerate(group_by)}

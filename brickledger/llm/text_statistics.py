@@ -33,6 +33,7 @@ COUNTS = (
     "n_repeat_words",
     "n_lines",
     "n_distinct_words",
+    "n_stutters",
     "n_letters",
     "n_capitals",
     "n_digits",
@@ -47,7 +48,8 @@ def text_statistics(docs: DataFrame, *keep: str) -> DataFrame:
 
     Words are the runs between ASCII white space, and only lines with a word count.
     ``n_dup_lines`` are equal to an earlier line. ``n_repeat_words`` lie in a window of five words
-    that the text has more than once, the first time included.
+    that the text has more than once, the first time included. ``n_stutters`` are the words that
+    equal the word before.
     """
     result_type = ", ".join(f"{name} long" for name in COUNTS)
     counts = sliced_udf(docs.sparkSession, _count, result_type)(whole_text())
@@ -55,7 +57,7 @@ def text_statistics(docs: DataFrame, *keep: str) -> DataFrame:
 
 
 def text_rates() -> dict[str, Column]:
-    """The counts as measures that hardly depend on a text's length; 0 where undefined."""
+    """The counts as shares and averages; 0 where undefined."""
 
     def rate(part: str, whole: str) -> Column:
         return F.col(part) / F.greatest(whole, F.lit(1))
@@ -69,6 +71,7 @@ def text_rates() -> dict[str, Column]:
         "capital_share": rate("n_capitals", "n_letters"),
         "digit_share": rate("n_digits", "word_chars"),
         "distinct_word_share": rate("n_distinct_words", "n_words"),
+        "stutter_share": rate("n_stutters", "n_words"),
         "repeat_word_share": rate("n_repeat_words", "n_words"),
         "dup_line_share": rate("n_dup_lines", "n_lines"),
     }
@@ -85,6 +88,7 @@ def _count(texts: pa.Array) -> pa.StructArray:
         n_repeat_words=_repeated_words(words),
         n_lines=lines.total(has_word),
         n_distinct_words=words.count_distinct(),
+        n_stutters=_stutters(words),
         n_letters=classes[_CAPITAL] + classes[_SMALL],
         n_capitals=classes[_CAPITAL],
         n_digits=classes[_DIGIT],
@@ -113,6 +117,12 @@ def _class_counts(texts: pa.Array) -> np.ndarray:
     return np.bincount(cells, minlength=len(texts) * len(_CLASSES)).reshape(len(texts), -1).T.copy()
 
 
+def _stutters(words: Words) -> np.ndarray:
+    again = np.ones(len(words.codes), bool)
+    again[runs(words.codes, owners_of(words.counts))[0]] = False
+    return sums(again, words.counts)
+
+
 def _repeated_words(words: Words) -> np.ndarray:
     owners = owners_of(words.counts).astype(np.uint64)
     # Adding the text's number keeps windows of different texts, or across two, from being equal.

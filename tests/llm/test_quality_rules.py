@@ -71,6 +71,7 @@ def test_a_text_is_judged_by_its_own_language_and_source(spark):
     usual += [(prose(rng, 50_000), "en", "news"), (prose(rng, 90), None, None)]
     odd = [(tabular(), "en", source) for source in ["news"] * 30 + ["tiny"]]
     odd += [(prose(rng, 80).upper(), "xx", None)]
+    odd += [(" ".join(f"{word} {word}" for word in prose(rng, 20).split()), "en", "news")]
     failed = [(text, "en", "news") for text in (None, "", "too few words", "a b c d e " * 9)]
     rows = [(n, *row) for n, row in enumerate([*usual, *odd, *failed])]
     rows += [rows[-1], (None, *rows[-1][1:])]
