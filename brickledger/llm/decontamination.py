@@ -141,7 +141,8 @@ def benchmark_hits(
     missed with at most ``miss_probability``; no pair below it is ever returned.
 
     ``items`` (item_id, text) is searched in blocks of about ``block_bytes`` of text, with a pass
-    over the documents for each. Repeated items count once, and other columns are ignored.
+    over the documents for each. Repeated items count once and repeated documents each time. Other
+    columns are ignored, and if either table is empty there are no hits.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

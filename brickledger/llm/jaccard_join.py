@@ -53,7 +53,7 @@ def jaccard_components(
     of each component, with that id, ``leads`` it; ``document_key`` identifies the documents.
 
     Repeated rows are linked to each other. A row without an id is linked like any other but names
-    no component. Other columns are ignored.
+    no component. Other columns are ignored, and an empty table gives an empty result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")

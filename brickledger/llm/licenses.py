@@ -71,7 +71,7 @@ class LicenseScan:
 
         Mentions are the (word, label) at which a phrase stands verbatim. Labels are those of the
         mentions and of the matching templates, sorted. The score is the greatest containment of a
-        matching template, or 0.
+        matching template, or 0. Repeated rows stay, and an empty table gives an empty result.
         """
         found = named(matched=F.collect_set("label"), score=F.max("containment"))
         per_text = self._matches().groupBy("text_key").agg(*found)

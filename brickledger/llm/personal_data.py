@@ -213,23 +213,31 @@ def personal_spans(text: Column, recognizers: Sequence[Recognizer] = RECOGNIZERS
 def find_personal_data(
     docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS
 ) -> DataFrame:
-    """Per row ``doc_id`` and its ``spans``; none for a null text. Other columns are ignored."""
+    """Per row, repeated or not, ``doc_id`` and its ``spans``; none for a null or empty text.
+
+    Other columns are ignored, and an empty table gives an empty result.
+    """
     return docs.select("doc_id", personal_spans(whole_text(), recognizers).alias("spans"))
 
 
 def mask_personal_data(
-    docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS
+    docs: DataFrame, recognizers: Sequence[Recognizer] = RECOGNIZERS, length: str | None = None
 ) -> DataFrame:
     """Replace each span in ``text`` by its kind, as in ``[EMAIL]``; all rows and columns stay.
 
-    Overlapping spans are masked together, under the kind that starts first. A text without spans
-    is unchanged, and so is a null.
+    Overlapping spans are masked together, under the kind that starts first. The column ``length``
+    gets a masked text's new number of characters. A row without spans or text is unchanged.
     """
     masked = _let(
         personal_spans(whole_text(), recognizers),
         lambda spans: F.when(F.size(spans) > 0, _masked(whole_text(), spans)),
     )
-    return docs.withColumn("text", F.coalesce(masked, "text"))
+    rows = docs.select(F.struct("*").alias("document"), masked.alias("masked"))
+    columns = {name: F.col("document")[name] for name in docs.columns}
+    columns["text"] = F.coalesce("masked", columns["text"])
+    if length in columns:
+        columns[length] = F.coalesce(F.length("masked"), columns[length])
+    return rows.select(*named(**columns))
 
 
 def _masked(text: Column, spans: Column) -> Column:

@@ -52,7 +52,11 @@ class RuleEnsemble:
         return 1 / (1 + F.exp(-reduce(operator.add, terms, F.lit(self.intercept))))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score`` of every row, without a shuffle; a null text counts as empty."""
+        """``doc_id`` and ``score`` of every row, from its whole text and without a shuffle.
+
+        A null text counts as empty, repeated rows score alike, other columns are ignored, and an
+        empty table stays empty.
+        """
         statistics = quality_statistics(docs, "doc_id")
         return statistics.select("doc_id", self.probability().alias("score"))
 

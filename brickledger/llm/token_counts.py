@@ -85,7 +85,8 @@ def count_tokens(
     """Per row: ``doc_id``, the ``n_bytes`` of its text in UTF-8, and ``n_tokens``.
 
     Counts equal those of the ``tokenizers`` library for the JSON file, without added special
-    tokens, truncation or padding. Null and empty texts have 0; other columns are ignored.
+    tokens, truncation or padding. Null and empty texts have 0, repeated rows are counted each
+    time, other columns are ignored, and an empty table gives an empty result.
 
     ``frequent`` are the pre-tokens to table. They affect speed alone and default to those of
     ``docs``; passing the list of an earlier run saves that pass.

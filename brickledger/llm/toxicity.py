@@ -29,7 +29,7 @@ class ToxicityModel:
         """``doc_id`` and ``score``, the probability that the text is toxic, of every row.
 
         A row is scored on its whole text alone, without a shuffle. A null text counts as empty,
-        and other columns are ignored.
+        repeated rows score alike, other columns are ignored, and an empty table stays empty.
         """
         return self._scored(docs).select("document.doc_id", "score")
 

@@ -1,7 +1,9 @@
 """From raw documents to clean, tokenized training text.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of
-Parquet tables, and is written out before the next one reads it.
+Parquet tables, and is written out before the next one reads it. All stages read texts whole, take
+a null text as empty and judge each row by its own text, whatever its id. They carry any further
+columns along, and an empty table passes through them.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
@@ -22,7 +24,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of copies and near copies, and every text without words."""
+    """Keep one row, with the least id, of each group of copies; texts without words all stay."""
     return jaccard_join.drop_near_duplicates(docs)
 
 
@@ -33,13 +35,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and count the characters again. Every row stays, and null stays null."""
-    masked = personal_data.mask_personal_data(docs)
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    """Mask personal data and count those texts' characters again. Other rows stay as they are."""
+    return personal_data.mask_personal_data(docs, length="n_chars")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each text's piece ids, its next best segmentations and the check by decoding."""
+    """Add piece ids, alternatives and the check by decoding, replacing columns of their names."""
     return queries.checked_pieces(docs)
 
 
@@ -63,7 +64,8 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         table = storage.join(output, name)
         if not storage.is_complete(spark, table):
-            storage.save_parquet(stage(spark, docs, sf_dir), table)
+            with storage.job_scope(spark):
+                storage.save_parquet(stage(spark, docs, sf_dir), table)
         docs = spark.read.parquet(table)
     return docs
 
