@@ -33,8 +33,8 @@ _RECORD = pa.schema(
         "problem": pa.string(),
     }
 )
-_SEGMENT = pa.schema({"origin": pa.string(), "number": pa.int64(), "total_length": pa.int64()})
-_PARSED = pa.unify_schemas([_RECORD, _SEGMENT])
+_PLACE = pa.schema({"origin": pa.string(), "number": pa.int64(), "total_length": pa.int64()})
+_SEGMENT = pa.unify_schemas([_RECORD, _PLACE])
 _HEADER = _RECORD.names[:-2]
 
 
@@ -51,9 +51,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """
     prepare_workers(spark)
     archives = spark.read.format("binaryFile").load(path).select("path", "content")
-    parsed = archives.mapInArrow(_parse, from_arrow_schema(_PARSED))
-    whole = parsed.where(F.isnull("origin")).select(_RECORD.names)
-    reassembled = _reassembled(parsed.where(F.isnotnull("origin")))
+    whole = archives.mapInArrow(_whole_records, from_arrow_schema(_RECORD))
+    reassembled = _reassembled(archives.mapInArrow(_segments, from_arrow_schema(_SEGMENT)))
     return whole.union(reassembled.mapInArrow(_decode, from_arrow_schema(_RECORD)))
 
 
@@ -114,10 +113,18 @@ def _reassembled(segments: DataFrame) -> DataFrame:
     )
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+def _parse(archives: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in archives:
         for path, content in zip(batch["path"], batch["content"]):
-            yield from _batched(_archive_rows(path.as_py(), content.as_py()), _PARSED)
+            yield from _archive_rows(path.as_py(), content.as_py())
+
+
+def _whole_records(archives: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _batched((_decoded(row) for row in _parse(archives) if not row["origin"]), _RECORD)
+
+
+def _segments(archives: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _batched((row for row in _parse(archives) if row["origin"]), _SEGMENT)
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +136,7 @@ def _batched(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
     held, size = [], 0
     for row in rows:
         held.append(row)
-        size += len(row.get("payload") or b"") + 500
+        size += len(row["payload"] or b"") + 500
         if size >= SLICE_BYTES:
             yield pa.RecordBatch.from_pylist(held, schema)
             held, size = [], 0
@@ -139,16 +146,14 @@ def _batched(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch
 def _archive_rows(path: str, content: bytes) -> Iterator[dict]:
     stream = io.BytesIO(content)
     if content.startswith(b"\x1f\x8b"):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), SLICE_BYTES)
+        stream = gzip.GzipFile(fileobj=stream)
     try:
-        for fields, block in read_records(stream):
-            row = _row(fields, block)
-            yield row if row["origin"] else _decoded(row)
+        yield from (_row(fields, block) for fields, block in read_records(stream))
     except (MalformedRecord, EOFError, gzip.BadGzipFile, zlib.error) as damage:
-        yield {"problem": f"{path} is damaged: {damage}"}
+        yield {**_row({}, None), "problem": f"{path} is damaged: {damage}"}
 
 
-def _row(fields: dict[str, str], block: bytes) -> dict:
+def _row(fields: dict[str, str], block: bytes | None) -> dict:
     def integer(name: str) -> int | None:
         text = fields.get(name, "")
         is_long = text.removeprefix("-").isdecimal() and -(2**63) <= int(text[:30]) < 2**63

@@ -34,7 +34,8 @@ def write_warc(
     The payload is the html in UTF-8, empty for null, sent in chunks of ``chunk_bytes``. Of equal
     payloads with at least ``min_revisit_bytes``, the page with the largest id (then url) is the
     response and the others revisit it. A repeated row is a repeated record, a null id is the
-    least, a null url is ``about:blank``, and other columns are ignored.
+    least, a null url is ``about:blank``, and other columns are ignored. An empty table gives an
+    empty archive.
 
     A block over ``segment_bytes`` goes on in continuation records. That bounds each archive, a
     gzipped part file, to about ``archive_bytes`` of content, however large a page is.
@@ -72,6 +73,7 @@ def write_warc(
     # The text writer passes bytes through as they are, and commits each task's files atomically.
     records = decided.mapInArrow(encode, "record binary").select(F.col("record").cast("string"))
     writer = records.write.option("maxRecordsPerFile", max(archive_bytes // segment_bytes, 1))
+    writer = writer.option("zlib.compress.level", "BEST_SPEED")
     writer.text(folder, compression="gzip", lineSep=warc_format.RECORD_END)
 
 
