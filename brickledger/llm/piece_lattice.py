@@ -6,8 +6,9 @@ which therefore finds paths in order of their scores.
 """
 
 import heapq
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import count
 
 import numpy as np
@@ -16,6 +17,9 @@ import pyarrow as pa
 from brickledger.llm.arrays import offsets_of, owners_of, ranges, runs, sums
 from brickledger.llm.words import utf8_bytes
 
+CACHED_NODES = 1 << 14
+SPARE_HYPOTHESES = 256
+
 
 @dataclass(frozen=True)
 class PieceTrie:
@@ -107,7 +111,8 @@ class Lattice:
         places = self._targets - self._first_nodes[self._words]
         places = places.astype(np.min_scalar_type(places.max(initial=0)))
         order = np.argsort(places, kind="stable")
-        for edges in np.split(order, runs(places[order])[0][1:]):
+        for start, length in zip(*runs(places[order])):
+            edges = order[start : start + length]
             reached = forward[self._sources[edges]] + scores[edges]
             np.maximum.at(forward, self._targets[edges], reached)
         return forward
@@ -126,40 +131,50 @@ class Lattice:
         wanted = np.zeros(len(self.margins), bool)
         wanted[words] = True
         edges = np.flatnonzero(wanted[self._words])
-        columns = (self._targets, self._losses, self._sources, self._ids)
-        incoming: dict[int, list] = {}
-        for target, *edge in zip(*(column[edges].tolist() for column in columns)):
-            incoming.setdefault(target, []).append(edge)
+        edges = edges[np.argsort(self._targets[edges], kind="stable")]
+        bounds = offsets_of(np.bincount(self._targets[edges], minlength=len(self._best_edges)))
+        columns = [column[edges] for column in (self._losses, self._sources, self._ids)]
+
+        @lru_cache(CACHED_NODES)
+        def incoming(node: int) -> list[tuple]:
+            own = slice(bounds[node], bounds[node + 1])
+            return list(zip(*(column[own].tolist() for column in columns)))
+
         return PathSearch(incoming, self._last_nodes)
 
 
 @dataclass(frozen=True)
 class PathSearch:
-    """Backward A*. ``incoming`` has each node's edges as (loss, source node, piece id).
+    """Backward A*. ``incoming`` gives a node's edges as (loss, source node, piece id).
 
     A hypothesis is ranked by its pieces' scores plus the forward score of the node it has reached.
     That is kept as a loss against the best path, to which each edge adds its own.
     """
 
-    incoming: dict[int, list]
+    incoming: Callable[[int], list[tuple]]
     last_nodes: np.ndarray
 
-    def paths(self, words: Sequence[int]) -> Iterator[tuple[float, list[list[int]]]]:
-        """All paths through a row of words, best first: the loss, and each word's piece ids."""
+    def paths(self, words: Sequence[int], n_best: int) -> list[tuple[float, list[list[int]]]]:
+        """The best paths through a row of words, in order: the loss, and each word's piece ids."""
+        found = []
         ends = self.last_nodes[list(words)].tolist()
         # On a tie the latest hypothesis goes first, so that one path is finished before the next.
         age = count(0, -1)
         agenda = [(0.0, next(age), len(words), None, None)]
-        while agenda:
+        while agenda and len(found) < n_best:
+            # Every hypothesis ends in a path with just its loss, so the worse ones can go.
+            if len(agenda) > n_best + SPARE_HYPOTHESES:
+                agenda = heapq.nsmallest(n_best, agenda)
             loss, _, word, node, tail = heapq.heappop(agenda)
-            if node not in self.incoming:
+            if node is None or not self.incoming(node):
                 if word == 0:
-                    yield loss, _unwound(tail, len(words))
+                    found.append((loss, _unwound(tail, len(words))))
                     continue
                 word -= 1
                 node = ends[word]
-            for added, source, piece in self.incoming[node]:
+            for added, source, piece in self.incoming(node):
                 heapq.heappush(agenda, (loss + added, next(age), word, source, (word, piece, tail)))
+        return found
 
 
 def _unwound(tail: tuple | None, n_words: int) -> list[list[int]]:

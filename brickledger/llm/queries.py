@@ -17,7 +17,6 @@ from brickledger.llm.licenses import LicenseScan
 from brickledger.llm.quality_rules import quality_verdicts
 from brickledger.llm.rule_ensemble import fit_rule_ensemble
 from brickledger.llm.sentence_pieces import SentencePieces
-from brickledger.llm.tasks import whole_text
 from brickledger.llm.token_counts import count_tokens
 from brickledger.llm.toxicity import ToxicityModel, fit_toxicity
 from brickledger.llm.warc_reader import page_digests, read_warc
@@ -49,7 +48,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and how many documents it is directly similar to."""
-    return jaccard_components(read_table(spark, data_dir, "documents")).drop("document_key")
+    groups = jaccard_components(read_table(spark, data_dir, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -90,9 +90,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Add the best segmentations, ``n_pieces``, and whether decoding gives the text back."""
     model = SentencePieces(docs.sparkSession, _tokenizer_file(tokenizer_dir, PIECE_MODEL))
-    ids = F.col("piece_ids")
-    checks = {"n_pieces": F.size(ids).cast("long"), "round_trip": model.decode(ids) == whole_text()}
-    return model.encode(docs).withColumns(checks)
+    return model.encode(docs).withColumn("n_pieces", F.size("piece_ids").cast("long"))
 
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,11 @@ runs over those, and an alternative is stored as its edits to the best path.
 import re
 from dataclasses import dataclass
 from functools import cache, cached_property
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -34,7 +34,8 @@ UNKNOWN_PENALTY = 10.0
 _EDIT = pa.struct({"start": pa.int32(), "length": pa.int32(), "piece_ids": pa.list_(pa.int32())})
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT)}))
 _ENCODING = (
-    "piece_ids array<int>, score double, alternatives array<struct<score: double, "
+    "piece_ids array<int>, score double, round_trip boolean, "
+    "alternatives array<struct<score: double, "
     "edits: array<struct<start: int, length: int, piece_ids: array<int>>>>>"
 )
 
@@ -51,15 +52,17 @@ class SentencePieces:
     def encode(self, docs: DataFrame, n_best: int = N_BEST) -> DataFrame:
         """Add the best ``piece_ids`` with their ``score``, and the next best ``alternatives``.
 
-        Columns of those names are replaced. There are ``n_best - 1`` alternatives in order of
-        score, or as many as exist; :func:`alternative_ids` spells one out. Equal scores are in an
-        order that depends on the text alone. A null or empty text has no pieces and scores 0.
+        ``round_trip`` says whether decoding the best ids gives the text back. Columns of those
+        names are replaced. There are ``n_best - 1`` alternatives in order of score, or as many as
+        exist; :func:`alternative_ids` spells one out. Equal scores are in an order that depends
+        on the text alone. A null or empty text has no pieces and scores 0. Repeated rows are
+        encoded each time, and an empty table stays empty.
         """
         if n_best < 1:
             raise ValueError("n_best must be at least 1")
         model = self._model
         encode = sliced_udf(self._spark, lambda texts: model.value.encode(texts, n_best), _ENCODING)
-        rows = docs.drop("piece_ids", "score", "alternatives").select(
+        rows = docs.drop("piece_ids", "score", "round_trip", "alternatives").select(
             F.struct("*").alias("document"), encode(whole_text()).alias("encoding")
         )
         return rows.select("document.*", "encoding.*")
@@ -139,9 +142,11 @@ class _Model:
         ids = lattice.best_ids[ranges(starts[words.codes], lengths[words.codes])]
         scores = words.total(lattice.best_scores)
         alternatives = _alternatives(lattice, words, ids, scores, n_best - 1)
+        piece_ids = list_array(ids, words.total(lengths))
         return struct_array(
-            piece_ids=list_array(ids, words.total(lengths)),
+            piece_ids=piece_ids,
             score=scores,
+            round_trip=pc.equal(self.decode(piece_ids), texts),
             alternatives=pa.array(alternatives, _ALTERNATIVES),
         )
 
@@ -171,7 +176,7 @@ def _alternatives(
 
     @cache
     def runners_up(*codes: int) -> list:
-        return list(islice(search.paths(codes), 1, wanted + 1))
+        return search.paths(codes, wanted + 1)[1:]
 
     found = []
     for first_word, places, score in zip(bounds, open_places, best_scores.tolist()):
