@@ -22,7 +22,7 @@ from brickledger.functions.expressions import named
 from brickledger.llm.license_texts import PHRASES, TEMPLATES
 from brickledger.llm.tasks import whole_text
 from brickledger.operators.frames import literal_rows
-from brickledger.operators.joins import with_group_values
+from brickledger.operators.joins import repeated_groups, with_group_values, with_group_values_salted
 from brickledger.sources.storage import materialize
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -74,10 +74,12 @@ class LicenseScan:
         matching template, or 0. Repeated rows stay, and an empty table gives an empty result.
         """
         found = named(matched=F.collect_set("label"), score=F.max("containment"))
-        per_text = self._matches().groupBy("text_key").agg(*found)
+        copies = repeated_groups(self._texts, ["text_key"])
+        per_text = self._matches().groupBy("text_key").agg(*found).join(copies, "text_key", "full")
+        rows = with_group_values_salted(self._texts.drop("pairs"), per_text, ["text_key"], "left")
         matched = F.coalesce("matched", F.array())
         labels = F.array_sort(F.array_union(F.col("mentions").label, matched))
-        return with_group_values(self._texts.drop("pairs"), per_text, ["text_key"], "left").select(
+        return rows.select(
             "doc_id", "n_words", "mentions", *named(labels=labels, score=F.zeroifnull("score"))
         )
 

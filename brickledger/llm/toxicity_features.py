@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brickledger.llm.arrays import as_numpy, distinct, list_array, owners_of, runs, sums
+from brickledger.llm.arrays import as_numpy, distinct, list_array, owners_of, sums
 from brickledger.llm.tasks import prepare_workers, sliced_udf, slices, whole_text
 from brickledger.llm.training import FOLDS, positive_share
 from brickledger.llm.words import Words, split_words

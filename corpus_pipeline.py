@@ -11,7 +11,6 @@ columns along, and an empty table passes through them.
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from brickledger.llm import decontamination, jaccard_join, personal_data, queries
 from brickledger.session import build_session
