@@ -14,12 +14,10 @@ from brickledger.session import parallelism
 from brickledger.sources.storage import materialize
 
 # Groups with this many rows or more are salted, largest first. The two limits bound the rows that
-# salting adds; any skew that remains is left to adaptive execution.
+# salting adds; a group that is left out holds less than a ten-thousandth of all rows.
 HOT_GROUP_ROWS = 20_000
-MAX_HOT_GROUPS = 100
+MAX_HOT_GROUPS = 10_000
 MAX_SALTS = 1_000
-# No key beyond this many of the most frequent can hold over a ten-thousandth of the rows.
-MAX_BROADCAST_KEYS = 10_000
 
 
 def lookup(
@@ -44,7 +42,7 @@ def salted_lookups(
     for key, dimension in dimensions.items():
         attributes = dimension.select(key, F.struct(*dimension.drop(key).columns).alias("_found"))
         counts = counted_in.groupBy(key).count().where(F.col("count") >= HOT_GROUP_ROWS)
-        frequent = counts.orderBy(F.desc("count"), key).limit(MAX_BROADCAST_KEYS)
+        frequent = counts.orderBy(F.desc("count"), key).limit(MAX_HOT_GROUPS)
         hot = frequent.join(attributes, key, "left").toDF(key, "_rows", "_hot")
         salt = F.when(F.col(key).isNull() | F.col("_rows").isNotNull(), F.col("_from")).otherwise(0)
         salted = joined.join(F.broadcast(hot), key, "left").withColumn("_salt", salt)

@@ -31,7 +31,9 @@ DIMENSIONS = {
     ),
     "property_managers": rows_of("property_manager_id property_manager_name", ("m1", "Ada")),
     "tenants": rows_of("tenant_id tenant_name", ("t1", "Tea"), ("t2", "Toys")),
-    "vendor_master": rows_of("vendor_id vendor_name default_invoice_category", ("v1", "Vex", "Gas")),
+    "vendor_master": rows_of(
+        "vendor_id vendor_name default_invoice_category", ("v1", "Vex", "Gas")
+    ),
 }
 
 

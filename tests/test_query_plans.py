@@ -118,9 +118,8 @@ def test_the_alerts_of_one_charge_are_raised_by_many_tasks(spark):
 
 
 def test_no_cells_are_shuffled_to_count_repeats(spark, small_dir, plan_of):
-    reviews = {"compliance_reviews": ParquetFolder(spark, small_dir)["compliance_reviews"]}
     with spark_settings(spark, NO_BROADCASTS):
-        plan = plan_of(count_repeats(reviews))
+        plan = plan_of(count_repeats(ParquetFolder(spark, small_dir)))
     first = re.search(r"Exchange\nInput \[\d+\]: \[(.*)\]", plan)[1]
     assert re.findall(r"(\w+)#", first) == ["table_name", "key", "digest_1", "digest_2", "count"]
     assert "Join" not in plan

@@ -19,7 +19,8 @@ from tests.support import frame, rows_of, values
         (
             watchlists.ar_watchlist,
             AR_AGING,
-            "tenant_id latest_outstanding_balance high_or_critical_months total_outstanding_balance",
+            "tenant_id latest_outstanding_balance high_or_critical_months"
+            " total_outstanding_balance",
         ),
         (
             watchlists.vendor_watchlist,
