@@ -2,10 +2,12 @@
 
 import zlib
 
+import duckdb
 import pytest
 
 from brickledger.catalog import named_queries
-from tests.support import read_rows
+from brickledger.plain_sql import statement
+from tests.support import assert_same_rows, read_rows
 
 QUERIES = named_queries("llm")
 PREDICTIONS = "doc_id bigint, held_out boolean, score double, predicted int"
@@ -46,6 +48,17 @@ def test_a_query_has_its_columns_and_a_row_for_each_input(spark, small_dir, name
     assert sorted(row[0] for row in result.collect()) == sorted(row[key] for row in given)
 
 
+@pytest.mark.parametrize(
+    "name", ["near_duplicate_groups", "warc_round_trip", "benchmark_contamination"]
+)
+def test_a_query_matches_its_statement(spark, sample_dir, name):
+    connection = duckdb.connect()
+    for table in ("documents", "pages", "benchmark"):
+        connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
+    expected = connection.sql(statement(name)).fetchall()
+    assert_same_rows(QUERIES[name](spark, sample_dir).collect(), expected)
+
+
 @pytest.mark.parametrize(
     "name, label, folds, fold",
     [("toxicity_scores", "toxic", 5, 0), ("quality_scores", "quality", 3, 1)],
