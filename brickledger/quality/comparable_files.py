@@ -40,7 +40,7 @@ def check_comparable_files(
     measures = named(
         lines=sum_or_zero("bad"),
         rows=sum_or_zero("copies"),
-        repeats=sum_or_zero(F.col("copies") - 1),
+        repeats=sum_or_zero(F.greatest(F.col("copies") - 1, F.lit(0))),
         forbidden=_null_cells(column for column in COLUMNS if column not in NULLABLE),
         allowed=_null_cells(NULLABLE),
         years=sum_or_zero(F.when(bad_year, F.col("copies"))),
