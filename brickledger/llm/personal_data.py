@@ -182,6 +182,22 @@ RECOGNIZERS = (
         score=0.3,
         supporting=_CARD_WORDS,
     ),
+    # The next two find what the certain kinds lose when a number runs on into the next one.
+    Recognizer(
+        "adjoined_card",
+        r"[0-9](?<![0-9]{2})(?:(?<=[0-9][ -].)[0-9]{15}(?![0-9])|[0-9]{15}(?=[ -][0-9]))",
+        passes_luhn,
+        score=0.5,
+        supporting=_CARD_WORDS,
+    ),
+    Recognizer(
+        "local_phone",
+        r"\((?<!\+1 .)[0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])"
+        r"|\+1 \([0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?=[ .-]++[0-9])",
+        lambda span: _has_digits(span, 10, 11),
+        score=0.5,
+        supporting=_PHONE_WORDS,
+    ),
     Recognizer(
         "routing_number",
         r"[0-9](?<![\w.-].)[0-9]{8}(?![\w-])",

@@ -79,6 +79,10 @@ def test_checksums_confirm_and_context_decides(spark):
         "Amex 378282246310005": [("short_card", 0.6)],
         "Amex 378282246310006": [],
         "about 378282246310005": [],
+        "1234567812345678 4111111111111111": [("adjoined_card", 0.5)],
+        "+1 (555) 555-0199 4111111111111111": [("adjoined_card", 0.5), ("local_phone", 0.5)],
+        "+1 (555) 555-0199, 4111111111111111": [("card", 0.7), ("phone", 0.6)],
+        "call (555) 555-0199": [("local_phone", 0.8)],
         "routing 011000015": [("routing_number", 0.5)],
         "routing 011000016": [],
         "078-05-1120 is my SSN": [("ssn", 0.7)],
