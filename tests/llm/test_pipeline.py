@@ -65,7 +65,7 @@ def test_what_is_left_is_masked_and_encoded(finished):
     assert values(special.withColumn("any", F.col("n_pieces") > 0), "text", "n_chars", "any") == [
         ("Write to [EMAIL] today.", 23, True),
         (None, None, False),
-        ("", 0, False),
+        ("", None, False),
     ]
 
 
