@@ -27,6 +27,8 @@ from brickledger.llm.tasks import sliced_udf, whole_text
 from brickledger.llm.words import Words, pre_tokens
 
 N_BEST = 4
+# The text that is encoded at once; its lattice takes about a hundred times as much memory.
+LATTICE_BYTES = 256 << 10
 SPACE_MARK = "▁"
 # As in SentencePiece, a character without a piece scores this much below the worst piece.
 UNKNOWN_PENALTY = 10.0
@@ -61,7 +63,9 @@ class SentencePieces:
         if n_best < 1:
             raise ValueError("n_best must be at least 1")
         model = self._model
-        encode = sliced_udf(self._spark, lambda texts: model.value.encode(texts, n_best), _ENCODING)
+        encode = sliced_udf(
+            self._spark, lambda texts: model.value.encode(texts, n_best), _ENCODING, LATTICE_BYTES
+        )
         rows = docs.drop("piece_ids", "score", "round_trip", "alternatives").select(
             F.struct("*").alias("document"), encode(whole_text()).alias("encoding")
         )

@@ -17,7 +17,7 @@ from brickledger.sources import storage
 # Array code needs some tens of bytes of working memory for each byte of text.
 SLICE_BYTES = 1 << 20
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 def whole_text(name: str = "text") -> Column:
@@ -47,11 +47,11 @@ def prepare_workers(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
-def slices(values: pa.Array) -> Iterator[slice]:
-    """Cut a batch of texts or lists, between rows, into parts of about ``SLICE_BYTES``."""
+def slices(values: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut a batch of texts or lists, between rows, into parts of about ``slice_bytes``."""
     is_list = pa.types.is_list(values.type)
     sizes = as_numpy((pc.list_value_length if is_list else pc.binary_length)(values).fill_null(0))
-    starts, lengths = runs(offsets_of(sizes * (4 if is_list else 1))[:-1] // SLICE_BYTES)
+    starts, lengths = runs(offsets_of(sizes * (4 if is_list else 1))[:-1] // slice_bytes)
     return map(slice, starts.tolist(), (starts + lengths).tolist())
 
 
@@ -61,13 +61,18 @@ def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
 
 
 def sliced_udf(
-    spark: SparkSession, compute: Callable[..., pa.Array], result_type: str
+    spark: SparkSession,
+    compute: Callable[..., pa.Array],
+    result_type: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Callable[..., Column]:
     """A column function that applies ``compute`` to slices, sized by its first argument."""
     prepare_workers(spark)
 
     def by_slices(*columns: pa.Array) -> pa.Array:
-        parts = slices(columns[0])
+        # Workers outlive their tasks, and would otherwise keep all that any of them ever needed.
+        pa.default_memory_pool().release_unused()
+        parts = slices(columns[0], slice_bytes)
         return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
 
     return F.arrow_udf(by_slices, result_type)
