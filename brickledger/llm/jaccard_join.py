@@ -66,8 +66,10 @@ def jaccard_components(
         sets = keep(summaries.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(*rows))
         cells = keep(prefix_cells(docs, summaries, sets, ratio, width))
         seats = keep(_seats(cells, page_shingles, keep))
-        contents = _contents(docs, sets.join(seats, "set_id", "left_semi"), width)
-        forests = keep(_forests(seats.join(contents, "set_id"), ratio))
+        # Written out, or the joins' null filters would have the shingles made a second time.
+        contents = keep(_contents(docs, sets.join(seats, "set_id", "left_semi"), width))
+        seated = seats.join(contents, "set_id").join(sets.select("set_id", "count"), "set_id")
+        forests = keep(_forests(seated, ratio))
         labelled = with_group_values_salted(summaries, _connect(sets, forests), ["set_id"], "left")
         outcome = named(
             component_id=F.coalesce("leader.doc_id", "doc_id"),
@@ -128,11 +130,11 @@ def _seats(cells: DataFrame, page_shingles: int, keep: Keep) -> DataFrame:
 
 
 def _contents(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
-    """The ``shingles`` and row ``count`` of each set, made again from one of its documents."""
+    """The ``shingles`` of each set, made again from one of its documents."""
     keys = sets.select("first.document_key", "count")
     examples, _ = split_by_key(docs.select("doc_id", "text"), document_key(), keys)
     contents = examples.select(set_content(docs, width).alias("set")).select("set.*")
-    return contents.dropDuplicates(["set_id"]).join(sets.select("set_id", "count"), "set_id")
+    return contents.dropDuplicates(["set_id"])
 
 
 def _forests(seated: DataFrame, threshold: Fraction) -> DataFrame:
