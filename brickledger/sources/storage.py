@@ -86,6 +86,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     write_bytes(spark, path, text.encode("utf-8"))
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not taken yet."""
+    file_system, location = _resolve(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"Cannot rename {path} to {new_path}")
+
+
 def require_outside(spark: SparkSession, source: str, output: str) -> None:
     """Refuse an output folder that holds the sources, since outputs are replaced on every run."""
     source_path, output_path = (_resolve(spark, path)[1].toString() for path in (source, output))

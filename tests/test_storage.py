@@ -103,3 +103,12 @@ def test_a_job_removes_the_tables_of_all_its_threads(spark):
         assert storage.exists(spark, part)
     assert not storage.exists(spark, part)
     assert storage.materialize(spark.range(1)).count() == 1
+
+
+def test_a_file_is_renamed_only_to_a_free_name(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / name).write_text(name)
+    with pytest.raises(OSError, match="Cannot rename"):
+        storage.rename(spark, str(tmp_path / "a"), str(tmp_path / "b"))
+    storage.rename(spark, str(tmp_path / "a"), str(tmp_path / "c"))
+    assert {path.name: path.read_text() for path in tmp_path.iterdir()} == {"b": "b", "c": "a"}
