@@ -1,11 +1,15 @@
 """The bytes of WARC 1.1 records (ISO 28500) and of the HTTP responses inside them."""
 
 import io
+import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO
 
 VERSION = "WARC/1.1"
-RECORD_END = "\r\n\r\n"
+RECORD_END = b"\r\n\r\n"
+# A gzip member ends in the four bytes of its content's length, the last being 0 up to this length.
+MAX_MEMBER_BYTES = (1 << 24) - 1
+MEMBER_END = "\0"
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _HTTP_FIELDS = {"Content-Type": "text/html; charset=utf-8", "Transfer-Encoding": "chunked"}
@@ -26,6 +30,16 @@ def record(fields: Mapping[str, object], block: bytes) -> bytes:
     return head(VERSION, {**fields, "Content-Length": len(block)}) + block
 
 
+def gzipped(record: bytes) -> bytes:
+    """A record and its ending as a gzip member of its own, so that a reader can seek to it.
+
+    A record over ``MAX_MEMBER_BYTES`` takes several, so the last byte is always ``MEMBER_END``.
+    """
+    content = memoryview(record + RECORD_END)
+    parts = (content[at : at + MAX_MEMBER_BYTES] for at in range(0, len(content), MAX_MEMBER_BYTES))
+    return b"".join(zlib.compress(part, zlib.Z_BEST_SPEED, 16 + zlib.MAX_WBITS) for part in parts)
+
+
 def http_head() -> bytes:
     return head("HTTP/1.1 200 OK", _HTTP_FIELDS)
 

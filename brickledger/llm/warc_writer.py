@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -14,6 +15,8 @@ from brickledger.functions.expressions import named
 from brickledger.llm import warc_format
 from brickledger.llm.tasks import prepare_workers, slices, whole_text
 from brickledger.operators.joins import with_group_values_salted
+from brickledger.session import concurrently
+from brickledger.sources import storage
 
 MIN_REVISIT_BYTES = 1000
 SEGMENT_BYTES = 16 << 10
@@ -37,8 +40,9 @@ def write_warc(
     least, a null url is ``about:blank``, and other columns are ignored. An empty table gives an
     empty archive.
 
-    A block over ``segment_bytes`` goes on in continuation records. That bounds each archive, a
-    gzipped part file, to about ``archive_bytes`` of content, however large a page is.
+    A block over ``segment_bytes`` goes on in continuation records. That bounds each archive to
+    about ``archive_bytes`` of content, however large a page is. Archives are named
+    ``part-*.warc.gz`` and gzipped record by record, as indexers and replay tools expect.
     """
     prepare_workers(pages.sparkSession)
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -68,13 +72,27 @@ def write_warc(
                 for row in some.to_pylist()
                 for fields, block in _page_records(segment_bytes, chunk_bytes, **row)
             ]
-            yield pa.record_batch([pa.array(records, pa.binary())], ["record"])
+            members = [warc_format.gzipped(record)[:-1] for record in records]
+            yield pa.record_batch([pa.array(members, pa.binary())], ["member"])
 
-    # The text writer passes bytes through as they are, and commits each task's files atomically.
-    records = decided.mapInArrow(encode, "record binary").select(F.col("record").cast("string"))
-    writer = records.write.option("maxRecordsPerFile", max(archive_bytes // segment_bytes, 1))
-    writer = writer.option("zlib.compress.level", "BEST_SPEED")
-    writer.text(folder, compression="gzip", lineSep=warc_format.RECORD_END)
+    members = decided.mapInArrow(encode, "member binary")
+    _save(members, folder, max(archive_bytes // segment_bytes, 1))
+
+
+def _save(members: DataFrame, folder: str, per_archive: int) -> None:
+    """Write gzip members that lack their last byte, which the writer adds as the line's end.
+
+    The text writer passes bytes through as they are, and commits each task's files atomically.
+    """
+    spark = members.sparkSession
+    writer = members.select(F.col("member").cast("string")).write
+    writer = writer.option("maxRecordsPerFile", per_archive)
+    writer.text(folder, compression="none", lineSep=warc_format.MEMBER_END)
+    renames = {
+        name: partial(storage.rename, spark, path, path.removesuffix(".txt") + ".warc.gz")
+        for name, path, *_ in storage.entries(spark, folder)
+    }
+    concurrently(spark, renames)
 
 
 def _page_records(

@@ -2,6 +2,8 @@
 
 import gzip
 import hashlib
+import io
+import zlib
 
 import pyarrow as pa
 import pytest
@@ -54,6 +56,29 @@ def test_pages_come_back_whole_and_copies_as_revisits(spark, tmp_path, layout):
     assert_same_rows(page_digests(records).collect(), expected)
 
 
+def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    rows = [(n, f"http://example.org/{n}", "text " * 40 * n) for n in range(8)]
+    write_warc(pages(spark, rows), str(tmp_path / "out"), segment_bytes=500)
+    kinds = []
+    for path in (tmp_path / "out").glob("part-*"):
+        assert path.name.endswith(".warc.gz")
+        rest = path.read_bytes()
+        while rest:
+            member = zlib.decompressobj(16 + zlib.MAX_WBITS)
+            ((fields, _),) = warc_format.read_records(io.BytesIO(member.decompress(rest)))
+            assert member.eof
+            kinds.append(fields["warc-type"])
+            rest = member.unused_data
+    assert kinds.count("response") == 8 < len(kinds)
+
+
+def test_a_record_too_long_for_one_member_comes_back_whole(spark, tmp_path):
+    size = warc_format.MAX_MEMBER_BYTES + 1
+    write_warc(pages(spark, [(1, None, "x" * size)]), str(tmp_path / "out"), segment_bytes=2 * size)
+    digests = page_digests(read_warc(spark, str(tmp_path / "out")))
+    assert values(digests, "payload_bytes", "problem") == [(size, None)]
+
+
 def test_an_empty_table_gives_an_empty_archive(spark, tmp_path):
     write_warc(pages(spark, []), str(tmp_path / "out"))
     assert page_digests(read_warc(spark, str(tmp_path / "out"))).collect() == []
