@@ -29,7 +29,7 @@ class InvoiceMetrics(UpsertJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         flags = [name for name in stream.columns if name.endswith("_flag")]
         counted = ["invoice_id", "invoice_date", "invoice_amount", "approval_status", *flags]
-        return first_arrivals(stream.select(*counted))
+        return first_arrivals(stream.select(*counted), "invoice_id")
 
     def changes(self, rows: DataFrame) -> DataFrame:
         added = monthly_totals("vendor_invoices", rows).withColumn("touched", F.lit(True))

@@ -22,6 +22,8 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+COPY_SALTS = 256
+
 _SETTINGS_LOCK = threading.Lock()
 
 
@@ -39,20 +41,14 @@ def follow_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_stream(spark, table, storage.join(data_dir, "{" + table + ".parquet}"))
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch that first brings it. Re-sent rows are exact copies.
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """One row for each ``key``, in the batch that first brings it. The state holds keys alone.
 
-    A streaming ``dropDuplicates`` sends every copy of a row to one task. An aggregate merges the
-    copies before the shuffle, and a row is new while it has been seen in a single batch. The clock
-    stands still within a batch, and shows the same time when the batch is replayed.
+    A streaming ``dropDuplicates`` sends every copy of a row to one task. So copies are first
+    thinned out under a salt, the partition they come from, and at most ``COPY_SALTS`` of them meet.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    salted = stream.withColumn("_salt", F.spark_partition_id() % COPY_SALTS)
+    return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])
 
 
 @contextmanager

@@ -61,7 +61,7 @@ class TenantArrears(UpsertJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         bills = stream.select(*ACCOUNT, *LAST_BILL.values())
-        return first_arrivals(bills.dropna(subset=[*ACCOUNT, "month"]))
+        return first_arrivals(bills.dropna(subset=[*ACCOUNT, "month"]), "ar_id")
 
     def changes(self, rows: DataFrame) -> DataFrame:
         # A new bill is an account with a history of one, so bills and stored rows merge alike.

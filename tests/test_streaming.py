@@ -79,6 +79,21 @@ def test_a_troubled_stream_ends_with_the_batch_result(
     assert not any(spark.conf.get(setting, None) for setting in STATE_STORE_DEFAULTS)
 
 
+def test_copies_from_many_files_count_once_and_only_ids_are_remembered(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", "vendor_invoices")
+    stream = read_stream(spark, inbox.table, str(inbox.folder))
+    job = InvoiceMetrics(spark, str(tmp_path / "job"))
+    for ids in ("ab", "bc"):
+        for _ in range(4):
+            inbox.deliver([{"invoice_id": one, "invoice_date": "2025-03-05"} for one in ids * 3])
+        job.catch_up(stream)
+    assert values(job.current(), "invoice_count") == [3]
+
+    states = spark.read.format("statestore").option("path", str(tmp_path / "job" / "checkpoint"))
+    keys = [states.load(operatorId=number).select("key.*").columns for number in (0, 1)]
+    assert sorted(keys) == [["invoice_id"], ["invoice_id", "_salt"]]
+
+
 def test_lines_wait_in_quarantine_until_their_header_arrives(spark, tmp_path):
     def line(number: int, text: str) -> dict:
         return {"file_name": "f", "line_no": number, "line_text": text}
