@@ -6,7 +6,7 @@ upper corner of a bounding box gives the same bound for every set inside it. See
 "A Transformation-Based Framework for KNN Set Similarity Search" (TKDE 2020).
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -20,6 +20,9 @@ FAN_OUT = 8
 TOKENS_PER_GROUP = 2
 MIN_GROUPS, MAX_GROUPS = 16, 1024
 
+# Given the entries of a box and some queries, the queries that still have anything to find there.
+Narrowing = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class _Box:
@@ -48,20 +51,25 @@ class CountVectorTree:
         self._marks = np.zeros(len(tokens), bool)
         self._root = self._pack(np.arange(n_indexed))
 
-    def links(self, first_query: int = 0) -> Iterator[tuple[int, np.ndarray]]:
+    def links(
+        self, first_query: int = 0, narrow: Narrowing | None = None
+    ) -> Iterator[tuple[int, np.ndarray]]:
         """Each indexed set with the later sets, from ``first_query`` on, that are similar to it."""
-        for entry, candidates in self.candidates(first_query):
+        for entry, candidates in self.candidates(first_query, narrow):
             overlaps = self._overlaps(entry, candidates)
             similar = self._reaches(overlaps, self._sizes[candidates], self._sizes[entry])
             if similar.any():
                 yield entry, candidates[similar]
 
-    def candidates(self, first_query: int = 0) -> Iterator[tuple[int, np.ndarray]]:
+    def candidates(
+        self, first_query: int = 0, narrow: Narrowing | None = None
+    ) -> Iterator[tuple[int, np.ndarray]]:
         """Each indexed set with the later sets that the bounds cannot rule out."""
         pending = [(self._root, np.arange(first_query, len(self._sets)))]
         while pending:
             box, queries = pending.pop()
-            queries = self._within_reach(box, queries[queries > box.entries.min()])
+            queries = queries[queries > box.entries.min()]
+            queries = self._within_reach(box, narrow(box.entries, queries) if narrow else queries)
             if len(queries) and box.children:
                 pending += [(child, queries) for child in box.children]
             elif len(queries):

@@ -1,27 +1,25 @@
 """An exact Jaccard self-join of word shingle sets on a count-vector R-tree, page by page.
 
 1. Documents with the same shingle set are joined as one.
-2. Each set that shares a prefix cell with another is indexed on one page, next to the sets of its
-   fullest cell. A large group of near copies is spread over as many pages as it needs.
-3. A set also visits the later pages with which it shares a cell, so every possible pair meets
-   exactly once. A page with many visitors is copied, which bounds the size of each task's tile.
-4. A tile builds the page's R-tree, searches it and verifies what survives. It reports each set's
+2. Sets are dealt into the cells of their rarest shingles (``prefix_cells``), and those with a cell
+   in common are seated together in tiles of bounded size (``join_tiles``).
+3. A tile builds its page's R-tree, searches it and verifies what survives. It reports each set's
    number of links and a spanning forest, never the pairs, and the forests are then connected.
 
 Sets hold 64-bit hashes of their shingles.
 """
 
-from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickledger.functions.expressions import named
 from brickledger.llm.arrays import as_numpy
 from brickledger.llm.count_vector_tree import CountVectorTree
+from brickledger.llm.join_tiles import PAGE_SHINGLES, Seating
 from brickledger.llm.prefix_cells import SET_ID, prefix_cells, set_content, set_summary
 from brickledger.llm.tasks import document_key
 from brickledger.llm.words import SHINGLE_WORDS
@@ -31,11 +29,6 @@ from brickledger.operators.key_filter import split_by_key
 from brickledger.sources.storage import materialize, scratch_tables
 
 THRESHOLD = 0.75
-# A page is filled by shingles, where each set counts for some more to limit the pairs of a tile.
-PAGE_SHINGLES = 400_000
-SET_OVERHEAD = 256
-
-Keep = Callable[[DataFrame], DataFrame]
 
 
 def jaccard_components(
@@ -43,8 +36,9 @@ def jaccard_components(
     threshold: float = THRESHOLD,
     width: int = SHINGLE_WORDS,
     page_shingles: int = PAGE_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links`` and ``leads``.
+    """Per row: ``doc_id``, ``n_shingles``, ``component_id``, ``linked``, ``n_links``, ``leads``.
 
     Words are the runs between ASCII white space, with A-Z lowered. A text's set is its distinct
     shingles of ``width`` words, or all its words as one if it has fewer. Two rows are linked when
@@ -52,6 +46,10 @@ def jaccard_components(
     id that links lead to. A text without words, or a null one, is linked to nothing. One document
     of each component, with that id, ``leads`` it; ``document_key`` identifies the documents.
 
+    Counting the links of n different near copies takes n * n / 2 comparisons. Without
+    ``count_links`` there is no ``n_links``, and the same components are found without comparing
+    sets that are already known to be connected.
+
     Repeated rows are linked to each other. A row without an id is linked like any other but names
     no component. Other columns are ignored, and an empty table gives an empty result.
     """
@@ -65,18 +63,31 @@ def jaccard_components(
         rows = named(count=F.count("*"), first=first)
         sets = keep(summaries.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(*rows))
         cells = keep(prefix_cells(docs, summaries, sets, ratio, width))
-        seats = keep(_seats(cells, page_shingles, keep))
+        seating = Seating(page_shingles, keep)
+        homes = seating.homes(cells)
         # Written out, or the joins' null filters would have the shingles made a second time.
-        contents = keep(_contents(docs, sets.join(seats, "set_id", "left_semi"), width))
-        seated = seats.join(contents, "set_id").join(sets.select("set_id", "count"), "set_id")
-        forests = keep(_forests(seated, ratio))
+        contents = keep(_contents(docs, sets.join(homes, "set_id", "left_semi"), width))
+
+        def search(seats: DataFrame) -> DataFrame:
+            seated = keep(seats).join(contents, "set_id")
+            counted = seated.join(sets.select("set_id", "count"), "set_id")
+            return keep(_forests(counted, ratio, count_links))
+
+        if count_links:
+            forests = search(seating.seats(homes))
+        else:
+            scouted = search(seating.scouting_seats(homes))
+            roots = connected_components(scouted.select("set_id", "parent"))
+            forests = scouted.union(search(seating.seats(seating.in_families(homes, roots))))
         labelled = with_group_values_salted(summaries, _connect(sets, forests), ["set_id"], "left")
         outcome = named(
             component_id=F.coalesce("leader.doc_id", "doc_id"),
+            linked=F.isnotnull("n_links"),
             n_links=F.zeroifnull("n_links"),
             leads=F.coalesce("leader.document_key", "document_key") == F.col("document_key"),
         )
-        return materialize(labelled.select("doc_id", "n_shingles", *outcome, "document_key"))
+        result = labelled.select("doc_id", "n_shingles", *outcome, "document_key")
+        return materialize(result if count_links else result.drop("n_links"))
 
 
 def drop_near_duplicates(
@@ -86,7 +97,7 @@ def drop_near_duplicates(
 
     Null texts and texts without words are linked to nothing, and all stay.
     """
-    linked = jaccard_components(docs, threshold, width).where("n_links > 0")
+    linked = jaccard_components(docs, threshold, width, count_links=False).where("linked")
     per_key = linked.groupBy("document_key", "leads").count()
     doubtful = materialize(per_key.where("count > 1 OR NOT leads"))
     _, kept = split_by_key(docs, document_key(), doubtful.drop("leads"))
@@ -96,39 +107,6 @@ def drop_near_duplicates(
     return kept.union(repeated.dropDuplicates(["doc_id", "text"]))
 
 
-def _seats(cells: DataFrame, page_shingles: int, keep: Keep) -> DataFrame:
-    """Each ``set_id`` with its tiles' ``page`` and ``copy``, and whether it is ``indexed``."""
-    parts = F.ceil(F.sum(F.col("n_shingles") + SET_OVERHEAD) / page_shingles).alias("parts")
-
-    def part(salt: str) -> Column:
-        return F.pmod(F.xxhash64("set_id", F.lit(salt)), F.col("parts"))
-
-    cells = with_group_values(cells, cells.groupBy("cell").count().where("count > 1"), ["cell"])
-    own = named(home=F.max(F.struct("count", "cell")), cells=F.collect_set("cell"))
-    homes = keep(cells.groupBy("set_id", "n_shingles").agg(*own))
-    # Pages compare by the size of their home first, so that small groups visit large ones.
-    page = F.struct("home", part("page").alias("part")).alias("page")
-    homes = with_group_values(homes, homes.groupBy("home").agg(parts), ["home"])
-    residents = keep(homes.select("set_id", "n_shingles", "cells", page))
-    by_cell = residents.withColumn("cell", F.explode("cells")).drop("cells")
-    hosts = by_cell.select("cell", F.col("page").alias("host")).distinct()
-    visits = keep(
-        with_group_values(by_cell, hosts, ["cell"])
-        .where("host > page")
-        .select("set_id", "n_shingles", F.col("host").alias("page"))
-        .distinct()
-    )
-    copies = visits.groupBy("page").agg(parts)
-    every_copy = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
-    indexed = with_group_values(residents, copies, ["page"], "left").select(
-        "set_id", "page", *named(copy=every_copy, indexed=F.lit(True))
-    )
-    visiting = with_group_values(visits, copies, ["page"]).select(
-        "set_id", "page", *named(copy=part("copy"), indexed=F.lit(False))
-    )
-    return indexed.union(visiting)
-
-
 def _contents(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     """The ``shingles`` of each set, made again from one of its documents."""
     keys = sets.select("first.document_key", "count")
@@ -137,25 +115,33 @@ def _contents(docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
     return contents.dropDuplicates(["set_id"])
 
 
-def _forests(seated: DataFrame, threshold: Fraction) -> DataFrame:
-    """Per tile, each linked ``set_id`` with its ``n_links`` and a ``parent`` in its component."""
+def _forests(seated: DataFrame, threshold: Fraction, count_links: bool) -> DataFrame:
+    """Per tile, each linked ``set_id``, the ``n_links`` found and a ``parent`` in its component."""
 
     def join(tile: pa.Table) -> pa.Table:
-        return _join_tile(threshold, tile)
+        return _join_tile(threshold, count_links, tile)
 
     schema = f"set_id {SET_ID}, parent {SET_ID}, n_links long"
     return seated.groupBy("page", "copy").applyInArrow(join, schema)
 
 
-def _join_tile(threshold: Fraction, tile: pa.Table) -> pa.Table:
+def _join_tile(threshold: Fraction, count_links: bool, tile: pa.Table) -> pa.Table:
     tile = tile.sort_by([("indexed", "descending")])
     n_indexed = int(as_numpy(tile["indexed"]).sum())
     rows = as_numpy(tile["count"])
-    # Pairs within the page are left to its first copy.
-    first_query = 0 if tile["copy"][0].as_py() == 0 else n_indexed
+    is_family = tile["page"][0]["family"].is_valid
+    # Pairs within the page are left to its first copy, and those of a family are connected already.
+    first_query = n_indexed if is_family or tile["copy"][0].as_py() > 0 else 0
     tree = CountVectorTree(as_numpy(tile["shingles"]), n_indexed, threshold)
     parents, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-    for entry, similar in tree.links(first_query):
+    if is_family:
+        parents[:n_indexed] = 0
+
+    def unconnected(entries: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        root = parents[entries[0]]
+        return queries[parents[queries] != root] if (parents[entries] == root).all() else queries
+
+    for entry, similar in tree.links(first_query, None if count_links else unconnected):
         n_links[entry] += rows[similar].sum()
         n_links[similar] += rows[entry]
         parents[np.isin(parents, parents[similar])] = parents[entry]

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from brickledger.llm import jaccard_join
 from brickledger.llm.count_vector_tree import CountVectorTree
 from brickledger.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from tests.llm.corpus import (
@@ -67,7 +68,29 @@ def test_components_and_links_equal_those_of_all_pairs(spark, threshold, width,
     rows += [rows[0], (None, texts[1]), (None, "alone"), (rows[2][0], texts[130])]
     docs = with_clashes(with_ids(spark, rows))
     result = jaccard_components(docs, float(threshold), width, page_shingles)
-    assert_same_rows(values(result, *COLUMNS), by_all_pairs(rows, Fraction(threshold), width))
+    expected = by_all_pairs(rows, Fraction(threshold), width)
+    assert_same_rows(values(result, *COLUMNS), expected)
+
+    uncounted = jaccard_components(docs, float(threshold), width, page_shingles, count_links=False)
+    linked = [(*row[:3], row[3] > 0) for row in expected]
+    assert_same_rows(values(uncounted, *COLUMNS[:3], "linked"), linked)
+
+
+def test_a_large_group_of_near_copies_is_connected_with_few_seats_a_set(spark, monkeypatch):
+    seats, forests = [], jaccard_join._forests
+
+    def counting(seated, *arguments):
+        seats.append(seated.count())
+        return forests(seated, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_forests", counting)
+    rng = random.Random(3)
+    base = prose(rng, 120)
+    docs = documents(spark, [f"{edited(rng, base, 1)} copy{n}" for n in range(3000)])
+    # At some fifty sets a page, meeting every other page would take thirty seats a set.
+    result = jaccard_components(docs, page_shingles=20_000, count_links=False)
+    assert set(values(result, "component_id")) == {0}
+    assert sum(seats) < 3 * 3000
 
 
 def test_one_row_of_each_component_stays(spark):
