@@ -106,6 +106,28 @@ def test_copies_of_one_row_are_looked_up_by_many_tasks(spark, sample_dir, analys
         assert result.groupBy(result.columns).count().collect() == [(*expected, 40_000)]
 
 
+@pytest.mark.parametrize(
+    "analysis, table, copied",
+    [
+        (receivables.ar_aging, "accounts_receivable", "month = DATE '2025-12-01'"),
+        (compliance.open_findings, "compliance_reviews", "status = 'Open'"),
+    ],
+)
+def test_copies_of_one_row_get_their_totals_in_many_tasks(
+    spark, sample_dir, analysis, table, copied
+):
+    tables = dict(ParquetFolder(spark, sample_dir))
+    before = materialize(analysis(tables))
+    keys = [key for key in receivables.ACCOUNT if key in before.columns]
+    one = materialize(tables[table].where(copied).join(before, keys, "left_semi").limit(1))
+    copies = one.withColumn("copy", F.expr("explode(sequence(1, 40000))")).drop("copy")
+    tables[table] = materialize(tables[table].unionByName(copies).repartition(8))
+    with spark_settings(spark, AS_IF_LARGE):
+        result = analysis(tables)
+        assert largest_partition_share(result) < 0.4
+        assert result.count() == before.count() + 40_000
+
+
 def test_the_alerts_of_one_charge_are_raised_by_many_tasks(spark):
     charges = spark.range(2000).selectExpr(
         *["string(id) AS invoice_id", "'n' AS invoice_number", "DATE '2025-03-05' AS day"],
