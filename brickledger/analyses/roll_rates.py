@@ -9,6 +9,7 @@ from brickledger.analyses.receivables import BUCKET_SUFFIXES
 from brickledger.functions.expressions import named
 from brickledger.functions.labels import ordinal
 from brickledger.functions.parsing import month_start
+from brickledger.operators.dealing import dealt_by
 from brickledger.operators.joins import latest_month, lookup
 from brickledger.policy import AGING_BUCKETS
 from brickledger.sources.parquet import Tables
@@ -28,9 +29,11 @@ def _moves(bills: DataFrame) -> DataFrame:
     """Tenants per month, ``state`` in it and ``next_state`` in the calendar month after.
 
     A tenant's year is one row of thirteen slots, the last for the following January. That puts
-    every month beside its successor with a single shuffle and no sort.
+    every month beside its successor without a sort. Bills come month by month, so they are first
+    dealt out by tenant, which bounds the years that a task holds.
     """
-    slots = bills.selectExpr(
+    by_tenant = dealt_by(bills, "tenant_id")
+    slots = by_tenant.selectExpr(
         "tenant_id",
         "state",
         "stack(2, year(month), month(month), year(month) - 1, month(month) + 12) AS (year, slot)",

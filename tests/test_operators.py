@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from brickledger.errors import InputError
 from brickledger.operators import key_filter, sequences
+from brickledger.operators import dealing
 from brickledger.operators.components import connected_components
 from brickledger.operators.frames import literal_rows, require_columns
 from brickledger.operators.histograms import with_order_statistics
@@ -141,3 +142,15 @@ def test_rows_are_split_exactly_however_full_the_bitmap_is(spark, monkeypatch, b
     picked, rest = key_filter.split_by_key(rows, F.col("id"), wanted.groupBy("id").count())
     assert_same_rows(picked.collect(), wanted.collect())
     assert_same_rows(rest.collect(), rows.exceptAll(wanted).collect())
+
+
+@pytest.mark.parametrize("count", [20_000, 60_000])
+@pytest.mark.parametrize("key", ["id DIV 3", "if(id % 3 = 0, 0, id)", "if(id % 3 = 0, NULL, id)"])
+def test_a_dealt_partition_stays_small_whatever_the_size_and_the_keys(
+    spark, monkeypatch, count, key
+):
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 1000)
+    rows = spark.range(0, count, 1, count // 1000).selectExpr("id", f"{key} AS key")
+    dealt = dealing.dealt_by(rows, "key")
+    assert largest_partition_share(dealt) * count < 3000
+    assert sorted(row.id for row in dealt.collect()) == list(range(count))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from brickledger.analyses import budget, compliance, invoices, maintenance, queries, receivables
 from brickledger.analyses.results import ANALYSES
+from brickledger.operators import dealing
 from brickledger.quality.profile import count_repeats
 from brickledger.reporting import queries as reports
 from brickledger.sources.parquet import ParquetFolder
@@ -154,3 +155,13 @@ def test_bills_are_sketched_before_they_are_joined(spark, small_dir, plan_of):
 
 def test_the_budget_report_itself_scans_the_financials_once(spark, small_dir, plan_of):
     assert plan_of(queries.budget_variance(spark, small_dir)).count("monthly_financials.") == 1
+
+
+def test_bills_are_dealt_by_tenant_before_any_year_is_held(spark, sample_dir, plan_of, monkeypatch):
+    expected = queries.ar_roll_rates(spark, sample_dir).collect()
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 1000)
+    result = queries.ar_roll_rates(spark, sample_dir)
+    scan_stage = plan_of(result, "simple").rpartition("Exchange")[2]
+    assert "Aggregate" not in scan_stage
+    assert int(re.match(r" hashpartitioning\(tenant_id#\d+, (\d+)\)", scan_stage)[1]) > 25
+    assert_same_rows(result.collect(), expected)
