@@ -10,7 +10,7 @@ from brickledger.functions.expressions import named
 from brickledger.functions.labels import ordinal
 from brickledger.functions.parsing import month_start
 from brickledger.operators.dealing import dealt_by
-from brickledger.operators.joins import latest_month, lookup
+from brickledger.operators.joins import lookup
 from brickledger.policy import AGING_BUCKETS
 from brickledger.sources.parquet import Tables
 
@@ -87,14 +87,16 @@ def transition_matrix(tables: Tables) -> np.ndarray:
 def aging_projection(tables: Tables, horizon: int = 6) -> DataFrame:
     """Each property's expected tenants per bucket for ``horizon`` months, at the observed rates."""
     bills = _rated_bills(tables)
+    last_month = bills.agg(F.max("month").cast("string")).first()[0]
     last_states = (
-        bills.where(F.col("month") == latest_month(bills))
+        dealt_by(bills.where(F.col("month") == F.lit(last_month).cast("date")), "tenant_id")
         .groupBy("tenant_id")
         .agg(F.max("state").alias("state"))
     )
+    leases = dealt_by(tables["tenants"].select("tenant_id", "property_id"), "tenant_id")
     buckets = range(len(AGING_BUCKETS))
     start = (
-        lookup(last_states, tables["tenants"], "tenant_id", ["property_id"], "inner")
+        lookup(last_states, leases, "tenant_id", ["property_id"], "inner")
         .groupBy("property_id")
         .agg(F.array(*[F.count_if(F.col("state") == i + 1) for i in buckets]).alias("start"))
     )

@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brickledger.errors import InputError
-from brickledger.operators import key_filter, sequences
-from brickledger.operators import dealing
+from brickledger.operators import dealing, key_filter, sequences
 from brickledger.operators.components import connected_components
 from brickledger.operators.frames import literal_rows, require_columns
 from brickledger.operators.histograms import with_order_statistics

@@ -165,3 +165,18 @@ def test_bills_are_dealt_by_tenant_before_any_year_is_held(spark, sample_dir, pl
     assert "Aggregate" not in scan_stage
     assert int(re.match(r" hashpartitioning\(tenant_id#\d+, (\d+)\)", scan_stage)[1]) > 25
     assert_same_rows(result.collect(), expected)
+
+
+def test_the_projection_starts_from_bounded_shares_of_tenants(
+    spark, sample_dir, plan_of, monkeypatch
+):
+    expected = queries.aging_projection(spark, sample_dir).collect()
+    monkeypatch.setattr(dealing, "ROWS_PER_TASK", 100)
+    result = queries.aging_projection(spark, sample_dir)
+    stages = plan_of(result, "simple").split("Exchange")
+    scans = [stage for stage in stages if re.search(r"FileScan parquet \[tenant_id", stage)]
+    assert len(scans) == 2
+    for scan in scans:
+        assert "Aggregate" not in scan
+        assert int(re.match(r" hashpartitioning\(tenant_id#\d+, (\d+)\)", scan)[1]) > 20
+    assert_same_rows(result.collect(), expected)
