@@ -4,6 +4,8 @@ The keys are first summed up in a bitmap of fixed size, which can be broadcast h
 are. Only rows whose bit is set take part in the exact join. More keys just set more bits.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,30 @@ from brickledger.operators.joins import with_group_values_salted
 from brickledger.sources.storage import materialize
 
 BITMAP_WORDS = 1 << 19
+SCREEN_WORDS = 1 << 17
+
+
+def hash_screen(hashes: DataFrame) -> Callable[[Column], Column]:
+    """A filter that passes each of the 64-bit ``hashes``, and by chance a few others.
+
+    The bitmap has a word per hash, ``SCREEN_WORDS`` at most, and goes to the tasks as one array.
+    """
+    hashes = materialize(hashes.toDF("hash"))
+    words = min(max(hashes.count(), 1), SCREEN_WORDS)
+
+    def word(value: Column) -> Column:
+        return F.pmod(F.shiftright(value, 6), F.lit(words)).cast("int")
+
+    bitmap = (
+        hashes.select(word(F.col("hash")), F.expr("shiftleft(1L, int(hash & 63))"))
+        .union(hashes.sparkSession.range(0, words, 1, 1).selectExpr("int(id)", "0L"))
+        .toDF("word", "bit")
+        .groupBy("word")
+        .agg(F.bit_or("bit").alias("bits"))
+        .agg(F.sort_array(F.collect_list(F.struct("word", "bits")))["bits"])
+        .scalar()
+    )
+    return lambda value: F.getbit(F.get(bitmap, word(value)), value.bitwiseAND(63).cast("int")) == 1
 
 
 def split_by_key(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:

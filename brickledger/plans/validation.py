@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,17 +141,22 @@ def validate_delivery(
     An unreadable month or number fails its column's parse check. It is not counted as a missing
     value, and all other checks take it as null. An export that lost records says so in one more.
     """
-    report = validate(sources.tables(with_unreadable_cells=True), expectations)
+    check_tables = partial(validate, sources.tables(with_unreadable_cells=True), expectations)
     if not sources.exports:
-        return report
+        return check_tables()
+    passes = {"tables": check_tables, "files": lambda: materialize(_check_records(sources))}
+    report, losses = concurrently(sources.spark, passes).values()
+    return replace(report, checks=report.checks.unionByName(losses))
+
+
+def _check_records(sources: Sources) -> DataFrame:
     malformed = union_all(
         export.malformed_records().withColumn("area", F.lit(name))
         for name, export in sources.exports.items()
     )
     found = malformed.groupBy("area").agg(F.count("*").alias("n"), F.min("file_name").alias("file"))
     detail = F.format_string("%s records or files are malformed, such as in %s", "n", "file")
-    losses = results_of(found, F.col("area"), check(MALFORMED_RECORDS, F.col("n"), detail))
-    return replace(report, checks=report.checks.unionByName(materialize(losses)))
+    return results_of(found, F.col("area"), check(MALFORMED_RECORDS, F.col("n"), detail))
 
 
 def validate_folder(

@@ -1,6 +1,5 @@
 """References between tables that point nowhere."""
 
-from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -35,27 +34,23 @@ def foreign_keys(tables: Tables, expectations: Expectations) -> list[ForeignKey]
 def orphan_keys(tables: Tables, expectations: Expectations = DEFAULT_EXPECTATIONS) -> DataFrame:
     """Every key value that its parent table lacks, and how many rows carry it.
 
-    Each table is read once for all of its foreign keys and reduced to distinct values, and a
-    single anti-join then serves all of them together.
+    Each key column is read on its own and reduced to distinct values, which are only then given
+    the names of their reference. A single anti-join serves all of them together.
     """
     keys = foreign_keys(tables, expectations)
-
-    def key_values(table: str, own_keys: list[ForeignKey]) -> DataFrame:
-        values = records(
-            {
-                "column_name": key.column,
-                "parent": key.parent,
-                "key_value": F.col(key.column).cast("string"),
-            }
-            for key in own_keys
-        )
-        return tables[table].select(F.lit(table).alias("table_name"), F.inline(values))
-
+    values = union_all(
+        tables[table].select(*named(key_no=F.lit(key_no), key_value=F.col(column).cast("string")))
+        for key_no, (table, column, _) in enumerate(keys)
+    )
+    references = records(
+        {"table_name": key.table, "column_name": key.column, "parent": key.parent} for key in keys
+    )
     used = (
-        union_all(key_values(table, list(own)) for table, own in groupby(keys, lambda k: k.table))
-        .where(F.col("key_value").isNotNull())
-        .groupBy("table_name", "column_name", "parent", "key_value")
+        values.where(F.col("key_value").isNotNull())
+        .groupBy("key_no", "key_value")
         .agg(F.count("*").alias("row_count"))
+        .withColumn("reference", references[F.col("key_no")])
+        .select("reference.*", "key_value", "row_count")
     )
     known = union_all(
         tables[parent].select(*named(parent=F.lit(parent), key_value=F.col(column).cast("string")))

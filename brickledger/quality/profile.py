@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from brickledger.functions.expressions import named, quoted, records
 from brickledger.functions.numbers import distinct_sketch
+from brickledger.operators.dealing import dealt_by
 from brickledger.operators.frames import literal_rows, union_all, zero_fill
+from brickledger.operators.joins import repeated_groups
+from brickledger.operators.key_filter import hash_screen
 from brickledger.quality.checks import can_check
 from brickledger.sources.parquet import Tables
 from brickledger.sources.schemas import SOURCE_SPECS, UNREADABLE_CELLS, TableSpec
@@ -84,18 +87,30 @@ def _row_digest(table: DataFrame) -> list[Column]:
 
 
 def count_repeats(tables: Tables, specs: Mapping[str, TableSpec] = SOURCE_SPECS) -> DataFrame:
-    """Per table with rows: ``duplicate_rows`` and ``duplicate_keys``, counted beyond the first.
+    """Per table: ``duplicate_rows`` and ``duplicate_keys``, counted beyond the first.
 
     Rows are equal when their keys and their digests are, with null equal to null. Nothing else
     is shuffled, and copies are merged before that. A table without a key uses a hash of the row
     in its place.
+
+    A key that occurs once adds to neither count. So the hashes of the keys are counted first, and
+    only rows whose hash may have come twice are digested and compared. A table without repeats
+    may thus have no row here; :func:`with_repeats` gives it zeros.
     """
 
+    def key_of(name: str) -> Column:
+        key, columns = specs[name].key if name in specs else None, tables[name].columns
+        return (F.col(key) if key in columns else F.xxhash64(*map(quoted, columns))).cast("string")
+
+    def key_hash(name: str) -> Column:
+        return F.xxhash64(F.lit(name), key_of(name))
+
+    hashes = union_all(table.select(key_hash(name).alias("hash")) for name, table in tables.items())
+    may_repeat = hash_screen(repeated_groups(dealt_by(hashes, "hash"), ["hash"]).select("hash"))
+
     def keyed_rows(name: str, table: DataFrame) -> DataFrame:
-        key = specs[name].key if name in specs else None
-        key_value = F.col(key) if key in table.columns else F.xxhash64("*")
-        identity = named(table_name=F.lit(name), key=key_value.cast("string"))
-        return table.select(*identity, *_row_digest(table))
+        identity = named(table_name=F.lit(name), key=key_of(name))
+        return table.where(may_repeat(key_hash(name))).select(*identity, *_row_digest(table))
 
     rows = union_all(keyed_rows(name, table) for name, table in tables.items())
     keys = ["table_name", "key"]

@@ -52,6 +52,10 @@ class CsvSource:
     def lines(self) -> DataFrame:
         return self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True)
 
+    def files(self) -> DataFrame:
+        """One row per file. Their content is not read unless it is selected."""
+        return self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+
     def _parse(self, types: Mapping[str, DataType], **options: str) -> DataFrame:
         reader = self.spark.read.schema(schema(**types))
         return reader.options(**_READ_OPTIONS, **options).csv(self.path, lineSep=self.line_end)

@@ -46,17 +46,17 @@ class StagedCsv:
         text = F.coalesce("_ragged", F.concat_ws(",", *map(quoted, source.columns)))
         flaws = [F.when(~_is_intact(f), _cell(f)).alias(f.name) for f in typed]
         added = {
-            "_file": F.col("_metadata.file_path"),
+            "_file": _file_id(),
             "_position": F.monotonically_increasing_id(),
-            "_line_breaks": _occurrences(text, "\n"),
-            "_windows_breaks": _occurrences(text, "\r\n"),
+            "_line_breaks": _line_breaks(text, "\n"),
+            "_windows_breaks": _line_breaks(text, "\r\n"),
             **({"_flawed": F.struct(*flaws)} if typed else {}),
+            # Stored, since the optimizer's work on a filter over many struct fields is exponential.
+            # Sharing every flaw also gives each a generated method small enough to be compiled.
+            "_has_flaw": F.greatest(*flaws, F.lit(None), F.lit(None)).isNotNull(),
             **{field.name: _value(field) for field in typed},
         }
-        # Stored, since the optimizer's work on a filter over many struct fields is exponential.
-        has_flaw = F.coalesce(*map(_flaw, typed), F.lit(None)).isNotNull()
-        parsed = source.records("_ragged").withColumns(added).withColumn("_has_flaw", has_flaw)
-        return cls(source, typed, storage.materialize(parsed))
+        return cls(source, typed, storage.materialize(source.records("_ragged").withColumns(added)))
 
     def table(self, with_unreadable_cells: bool = False) -> DataFrame:
         """The records that have the header's number of fields."""
@@ -112,11 +112,12 @@ class StagedCsv:
 
     def _located(self, condition: Column) -> DataFrame:
         """The chosen records with their places. The header is row 1 of its file."""
-        files = self.records.groupBy("_file").agg(F.min("_position").alias("_first"))
+        starts = self.records.groupBy("_file").agg(F.min("_position").alias("_first"))
+        files = self._with_file_name(starts)
         return with_group_values(self.records.where(condition), files, ["_file"]).select(
             "_ragged",
+            "file_name",
             *named(
-                file_name="_file",
                 row_no=F.col("_position") - F.col("_first") + 2,
                 record_id=F.col(quoted(self.source.columns[0])).cast("string"),
                 record=F.struct("*"),
@@ -132,18 +133,18 @@ class StagedCsv:
             "is_end": line.contains('"') & has_sound_quoting(F.concat(F.lit('"'), line)),
         }
         last = F.struct(*[F.max_by(role, "position").alias(role) for role in roles])
-        place = named(file_name="_metadata.file_path", block="_metadata.file_block_start")
+        place = named(_file=_file_id(), block="_metadata.file_block_start")
         counts = {"lines": F.count("*"), "windows_lines": F.count_if(F.col("value").endswith("\r"))}
         blocks = (
             self.source.lines()
             .select("value", *place, *named(position=F.monotonically_increasing_id(), **roles))
-            .groupBy("file_name", "block")
+            .groupBy("_file", "block")
             .agg(*named(**counts, last=last))
         )
-        files = blocks.groupBy("file_name").agg(
+        files = blocks.groupBy("_file").agg(
             *[F.sum(name).alias(name) for name in counts], F.max_by("last", "block").alias("last")
         )
-        parsed = self.records.groupBy(F.col("_file").alias("file_name")).agg(
+        parsed = self.records.groupBy("_file").agg(
             F.sum(F.col("_line_breaks") + 1).alias("record_lines"),
             F.sum("_windows_breaks").alias("windows_breaks"),
             F.max_by("_line_breaks", "_position").alias("last_breaks"),
@@ -153,16 +154,25 @@ class StagedCsv:
         problems = {"unclosed quote": ~is_closed | (spare_lines < 0), "blank line": spare_lines > 0}
         if self.source.line_end == "\n":
             problems["mixed line ends"] = F.col("windows_lines") > F.col("windows_breaks")
-        accounts = files.join(parsed, "file_name", "left")
+        accounts = self._with_file_name(files.join(parsed, "_file", "left"))
         return accounts.select("file_name", first_match(problems).alias("problem")).dropna()
 
+    def _with_file_name(self, files: DataFrame) -> DataFrame:
+        names = named(_file=_file_id(), file_name="_metadata.file_path")
+        return files.join(self.source.files().select(*names), "_file")
+
     def _as_faults(self, *found: DataFrame) -> DataFrame:
         none = literal_rows(self.source.spark, [], FAULTS).limit(0)
         return union_all([none, *found]).select(none.columns)
 
 
-def _occurrences(text: Column, part: str) -> Column:
-    return F.when(text.contains(part), F.regexp_count(text, F.lit(part))).otherwise(0)
+def _file_id() -> Column:
+    """Stands for the path in every record and line, as a path is often longer than they are."""
+    return F.xxhash64("_metadata.file_path")
+
+
+def _line_breaks(text: Column, line_end: str) -> Column:
+    return F.when(text.contains("\n"), F.regexp_count(text, F.lit(line_end))).otherwise(0)
 
 
 def _cell(field: StructField) -> Column:
@@ -177,17 +187,28 @@ def _number(field: StructField) -> Column:
     return _cell(field).try_cast("decimal(38,18)")
 
 
+def _needs_no_rounding(field: StructField) -> Column:
+    """Whether the text plainly has no more places than its type. That spares the wide decimal."""
+    if not isinstance(field.dataType, DecimalType):
+        return _cell(field).rlike(r"\A\d++\z")
+    width = field.dataType.scale + 1
+    ending = F.substring(_cell(field), -width, width)
+    return ending.startswith(".") & ~ending.contains("-")
+
+
 def _value(field: StructField) -> Column:
     if field.dataType == DATE:
         return valid_day(_cell(field))
     number = _number(field)
+    direct = F.when(_needs_no_rounding(field), _cell(field).try_cast(field.dataType))
     if isinstance(field.dataType, DecimalType):
-        return number.try_cast(field.dataType)
+        return direct.otherwise(number.try_cast(field.dataType))
     whole = F.round(number)
-    return F.when(F.abs(number - whole) <= FLOAT_NOISE, whole.try_cast(field.dataType))
+    return direct.when(F.abs(number - whole) <= FLOAT_NOISE, whole.try_cast(field.dataType))
 
 
 def _is_intact(field: StructField) -> Column:
+    value = _value(field)
     if field.dataType == DATE:
-        return _value(field).isNotNull()
-    return (_value(field) == _number(field)).eqNullSafe(True)
+        return value.isNotNull()
+    return value.isNotNull() & (_needs_no_rounding(field) | (value == _number(field)))

@@ -12,6 +12,7 @@ from brickledger.plans.outputs import copy_as_single_files
 from brickledger.quality.profile import column_profile
 from brickledger.sources.csv_files import open_csv, write_csv
 from brickledger.sources.csv_folder import load_csv_folder, salvage_csv_sources
+from brickledger.sources.csv_staging import StagedCsv
 from brickledger.sources.schemas import SOURCE_SPECS
 from tests.support import (
     assert_same_rows,
@@ -207,3 +208,29 @@ def test_a_damaged_source_is_salvaged_with_the_place_of_every_fault(spark, tmp_p
     )
     loaded = values(spark.read.parquet(f"{output}/tenants.parquet"), "tenant_id", "monthly_rent")
     assert_same_rows(loaded, [("t1", None), ("t3", 10.0), ("t5", None)])
+
+
+def test_staged_records_do_not_repeat_the_path_of_their_file(spark, tmp_path):
+    (tmp_path / "a b.csv").write_text("a,b\n1,x\n2\n")
+    staged = StagedCsv.of(open_csv(spark, str(tmp_path)))
+    assert tmp_path.name not in str(staged.records.collect())
+    ((file_name, row_no),) = values(staged.malformed_records(), "file_name", "row_no")
+    assert file_name.endswith(f"{tmp_path.name}/a%20b.csv") and row_no == 3
+
+
+@pytest.mark.parametrize(
+    "column, exact, rounded, unreadable",
+    [
+        ("expected_monthly_rent", ["-1.25", "1.e2", "1.5 "], ["1.255"], ["x.25", "9" * 17 + ".00"]),
+        ("probability", ["0.250000", ".25", "2.5000e1"], ["1.55e-10"], ["1000000.000000"]),
+        ("space_sqft", ["007", "-7", "7.0"], ["6.9999999"], ["7.5", "2147483648"]),
+    ],
+)
+def test_numbers_are_judged_alike_however_they_are_written(
+    spark, tmp_path, column, exact, rounded, unreadable
+):
+    (tmp_path / "t.csv").write_text("\n".join([column, *exact, *rounded, *unreadable]))
+    declared = SOURCE_SPECS["leasing_opportunities"].schema
+    flaws = StagedCsv.of(open_csv(spark, str(tmp_path)), declared).flawed_cells()
+    expected = dict.fromkeys(rounded, "rounded") | dict.fromkeys(unreadable, "unreadable")
+    assert dict(values(flaws, "text", "problem")) == expected
