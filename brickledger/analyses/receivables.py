@@ -7,6 +7,7 @@ from brickledger.analyses.properties import at_known_properties, with_property
 from brickledger.functions.expressions import named
 from brickledger.functions.labels import first_match, ordinal
 from brickledger.functions.numbers import sum_or_zero
+from brickledger.operators.dealing import dealt_by
 from brickledger.operators.joins import known_in, latest_month, lookup, with_group_values
 from brickledger.policy import AGING_BUCKETS, DEFAULT_THRESHOLDS, PRIORITIES, Thresholds
 from brickledger.sources.parquet import Tables
@@ -55,7 +56,7 @@ def rated_bills(tables: Tables, thresholds: Thresholds = DEFAULT_THRESHOLDS) ->
     Despite its name, ``high_or_critical_months`` counts bills.
     """
     accounts = (
-        tables["accounts_receivable"]
+        dealt_by(tables["accounts_receivable"], "tenant_id")
         .groupBy(*ACCOUNT)
         .agg(
             *named(

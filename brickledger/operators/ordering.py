@@ -14,9 +14,13 @@ def in_order(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     Rows that tie on ``keys`` go by a hash of their content, and identical copies by the partition
     they come from. Both stay the same when a task is retried, and they let the range partitioner
     cut through a large tie instead of handing it to one task.
+
+    That partitioner reads its input twice, first to choose the ranges. It is given shuffle files,
+    so that the joins or the parsing behind the rows run only once.
     """
     tied = rows.select("*", *named(_content=F.xxhash64("*"), _from=F.spark_partition_id()))
-    return tied.orderBy(*keys, "_content", "_from").drop("_content", "_from")
+    computed = tied.repartition("_content", "_from")
+    return computed.orderBy(*keys, "_content", "_from").drop("_content", "_from")
 
 
 def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "place") -> DataFrame:

@@ -153,3 +153,15 @@ def test_a_dealt_partition_stays_small_whatever_the_size_and_the_keys(
     dealt = dealing.dealt_by(rows, "key")
     assert largest_partition_share(dealt) * count < 3000
     assert sorted(row.id for row in dealt.collect()) == list(range(count))
+
+
+def test_rows_are_computed_once_to_be_put_in_order(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(number):
+        computed.add(1)
+        return (number,)
+
+    rows = spark.sparkContext.range(100, numSlices=2).map(counted).toDF("key long")
+    assert [row.key for row in in_order(rows, F.desc("key")).collect()] == list(range(100))[::-1]
+    assert computed.value == 100

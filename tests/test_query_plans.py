@@ -180,3 +180,9 @@ def test_the_projection_starts_from_bounded_shares_of_tenants(
         assert "Aggregate" not in scan
         assert int(re.match(r" hashpartitioning\(tenant_id#\d+, (\d+)\)", scan)[1]) > 20
     assert_same_rows(result.collect(), expected)
+
+
+def test_no_account_totals_are_held_while_bills_are_scanned(spark, small_dir, plan_of):
+    plan = plan_of(receivables.rated_bills(ParquetFolder(spark, small_dir)), "simple")
+    (scan,) = [s for s in plan.split("Exchange") if re.search(r"FileScan.*billed_rent#", s)]
+    assert "Aggregate" not in scan
