@@ -131,8 +131,8 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, object]) -> Itera
 
 def run_sql(data_dir: str, sql: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
-    for name in SOURCE_SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection.sql(sql)
 
 
